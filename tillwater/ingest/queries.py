@@ -63,7 +63,7 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """The source orders that lie behind the cursor and never reached Bronze."""
     export = Export(spark, folder)
     cursor = Lake.temporary(spark).adopt_cursors(export).cursors.position(ORDERS)
-    return late_rows(export.copy(ORDERS), export.history(ORDERS), ORDERS, cursor)
+    return late_rows(export.scan(ORDERS), export.history(ORDERS), ORDERS, cursor)
 
 
 def recover_late_orders(
@@ -72,8 +72,8 @@ def recover_late_orders(
     """Land the late orders. Tells for each whether it was new and how many items awaited it."""
     export = Export(spark, folder)
     lake = Lake.temporary(spark).adopt_cursors(export).adopt_history(export, [ORDERS])
-    batch = recover_late_rows(lake, ORDERS, export.copy(ORDERS), run_time)
-    recovered = lake.bronze.read(ORDERS, batch.name) if batch else export.copy(ORDERS).limit(0)
+    batch = recover_late_rows(lake, ORDERS, export.scan(ORDERS), run_time)
+    recovered = lake.bronze.read(ORDERS, batch.name) if batch else export.scan(ORDERS).limit(0)
     items = (
         export.history(ORDER_ITEMS)
         .join(recovered, "order_id", "left_semi")
@@ -111,7 +111,7 @@ def watermark_get(spark: SparkSession, folder: str) -> DataFrame:
     cursors = Lake.temporary(spark).adopt_cursors(export).cursors.get(_EXTRACTABLE_NAMES)
     positions = {table: cursors[table.name].position for table in EXTRACTABLE_TABLES}
     return union_all(
-        export.copy(table)
+        export.scan(table)
         .where(F.col(table.change_time) >= position)
         .select(
             F.lit(table.name).alias("table_name"),
@@ -153,7 +153,7 @@ def max_change_time(spark: SparkSession, folder: str) -> DataFrame:
     """The newest change in each source table, which is where its next cursor will stand."""
     export = Export(spark, folder)
     return union_all(
-        export.copy(table).select(
+        export.scan(table).select(
             F.lit(table.name).alias("table_name"), F.max(table.change_time).alias("max_updated_at")
         )
         for table in EXTRACTABLE_TABLES
@@ -162,13 +162,13 @@ def max_change_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_by_change_time(spark: SparkSession, folder: str) -> DataFrame:
     """The source orders, oldest change first, for consumers that replay changes in order."""
-    return Export(spark, folder).copy(ORDERS).orderBy(ORDERS.change_time, ORDERS.key)
+    return Export(spark, folder).scan(ORDERS).orderBy(ORDERS.change_time, ORDERS.key)
 
 
 def bronze_append(spark: SparkSession, folder: str, run_time: datetime = EXPORT_TIME) -> DataFrame:
     """Land all payments as one Bronze batch, and read it back."""
     bronze = Lake.temporary(spark).bronze
-    bronze.append(PAYMENTS, "full-load", Export(spark, folder).copy(PAYMENTS), run_time)
+    bronze.append(PAYMENTS, "full-load", Export(spark, folder).scan(PAYMENTS), run_time)
     return bronze.read(PAYMENTS)
 
 

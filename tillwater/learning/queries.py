@@ -38,7 +38,7 @@ def predict_repeat_purchase(
     spark: SparkSession, folder: str, cutoff: datetime = JUNE, horizon: timedelta = timedelta(days=30)
 ) -> DataFrame:
     """The chance that each customer orders again within a month; a low one means about to lapse."""
-    return loyalty.repeat_purchase_chance(Export(spark, folder).copy(ORDERS), cutoff, horizon)
+    return loyalty.repeat_purchase_chance(Export(spark, folder).scan(ORDERS), cutoff, horizon)
 
 
 def cluster_customers(

@@ -94,14 +94,15 @@ def _written(reviews: DataFrame) -> DataFrame:
 
 def _cluster(clauses: DataFrame, topics: int) -> DataFrame:
     """Add a ``topic`` to distinct clauses, each weighted by its number of low-rated reviews."""
-    clauses = materialize(clauses)
-    if clauses.isEmpty():
-        return clauses.withColumn("topic", F.lit(0))
+    split = materialize(clauses).withColumn("words", F.split("clause", " "))
+    wordings = split.select(F.sort_array(F.array_distinct("words"))).distinct()
+    if wordings.count() < 2:
+        return split.drop("words").withColumn("topic", F.lit(0))
     stages = [
         HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_FEATURES),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
         KMeans(k=topics, weightCol="low", predictionCol="topic", seed=1),
     ]
-    split = clauses.withColumn("words", F.split("clause", " "))
-    return materialize(Pipeline(stages=stages).fit(split).transform(split).select(*clauses.columns, "topic"))
+    model = Pipeline(stages=stages).fit(split)
+    return materialize(model.transform(split).select(*clauses.columns, "topic"))

@@ -45,18 +45,19 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table whose first field is its primary key and whose rows carry their last change time."""
+    """A table whose rows carry their last change time. Its key is by default its first field."""
 
     name: str
     fields: tuple[Field, ...]
     change_time: str = "updated_at"
+    keyed_by: str | None = None
 
     def __getitem__(self, column: str) -> Field:
         return {field.name: field for field in self.fields}[column]
 
     @property
     def key(self) -> str:
-        return self.fields[0].name
+        return self.keyed_by or self.fields[0].name
 
     @property
     def columns(self) -> list[str]:

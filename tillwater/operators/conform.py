@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
+    FractionalType,
+    IntegralType,
     NumericType,
     StructField,
     TimestampNTZType,
@@ -58,6 +60,8 @@ def _convert(target: StructField, found: DataType | None) -> Column:
         converted = F.lit(None).cast(target.dataType)
     elif isinstance(target.dataType, TimestampType) and found in (TimestampNTZType(), DateType()):
         converted = as_utc_instant(value, found)
+    elif isinstance(target.dataType, IntegralType) and isinstance(found, FractionalType):
+        converted = F.when(value == F.floor(value), value.try_cast(target.dataType))
     else:
         converted = value.try_cast(target.dataType)
     complaint = F.lit(f"a value of {target.name} does not fit {target.dataType.simpleString()}")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.errors import MissingTable, TablesFailed
+from tillwater.errors import TablesFailed
 from tillwater.model.shop import SILVER_TABLES
 from tillwater.model.spec import Table
 from tillwater.operators.versions import current_rows
@@ -27,9 +27,7 @@ def rebuild_silver(lake: Lake, tables: Sequence[Table] = SILVER_TABLES) -> None:
 
     def attempt(table: Table) -> Exception | None:
         try:
-            if not lake.bronze.batches(table):
-                raise MissingTable(f"no batch of {table.name} has landed in {lake.root}")
-            lake.silver.publish({table.name: current_rows(lake.bronze.read(table), table)})
+            lake.silver.publish({table.name: current_rows(lake.history(table), table)})
         except Exception as error:
             return error
         log.info("Silver %s is published", table.name)

@@ -117,13 +117,13 @@ def reconcile_order_totals(spark: SparkSession, location: str) -> DataFrame:
 def reconcile_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that are unpaid, underpaid, overpaid or still owed a refund."""
     export = Export(spark, folder)
-    return reconcile.payments_against_orders(export.copy(ORDERS), export.copy(PAYMENTS))
+    return reconcile.payments_against_orders(export.scan(ORDERS), export.scan(PAYMENTS))
 
 
 def reconcile_source_to_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Orders on which the database and the lake disagree."""
     export = Export(spark, folder)
-    return reconcile.source_against_lake(export.copy(ORDERS), export.current(ORDERS), ORDERS)
+    return reconcile.source_against_lake(export.scan(ORDERS), export.current(ORDERS), ORDERS)
 
 
 def _current(spark: SparkSession, location: str, tables: Sequence[Table]) -> constraints.Tables:

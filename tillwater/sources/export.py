@@ -59,23 +59,24 @@ class Export:
         """One row per id as the lake knows it: from the history if there is one."""
         if table in SILVER_TABLES:
             return current_rows(self.history(table), table).drop(LANDED_AT)
-        return self.copy(table)
+        return self.scan(table)
 
     def stored(self, table: Table) -> DataFrame:
         """One row per id as the database knows it: from the copy if there is one."""
-        return self.copy(table) if table in COPIED_TABLES else self.current(table)
+        return self.scan(table) if table in COPIED_TABLES else self.current(table)
 
     def mentions(self, table: Table) -> DataFrame:
         """Like ``stored``, but with a history left unreduced, for jobs that only need its ids."""
-        return self.copy(table) if table in COPIED_TABLES else self.history(table)
+        return self.scan(table) if table in COPIED_TABLES else self.history(table)
 
-    def copy(self, table: Table) -> DataFrame:
+    def scan(self, table: Table) -> DataFrame:
+        """The copy of a database table."""
         if table not in COPIED_TABLES:
             raise MissingTable(f"an export holds no copy of {table.name}")
         return self.spark.read.schema(table.schema).parquet(self.copy_path(table))
 
     def changes(self, table: Table, since: datetime) -> DataFrame | None:
-        return FrameSource(self.copy).changes(table, since)
+        return FrameSource(self.scan).changes(table, since)
 
     def cursors(self) -> DataFrame:
         return self.spark.read.schema(STATE_SCHEMA).parquet(self.cursors_path())

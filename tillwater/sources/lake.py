@@ -7,6 +7,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwater import scratch
+from tillwater.errors import MissingTable
 from tillwater.model.spec import Table
 from tillwater.operators.versions import current_rows
 from tillwater.session import concurrently
@@ -46,6 +47,9 @@ class Lake:
         return self
 
     def history(self, table: Table) -> DataFrame:
+        """Every landed row. A table that never landed is an error, lest it pass for empty."""
+        if not self.bronze.batches(table):
+            raise MissingTable(f"no batch of {table.name} has landed in {self.root}")
         return self.bronze.read(table)
 
     def current(self, table: Table) -> DataFrame:

@@ -46,11 +46,11 @@ class StreamJob:
     def start(
         self,
         store: Store,
-        folders: Mapping[str, str],
+        inbox: str,
         files_per_batch: int | None = None,
         every: timedelta | None = None,
     ) -> StreamingQuery:
-        """Read each input's folder from where the last run on this store stopped.
+        """Read the folders ``inbox/<input>`` from where the last run on this store stopped.
 
         The query polls at the interval ``every``. Without one it ends when the files that are
         there now are done. Its progress is kept inside the store, so neither outlives the other.
@@ -58,28 +58,29 @@ class StreamJob:
         progress = posixpath.join(_PROGRESS, self.output)
 
         def write(batch: DataFrame, number: int) -> None:
-            # A batch is read exactly once, even if it is skipped: that is what commits Spark's state.
+            # Even a batch that is skipped must be read: that is what commits Spark's state.
             with materialized(batch, store.spark) as rows, store.draft() as draft:
                 if number > draft.notes(progress).get("batch", -1):
                     self.apply(draft, rows)
                     draft.annotate(progress, batch=number)
 
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         streams = {
             name: store.spark.readStream.schema(schema)
-            .options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
-            .parquet(folders[name], recursiveFileLookup=True)
+            .options(recursiveFileLookup=True, **limit)
+            .parquet(posixpath.join(inbox, name))
             for name, schema in self.inputs.items()
         }
-        trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", posixpath.join(store.root, progress))
             .foreachBatch(write)
-            .trigger(**trigger)
-            .start()
         )
+        if every:
+            return writer.trigger(processingTime=f"{every.total_seconds()} seconds").start()
+        return writer.trigger(availableNow=True).start()
 
-    def catch_up(self, store: Store, folders: Mapping[str, str], files_per_batch: int | None = None) -> None:
+    def catch_up(self, store: Store, inbox: str, files_per_batch: int | None = None) -> None:
         """Process the files that have arrived since the last run, then stop."""
-        self.start(store, folders, files_per_batch).awaitTermination()
+        self.start(store, inbox, files_per_batch).awaitTermination()

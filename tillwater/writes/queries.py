@@ -103,7 +103,7 @@ def starter_usage(spark: SparkSession, folder: str) -> DataFrame:
 def opening_stock(spark: SparkSession, folder: str, now: datetime = EXPORT_TIME) -> DataFrame:
     """An inventory row, filled with the declared defaults, for each product that has none."""
     export = Export(spark, folder)
-    return seeds.opening_stock(export.history(PRODUCTS), export.copy(INVENTORY), now)
+    return seeds.opening_stock(export.history(PRODUCTS), export.scan(INVENTORY), now)
 
 
 def insert_new_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +131,7 @@ def incoming_reviews(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     requests = export.write_requests()
     offered = valid(read_statements(requests, NEW_REVIEW)).withColumn(
-        NEW_ID, new_id(REVIEWS, export.copy(REVIEWS), requests, F.col("write_id"))
+        NEW_ID, new_id(REVIEWS, export.scan(REVIEWS), requests, F.col("write_id"))
     )
     return inserts.inserted_rows(offered, NEW_REVIEW)
 
@@ -140,7 +140,7 @@ def insert_new_products(spark: SparkSession, folder: str) -> DataFrame:
     """Load the product feed. Returns the inserted products, typed and with their defaults."""
     export = Export(spark, folder)
     decided = inserts.load_products(
-        Store.temporary(spark), export.stored(PRODUCTS), export.copy(CATEGORIES), export.write_requests()
+        Store.temporary(spark), export.stored(PRODUCTS), export.scan(CATEGORIES), export.write_requests()
     )
     stamp = F.col("issued_at")
     return (
@@ -154,7 +154,7 @@ def upsert_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the stock updates. Returns the inventory afterwards, with each row's outcome."""
     export = Export(spark, folder)
     published = updates.apply_stock_updates(
-        Store.temporary(spark), export.copy(INVENTORY), export.history(PRODUCTS), export.write_requests()
+        Store.temporary(spark), export.scan(INVENTORY), export.history(PRODUCTS), export.write_requests()
     )
     others = (column for column in INVENTORY.columns if column != "product_id")
     return published.read(INVENTORY.name).select("product_id", *others, OUTCOME)
@@ -163,7 +163,7 @@ def upsert_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def pending_stock_changes(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the stock updates: only the inventory rows that they would insert or overwrite."""
     export = Export(spark, folder)
-    inventory, requests = export.copy(INVENTORY), export.write_requests()
+    inventory, requests = export.scan(INVENTORY), export.write_requests()
     merged = updates.with_stock_updates(
         inventory,
         valid(updates.stock_statements(requests, export.history(PRODUCTS))),
@@ -176,7 +176,7 @@ def update_order_status(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the status updates. Returns the orders afterwards, with their number of updates."""
     export = Export(spark, folder)
     published = updates.apply_status_updates(
-        Store.temporary(spark), export.copy(ORDERS), export.write_requests()
+        Store.temporary(spark), export.scan(ORDERS), export.write_requests()
     )
     applied = F.col(CHANGES_APPLIED).alias("updates_applied")
     return published.read(ORDERS.name).select(*ORDERS.columns, applied)
@@ -186,7 +186,7 @@ def orders_after_updates(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the status updates: every order as it would be, and whether it was updated."""
     export = Export(spark, folder)
     statements = valid(read_statements(export.write_requests(), STATUS_UPDATE))
-    return updates.with_status_updates(export.copy(ORDERS), statements).select(*ORDERS.columns, OUTCOME)
+    return updates.with_status_updates(export.scan(ORDERS), statements).select(*ORDERS.columns, OUTCOME)
 
 
 def restamped_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,7 +223,7 @@ def line_totals(spark: SparkSession, folder: str) -> DataFrame:
 def order_taxes(spark: SparkSession, folder: str) -> DataFrame:
     """The tax that is due on every stored order."""
     tax = order_tax(F.col("total_amount"), F.col("discount_amount")).cast(LARGE_MONEY)
-    orders = Export(spark, folder).copy(ORDERS)
+    orders = Export(spark, folder).scan(ORDERS)
     return orders.select("order_id", "total_amount", "discount_amount", tax.alias("tax_due"))
 
 
@@ -290,7 +290,7 @@ def delete_set_null(spark: SparkSession, folder: str) -> DataFrame:
     allowed = deletes.allowed_deletes(CATEGORIES, export.write_requests(), export.stored)
     remaining = deletes.after_deletes({CATEGORIES: allowed}, export.stored)[CATEGORIES]
     published = Store.temporary(spark).publish({CATEGORIES.name: remaining}).read(CATEGORIES.name)
-    before = export.copy(CATEGORIES).select("category_id", F.col("parent_id").alias("old_parent"))
+    before = export.scan(CATEGORIES).select("category_id", F.col("parent_id").alias("old_parent"))
     detached = (~F.col("parent_id").eqNullSafe(F.col("old_parent"))).alias("detached")
     return published.join(before, "category_id").select(
         "category_id", "name", "parent_id", "updated_at", detached
