@@ -5,6 +5,7 @@ from tests.support import frame, rows
 from tillwater.model.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillwater.plans.gold import GOLD_INPUTS, PRODUCT_PERFORMANCE
 from tillwater.plans.gold_refresh import gold_changes, refresh_gold
+from tillwater.plans.silver import SIGN, merge_into_silver
 
 
 def refresh(store, landed):
@@ -35,3 +36,17 @@ def test_returns_and_corrections_are_taken_back_and_repeats_change_nothing(store
     ]
     for landed in (news, news, HISTORY):
         assert rows(gold_changes(old, refresh(store, landed))) == expected
+
+
+def test_a_merge_reports_only_the_rows_that_came_and_went(spark, store):
+    def merge(*images):
+        with store.draft() as draft:
+            changes = merge_into_silver(draft, ORDERS, frame(spark, ORDERS.landed_schema, images))
+        return rows(changes, "order_id", SIGN, "order_status")
+
+    stored = [order(1, "PENDING", 1), order(2, "SHIPPED", 2), order(2**40, "PENDING", 1)]
+    assert [sign for _, sign, _ in merge(*stored, *stored)] == [1, 1, 1]
+    assert merge(order(1, "SHIPPED", 2), order(2, "PENDING", 1), stored[2]) == [
+        (1, -1, "PENDING"),
+        (1, 1, "SHIPPED"),
+    ]

@@ -9,11 +9,11 @@ from tests.support import rows
 from tillwater import scratch
 from tillwater.errors import MissingTable
 from tillwater.operators.frames import literal_frame
-from tillwater.sources import files
-from tillwater.sources.sliced import SlicedTable
+from tillwater.sources import files, sliced
 from tillwater.sources.store import Store
 
-NOTES = SlicedTable("notes", "id bigint, note string", "id", keys_per_slice=10)
+NOTES = "id bigint, note string"
+SLICE = 2**sliced.FIRST_BITS
 
 
 def test_a_table_can_be_replaced_by_a_query_over_itself(spark, store):
@@ -48,30 +48,38 @@ def test_overlapping_drafts_keep_each_others_tables(spark, store):
 
 def revise(store, *changes):
     """Replace the rows of some ids; an id without a note is deleted."""
-    new = literal_frame(store.spark, changes, NOTES.schema)
+    new = literal_frame(store.spark, changes, NOTES)
     with store.draft() as draft:
-        return NOTES.revise(draft, new, lambda _: new.dropna(subset="note"))
+        stored = sliced.open_slices(draft, "notes", "id", new)
+        untouched = stored.rows.join(new, stored.rows.id.eqNullSafe(new.id), "left_anti")
+        stored.replace(untouched.union(new.dropna(subset="note")))
 
 
 def test_a_revision_rewrites_only_the_slices_it_touches(store):
-    revise(store, (1, "a"), (2, "b"), (15, "c"), (25, "d"), (None, "e"), (-(2**60), "f"))
+    revise(store, (1, "a"), (2, "b"), (SLICE, "c"), (2 * SLICE, "d"), (None, "e"), (-(2**60), "f"))
     before = set(store.snapshot().folders("notes"))
-    revision = revise(store, (2, "B"), (25, None), (None, "E"))
+    revise(store, (2, "B"), (2 * SLICE, None), (None, "E"))
     after = set(store.snapshot().folders("notes"))
 
     assert rows(store.read("notes"), "note") == [("B",), ("E",), ("a",), ("c",), ("f",)]
     assert (len(before), len(after), len(before & after)) == (4, 3, 2)
-    assert rows(revision.before) == [(2, "b"), (25, "d"), (None, "e")]
-    assert rows(revision.after) == [(2, "B"), (None, "E")]
 
 
 def test_a_table_written_whole_is_sliced_by_its_first_revision(spark, store):
-    store.publish({"notes": literal_frame(spark, [(1, "a"), (15, "b")], NOTES.schema)})
+    store.publish({"notes": literal_frame(spark, [(1, "a"), (SLICE, "b")], NOTES)})
     revise(store, (1, "A"))
-    assert rows(store.read("notes")) == [(1, "A"), (15, "b")]
+    assert rows(store.read("notes")) == [(1, "A"), (SLICE, "b")]
     assert store.snapshot().parts("notes") == ["0", "1"]
 
 
+def test_slices_widen_as_the_table_grows(store, monkeypatch):
+    monkeypatch.setattr(sliced, "MAX_SLICES", 4)
+    notes = [(number * SLICE, "a") for number in range(20)] + [(2**60, "b")]
+    revise(store, *notes[:4])
+    revise(store, *notes[4:])
+    assert (rows(store.read("notes")), len(store.snapshot().parts("notes"))) == (notes, 4)
+
+
 def test_a_table_can_lose_its_last_row(store):
     revise(store, (1, "a"))
     revise(store, (1, None))

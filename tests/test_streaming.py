@@ -13,7 +13,7 @@ from tillwater.model import requests as kinds
 from tillwater.model.shop import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
 from tillwater.sources.store import Store
 from tillwater.streaming import orders, validation
-from tillwater.streaming.layers import GOLD_STREAM, silver_stream
+from tillwater.streaming.layers import gold_stream, silver_stream
 from tillwater.writes.statements import REJECTED
 
 
@@ -67,26 +67,26 @@ def test_a_polling_stream_picks_up_new_files(store, tmp_path):
 
 
 def test_gold_follows_the_changes_in_any_order(deliver, store):
-    assert deliver(GOLD_STREAM, order_items=HISTORY[ORDER_ITEMS]).isEmpty()
-    assert rows(deliver(GOLD_STREAM, orders=HISTORY[ORDERS], products=HISTORY[PRODUCTS])) == GOLD_ROWS
+    assert deliver(gold_stream(), order_items=HISTORY[ORDER_ITEMS]).isEmpty()
+    assert rows(deliver(gold_stream(), orders=HISTORY[ORDERS], products=HISTORY[PRODUCTS])) == GOLD_ROWS
     forget_last_commit(store)
-    returned = deliver(GOLD_STREAM, orders=[order(1, "RETURNED", 9)])
+    returned = deliver(gold_stream(), orders=[order(1, "RETURNED", 9)])
     assert rows(returned) == [(10, "Desk lamp", 3, Decimal("30.00"))]
 
 
 def test_a_placement_counts_once_in_each_of_its_four_windows_however_late(deliver):
-    deliver(orders.ORDER_RATE, orders=[placed(1, 0), placed(2, 500_000)])
-    rates = deliver(orders.ORDER_RATE, orders=[placed(1, 0, "SHIPPED"), placed(3, 15)])
+    deliver(orders.rate_stream(), orders=[placed(1, 0), placed(2, 500_000)])
+    rates = deliver(orders.rate_stream(), orders=[placed(1, 0, "SHIPPED"), placed(3, 15)])
     counts = zip(range(-45, 30, 15), (1, 2, 2, 2, 1), strict=True)
     assert rows(rates)[:-4] == [(at(minutes=start), at(1, minutes=start), n) for start, n in counts]
 
 
 def test_a_late_placement_joins_two_sessions_and_a_replay_adds_nothing(deliver, store):
     apart = [placed(1, 0), placed(2, 60), placed(3, 90.001), placed(4, 30, customer_id=2)]
-    assert orders.bursts(deliver(orders.ORDER_SESSIONS, orders=apart)).isEmpty()
-    deliver(orders.ORDER_SESSIONS, orders=[placed(5, 30), placed(1, 0, "SHIPPED")])
+    assert orders.bursts(deliver(orders.session_stream(), orders=apart)).isEmpty()
+    deliver(orders.session_stream(), orders=[placed(5, 30), placed(1, 0, "SHIPPED")])
     forget_last_commit(store)
-    sessions = deliver(orders.ORDER_SESSIONS, orders=[placed(5, 30)])
+    sessions = deliver(orders.session_stream(), orders=[placed(5, 30)])
     assert rows(orders.bursts(sessions)) == [(1, at(0), at(1), 3)]
 
 
@@ -94,7 +94,7 @@ def test_payments_match_within_24_hours_whichever_side_comes_first(deliver):
     def payment(key, order_id, when, status="COMPLETED"):
         return record(PAYMENTS, key, order_id=order_id, payment_date=when, payment_status=status)
 
-    job = orders.PAYMENT_MATCHES
+    job = orders.payment_match_stream()
     first = deliver(job, orders=[placed(1, 0), placed(2, 0)], payments=[payment(10, 3, at(0))])
     assert rows(first, "order_id", "payment_id") == [(1, None), (2, None)]
     later = [
@@ -110,7 +110,7 @@ def test_payments_match_within_24_hours_whichever_side_comes_first(deliver):
 
 def test_orders_stall_as_the_clock_advances_and_clear_when_they_move(deliver):
     def listed(*images):
-        return rows(deliver(orders.STALLED_ORDERS, orders=images), "order_id", "idle_days")
+        return rows(deliver(orders.stall_stream(), orders=images), "order_id", "idle_days")
 
     assert listed(order(1, "PENDING", 0), order(2, "DELIVERED", 0), order(3, "SHIPPED", 168)) == []
     assert listed(order(4, "CANCELLED", 191), order(2, "PENDING", -1)) == [(1, 7)]
@@ -121,7 +121,7 @@ def test_each_statement_is_routed_and_counted_once(deliver, store):
     def update(write_id, status):
         return request(write_id, kinds.STATUS_UPDATE, order_id=1, order_status=status, issued_at=at(0.9))
 
-    job = validation.WRITE_VALIDATION
+    job = validation.validation_stream()
     deliver(job, write_requests=[update(1, "SHIPPED"), update(2, "LOST")])
     forget_last_commit(store)
     counts = deliver(job, write_requests=[update(1, "SHIPPED"), update(3, "SHIPPED") | {"verb": "SET"}])

@@ -43,12 +43,12 @@ STREAMS = {
     job.output: job
     for job in (
         *map(layers.silver_stream, SILVER_TABLES),
-        layers.GOLD_STREAM,
-        orders.ORDER_RATE,
-        orders.ORDER_SESSIONS,
-        orders.PAYMENT_MATCHES,
-        orders.STALLED_ORDERS,
-        validation.WRITE_VALIDATION,
+        layers.gold_stream(),
+        orders.rate_stream(),
+        orders.session_stream(),
+        orders.payment_match_stream(),
+        orders.stall_stream(),
+        validation.validation_stream(),
     )
 }
 

@@ -59,9 +59,9 @@ def product_sales_as_of(tables: ShopTables, dates: Collection[date]) -> DataFram
 
 def backfill_gold(gold: Store, tables: ShopTables, dates: Collection[date]) -> None:
     """Publish one snapshot per date. The snapshots of other dates stay as they are."""
+    snapshots = product_sales_as_of(tables, dates).withColumn("snapshot", F.col("as_of"))
     with gold.draft() as draft:
-        replaced = [day.isoformat() for day in dates]
-        draft.put_parts(GOLD_SNAPSHOTS, product_sales_as_of(tables, dates), F.col("as_of"), replaced)
+        draft.put_parts(GOLD_SNAPSHOTS, snapshots, "snapshot", [day.isoformat() for day in dates])
 
 
 def _with_date_ranges(history: DataFrame, table: Table, dates: Sequence[date]) -> DataFrame:

@@ -41,7 +41,11 @@ def score_orders(
     bins = (F.floor(log_size(name) * BINS_PER_LOG_UNIT).cast("int").alias(name) for name in names)
     binned = materialize(_signals(orders, payments, items).select("order_id", "customer_id", *bins))
     surprise = _surprises(binned, names)
-    families = {f"{family}_score": sum(map(surprise.get, SIGNALS[family])) for family in SIGNALS}
+    # The signals of a family tend to rise together, so only its strongest one counts.
+    families = {
+        f"{family}_score": F.greatest(F.lit(0.0), *map(surprise.get, signals))
+        for family, signals in SIGNALS.items()
+    }
     scored = (
         binned.withColumns(families).drop(*names).withColumn("score", sum(map(F.col, families)))
     )

@@ -63,7 +63,7 @@ def predict_review_rating(spark: SparkSession, location: str, cutoff: datetime =
     return reviews.ratings_from_text(*current_tables(spark, location, REVIEWS), cutoff)
 
 
-def review_complaint_topics(spark: SparkSession, location: str, topics: int = 12) -> DataFrame:
+def review_complaint_topics(spark: SparkSession, location: str, topics: int = 20) -> DataFrame:
     """The recurring themes of low-rated reviews, by product and category."""
     return reviews.complaint_topics(*current_tables(spark, location, REVIEWS, PRODUCTS), topics)
 

@@ -72,13 +72,15 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
 
 
 def _popularity(purchases: DataFrame) -> DataFrame:
-    """Each product's ``place`` by number of buyers, and its ``share`` of all purchases."""
+    """Each product's ``buyers``, its ``place`` by them, and its ``share`` of all purchases."""
+    buyers = F.col("buyers")
     ranked = running_totals(
-        purchases.groupBy("product_id").count(),
-        [F.desc("count"), F.asc("product_id")],
-        {"place": F.lit(1), "buyers": F.col("count")},
+        purchases.groupBy("product_id").agg(F.count("*").alias("buyers")),
+        [buyers.desc(), "product_id"],
+        {"place": F.lit(1), "purchases": buyers},
     )
-    return ranked.select("product_id", "place", (F.col("count") / F.col("buyers_total")).alias("share"))
+    share = buyers / F.col("purchases_total")
+    return ranked.select("product_id", buyers, "place", share.alias("share"))
 
 
 def _pulls(histories: DataFrame, popularity: DataFrame) -> DataFrame:
@@ -96,13 +98,14 @@ def _pulls(histories: DataFrame, popularity: DataFrame) -> DataFrame:
         .dropna(subset="target")
         .groupBy("product_id", "target")
         .count()
+        .where(F.col("count") >= MIN_MEETINGS)
     )
-    totals = meetings.groupBy("product_id").agg(F.sum("count").alias("total"))
-    shares = popularity.select(F.col("product_id").alias("target"), "share")
-    repeated = lookup(meetings.where(F.col("count") >= MIN_MEETINGS), totals, "product_id")
-    pull = F.col("count") / (F.col("total") + PRIOR_MEETINGS) - F.col("share")
-    return lookup(repeated, shares, "target").where(pull >= MIN_PULL).select(
-        "product_id", "target", pull.alias("pull")
+    chances = 2 * NEIGHBOURHOOD * F.col("buyers") + PRIOR_MEETINGS
+    return (
+        lookup(meetings, popularity.select("product_id", "buyers"), "product_id")
+        .transform(lookup, popularity.select(F.col("product_id").alias("target"), "share"), "target")
+        .select("product_id", "target", (F.col("count") / chances - F.col("share")).alias("pull"))
+        .where(F.col("pull") >= MIN_PULL)
     )
 
 

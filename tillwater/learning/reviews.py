@@ -93,7 +93,7 @@ def _written(reviews: DataFrame) -> DataFrame:
 
 
 def _cluster(clauses: DataFrame, topics: int) -> DataFrame:
-    """Add a ``topic`` to distinct clauses, each weighted by its number of low-rated reviews."""
+    """Add a ``topic`` to distinct clauses, such that those with rare words in common share one."""
     split = materialize(clauses).withColumn("words", F.split("clause", " "))
     wordings = split.select(F.sort_array(F.array_distinct("words"))).distinct()
     if wordings.count() < 2:
@@ -102,7 +102,7 @@ def _cluster(clauses: DataFrame, topics: int) -> DataFrame:
         HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_FEATURES),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=topics, weightCol="low", predictionCol="topic", seed=1),
+        KMeans(k=topics, predictionCol="topic", seed=1),
     ]
     model = Pipeline(stages=stages).fit(split)
     return materialize(model.transform(split).select(*clauses.columns, "topic"))

@@ -61,6 +61,11 @@ def update_by_key(
     return _merge(stored, changes, key, sequence, columns, "left")
 
 
+def replace_keys(stored: DataFrame, touched: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+    """The table with ``rows`` in place of all rows of the keys in ``touched``."""
+    return lookup(stored, touched.select(key), key, "left_anti").unionByName(rows)
+
+
 def touch(merged: DataFrame, time_of_change: str, column: str = "updated_at") -> DataFrame:
     """Stamp the rows that an upsert or update reached with a column of their last change.
 

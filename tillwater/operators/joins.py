@@ -1,19 +1,28 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def splittable(key: str) -> Column:
+    """The key's own value, as an expression that Spark knows no partitioning for.
+
+    Adaptive execution splits the partitions of hot join keys, but only if both sides come straight
+    from a shuffle and no later step counts on the join's partitioning. A side that was just
+    deduplicated or aggregated by the key breaks the first condition, and a later aggregation by
+    the key the second. Deriving the key anew keeps both.
+    """
+    return F.greatest(key, key)
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with few rows per key.
 
-    Adaptive execution broadcasts ``table`` if its measured size is small, and otherwise splits
-    the partitions of hot keys. It only splits a join whose sides both come straight from a
-    shuffle, however, and a table just deduplicated or aggregated by the key does not. Deriving
-    the key anew hides that partitioning, at the price of shuffling the smaller side once more.
+    Spark broadcasts ``table`` if its size turns out to be small, and otherwise splits hot keys.
     """
     keys = [on] if isinstance(on, str) else on
-    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+    derived = {key: splittable(key) for key in keys}
+    return rows.join(table.withColumns(derived), keys, how).withColumns(derived)
 
 
 def mark_present(rows: DataFrame, table: DataFrame, on: str | list[str], flag: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwater.functions.times import HOUR, MICROSECOND, micros_between, time_slot
-from tillwater.operators.joins import lookup
+from tillwater.operators.joins import splittable
 
 _SLOT = "_slot"
 _STATE = "_state"
@@ -97,9 +97,8 @@ def as_of_join(
         .where(since.isNotNull())
     )
     spans = own.unionByName(inherited).select(
-        # The join keys are derived anew so that Spark can split a hot one; see lookup.
-        F.greatest(key, key).alias("_span_key"),
-        F.greatest(_SLOT, _SLOT).alias("_span_slot"),
+        splittable(key).alias("_span_key"),
+        F.col(_SLOT).alias("_span_slot"),
         _STATE,
         F.lead(since).over(Window.partitionBy(key, _SLOT).orderBy(since)).alias("_until"),
     )

@@ -14,7 +14,7 @@ from tillwater.model.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillwater.operators.frames import union_all
 from tillwater.operators.joins import lookup
 from tillwater.operators.ranking import top
-from tillwater.session import concurrently
+from tillwater.session import together
 from tillwater.sources.lake import Lake
 from tillwater.sources.store import Store
 
@@ -87,8 +87,7 @@ def publish_product_performance(
         published = gold.publish({PRODUCT_PERFORMANCE: sales}).read(PRODUCT_PERFORMANCE)
         return best_sellers(published).collect()
 
-    jobs = [publish, input_counts(orders, items, products).collect]
-    preview, counts = concurrently(gold.spark, lambda job: job(), jobs)
+    preview, counts = together(gold.spark, publish, input_counts(orders, items, products).collect)
     log.info("Gold is published from %s", ", ".join(f"{rows} {name}" for name, rows in counts))
     for row in preview:
         log.info("%d. product %d, %s: %s units, revenue %s", *row)

@@ -14,6 +14,7 @@ from tillwater.functions.money import cents
 from tillwater.functions.text import first_that_holds
 from tillwater.model.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillwater.model.spec import Table
+from tillwater.operators.changes import replace_keys
 from tillwater.operators.frames import union_all
 from tillwater.operators.joins import lookup
 from tillwater.plans.gold import (
@@ -23,82 +24,77 @@ from tillwater.plans.gold import (
     is_delivered,
     with_product_names,
 )
-from tillwater.plans.silver import merge_into_silver
-from tillwater.scratch import materialized
+from tillwater.plans.silver import SIGN, merge_into_silver
 from tillwater.session import concurrently
-from tillwater.sources.sliced import Revision, SlicedTable
 from tillwater.sources.store import Draft
 
-_SUMS = "total_units_sold bigint, total_revenue decimal(20,2)"
-GOLD = SlicedTable(PRODUCT_PERFORMANCE, f"product_id bigint, name string, {_SUMS}", "product_id")
-TOTALS = SlicedTable("product_totals", f"product_id bigint, items bigint, {_SUMS}", "product_id")
+PRODUCT_TOTALS = "product_totals"
 
 
 def refresh_gold(draft: Draft, landed: Mapping[Table, DataFrame]) -> None:
     """Merge newly landed orders, items and products into Silver, and their effect into Gold."""
-    spark = draft.spark
     earlier_items = draft.read_or_empty(ORDER_ITEMS.name, ORDER_ITEMS.landed_schema)
-    orders, items, _ = concurrently(
-        spark, lambda table: merge_into_silver(draft, table, landed[table]), GOLD_INPUTS
+    order_changes, item_changes, _ = concurrently(
+        draft.spark, lambda table: merge_into_silver(draft, table, landed[table]), GOLD_INPUTS
     )
 
     # The change of a join is the change of one side against the other side's new state, plus the
     # first side's old state against the other side's change.
     flipped_orders = (
-        _signed(orders)
-        .where(is_delivered())
+        order_changes.where(is_delivered())
         .groupBy("order_id")
-        .agg(F.sum("sign").alias("sign"))
-        .where(F.col("sign") != 0)
+        .agg(F.sum(SIGN).alias(SIGN))
+        .where(F.col(SIGN) != 0)
     )
-    sold_or_taken_back = union_all(
-        [
-            delivered_items(draft.read(ORDERS.name), _signed(items)),
-            lookup(earlier_items, flipped_orders, "order_id"),
-        ]
-    ).select(
-        "product_id",
-        F.col("sign").alias("items"),
-        (F.col("sign") * F.col("quantity")).alias("total_units_sold"),
-        (F.col("sign") * F.col("total_price")).alias("total_revenue"),
-    )
-    changes = union_all([sold_or_taken_back, landed[PRODUCTS].select("product_id")], True)
-    new_totals = (
-        union_all([changes.withColumn("touched", F.lit(True)), TOTALS.read(draft)], True)
-        .groupBy("product_id")
-        .agg(
-            F.zeroifnull(F.sum("items")).alias("items"),
-            F.zeroifnull(F.sum("total_units_sold")).alias("total_units_sold"),
-            cents(F.sum("total_revenue"), 20).alias("total_revenue"),
-            F.bool_or("touched").alias("touched"),
-        )
-        .where("touched")
-        .drop("touched")
+    moved = delivered_items(draft.read(ORDERS.name), item_changes).unionByName(
+        lookup(earlier_items, flipped_orders, "order_id")
     )
+    draft.replace(PRODUCT_TOTALS, _totals_after(draft, moved, landed[PRODUCTS]))
 
-    with materialized(new_totals) as touched:
-        sold = touched.where(F.col("items") > 0)
-        rows = {TOTALS: sold, GOLD: with_product_names(sold.drop("items"), draft.read(PRODUCTS.name))}
-        concurrently(spark, lambda table: table.revise(draft, touched, lambda _: rows[table]), rows)
+    touched = draft.read(PRODUCT_TOTALS).where("touched")
+    sold = touched.where(F.col("items") > 0).drop("items", "touched")
+    rows = with_product_names(sold, draft.read(PRODUCTS.name))
+    stored = draft.read_or_empty(PRODUCT_PERFORMANCE, rows.schema)
+    draft.replace(PRODUCT_PERFORMANCE, replace_keys(stored, touched, "product_id", rows))
 
 
 def gold_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The new values of each product in either table, with its kind of change and revenue delta."""
+    """Each product of either table with its new values, kind of change and revenue delta."""
     values = F.struct("name", "total_units_sold", "total_revenue")
     before, after = F.col("old"), F.col("new")
-    change_type = first_that_holds(
-        {"added": before.isNull(), "removed": after.isNull(), "changed": before != after},
-        "unchanged",
-    )
+    kinds = {"added": before.isNull(), "removed": after.isNull(), "changed": before != after}
     delta = cents(after["total_revenue"], 20) - cents(before["total_revenue"], 20)
     return (
         old.select("product_id", values.alias("old"))
         .join(new.select("product_id", values.alias("new")), "product_id", "full")
-        .select("product_id", "new.*", change_type.alias("change_type"), delta.alias("revenue_delta"))
+        .select(
+            "product_id",
+            "new.*",
+            first_that_holds(kinds, "unchanged").alias("change_type"),
+            delta.alias("revenue_delta"),
+        )
     )
 
 
-def _signed(revision: Revision) -> DataFrame:
-    """Rows that came count +1 and rows that went -1, so an unchanged row cancels out."""
-    one = F.lit(1).cast("long")
-    return revision.after.withColumn("sign", one).unionByName(revision.before.withColumn("sign", -one))
+def _totals_after(draft: Draft, moved: DataFrame, landed_products: DataFrame) -> DataFrame:
+    """The stored totals plus the signed items, with the products that this refresh ``touched``."""
+    sign = F.col(SIGN)
+    amounts = moved.select(
+        "product_id",
+        sign.alias("items"),
+        (sign * F.col("quantity")).alias("total_units_sold"),
+        (sign.cast("decimal(1,0)") * F.col("total_price")).alias("total_revenue"),
+    )
+    changes = union_all([amounts, landed_products.select("product_id")], fill_missing=True)
+    stored = draft.read_or_empty(PRODUCT_TOTALS, amounts.schema)
+    return (
+        changes.withColumn("touched", F.lit(True))
+        .unionByName(stored.withColumn("touched", F.lit(False)))
+        .groupBy("product_id")
+        .agg(
+            F.sum("items").alias("items"),
+            F.sum("total_units_sold").alias("total_units_sold"),
+            cents(F.sum("total_revenue"), 20).alias("total_revenue"),
+            F.bool_or("touched").alias("touched"),
+        )
+    )

@@ -17,7 +17,7 @@ from tillwater.operators.ranking import sample_keys
 from tillwater.operators.versions import current_rows
 from tillwater.plans import gold
 from tillwater.plans.daily import RunReport, run_daily
-from tillwater.plans.gold_refresh import GOLD, gold_changes, refresh_gold
+from tillwater.plans.gold_refresh import gold_changes, refresh_gold
 from tillwater.plans.silver import merge_into_silver, rebuild_silver
 from tillwater.sources.export import EXPORT_TIME, EXTRACTABLE_TABLES, Export
 from tillwater.sources.lake import Lake, current_tables, open_tables
@@ -129,7 +129,7 @@ def refresh_gold_incrementally(
     for landed in (F.col(LANDED_AT) < last_refresh, F.col(LANDED_AT) >= last_refresh):
         with store.draft() as draft:
             refresh_gold(draft, {t: tables.history(t).where(landed) for t in gold.GOLD_INPUTS})
-        states.append(GOLD.read(store.snapshot()))
+        states.append(store.read(gold.PRODUCT_PERFORMANCE))
     return gold_changes(*states)
 
 

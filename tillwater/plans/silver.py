@@ -7,20 +7,22 @@ exactly as a rebuild does.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.errors import TablesFailed
 from tillwater.model.shop import SILVER_TABLES
-from tillwater.model.spec import Table
+from tillwater.model.spec import LANDED_AT, Table
 from tillwater.operators.versions import current_rows
 from tillwater.session import concurrently
 from tillwater.sources.lake import Lake
-from tillwater.sources.sliced import Revision, SlicedTable
+from tillwater.sources.sliced import open_slices
 from tillwater.sources.store import Draft
 
 log = logging.getLogger(__name__)
 
+SIGN = "sign"
+
 
 def rebuild_silver(lake: Lake, tables: Sequence[Table] = SILVER_TABLES) -> None:
     """Replace each Silver table. Raises ``TablesFailed`` only once the others are published."""
@@ -40,20 +42,36 @@ def rebuild_silver(lake: Lake, tables: Sequence[Table] = SILVER_TABLES) -> None:
 
 def merge_into_silver(
     draft: Draft, table: Table, landed: DataFrame, set_on_insert: Sequence[str] = ()
-) -> Revision:
+) -> DataFrame:
     """Merge landed rows into the stored table, reading nothing else.
 
     A row replaces the stored one whole, and only if it is newer, so batches may come in any order
     and any number of times. The columns ``set_on_insert`` keep the value that they first got.
+    Returns the changes: the rows that came with ``sign`` 1, and those that went with -1.
     """
+    stored = open_slices(draft, table.name, table.key, landed)
+    merged = current_rows(stored.rows.unionByName(landed), table)
+    if set_on_insert:
+        firsts = stored.rows.select(table.key, F.struct(*set_on_insert).alias("_first"))
+        first = F.coalesce("_first", F.struct(*set_on_insert))
+        kept = {name: first[name] for name in set_on_insert}
+        merged = merged.join(firsts, table.key, "left").withColumns(kept).drop("_first")
+    stored.replace(merged)
+    return _signed_changes(stored.rows, landed, table)
+
+
+def _signed_changes(stored: DataFrame, landed: DataFrame, table: Table) -> DataFrame:
+    def signed(rows: DataFrame, sign: int, name: str) -> DataFrame:
+        row = F.struct(*landed.columns, F.lit(sign).cast("long").alias(SIGN))
+        return rows.select(table.key, row.alias(name))
 
-    def newest(stored: DataFrame) -> DataFrame:
-        merged = current_rows(stored.unionByName(landed), table)
-        if not set_on_insert:
-            return merged
-        first = stored.select(table.key, F.struct(*set_on_insert).alias("_first"))
-        kept = F.coalesce("_first", F.struct(*set_on_insert))
-        joined = merged.join(first, table.key, "left")
-        return joined.withColumns({name: kept[name] for name in set_on_insert}).drop("_first")
+    def recency(name: str) -> Column:
+        return F.struct(f"{name}.{table.change_time}", f"{name}.{LANDED_AT}")
 
-    return SlicedTable(table.name, landed.schema, table.key).revise(draft, landed, newest)
+    return (
+        signed(current_rows(landed, table), 1, "new")
+        .join(signed(stored, -1, "old"), table.key, "left")
+        .where(F.isnull("old") | (recency("new") > recency("old")))
+        .select(F.inline(F.array("new", "old")))
+        .dropna(subset=SIGN)
+    )

@@ -1,79 +1,67 @@
-"""Tables that are changed by key without rewriting all of them."""
+"""Changing a stored table by key without rewriting all of it.
+
+The table is kept in slices, each a range of an integer or time key. Ids are serial and mostly
+recent rows change, so a batch touches few slices, and only those are read and written again. The
+ranges widen as the table grows, which bounds their number whatever gaps the keys have.
+"""
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from tillwater.operators.joins import lookup
-from tillwater.sources.store import Draft, Snapshot
-
-KEYS_PER_SLICE = 2**24
-MAX_SLICES = 4096
 
+from tillwater.sources.store import Draft
 
-class Revision(NamedTuple):
-    """The stored rows of the touched keys, before and after a change."""
+# A slice starts as the keys that differ only in this many low bits.
+FIRST_BITS = 20
+MAX_SLICES = 1024
 
-    before: DataFrame
-    after: DataFrame
+# A task writes one file per slice that it holds rows of. Past this many, rows are regrouped first.
+MAX_FILES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
-class SlicedTable:
-    """A table stored in slices, each a range of an integer key.
-
-    Ids are serial and mostly recent rows change, so a batch touches few slices, and only those
-    are read and written again. Slice numbers wrap around, which bounds their count whatever gaps
-    the keys have.
-    """
+class Slices:
+    """Some slices of a table, with the ``rows`` that they held when they were opened."""
 
+    draft: Draft
     name: str
-    schema: StructType | str
     key: str
-    keys_per_slice: int = KEYS_PER_SLICE
-
-    def read(self, snapshot: Snapshot, slices: list[str] | None = None) -> DataFrame:
-        """The stored rows; none if the table has not been written yet."""
-        return snapshot.read_or_empty(self.name, self.schema, slices)
-
-    def revise(
-        self, draft: Draft, touched: DataFrame, new_rows: Callable[[DataFrame], DataFrame]
-    ) -> Revision:
-        """Replace the rows of the keys in ``touched`` by what ``new_rows`` makes of them."""
-        # Wrapped in a struct, a null key equals itself and is revised like any other.
-        wrapped = F.struct(self.key).alias("_key")
-        keys = touched.select(wrapped).distinct()
-
-        def having_key(rows: DataFrame, how: str) -> DataFrame:
-            return lookup(rows.select("*", wrapped), keys, "_key", how).drop("_key")
-
-        slices = self._slices_to_rewrite(draft, touched)
-        untouched_slices = set(draft.parts(self.name)) - set(slices)
-        stored = self.read(draft, slices)
-        before = having_key(stored, "left_semi")
-        rows = having_key(stored, "left_anti").unionByName(new_rows(before))
-        clustered = rows.withColumn("_slice", self._slice).hint("rebalance", "_slice")
-        draft.put_parts(self.name, clustered.drop("_slice"), self._slice, slices)
-        draft.annotate(self.name, sliced_by=self._layout)
-
-        written = sorted(set(draft.parts(self.name)) - untouched_slices)
-        return Revision(before, having_key(draft.read(self.name, written), "left_semi"))
-
-    @property
-    def _slice(self) -> Column:
-        block = F.floor(F.zeroifnull(F.col(self.key).cast("long")) / self.keys_per_slice)
-        return F.pmod(block, MAX_SLICES)
-
-    @property
-    def _layout(self) -> list:
-        return [self.key, self.keys_per_slice, MAX_SLICES]
-
-    def _slices_to_rewrite(self, snapshot: Snapshot, touched: DataFrame) -> list[str]:
-        """The touched slices, or every part of a table that was stored in some other way."""
-        if snapshot.notes(self.name).get("sliced_by") != self._layout:
-            return snapshot.parts(self.name)
-        return [str(number) for (number,) in touched.select(self._slice).distinct().collect()]
+    bits: int
+    parts: list[str]
+    regroup: bool
+    rows: DataFrame
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these the rows of the slices. Each must have a stored or an incoming key."""
+        rows = rows.withColumn("_slice", _slice_of(self.key, self.bits))
+        if self.regroup:
+            rows = rows.hint("rebalance", "_slice")
+        self.draft.put_parts(self.name, rows, "_slice", self.parts)
+        self.draft.annotate(self.name, slice_bits={self.key: self.bits})
+
+
+def open_slices(draft: Draft, name: str, key: str, incoming: DataFrame) -> Slices:
+    """The slices that the incoming rows belong to. The table starts empty, with their columns.
+
+    All of it is opened when the ranges have to widen, or if it was stored in some other way.
+    """
+    stored_bits = draft.notes(name).get("slice_bits", {}).get(key)
+    bits = stored_bits or FIRST_BITS
+    occupied = set(map(int, draft.parts(name))) if stored_bits else set()
+    while True:
+        numbers = incoming.select(_slice_of(key, bits)).distinct()
+        touched = {number for (number,) in numbers.take(MAX_SLICES + 1)}
+        if len(occupied | touched) <= MAX_SLICES:
+            break
+        bits, occupied = bits + 3, {number >> 3 for number in occupied}
+
+    whole = name in draft and bits != stored_bits
+    parts = draft.parts(name) if whole else [str(number) for number in touched]
+    regroup = whole or len(touched) > MAX_FILES_PER_TASK
+    rows = draft.read_or_empty(name, incoming.schema, parts)
+    return Slices(draft, name, key, bits, parts, regroup, rows)
+
+
+def _slice_of(key: str, bits: int) -> Column:
+    return F.shiftright(F.zeroifnull(F.col(key).cast("long")), bits)

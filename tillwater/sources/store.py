@@ -19,7 +19,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwater import scratch
@@ -100,12 +100,13 @@ class Draft(Snapshot):
         folder = self._write(name, rows)
         self._edit(name, rows.schema).parts[part] = folder
 
-    def put_parts(
-        self, name: str, rows: DataFrame, part_of_row: Column, replaced: Collection[str]
-    ) -> None:
-        """Drop the ``replaced`` parts and add the parts of ``rows``, in a single write."""
-        folder = self._write(name, rows.withColumn(_PART, part_of_row), _PART)
-        parts = self._edit(name, rows.schema).parts
+    def put_parts(self, name: str, rows: DataFrame, by: str, replaced: Collection[str]) -> None:
+        """Drop the ``replaced`` parts, and add one for each value of the column ``by``.
+
+        That column only names the parts and is not stored. All are written in a single pass.
+        """
+        folder = self._write(name, rows.withColumnRenamed(by, _PART), _PART)
+        parts = self._edit(name, rows.drop(by).schema).parts
         for part in replaced:
             parts.pop(part, None)
         for child in files.list_names(self.spark, posixpath.join(self.root, folder)):

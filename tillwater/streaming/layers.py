@@ -13,7 +13,7 @@ from tillwater.streaming.runner import StreamJob, rows_of, side_by_side
 
 
 def silver_stream(table: Table) -> StreamJob:
-    """Merge each arriving batch into the table's Silver."""
+    """Keeps a Silver table, by merging each arriving batch into it."""
     return StreamJob(
         inputs={table.name: table.landed_schema},
         output=table.name,
@@ -22,13 +22,11 @@ def silver_stream(table: Table) -> StreamJob:
     )
 
 
-def _refresh(draft: Draft, batch: DataFrame) -> None:
-    refresh_gold(draft, {table: rows_of(batch, table.name) for table in GOLD_INPUTS})
+def gold_stream() -> StreamJob:
+    """Keeps product performance, by applying each batch of orders, items and products to it."""
 
+    def refresh(draft: Draft, batch: DataFrame) -> None:
+        refresh_gold(draft, {table: rows_of(batch, table.name) for table in GOLD_INPUTS})
 
-GOLD_STREAM = StreamJob(
-    inputs={table.name: table.landed_schema for table in GOLD_INPUTS},
-    output=PRODUCT_PERFORMANCE,
-    prepare=side_by_side,
-    apply=_refresh,
-)
+    inputs = {table.name: table.landed_schema for table in GOLD_INPUTS}
+    return StreamJob(inputs, PRODUCT_PERFORMANCE, side_by_side, refresh)

@@ -13,71 +13,62 @@ from pyspark.sql import functions as F
 from tillwater.functions.times import DAY, MICROSECOND, micros_between, time_slot
 from tillwater.model.shop import ORDERS, PAYMENTS
 from tillwater.model.spec import LANDED_AT
-from tillwater.operators.joins import lookup
+from tillwater.operators.changes import replace_keys
+from tillwater.operators.joins import splittable
 from tillwater.operators.timeline import merge_sessions
-from tillwater.plans.silver import merge_into_silver
-from tillwater.sources.sliced import SlicedTable
+from tillwater.plans.silver import SIGN, merge_into_silver
+from tillwater.session import together
+from tillwater.sources.sliced import open_slices
 from tillwater.sources.store import Draft
 from tillwater.streaming.runner import Frames, StreamJob, rows_of, side_by_side
 
-RATE_WINDOW, RATE_STEP = "1 hour", "15 minutes"
-SESSION_GAP = timedelta(minutes=30)
-PAYMENT_DEADLINE = timedelta(hours=24)
-STALLED_AFTER = timedelta(days=7)
 OPEN_STATUSES = ("PENDING", "PROCESSING", "SHIPPED")
 
 _ORDERS_ONLY = {ORDERS.name: ORDERS.landed_schema}
-_PAYMENT = "payment_id bigint, payment_date timestamp, amount decimal(12,2)"
-
-_RATES = SlicedTable(
-    "order_rate", "window_start timestamp, window_end timestamp, orders_placed bigint", "window_start"
-)
-_SESSIONS = SlicedTable(
-    "order_sessions",
-    "customer_id bigint, first_at timestamp, last_at timestamp, events bigint",
-    "customer_id",
-)
-_COMPLETED = SlicedTable("completed_payments", f"order_id bigint, {_PAYMENT}", "order_id")
-_MATCHES = SlicedTable("payment_matches", f"order_id bigint, created_at timestamp, {_PAYMENT}", "order_id")
-_OPEN_ORDERS = "open_orders"
-_STALLED = "stalled_orders"
-
-
-def _window_counts(streams: Frames) -> DataFrame:
-    return (
-        streams[ORDERS.name]
-        .select("order_id", "created_at")
-        .distinct()
-        .groupBy(F.window("created_at", RATE_WINDOW, RATE_STEP))
-        .count()
-        .select("window.start", "window.end", "count")
-        .toDF("window_start", "window_end", "orders_placed")
-    )
 
 
-def _store_counts(draft: Draft, counts: DataFrame) -> None:
-    _RATES.revise(draft, counts, lambda _: counts)
+def rate_stream(window: str = "1 hour", step: str = "15 minutes") -> StreamJob:
+    """Keeps ``order_rate``: the number of placements in sliding windows."""
+    output = "order_rate"
 
+    def count_windows(streams: Frames) -> DataFrame:
+        return (
+            streams[ORDERS.name]
+            .select("order_id", "created_at")
+            .distinct()
+            .groupBy(F.window("created_at", window, step))
+            .count()
+            .select("window.start", "window.end", "count")
+            .toDF("window_start", "window_end", "orders_placed")
+        )
 
-# The placements in sliding windows.
-ORDER_RATE = StreamJob(_ORDERS_ONLY, _RATES.name, _window_counts, _store_counts)
+    def store_counts(draft: Draft, changed: DataFrame) -> None:
+        stored = open_slices(draft, output, "window_start", changed)
+        stored.replace(replace_keys(stored.rows, changed, "window_start", changed))
 
+    return StreamJob(_ORDERS_ONLY, output, count_windows, store_counts)
 
-def _new_placements(streams: Frames) -> DataFrame:
-    return streams[ORDERS.name].select("order_id", "customer_id", "created_at").distinct()
 
+def session_stream(max_gap: timedelta = timedelta(minutes=30)) -> StreamJob:
+    """Keeps ``order_sessions``: each customer's runs of placements at most ``max_gap`` apart.
 
-def _extend_sessions(draft: Draft, placements: DataFrame) -> None:
-    """Spark's session windows would need a watermark, and keep a hot customer in one task."""
-    at = F.col("created_at")
-    spans = placements.select("customer_id", at.alias("first_at"), at.alias("last_at"), F.lit(1).alias("events"))
-    _SESSIONS.revise(
-        draft, spans, lambda stored: merge_sessions(stored.unionByName(spans), "customer_id", SESSION_GAP)
-    )
+    Sessions of one placement are kept too, since a late one may join them; ``bursts`` leaves them
+    out. Spark's own session windows would need a watermark, and put a hot customer in one task.
+    """
+    output = "order_sessions"
 
+    def new_placements(streams: Frames) -> DataFrame:
+        placements = streams[ORDERS.name].select("order_id", "customer_id", "created_at").distinct()
+        at = F.col("created_at")
+        return placements.select(
+            "customer_id", at.alias("first_at"), at.alias("last_at"), F.lit(1).alias("events")
+        )
 
-# Each customer's sessions. Those of one placement are kept too, since a late one may join them.
-ORDER_SESSIONS = StreamJob(_ORDERS_ONLY, _SESSIONS.name, _new_placements, _extend_sessions)
+    def extend_sessions(draft: Draft, spans: DataFrame) -> None:
+        stored = open_slices(draft, output, "customer_id", spans)
+        stored.replace(merge_sessions(stored.rows.unionByName(spans), "customer_id", max_gap))
+
+    return StreamJob(_ORDERS_ONLY, output, new_placements, extend_sessions)
 
 
 def bursts(sessions: DataFrame) -> DataFrame:
@@ -87,64 +78,76 @@ def bursts(sessions: DataFrame) -> DataFrame:
     )
 
 
-def _placements_and_payments(streams: Frames) -> DataFrame:
-    completed = streams[PAYMENTS.name].where(F.col("payment_status") == "COMPLETED")
-    return side_by_side(
-        {
-            "placed": streams[ORDERS.name].select("order_id", "created_at"),
-            "paid": completed.select("order_id", "payment_id", "payment_date", "amount"),
-        }
-    )
-
-
-def _match_payments(draft: Draft, batch: DataFrame) -> None:
-    """Match anew every order that the batch mentions.
+def payment_match_stream(deadline: timedelta = timedelta(hours=24)) -> StreamJob:
+    """Keeps ``payment_matches``: each placement with every payment completed in time, or nulls.
 
     An outer join of two streams reports an unpaid order only after a watermark has passed it. Here
     it is listed at once, and its row is replaced if a payment turns up.
     """
-    touched = batch.select(F.coalesce("placed.order_id", "paid.order_id").alias("order_id"))
-    payments = _COMPLETED.revise(
-        draft, touched, lambda stored: stored.unionByName(rows_of(batch, "paid")).distinct()
-    ).after
-    # A payment meets only the placements of its own period and of the one before.
-    period = time_slot("payment_date", PAYMENT_DEADLINE)
-    offers = payments.withColumnRenamed("order_id", "paid_order_id").withColumn(
-        "period", F.explode(F.array(period - 1, period))
-    )
-    in_time = (
-        (F.col("order_id") == F.col("paid_order_id"))
-        & (time_slot("created_at", PAYMENT_DEADLINE) == F.col("period"))
-        & micros_between("created_at", "payment_date").between(0, PAYMENT_DEADLINE // MICROSECOND)
-    )
-
-    def matches(stored: DataFrame) -> DataFrame:
-        placements = stored.select("order_id", "created_at").union(rows_of(batch, "placed")).distinct()
-        return placements.join(offers, in_time, "left").select(stored.columns)
-
-    _MATCHES.revise(draft, touched, matches)
-
-
-# Each placement with every payment completed in time, or with nulls if there is none.
-PAYMENT_MATCHES = StreamJob(
-    _ORDERS_ONLY | {PAYMENTS.name: PAYMENTS.schema}, _MATCHES.name, _placements_and_payments, _match_payments
-)
+    output = "payment_matches"
+
+    def placements_and_payments(streams: Frames) -> DataFrame:
+        completed = streams[PAYMENTS.name].where(F.col("payment_status") == "COMPLETED")
+        return side_by_side(
+            {
+                "placed": streams[ORDERS.name].select("order_id", "created_at"),
+                "paid": completed.select("order_id", "payment_id", "payment_date", "amount"),
+            }
+        )
+
+    def match_again(draft: Draft, batch: DataFrame) -> None:
+        placed, paid = rows_of(batch, "placed"), rows_of(batch, "paid")
+        events = placed.unionByName(paid, allowMissingColumns=True)
+        matches = open_slices(draft, output, "order_id", events)
+        completed = open_slices(draft, "completed_payments", "order_id", events)
+        placements = matches.rows.select(placed.columns).union(placed).distinct()
+        payments = completed.rows.select(paid.columns).union(paid).distinct()
+        together(
+            draft.spark,
+            lambda: completed.replace(payments),
+            lambda: matches.replace(_paid_in_time(placements, payments, deadline)),
+        )
+
+    inputs = _ORDERS_ONLY | {PAYMENTS.name: PAYMENTS.schema}
+    return StreamJob(inputs, output, placements_and_payments, match_again)
+
+
+def stall_stream(patience: timedelta = timedelta(days=7)) -> StreamJob:
+    """Keeps ``stalled_orders``: the open orders that have not changed for longer than ``patience``.
+
+    The clock is the newest change seen, never the wall clock. The open orders have a table of
+    their own, so that only they are looked at as the clock advances.
+    """
+    output, open_orders = "stalled_orders", "open_orders"
+    shown = ["order_id", "customer_id", "order_status", "updated_at"]
 
+    def track(draft: Draft, batch: DataFrame) -> None:
+        changes = merge_into_silver(draft, ORDERS, batch.select(*shown, LANDED_AT))
+        moved = changes.where(F.col(SIGN) > 0).select(shown)
+        now_open = moved.where(F.col("order_status").isin(*OPEN_STATUSES))
+        stored = draft.read_or_empty(open_orders, moved.schema)
+        draft.replace(open_orders, replace_keys(stored, moved, "order_id", now_open))
 
-def _track_stalls(draft: Draft, batch: DataFrame) -> None:
-    """The clock is the newest change seen. As it advances, only the open orders are looked at."""
-    shown = ["order_id", "customer_id", "order_status", "updated_at"]
-    states = merge_into_silver(draft, ORDERS, batch.select(*shown, LANDED_AT)).after.select(shown)
-    untouched = lookup(draft.read_or_empty(_OPEN_ORDERS, states.schema), states, "order_id", "left_anti")
-    draft.replace(_OPEN_ORDERS, untouched.unionByName(states.where(F.col("order_status").isin(*OPEN_STATUSES))))
+        earlier = F.lit(draft.notes(output).get("clock")).cast("long")
+        (clock,) = batch.agg(F.greatest(earlier, F.unix_micros(F.max("updated_at")))).first()
+        idle = F.lit(clock).cast("long") - F.unix_micros("updated_at")
+        idle_days = F.call_function("div", idle, F.lit(DAY // MICROSECOND)).cast("int")
+        stalled = draft.read(open_orders).where(idle > patience // MICROSECOND)
+        draft.replace(output, stalled.withColumn("idle_days", idle_days))
+        draft.annotate(output, clock=clock)
 
-    times = [batch.agg(F.unix_micros(F.max("updated_at"))).first()[0], draft.notes(_STALLED).get("clock")]
-    clock = max((time for time in times if time is not None), default=None)
-    idle = F.lit(clock).cast("long") - F.unix_micros("updated_at")
-    stalled = draft.read(_OPEN_ORDERS).where(idle > STALLED_AFTER // MICROSECOND)
-    draft.replace(_STALLED, stalled.withColumn("idle_days", F.call_function("div", idle, F.lit(DAY // MICROSECOND)).cast("int")))
-    draft.annotate(_STALLED, clock=clock)
+    return StreamJob(_ORDERS_ONLY, output, itemgetter(ORDERS.name), track)
 
 
-# The open orders that have not changed for too long.
-STALLED_ORDERS = StreamJob(_ORDERS_ONLY, _STALLED, itemgetter(ORDERS.name), _track_stalls)
+def _paid_in_time(placements: DataFrame, payments: DataFrame, deadline: timedelta) -> DataFrame:
+    """A payment meets only its order's placements of the same period and of the one before."""
+    period = time_slot("payment_date", deadline)
+    offers = payments.withColumnRenamed("order_id", "paid_order_id").withColumn(
+        "period", F.explode(F.array(period - 1, period))
+    )
+    in_time = (
+        (F.col("order_id") == splittable("paid_order_id"))
+        & (time_slot("created_at", deadline) == F.col("period"))
+        & micros_between("created_at", "payment_date").between(0, deadline // MICROSECOND)
+    )
+    return placements.join(offers, in_time, "left").drop("paid_order_id", "period")

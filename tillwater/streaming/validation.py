@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwater.functions.times import utc_hour
 from tillwater.model.requests import REQUEST_SCHEMA
-from tillwater.session import concurrently
+from tillwater.session import together
 from tillwater.sources.store import Draft
 from tillwater.streaming.runner import Frames, StreamJob
 from tillwater.writes.statements import PROBLEM, REJECTED, parse_statements, rejected, valid
@@ -18,6 +18,11 @@ _GROUP = ["issued_hour", "table_name", "verb"]
 _COUNTS = ["valid_statements", "invalid_statements"]
 
 
+def validation_stream() -> StreamJob:
+    """Keeps the valid statements, the others with a reason, and hourly counts of both."""
+    return StreamJob({REQUESTS: REQUEST_SCHEMA}, HOURLY_COUNTS, _judged, _route)
+
+
 def _judged(streams: Frames) -> DataFrame:
     """Each statement once, even if it is delivered again in a later batch, with its problem."""
     judged = parse_statements(streams[REQUESTS].dropDuplicates(["write_id"]))
@@ -35,13 +40,9 @@ def _route(draft: Draft, statements: DataFrame) -> None:
         .agg(*(F.sum(name).alias(name) for name in _COUNTS))
     )
     part = f"{len(draft.parts(ACCEPTED)):010d}"
-    writes = [
+    together(
+        draft.spark,
         lambda: draft.put_part(ACCEPTED, part, valid(statements).drop(PROBLEM)),
         lambda: draft.put_part(REJECTED, part, rejected(statements)),
         lambda: draft.replace(HOURLY_COUNTS, counts),
-    ]
-    concurrently(draft.spark, lambda write: write(), writes)
-
-
-# Valid statements go to one table and the others, with a reason, to another; both are counted.
-WRITE_VALIDATION = StreamJob({REQUESTS: REQUEST_SCHEMA}, HOURLY_COUNTS, _judged, _route)
+    )

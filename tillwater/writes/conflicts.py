@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from tillwater.functions.text import first_that_holds
 from tillwater.model.requests import DELETES, KINDS, NEW_CUSTOMER, NEW_PRODUCT, Kind
-from tillwater.model.shop import children
 from tillwater.model.spec import Field, OnDelete, Table
+from tillwater.operators.changes import replace_keys
 from tillwater.operators.frames import union_all
-from tillwater.operators.joins import lookup
+from tillwater.operators.joins import lookup, mark_present
 from tillwater.operators.ranking import running_totals
 from tillwater.scratch import materialize
+from tillwater.session import concurrently
 from tillwater.writes.deletes import Stored
 from tillwater.writes.statements import PROBLEM, is_kind, valid
 
@@ -33,6 +34,7 @@ _SKIP_ON_CONFLICT = (NEW_CUSTOMER, NEW_PRODUCT)
 # Only the tables that a log can delete from are tracked as parents; suppliers are not checked.
 _PARENTS = {table.name for table in DELETES}
 _ACCOUNT = ["counter", "value"]
+_OWNER = ["owner_counter", "owner_value"]
 
 
 @dataclass(frozen=True)
@@ -68,12 +70,20 @@ def settle(statements: DataFrame, stored: Stored) -> DataFrame:
     statements by ``write_id``, and one failed statement undoes its whole transaction.
     """
     ledger = materialize(_ledger(valid(statements), stored))
-    verdicts = materialize(_verdicts(statements, ledger.withColumn("met", F.col("opening"))))
+    first_guess = materialize(_verdicts(statements, ledger.withColumn("met", F.col("opening"))))
+
+    # For most transactions nothing that they check can move, and the first guess is final.
+    entangled = ledger.where("contested").select(COMMIT_ORDER).distinct()
+    open_statements, open_ledger = concurrently(
+        statements.sparkSession,
+        lambda rows: materialize(lookup(rows, entangled, COMMIT_ORDER)),
+        [statements.select("write_id", COMMIT_ORDER, PROBLEM), ledger],
+    )
+    guess = first_guess
     while True:
-        revised = materialize(_verdicts(statements, _replay(ledger, verdicts)))
-        if revised.join(verdicts, ["write_id", "verdict", "committed"], "left_anti").isEmpty():
-            return revised
-        verdicts = revised
+        previous, guess = guess, materialize(_verdicts(open_statements, _replay(open_ledger, guess)))
+        if guess.join(previous, ["write_id", "verdict", "committed"], "left_anti").isEmpty():
+            return replace_keys(first_guess, guess, "write_id", guess)
 
 
 def _replay(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -91,9 +101,10 @@ def _replay(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
     contested = (
         running_totals(movements, order, {"balance": F.col("moved")}, _ACCOUNT)
         .where(~F.col("undo"))
-        .select(*ledger.columns, (F.col("opening") + F.col("balance") - F.col("moved")).alias("met"))
+        .withColumn("met", F.col("opening") + F.col("balance") - F.col("moved"))
     )
-    return contested.unionByName(ledger.where(~F.col("contested")).withColumn("met", F.col("opening")))
+    steady = ledger.where(~F.col("contested")).withColumn("met", F.col("opening"))
+    return steady.unionByName(contested.select(steady.columns))
 
 
 def _verdicts(statements: DataFrame, entries: DataFrame) -> DataFrame:
@@ -105,16 +116,15 @@ def _verdicts(statements: DataFrame, entries: DataFrame) -> DataFrame:
             F.min(F.when(~F.col("skips"), F.col("reason"))).alias("failure"),
         )
     )
-    skipped = F.isnull(PROBLEM) & F.isnotnull("skip")
     reason = F.coalesce(PROBLEM, "skip", "failure")
+    skipped = F.isnull(PROBLEM) & F.isnotnull("skip")
+    verdict = first_that_holds({"skipped": skipped, "failed": reason.isNotNull()}, "applied")
     judged = statements.join(objections, "write_id", "left").select(
-        "write_id",
-        "txn_id",
-        first_that_holds({"skipped": skipped, "failed": reason.isNotNull()}, "applied").alias("verdict"),
-        reason.alias("reason"),
+        "write_id", COMMIT_ORDER, verdict.alias("verdict"), reason.alias("reason")
+    )
+    return mark_present(judged, judged.where(F.col("verdict") == "failed"), COMMIT_ORDER, "undone").select(
+        "write_id", "verdict", "reason", (~F.col("undone")).alias("committed")
     )
-    commits = judged.groupBy("txn_id").agg(F.bool_and(F.col("verdict") != "failed").alias("committed"))
-    return lookup(judged, commits, "txn_id").drop("txn_id")
 
 
 def _ledger(statements: DataFrame, stored: Stored) -> DataFrame:
@@ -123,28 +133,37 @@ def _ledger(statements: DataFrame, stored: Stored) -> DataFrame:
     A count is ``contested`` if one statement can move it under the feet of another.
     """
     entries = F.coalesce(
-        *(F.when(is_kind(kind), F.array(*(e.as_struct() for e in _entries(kind)))) for kind in KINDS)
+        *(F.when(is_kind(kind), F.array(*map(_Entry.as_struct, _entries(kind)))) for kind in KINDS)
     )
     own = materialize(
         statements.select("write_id", COMMIT_ORDER, F.inline(entries)).dropna(subset="value")
     )
     checked = own.dropna(subset="needs_rows").select(_ACCOUNT).distinct()
-    releases = (_releases(table, statements, stored, checked) for table in DELETES)
-    ledger = union_all([lookup(own, checked, _ACCOUNT), *releases], fill_missing=True)
-
-    tables = dict.fromkeys(kind.table for kind in KINDS)
-    openings = (
-        union_all(_counted_in(table, stored(table)) for table in tables if _counters(table))
-        .groupBy(_ACCOUNT)
-        .agg(F.count("*").alias("opening"))
+    tables = [table for table in dict.fromkeys(kind.table for kind in KINDS) if _counters(table)]
+    holdings = materialize(
+        lookup(union_all(_holdings(table, stored(table)) for table in tables), checked, _ACCOUNT)
+        .groupBy(*_ACCOUNT, *_OWNER)
+        .count()
     )
+
+    # Deleting a row also takes away all that it and its cascading children added to other counts.
+    deletes = own.where(F.col("moves") < 0).select("write_id", COMMIT_ORDER, *_ACCOUNT)
+    releases = lookup(
+        deletes.toDF("write_id", COMMIT_ORDER, *_OWNER),
+        holdings.where(F.col("counter") != F.col("owner_counter")),
+        _OWNER,
+    ).select("write_id", COMMIT_ORDER, *_ACCOUNT, (-F.col("count")).alias("moves"))
+    ledger = union_all([own, releases], fill_missing=True)
     accounts = (
-        ledger.groupBy(_ACCOUNT)
-        .agg(((F.count("*") > 1) & F.bool_or(F.col("moves") != 0)).alias("contested"))
-        .join(openings, _ACCOUNT, "left")
-        .fillna(0, "opening")
+        union_all([ledger, holdings], fill_missing=True)
+        .groupBy(_ACCOUNT)
+        .agg(
+            F.count("needs_rows").alias("checks"),
+            F.zeroifnull(F.sum("count")).alias("opening"),
+            ((F.count("write_id") > 1) & F.bool_or(F.col("moves") != 0)).alias("contested"),
+        )
     )
-    return lookup(ledger, accounts, _ACCOUNT)
+    return lookup(ledger, accounts.where(F.col("checks") > 0).drop("checks"), _ACCOUNT)
 
 
 def _entries(kind: Kind) -> list[_Entry]:
@@ -168,32 +187,18 @@ def _entries(kind: Kind) -> list[_Entry]:
     return entries
 
 
-def _releases(table: Table, statements: DataFrame, stored: Stored, checked: DataFrame) -> DataFrame:
-    """Entries for what a deleted row and its cascading children stop holding or blocking."""
-    deletes = statements.where(is_kind(DELETES[table])).select("write_id", COMMIT_ORDER, table.key)
-    owners = [(table, table.key), *((t, link.name) for t, link in children(table, OnDelete.CASCADE))]
-    targets = deletes.select(table.key).distinct()
-    held = union_all(
-        _counted_in(
-            owner,
-            lookup(stored(owner).withColumnRenamed(column, table.key), targets, table.key),
-            table.key,
-        )
-        for owner, column in owners
-        if _counters(owner)
+def _holdings(table: Table, rows: DataFrame) -> DataFrame:
+    """A row for each count that each stored row adds to, with the row whose deletion ends that."""
+    cascading = ((f.parent, f.name) for f in table.fields if f.on_delete is OnDelete.CASCADE)
+    owner, owner_id = next(cascading, (table.name, table.key))
+    counters = _counters(table)
+    values = (F.col(column).cast("string") for column in (owner_id, *counters.values()))
+    return (
+        rows.select(F.lit(_rows(owner)), *values)
+        .toDF(*_OWNER, *counters)
+        .unpivot(_OWNER, None, *_ACCOUNT)
+        .dropna(subset="value")
     )
-    released = (
-        held.where(F.col("counter") != _rows(table.name))
-        .groupBy(table.key, *_ACCOUNT)
-        .agg((-F.count("*")).alias("moves"))
-    )
-    return lookup(deletes, lookup(released, checked, _ACCOUNT), table.key).drop(table.key)
-
-
-def _counted_in(table: Table, rows: DataFrame, *kept: str) -> DataFrame:
-    """One row for each count that each stored row adds to."""
-    values = [F.col(column).cast("string").alias(name) for name, column in _counters(table).items()]
-    return rows.select(*kept, *values).unpivot(list(kept), None, *_ACCOUNT).dropna(subset="value")
 
 
 def _counters(table: Table) -> dict[str, str]:

@@ -1,13 +1,13 @@
 """Reports on the raw inputs of pending statements, for whoever maintains the application."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.rules import parse, text_problems
 from tillwater.functions.text import first_that_holds
 from tillwater.model.requests import ID_INPUTS, KINDS, ROW_KINDS
-from tillwater.model.spec import Field
-from tillwater.writes.statements import input_text, is_kind, is_omitted
+from tillwater.operators.frames import literal_frame
+from tillwater.writes.statements import input_entry
 
 
 def missing_inputs(requests: DataFrame) -> DataFrame:
@@ -15,74 +15,60 @@ def missing_inputs(requests: DataFrame) -> DataFrame:
 
     Empty or malformed text is not missing.
     """
-    required = [(kind, field) for kind in ROW_KINDS for field in kind.inputs if field.required]
-    flags = [f"missing_{number}" for number in range(len(required))]
-    # Repeated deliveries are dropped after the text has been reduced to flags.
-    statements = (
-        requests.where(is_kind(*ROW_KINDS))
-        .select(
-            "write_id",
-            "table_name",
-            *(
-                (is_kind(kind) & _is_missing(field)).alias(flag)
-                for flag, (kind, field) in zip(flags, required, strict=True)
-            ),
-        )
-        .distinct()
+    kind_columns = ["table_name", "verb"]
+    required = literal_frame(
+        requests.sparkSession,
+        (
+            (kind.table.name, kind.verb, field.name, field.default is not None)
+            for kind in ROW_KINDS
+            for field in kind.inputs
+            if field.required
+        ),
+        "table_name string, verb string, column_name string, has_default boolean",
+    )
+    name = F.col("column_name")
+    entry = input_entry(name)
+    is_missing = F.coalesce(
+        *(F.when(name == column, F.isnull(column)) for column in ID_INPUTS),
+        F.when(entry.isNull(), ~F.col("has_default")).otherwise(entry["val"].isNull()),
     )
-    findings = (
-        F.struct(
-            F.lit(kind.table.name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.count_if(F.col("table_name") == kind.table.name).alias("rows_checked"),
-            F.count_if(flag).alias("violations"),
-        )
-        for flag, (kind, field) in zip(flags, required, strict=True)
+    statements = F.count_distinct("write_id")
+    checked = requests.groupBy(kind_columns).agg(statements.alias("rows_checked"))
+    violations = (
+        requests.join(required, kind_columns)
+        .where(is_missing)
+        .groupBy("table_name", name)
+        .agg(statements.alias("violations"))
     )
     return (
-        statements.agg(F.array(*findings).alias("findings"))
-        .select(F.inline("findings"))
+        required.join(checked, kind_columns, "left")
+        .join(violations, ["table_name", "column_name"], "left")
+        .select("table_name", name, "rows_checked", "violations")
+        .fillna(0)
         .withColumn("passed", F.col("violations") == 0)
     )
 
 
 def unfit_inputs(requests: DataFrame) -> DataFrame:
-    """One row per text input that is ``too_long``, ``malformed`` or an ``overflow`` for its type."""
-    # Inputs of the same type and length share one test.
-    inputs_by_form: dict[Field, list[str]] = {}
-    for kind in KINDS:
-        for field in kind.text_inputs:
-            form = Field("input", field.type, max_length=field.max_length)
-            inputs_by_form.setdefault(form, []).append(f"{kind.table.name} {kind.verb} {field.name}")
-
-    text = F.col("entry.val")
-    tests = {form: text_problems(form, text, parse(form, text)) for form in inputs_by_form}
-    problem = F.coalesce(
-        *(
-            F.when(F.col("input").isin(inputs_by_form[form]), first_that_holds(test))
-            for form, test in tests.items()
-            if test
-        )
+    """One row per text input that is ``too_long``, ``malformed`` or an ``overflow`` of its type."""
+    inputs = [(kind, field) for kind in KINDS for field in kind.text_inputs]
+    declared = literal_frame(
+        requests.sparkSession,
+        ((k.table.name, k.verb, f.name, f.type.simpleString(), f.max_length) for k, f in inputs),
+        "table_name string, verb string, column_name string, type string, max_length int",
     )
+    text = F.col("raw_value")
+    problem = F.when(F.length(text) > F.col("max_length"), "too_long")
+    for type_name, field in {field.type.simpleString(): field for _, field in inputs}.items():
+        if type_name != "string":
+            fault = first_that_holds(text_problems(field, text, parse(field, text)))
+            problem = problem.when(F.col("type") == type_name, fault)
     return (
-        requests.where(is_kind(*KINDS))
-        .select("*", F.posexplode("params").alias("place", "entry"))
-        .where(F.array_position("params.col", F.col("entry.col")) == F.col("place") + 1)
-        .withColumn("input", F.concat_ws(" ", "table_name", "verb", "entry.col"))
-        .select(
-            "write_id",
-            F.col("entry.col").alias("column_name"),
-            "table_name",
-            problem.alias("problem"),
-            text.alias("raw_value"),
-        )
+        requests.select("*", F.posexplode("params").alias("place", "entry"))
+        .withColumns({"column_name": F.col("entry.col"), "raw_value": F.col("entry.val")})
+        .where(F.array_position("params.col", F.col("column_name")) == F.col("place") + 1)
+        .join(declared, ["table_name", "verb", "column_name"])
+        .select("write_id", "column_name", "table_name", problem.alias("problem"), text)
         .dropna(subset="problem")
         .distinct()
     )
-
-
-def _is_missing(field: Field) -> Column:
-    if field.name in ID_INPUTS:
-        return F.isnull(field.name)
-    is_null = input_text(field.name).isNull()
-    return is_null if field.default is None else is_null & ~is_omitted(field.name)

@@ -1,6 +1,6 @@
 """Bulk inserts that skip rows whose natural key is taken: by a stored row, or an earlier request."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.model.requests import NEW_CUSTOMER, NEW_PRODUCT, Kind
@@ -41,12 +41,13 @@ def load_products(
     return _insert(store, NEW_PRODUCT, "sku", products, checked, requests)
 
 
-def inserted_rows(statements: DataFrame, kind: Kind, *derived: str) -> DataFrame:
+def inserted_rows(statements: DataFrame, kind: Kind, **derived: Column) -> DataFrame:
     """The table rows that statements with a ``new_id`` stand for, stamped with their time.
 
-    ``derived`` names further columns of the table that have been worked out for them.
+    ``derived`` gives the columns that are worked out rather than taken from an input.
     """
-    rows = statements.select(F.col(NEW_ID).alias(kind.table.key), *kind.columns, *derived, "issued_at")
+    values = {name: F.col(name) for name in kind.columns} | {kind.table.key: F.col(NEW_ID)} | derived
+    rows = statements.select("issued_at", *(value.alias(name) for name, value in values.items()))
     return as_new_rows(rows, kind.table, F.col("issued_at"))
 
 
@@ -60,7 +61,7 @@ def _insert(
     judged = (
         judge_inserts(stored.select(F.col(key).alias("claim")), claiming, "claim", "write_id")
         .withColumn(OUTCOME, F.when(is_valid, F.col(OUTCOME)).otherwise("invalid"))
-        .withColumn(NEW_ID, F.when(inserted, new_id(kind.table, stored, requests, F.col("write_id"))))
+        .withColumn(NEW_ID, F.when(inserted, new_id(kind.table, stored, requests)))
     )
     conflict = F.when(~inserted, F.concat_ws(":", F.lit(key), OUTCOME))
     decided = materialize(with_problem(judged, conflict).drop("claim"))

@@ -27,8 +27,11 @@ from tillwater.model.requests import (
     NEW_PRODUCT,
     NEW_REVIEW,
     NEW_SHIPMENT,
+    REQUEST_SCHEMA,
+    ROW_KINDS,
     STATUS_UPDATE,
     STOCK_UPDATE,
+    Kind,
 )
 from tillwater.model.shop import INVENTORY, LARGE_MONEY, MONEY, ORDERS, children
 from tillwater.model.spec import Table
@@ -41,21 +44,28 @@ from tillwater.writes.checkout import estimated_delivery, summarize_checkouts
 from tillwater.writes.conflicts import COMMIT_ORDER, settle
 from tillwater.writes.deletes import Stored, after_deletes
 from tillwater.writes.inserts import NEW_ID, inserted_rows
-from tillwater.writes.statements import is_kind, new_id, parse_statements, with_problem
+from tillwater.writes.statements import (
+    PROBLEM,
+    is_kind,
+    new_id,
+    parse_statements,
+    type_inputs,
+    with_problem,
+)
 from tillwater.writes.updates import with_status_updates, with_stock_updates
 
 OUTCOMES = "statement_outcomes"
 
-# The columns of an inserted row that are worked out rather than sent.
-_DERIVED = {
-    NEW_CUSTOMER: (),
-    NEW_PRODUCT: (),
-    NEW_REVIEW: (),
-    NEW_ORDER: ("total_amount", "tax_amount"),
-    NEW_ITEM: ("order_id", "total_price"),
-    NEW_PAYMENT: ("order_id", "amount"),
-    NEW_SHIPMENT: ("order_id", "estimated_delivery"),
-}
+# The text inputs that bear on an outcome. The others are typed only when rows are written.
+_DECIDING_INPUTS = (
+    "email",
+    "sku",
+    "transaction_reference",
+    "tracking_number",
+    "quantity",
+    "unit_price",
+    "discount_amount",
+)
 
 
 def apply_log(store: Store, requests: DataFrame, stored: Stored) -> DataFrame:
@@ -65,12 +75,14 @@ def apply_log(store: Store, requests: DataFrame, stored: Stored) -> DataFrame:
     failed transaction. ``reason`` explains a skip or failure; ``new_id`` is an inserted row's id.
     """
     stored = cache(stored)
-    statements = materialize(_priced(parse_statements(requests.distinct())))
+    parsed = parse_statements(requests.distinct())
+    parsed = materialize(parsed.select(*REQUEST_SCHEMA.names, *_DECIDING_INPUTS, PROBLEM))
+    statements = materialize(_priced(parsed))
     stands = F.col("committed") | (F.col("verdict") == "failed")
     judged = statements.join(settle(statements, stored), "write_id").withColumn(
         OUTCOME, F.when(stands, F.col("verdict")).otherwise("rolled_back")
     )
-    decided = materialize(_with_ids(judged, requests, stored).drop("params"))
+    decided = materialize(_with_ids(judged, parsed, stored))
     tables = _tables_after(decided.where(F.col(OUTCOME) == "applied"), stored)
     inserted_id = F.when(F.col("verb") == "INSERT", F.col(NEW_ID)).alias(NEW_ID)
     outcomes = decided.select("write_id", "txn_id", "table_name", "verb", OUTCOME, "reason", inserted_id)
@@ -95,45 +107,37 @@ def _priced(statements: DataFrame) -> DataFrame:
         F.col("total_amount").try_cast(LARGE_MONEY),
         F.col("tax_amount").try_cast(MONEY),
     )
-    priced = lookup(statements, transactions, "txn_id").withColumns(
-        {
-            "total_price": line_total(F.col("quantity"), F.col("unit_price")).try_cast(MONEY),
-            "amount": F.col("total_amount"),
-            "shipping_address": one_line("shipping_address"),
-            "estimated_delivery": estimated_delivery(),
-        }
-    )
     priced_order = is_kind(NEW_ORDER) & F.col("valid")
     problems = {
         "incomplete_checkout": is_kind(*CHECKOUT_KINDS) & ~F.col("complete"),
         "second_shipment": is_kind(NEW_SHIPMENT) & (F.col("write_id") > F.col("shipment_write_id")),
-        "total_price:overflow": is_kind(NEW_ITEM) & F.isnull("total_price"),
+        "total_price:overflow": is_kind(NEW_ITEM) & _line_price().isNull(),
         "total_amount:overflow": priced_order & F.isnull("total_amount"),
         "tax_amount:overflow": priced_order & F.isnull("tax_amount"),
         "tax_amount:out_of_range": priced_order & (F.col("tax_amount") < 0),
     }
-    return with_problem(priced, first_that_holds(problems))
+    return with_problem(lookup(statements, transactions, "txn_id"), first_that_holds(problems))
+
 
+def _with_ids(statements: DataFrame, parsed: DataFrame, stored: Stored) -> DataFrame:
+    """Add ``new_id`` to the applied statements, and point each checkout's rows at its order.
 
-def _with_ids(statements: DataFrame, requests: DataFrame, stored: Stored) -> DataFrame:
-    """Add ``new_id`` to the applied statements, and point each checkout's rows at its order."""
+    New ids also avoid those that orphans and statements point at, lest a new row adopt them.
+    """
 
-    def draw(table: Table, write_id: str) -> Column:
-        # New ids also avoid those that orphans and statements point at, lest they adopt a stranger.
+    def draw(table: Table, statement: str) -> Column:
         mentions = [
             stored(table).select(table.key),
             *(stored(child).select(link.name).toDF(table.key) for child, link in children(table)),
-            *([requests.select(table.key)] if table.key in ID_INPUTS else []),
+            *([parsed.select(table.key)] if table.key in ID_INPUTS else []),
         ]
-        return new_id(table, union_all(mentions), requests, F.col(write_id))
+        return new_id(table, union_all(mentions), parsed, statement)
 
-    own_id = F.coalesce(
-        *(F.when(is_kind(kind), draw(kind.table, "write_id")) for kind in (*_DERIVED, STOCK_UPDATE))
-    )
+    own_ids = (F.when(is_kind(kind), draw(kind.table, "write_id")) for kind in ROW_KINDS)
     order_id = F.when(is_kind(*CHECKOUT_KINDS), draw(ORDERS, "order_write_id"))
     return statements.withColumns(
         {
-            NEW_ID: F.when(F.col(OUTCOME) == "applied", own_id),
+            NEW_ID: F.when(F.col(OUTCOME) == "applied", F.coalesce(*own_ids)),
             "order_id": order_id.otherwise(F.col("order_id")),
         }
     )
@@ -142,18 +146,43 @@ def _with_ids(statements: DataFrame, requests: DataFrame, stored: Stored) -> Dat
 def _tables_after(applied: DataFrame, stored: Stored) -> dict[Table, DataFrame]:
     """Updates come before deletes here, since a statement on a deleted row was never applied."""
     applied = applied.withColumn("place", F.struct(COMMIT_ORDER, "write_id"))
-    updated = {
-        ORDERS: with_status_updates(stored(ORDERS), applied.where(is_kind(STATUS_UPDATE)), "place"),
+
+    def of_kind(kind: Kind) -> DataFrame:
+        return type_inputs(applied.where(is_kind(kind)), [kind])
+
+    tables = {
+        ORDERS: with_status_updates(stored(ORDERS), of_kind(STATUS_UPDATE), "place"),
         INVENTORY: with_stock_updates(
-            stored(INVENTORY), applied.where(is_kind(STOCK_UPDATE)), F.col(NEW_ID), "place"
+            stored(INVENTORY), of_kind(STOCK_UPDATE), F.col(NEW_ID), "place"
         ),
     }
 
     def rows(table: Table) -> DataFrame:
-        return updated.get(table, stored(table)).select(table.columns)
+        return tables.get(table, stored(table)).select(table.columns)
+
+    tables |= after_deletes({table: of_kind(kind) for table, kind in DELETES.items()}, rows)
+    for kind, derived in _derived_columns().items():
+        new_rows = inserted_rows(of_kind(kind), kind, **derived)
+        tables[kind.table] = rows(kind.table).unionByName(new_rows)
+    return tables
+
+
+def _derived_columns() -> dict[Kind, dict[str, Column]]:
+    """For each kind of insert, the columns of its row that are worked out rather than sent."""
+    return {
+        NEW_CUSTOMER: {},
+        NEW_PRODUCT: {},
+        NEW_REVIEW: {},
+        NEW_ORDER: {
+            "total_amount": F.col("total_amount"),
+            "tax_amount": F.col("tax_amount"),
+            "shipping_address": one_line("shipping_address"),
+        },
+        NEW_ITEM: {"order_id": F.col("order_id"), "total_price": _line_price()},
+        NEW_PAYMENT: {"order_id": F.col("order_id"), "amount": F.col("total_amount")},
+        NEW_SHIPMENT: {"order_id": F.col("order_id"), "estimated_delivery": estimated_delivery()},
+    }
+
 
-    updated |= after_deletes({table: applied.where(is_kind(kind)) for table, kind in DELETES.items()}, rows)
-    for kind, derived in _DERIVED.items():
-        new_rows = inserted_rows(applied.where(is_kind(kind)), kind, *derived)
-        updated[kind.table] = rows(kind.table).unionByName(new_rows)
-    return updated
+def _line_price() -> Column:
+    return line_total(F.col("quantity"), F.col("unit_price")).try_cast(MONEY)

@@ -17,7 +17,6 @@ from tillwater.model.requests import (
     NEW_CUSTOMER,
     NEW_ITEM,
     NEW_ORDER,
-    NEW_PRODUCT,
     NEW_REVIEW,
     NEW_SHIPMENT,
     STATUS_UPDATE,
@@ -120,7 +119,7 @@ def customers_after_inserts(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     customers, requests = export.stored(CUSTOMERS), export.write_requests()
     offered = valid(read_statements(requests, NEW_CUSTOMER)).withColumn(
-        NEW_ID, new_id(CUSTOMERS, export.history(CUSTOMERS), requests, F.col("write_id"))
+        NEW_ID, new_id(CUSTOMERS, export.history(CUSTOMERS), requests)
     )
     rows = inserts.inserted_rows(offered, NEW_CUSTOMER)
     return insert_if_absent(customers, rows, "email", CUSTOMERS.key)
@@ -131,7 +130,7 @@ def incoming_reviews(spark: SparkSession, folder: str) -> DataFrame:
     export = Export(spark, folder)
     requests = export.write_requests()
     offered = valid(read_statements(requests, NEW_REVIEW)).withColumn(
-        NEW_ID, new_id(REVIEWS, export.scan(REVIEWS), requests, F.col("write_id"))
+        NEW_ID, new_id(REVIEWS, export.scan(REVIEWS), requests)
     )
     return inserts.inserted_rows(offered, NEW_REVIEW)
 
@@ -167,7 +166,7 @@ def pending_stock_changes(spark: SparkSession, folder: str) -> DataFrame:
     merged = updates.with_stock_updates(
         inventory,
         valid(updates.stock_statements(requests, export.history(PRODUCTS))),
-        new_id(INVENTORY, inventory, requests, F.col("write_id")),
+        new_id(INVENTORY, inventory, requests),
     )
     return merged.where(F.col(OUTCOME) != "kept").select(*INVENTORY.columns, OUTCOME)
 

@@ -1,6 +1,7 @@
 """Turning raw write requests into typed, validated statements. No bad value raises an error."""
 
 import operator
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tillwater.functions.rules import parse, text_problems, value_problems
 from tillwater.functions.text import first_that_holds
 from tillwater.model.requests import ID_INPUTS, KINDS, REQUEST_SCHEMA, Kind
-from tillwater.model.spec import Field, Table
+from tillwater.model.spec import Table
 from tillwater.operators.changes import greatest_id
 
 PROBLEM = "problem"
@@ -19,20 +20,14 @@ REJECTED = "rejected_statements"
 
 def is_kind(*kinds: Kind) -> Column:
     """Is the request of one of these kinds? Table and verb must match exactly."""
-    matches = (
-        (F.col("table_name") == kind.table.name) & (F.col("verb") == kind.verb) for kind in kinds
-    )
+    table_name, verb = F.col("table_name"), F.col("verb")
+    matches = ((table_name == kind.table.name) & (verb == kind.verb) for kind in kinds)
     return reduce(operator.or_, matches)
 
 
-def input_text(name: str) -> Column:
-    """The text of the first entry in ``params`` for that input."""
-    return F.get("params.val", (F.array_position("params.col", name) - 1).cast("int"))
-
-
-def is_omitted(name: str) -> Column:
-    """An omitted input takes its default, whereas an explicit null stays null."""
-    return F.zeroifnull(F.array_position("params.col", name)) == 0
+def input_entry(name: Column | str) -> Column:
+    """The first entry in ``params`` for that input; null if the input is omitted."""
+    return F.get("params", (F.array_position("params.col", name) - 1).cast("int"))
 
 
 def read_statements(requests: DataFrame, *kinds: Kind) -> DataFrame:
@@ -41,22 +36,32 @@ def read_statements(requests: DataFrame, *kinds: Kind) -> DataFrame:
 
 
 def parse_statements(requests: DataFrame, kinds: Sequence[Kind] = KINDS) -> DataFrame:
-    """Add a typed column for every text input of these kinds, and ``problem``.
+    """Add the typed inputs of these kinds, and ``problem``.
 
     The problem is null for a valid statement, and otherwise names its first fault, such as
     ``price:malformed``. Uniqueness and links to other rows do not bear on validity.
     """
-    uses: dict[str, dict[Kind, Field]] = {}
-    for kind in kinds:
-        for field in kind.text_inputs:
-            uses.setdefault(field.name, {})[kind] = field
-
-    texts = {_text(name): F.when(is_kind(*by_kind), input_text(name)) for name, by_kind in uses.items()}
-    values = {name: _value(name, by_kind) for name, by_kind in uses.items()}
     problem = F.when(~is_kind(*kinds), "unknown_kind")
     for kind in kinds:
         problem = problem.when(is_kind(kind), _first_fault(kind))
-    return requests.withColumns(texts).withColumns(values).withColumn(PROBLEM, problem).drop(*texts)
+    return type_inputs(requests, kinds).withColumn(PROBLEM, problem)
+
+
+def type_inputs(requests: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
+    """Add a typed column for each text input of these kinds; it is null for any other kind.
+
+    An omitted input takes its default, whereas an explicit null stays null.
+    """
+    cases = defaultdict(list)
+    for kind in kinds:
+        applies = is_kind(kind)
+        for field in kind.text_inputs:
+            entry = input_entry(field.name)
+            value = parse(field, entry["val"])
+            if field.default is not None:
+                value = F.when(entry.isNotNull(), value).otherwise(field.default).cast(field.type)
+            cases[field.name].append(F.when(applies, value))
+    return requests.withColumns({name: F.coalesce(*values) for name, values in cases.items()})
 
 
 def valid(statements: DataFrame) -> DataFrame:
@@ -65,9 +70,8 @@ def valid(statements: DataFrame) -> DataFrame:
 
 def rejected(statements: DataFrame) -> DataFrame:
     """The statements with a problem as they were sent, so that they can be fixed and sent again."""
-    return statements.where(F.isnotnull(PROBLEM)).select(
-        *REQUEST_SCHEMA.names, F.col(PROBLEM).alias("reason")
-    )
+    reason = F.col(PROBLEM).alias("reason")
+    return statements.where(F.isnotnull(PROBLEM)).select(*REQUEST_SCHEMA.names, reason)
 
 
 def with_problem(statements: DataFrame, problem: Column) -> DataFrame:
@@ -75,35 +79,22 @@ def with_problem(statements: DataFrame, problem: Column) -> DataFrame:
     return statements.withColumn(PROBLEM, F.coalesce(PROBLEM, problem))
 
 
-def new_id(table: Table, stored: DataFrame, requests: DataFrame, write_id: Column) -> Column:
-    """An id above all stored ones for the row that a statement inserts.
+def new_id(table: Table, stored: DataFrame, requests: DataFrame, of: str = "write_id") -> Column:
+    """An id above all stored ones, for the row that the statement in the column ``of`` inserts.
 
     It follows from the statement's place in the log, so it takes no sorting and a rerun draws the
     same ids. Like a database sequence it leaves gaps.
     """
-    place = write_id - requests.select(F.min("write_id")).scalar() + 1
+    place = F.col(of) - requests.select(F.min("write_id")).scalar() + 1
     return greatest_id(stored, table.key) + place
 
 
-def _text(name: str) -> str:
-    return f"_text_{name}"
-
-
-def _value(name: str, by_kind: dict[Kind, Field]) -> Column:
-    """Kinds that share an input agree on its type, but not on its default."""
-    defaults = [
-        F.when(is_kind(kind) & is_omitted(name), F.lit(field.default).cast(field.type))
-        for kind, field in by_kind.items()
-        if field.default is not None
-    ]
-    return F.coalesce(*defaults, parse(next(iter(by_kind.values())), F.col(_text(name))))
-
-
 def _first_fault(kind: Kind) -> Column:
     faults = {}
     for field in kind.inputs:
         value = F.col(field.name)
-        found = {} if field.name in ID_INPUTS else text_problems(field, F.col(_text(field.name)), value)
-        for fault, holds in (found | value_problems(field, value)).items():
-            faults[f"{field.name}:{fault}"] = holds
+        tests = value_problems(field, value)
+        if field.name not in ID_INPUTS:
+            tests = text_problems(field, input_entry(field.name)["val"], value) | tests
+        faults |= {f"{field.name}:{fault}": holds for fault, holds in tests.items()}
     return first_that_holds(faults)

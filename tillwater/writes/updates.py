@@ -60,7 +60,7 @@ def apply_stock_updates(
 ) -> Snapshot:
     """Publish the inventory after the stock updates, and the rejected statements."""
     statements = stock_statements(requests, products)
-    row_id = new_id(INVENTORY, inventory, requests, F.col("write_id"))
+    row_id = new_id(INVENTORY, inventory, requests)
     merged = with_stock_updates(inventory.select(INVENTORY.columns), valid(statements), row_id)
     return _publish(store, INVENTORY, merged, statements)
 
