@@ -30,6 +30,8 @@ CURSOR = datetime(2025, 6, 15, tzinfo=UTC)
 _DAYS = [(1, 31), (2, 1), (3, 9), (4, 1), (5, 1), (6, 1), (6, 2), (6, 15), (6, 22), (7, 1)]
 _NUDGES = [0, 0, 0, -1e-6, 1e-6, -60, -60.000001, 600, 1800, 1800.000001, 3600, 9000]
 
+_BAD_PRICES = ["99999999.995", "1e3", ".5", "5.", "-1"]
+
 # For each input: text that is fine, and text that is not.
 _TEXTS = {
     "first_name": (["Ana", " ", "é" * 100], [None, "é" * 101]),
@@ -39,7 +41,7 @@ _TEXTS = {
     "city": (["Oslo", None, "😀" * 100], ["😀" * 101]),
     "sku": ([f"S{n}" for n in range(10, 24)], [None]),
     "name": (["Lamp"], ["n" * 256]),
-    "price": (["5", " 2.345 ", "-0.004", "99999999.994"], ["99999999.995", "1e3", ".5", "5.", "-1"]),
+    "price": (["5", " 2.345 ", "-0.004", "99999999.994"], _BAD_PRICES),
     "cost_price": (["1.005", None], ["", "1,5", "-0.005"]),
     "is_active": (["true", " false "], ["TRUE", "1", None]),
     "rating": (["1", " 05"], ["0", "6", "32768", "3.0", "+3"]),
@@ -224,7 +226,8 @@ def _awkward_requests(rng: random.Random) -> list[dict]:
             chosen += rng.choices(kinds.KINDS, k=rng.choice([0, 0, 1]))
         else:
             chosen = rng.choices(standalone, k=rng.choice([1, 1, 2, 3]))
-        issued_at = datetime(2025, 7, 2, tzinfo=UTC) + timedelta(minutes=txn_id + rng.randint(0, 40))
+        minutes = txn_id + rng.randint(0, 40)
+        issued_at = datetime(2025, 7, 2, tzinfo=UTC) + timedelta(minutes=minutes)
         planned += [(txn_id + rng.uniform(0, 6), txn_id, issued_at, kind) for kind in chosen]
 
     requests = []
@@ -237,7 +240,9 @@ def _awkward_requests(rng: random.Random) -> list[dict]:
                 inputs[field.name] = rng.choice(faulty if rng.random() < 0.05 else fine)
         sent = request(3 * write_id, kind, txn_id, issued_at=issued_at, **inputs)
         stray = rng.choice(list(_TEXTS))
-        sent["params"] += [{"col": stray, "val": rng.choice(_TEXTS[stray][1])}] * (write_id % 3 == 0)
+        extra = {"col": stray, "val": rng.choice(_TEXTS[stray][1])}
+        if write_id % 3 == 0:
+            sent["params"].append(extra)
         sent |= rng.choice([{}] * 60 + [{"params": None}, {"verb": "insert"}, {"table_name": "x"}])
         requests += [sent] * rng.choice([1, 1, 1, 2])
     rng.shuffle(requests)

@@ -13,11 +13,12 @@ from tillwater.sources.store import Store
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
+    java_options = f"-Duser.timezone=UTC -Dderby.stream.error.file={derby_log}"
     session = build_session(
         master="local[*]",
         settings={
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
+            "spark.driver.extraJavaOptions": java_options,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with summer time and a half-hour offset exposes any day that is not UTC.

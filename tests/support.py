@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwater.definitions import definition
 from tillwater.model.requests import ID_INPUTS, REQUEST_SCHEMA, Kind
 from tillwater.model.shop import SILVER_TABLES
 from tillwater.model.spec import Table
 from tillwater.operators.frames import literal_frame
+from tillwater.sources.cursors import STATE_SCHEMA
 from tillwater.sources.export import COPIED_TABLES
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
@@ -31,8 +33,6 @@ FEW_EXAMPLES = settings(
     suppress_health_check=[HealthCheck.function_scoped_fixture],
 )
 
-_INSTANT = pa.timestamp("us", "UTC")
-_STATE = pa.schema({"table_name": pa.string(), "watermark_value": _INSTANT, "last_run": _INSTANT})
 _FILLERS = {"string": "x", "timestamp": START, "boolean": True, "decimal": Decimal("1.00")}
 
 
@@ -69,10 +69,9 @@ def frame(spark: SparkSession, schema: StructType, records: Iterable[dict]) -> D
     return literal_frame(spark, ([row[name] for name in schema.names] for row in records), schema)
 
 
-def write_parquet(path: Path, schema: StructType | pa.Schema, records: Iterable[dict]) -> None:
-    arrow_schema = to_arrow_schema(schema) if isinstance(schema, StructType) else schema
+def write_parquet(path: Path, schema: StructType, records: Iterable[dict]) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(records), arrow_schema), path)
+    pq.write_table(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), path)
 
 
 def write_export(folder: Path, **tables: list[dict]) -> str:
@@ -80,7 +79,7 @@ def write_export(folder: Path, **tables: list[dict]) -> str:
     schemas = {
         **{f"bronze_{table.name}": table.landed_schema for table in SILVER_TABLES},
         **{f"src_{table.name}": table.schema for table in COPIED_TABLES},
-        "etl_watermarks": _STATE,
+        "etl_watermarks": STATE_SCHEMA,
         "write_requests": REQUEST_SCHEMA,
     }
     assert tables.keys() <= schemas.keys()
@@ -109,6 +108,11 @@ def run_sql(sql: str, export: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def exact(name: str, export: str) -> list[tuple]:
+    """The sorted rows of the SQL definition of that name."""
+    return rows(run_sql(definition(name), export))
+
+
 def assert_matches_sql(result: DataFrame, sql: str, export: str) -> None:
     """Names and values must agree; only floating-point numbers may differ, in the last digits."""
     expected = run_sql(sql, export)

@@ -7,8 +7,7 @@ from itertools import combinations, permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows, run_sql
-from tillwater.definitions import definition
+from tests.support import exact, rows
 from tillwater.marts.queries import product_copurchase_rank
 from tillwater.operators.baskets import LARGE_BASKET, frequent_itemsets, neighbour_counts
 from tillwater.operators.frames import literal_frame
@@ -66,7 +65,7 @@ def test_huge_baskets_are_never_paired(spark):
 def test_copurchase_rank_equals_pagerank_over_explicit_links(spark, exports):
     def check(export: str) -> None:
         by_order = defaultdict(list)
-        for order_id, product_id in rows(run_sql(definition("basket_contents"), export)):
+        for order_id, product_id in exact("basket_contents", export):
             by_order[order_id].append(product_id)
         graph = links(by_order.values())
         scores = {node: 1 / len(graph) for node in graph}
@@ -77,7 +76,8 @@ def test_copurchase_rank_equals_pagerank_over_explicit_links(spark, exports):
                 for node, near in graph.items()
             }
         assert rows(product_copurchase_rank(spark, export)) == [
-            (node, len(graph[node]), pytest.approx(scores[node], rel=1e-10)) for node in sorted(graph)
+            (node, len(graph[node]), pytest.approx(scores[node], rel=1e-10))
+            for node in sorted(graph)
         ]
 
     concurrently(spark, check, exports)

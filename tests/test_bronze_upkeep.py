@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.small_shop import order
 from tests.support import at, frame, record, rows
 from tillwater.errors import RowsLost, SchemaMismatch
 from tillwater.ingest import upkeep
@@ -21,7 +22,8 @@ def write_inferred(path, product: dict, *without: str) -> None:
 def test_files_that_disagree_become_one_table_once(lake, tmp_path):
     inbox = tmp_path / "inbox"
     write_inferred(inbox / "a.parquet", record(PRODUCTS, 1, price="9.99"))
-    write_inferred(inbox / "b [2] 50%.parquet", record(PRODUCTS, 2, price="1234.50", deleted_at=at(1)))
+    wider = record(PRODUCTS, 2, price="1234.50", deleted_at=at(1))
+    write_inferred(inbox / "b [2] 50%.parquet", wider)
     floats = record(PRODUCTS, 3) | {"price": 0.1 + 0.2, "supplier_id": 7.0, "note": "extra"}
     write_inferred(inbox / "old" / "c.parquet", floats, "deleted_at", "landed_at")
 
@@ -58,10 +60,11 @@ def test_manifest_counts_replayed_and_late_rows(spark):
     history = frame(
         spark,
         ORDERS.landed_schema,
-        (record(ORDERS, key, updated_at=at(time), landed_at=at(batch)) for key, time, batch in images),
+        (order(key, "PENDING", time, landed_at=at(batch)) for key, time, batch in images),
     )
     manifest = upkeep.batch_manifest({ORDERS: history})
-    assert rows(manifest, "batch_label", "row_count", "distinct_ids", "replayed_rows", "late_rows") == [
+    counts = ("row_count", "distinct_ids", "replayed_rows", "late_rows")
+    assert rows(manifest, "batch_label", *counts) == [
         ("orders_20250301_100000", 2, 2, 0, 0),
         ("orders_20250301_200000", 3, 2, 2, 1),
         ("orders_20250302_060000", 2, 2, 1, 1),

@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 import pytest
 
 from tests.small_shop import GOLD_ROWS, HISTORY, order
@@ -24,7 +25,7 @@ def run(spark, lake, store, export, tmp_path):
     """Runs a command line on a lake that has adopted the export, and returns its status."""
 
     def command(line: str) -> int:
-        places = {"lake": lake.root, "store": store.root, "export": export, "inbox": tmp_path / "inbox"}
+        places = dict(lake=lake.root, store=store.root, export=export, inbox=tmp_path / "inbox")
         return main([word.format(**places) for word in line.split()], spark)
 
     assert command("adopt --lake {lake} --export {export}") == 0
@@ -39,6 +40,16 @@ def test_the_daily_run_and_a_report_on_its_lake(run, lake, store):
     assert rows(store.read("top_products"), "revenue_rank", "product_id") == [(1, 10), (2, 11)]
 
 
+def test_a_query_takes_parameters_and_its_files_can_be_read_by_other_tools(run, capsys):
+    assert run("query top_products {export} --set colour=red") == 1
+    for count in (2, 1):
+        assert run(f"query top_products {{export}} --store {{store}} --set count={count}") == 0
+    assert run("locate --store {store} top_products") == 0
+    assert run("expired --store {store} --keep 1") == 0
+    current, expired = capsys.readouterr().out.split()
+    assert (pq.read_table(current).num_rows, pq.read_table(expired).num_rows) == (1, 2)
+
+
 def test_the_steps_one_by_one(run, lake, caplog):
     assert run("gate --lake {lake}") == 1
     assert run("extract --lake {lake} --export {export} --tables suppliers orders") == 1
@@ -46,6 +57,9 @@ def test_the_steps_one_by_one(run, lake, caplog):
     assert [lake.silver.read(name).count() for name in ("orders", "customers")] == [5, 1]
     assert run("gate --lake {lake}") == 0
     assert run("gate --lake {lake} --table orders:customer_id") == 1
+    assert run("gate --lake {lake} --checks not_null ranges lengths allowed_values") == 0
+    assert run("gate --lake {lake} --checks foreign_keys") == 1
+    assert "order_items.order_id failed the rule foreign_keys: 1 violations" in caplog.text
     assert run("gold --lake {lake}") == 0
     assert "key_unique: 4 violations in 5 rows" in caplog.text and "Desk lamp" in caplog.text
 
@@ -75,7 +89,8 @@ def test_the_upkeep_commands(run, lake, store, tmp_path):
 
 
 def test_a_stream_ends_when_its_files_are_done(run, store, tmp_path):
-    write_parquet(tmp_path / "inbox" / "orders" / "a.parquet", ORDERS.landed_schema, HISTORY[ORDERS])
+    arrival = tmp_path / "inbox" / "orders" / "a.parquet"
+    write_parquet(arrival, ORDERS.landed_schema, HISTORY[ORDERS])
     assert run("stream orders --inbox {inbox} --store {store}") == 0
     assert store.read("orders").count() == 4
 

@@ -81,18 +81,19 @@ def test_gold_is_written_by_revenue_and_reports_on_itself(spark, store):
     summary = publish_product_performance(
         store,
         frame(spark, ORDERS.schema, [order(1, "DELIVERED", 1), order(2, "delivered", 1)]),
-        frame(spark, ORDER_ITEMS.schema, (item(k, 1, k, 1, total, 1) for k, total in revenues.items())),
+        frame(spark, ORDER_ITEMS.schema, (item(k, 1, k, 1, revenues[k], 1) for k in revenues)),
         frame(spark, PRODUCTS.schema, (product(key, "Lamp", 1) for key in revenues)),
     )
     written = sorted(Path(store.root).glob("*/*/*.parquet"))
-    stored_order = [key for path in written for key in pq.read_table(path)["product_id"].to_pylist()]
+    stored_order = pq.read_table(written, use_threads=False)["product_id"].to_pylist()
     assert stored_order == [2, 5, 6, 1, 3, 4]
     assert [row.product_id for row in summary.preview] == stored_order[:5]
-    assert summary.input_counts == {"orders": 2, "delivered_orders": 1, "order_items": 6, "products": 6}
+    assert summary.input_counts == dict(orders=2, delivered_orders=1, order_items=6, products=6)
 
 
 def test_the_sorting_queries_return_their_rows_in_order(spark, exports):
-    ranking = [(-row.total_revenue, row.product_id) for row in sort_by_revenue(spark, exports[0]).collect()]
+    sales = sort_by_revenue(spark, exports[0]).collect()
+    ranking = [(-row.total_revenue, row.product_id) for row in sales]
     changes = sort_by_change_time(spark, exports[0]).toArrow()["updated_at"].to_pylist()
     assert ranking == sorted(ranking) and changes == sorted(changes)
 

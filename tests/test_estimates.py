@@ -2,8 +2,7 @@
 
 import pytest
 
-from tests.support import rows, run_sql
-from tillwater.definitions import definition
+from tests.support import exact, rows
 from tillwater.marts import queries
 
 
@@ -13,10 +12,6 @@ def export(request, data_dir, awkward_export, empty_export) -> str:
     return folders[request.param]
 
 
-def exact(name: str, export: str) -> list[tuple]:
-    return rows(run_sql(definition(name), export))
-
-
 def assert_close_counts(pairs: list[tuple[int, int]]) -> None:
     errors = [(abs(estimate - count), count) for estimate, count in pairs]
     assert all(error <= max(0.15 * count, 5) for error, count in errors)
@@ -24,7 +19,8 @@ def assert_close_counts(pairs: list[tuple[int, int]]) -> None:
 
 
 def test_distinct_buyers(spark, export):
-    found, counts = rows(queries.approx_distinct_buyers(spark, export)), exact("category_buyers", export)
+    found = rows(queries.approx_distinct_buyers(spark, export))
+    counts = exact("category_buyers", export)
     assert [row[:3] for row in found] == [row[:3] for row in counts]
     assert_close_counts([(estimate[3], count[3]) for estimate, count in zip(found, counts)])
 

@@ -30,7 +30,8 @@ def test_an_order_stays_in_the_backlog_on_days_when_only_others_change(spark):
 def test_rerunning_one_date_replaces_only_its_snapshot(spark, store, tmp_path):
     first, second = date(2025, 3, 2), date(2025, 3, 3)
     tables = {f"bronze_{table.name}": images for table, images in HISTORY.items()}
-    backfill_gold(store, Export(spark, write_export(tmp_path / "before", **tables)), [second, first])
+    export = Export(spark, write_export(tmp_path / "before", **tables))
+    backfill_gold(store, export, [second, first])
     assert rows(store.read(GOLD_SNAPSHOTS), "as_of") == [(first,)] * 2 + [(second,)] * 2
 
     tables["bronze_orders"] = [order(1, "RETURNED", 5)]
@@ -49,7 +50,9 @@ def test_erasure_reaches_every_version_and_is_safe_to_repeat(spark, store):
     ]
     orders = [record(ORDERS, key, customer_id=key, total_amount="7.00") for key in (1, 1, 2, 404)]
     once = erase_deleted(
-        store, frame(spark, CUSTOMERS.landed_schema, customers), frame(spark, ORDERS.landed_schema, orders)
+        store,
+        frame(spark, CUSTOMERS.landed_schema, customers),
+        frame(spark, ORDERS.landed_schema, orders),
     )
     assert rows(once.read("customers"), "customer_id", "last_name", *person) == (
         [(1, "ERASED", "ERASED", None, None, "Norway")] * 2 + [(2, "x", *person.values())] * 2

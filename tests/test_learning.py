@@ -11,8 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, record, rows, run_sql, write_export
-from tillwater.definitions import definition
+from tests.support import at, exact, frame, record, rows, write_export
 from tillwater.learning import deliveries, loyalty, queries, returns
 from tillwater.model.shop import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SHIPPING
 from tillwater.session import concurrently
@@ -34,10 +33,6 @@ def shop(request, data_dir) -> str:
     return str(data_dir / request.param)
 
 
-def exact(name: str, export: str) -> list[tuple]:
-    return rows(run_sql(definition(name), export))
-
-
 def rmse(pairs) -> float:
     return math.sqrt(np.mean([(truth - guess) ** 2 for truth, guess in pairs]))
 
@@ -118,7 +113,10 @@ def test_a_rating_comes_from_the_whole_text_in_any_case(spark, tmp_path):
     reviews = [
         record(REVIEWS, 100 + key, review_text=text, rating=rating)
         for key, (text, rating) in enumerate(past)
-    ] + [record(REVIEWS, key, review_text=t, created_at=queries.MAY) for key, t in enumerate(recent)]
+    ] + [
+        record(REVIEWS, key, review_text=text, created_at=queries.MAY)
+        for key, text in enumerate(recent)
+    ]
     found = rows(queries.predict_review_rating(spark, write_export(tmp_path, src_reviews=reviews)))
     great, shouted, unseen, ends_well, ends_badly, awful = (row[-1] for row in found)
     assert great == shouted > unseen > awful and ends_well > ends_badly
@@ -131,7 +129,7 @@ def test_the_forecast_beats_repeating_last_week(spark, shop):
     def last_week(day):
         return day - timedelta(weeks=(day - queries.FORECAST_START).days // 7 + 1)
 
-    naive = [(units, demand.get((category, last_week(day)), 0)) for category, day, units, _ in found]
+    naive = [(units, demand.get((key, last_week(day)), 0)) for key, day, units, _ in found]
     assert rmse(row[2:] for row in found) <= 0.95 * rmse(naive)
 
 
@@ -250,7 +248,8 @@ def test_a_carrier_that_was_never_seen_gets_a_probability(spark):
         delivered_at = at(shipped, days=3 + days_late)
         return record(SHIPPING, key, carrier=carrier, delivered_at=delivered_at, **times)
 
-    past = [parcel(n, "Slow", 0, 1) for n in range(10, 30)] + [parcel(n, "Fast", 0, 0) for n in range(30, 50)]
+    past = [parcel(key, "Slow", 0, 1) for key in range(10, 30)]
+    past += [parcel(key, "Fast", 0, 0) for key in range(30, 50)]
     new = [parcel(key, carrier, 500, 0) for key, carrier in enumerate([" SLOW ", "New", "fast"])]
     found = rows(deliveries.late_delivery_risk(frame(spark, SHIPPING.schema, past + new), at(400)))
     slow, unseen, fast = (probability for *_, probability in found)

@@ -64,7 +64,8 @@ def test_running_totals_and_order_statistics(spark, many_partitions, pairs):
         totals += [(place, total, sums[-1]) for (_, place), total in zip(members, sums)]
         medians.append((group, -members[-math.ceil(len(members) / 2)][0]))
 
-    summed = ranking.running_totals(table, [F.desc("value"), "place"], {"sum": F.col("value")}, ["grp"])
+    order = [F.desc("value"), "place"]
+    summed = ranking.running_totals(table, order, {"sum": F.col("value")}, ["grp"])
     ranked = ranking.rank_values(table, "value", ["grp"]).groupBy("grp")
     assert rows(summed, "place", "sum", "sum_total") == sorted(totals)
     assert rows(ranked.agg(ranking.value_at_rank("value", F.col("group_size") / 2))) == medians
@@ -94,7 +95,8 @@ def test_conform_matches_by_name_and_converts(spark):
     )
     conformed = conform(drifted, PRODUCTS)
     assert conformed.dtypes == [(f.name, f.type.simpleString()) for f in PRODUCTS.fields]
-    assert rows(conformed, "price", "description", "updated_at") == [(Decimal("19.99"), None, at(5))]
+    converted = rows(conformed, "price", "description", "updated_at")
+    assert converted == [(Decimal("19.99"), None, at(5))]
 
 
 def test_conform_refuses_to_lose_data(spark):
@@ -110,12 +112,16 @@ def test_defaults_fill_absent_columns_but_not_nulls(spark):
     given_null = literal_frame(spark, [[None]], "reorder_level int")
     columns = ("quantity", "reorder_level", "updated_at")
     assert rows(apply_defaults(given_null, INVENTORY, F.lit(at(1))), *columns) == [(0, None, at(1))]
-    assert rows(apply_defaults(spark.range(1), INVENTORY, F.lit(at(1))), *columns) == [(0, 10, at(1))]
+    given_nothing = spark.range(1)
+    assert rows(apply_defaults(given_nothing, INVENTORY, F.lit(at(1))), *columns) == [
+        (0, 10, at(1))
+    ]
 
 
 @pytest.fixture
 def stored(spark):
-    return literal_frame(spark, [("a", 1, "old"), ("b", 2, "old")], "key string, id int, note string")
+    listed = [("a", 1, "old"), ("b", 2, "old")]
+    return literal_frame(spark, listed, "key string, id int, note string")
 
 
 @pytest.fixture
@@ -126,7 +132,8 @@ def edits(spark):
 
 def test_insert_keeps_the_stored_row_then_the_first_change(spark, stored, edits):
     keyless = literal_frame(spark, [(None, 9, "one"), (None, 10, "two")], edits.schema)
-    assert rows(changes.insert_if_absent(stored, edits.union(keyless), "key", "id"), "key", "note") == [
+    table = changes.insert_if_absent(stored, edits.union(keyless), "key", "id")
+    assert rows(table, "key", "note") == [
         ("a", "old"),
         ("b", "old"),
         ("c", "first"),
@@ -153,4 +160,9 @@ def test_orphans_neither_block_nor_stand_in_for_a_row(spark):
         return literal_frame(spark, ([value] for value in values), "key int")
 
     judged = changes.judge_deletes(keys(1, 2), keys(1, 2, 3, None), "key", [keys(1, 3), keys(1)])
-    assert rows(judged) == [(1, "blocked", 2), (2, "allowed", 0), (3, "unknown", 0), (None, "unknown", 0)]
+    assert rows(judged) == [
+        (1, "blocked", 2),
+        (2, "allowed", 0),
+        (3, "unknown", 0),
+        (None, "unknown", 0),
+    ]

@@ -105,7 +105,7 @@ def test_source_against_lake_names_each_kind_of_difference(spark):
 
 def test_payments_against_orders(spark):
     orders = table_of(spark, ORDERS, "order_status", ["SHIPPED"] * 4 + ["RETURNED", "CANCELLED"])
-    paid = [(1, "0.50"), (1, "0.50"), (3, "0.99"), (4, "1.00"), (4, "1.00"), (5, "1.00"), (9, "1.00")]
+    paid = [(1, "0.50"), (1, "0.50"), (3, "0.99"), (4, "1"), (4, "1"), (5, "1"), (9, "1")]
     payments = [
         record(PAYMENTS, key, order_id=order_id, amount=amount, payment_status="COMPLETED")
         for key, (order_id, amount) in enumerate(paid)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows
 from tillwater import scratch
-from tillwater.errors import MissingTable
+from tillwater.errors import MissingTable, TableExists
 from tillwater.operators.frames import literal_frame
 from tillwater.sources import files, sliced
 from tillwater.sources.store import Store
@@ -46,6 +46,23 @@ def test_overlapping_drafts_keep_each_others_tables(spark, store):
     assert (store.read("first").count(), store.read("second").count()) == (1, 2)
 
 
+def test_adopted_files_are_read_in_place_and_never_replace_a_table(spark, store, tmp_path):
+    numbers = spark.range(3)
+    numbers.write.parquet(str(tmp_path / "elsewhere"))
+    assert store.adopt("numbers", str(tmp_path / "elsewhere"), numbers.schema) is store
+    assert (store.read("numbers").count(), store.expired_folders()) == (3, [])
+    with pytest.raises(TableExists):
+        store.adopt("numbers", str(tmp_path / "elsewhere"), numbers.schema)
+
+
+def test_only_folders_that_no_kept_snapshot_needs_are_expired(spark, store):
+    revise(store, (1, "a"), (SLICE, "b"))
+    revise(store, (1, "A"))
+    written = [store.publish({"numbers": spark.range(n)}).folders("numbers")[0] for n in (1, 2, 3)]
+    assert store.expired_folders(keep=2) == written[:1]
+    assert store.expired_folders(keep=1) == sorted(written[:2])
+
+
 def revise(store, *changes):
     """Replace the rows of some ids; an id without a note is deleted."""
     new = literal_frame(store.spark, changes, NOTES)
@@ -105,6 +122,7 @@ def test_working_copies_lie_in_the_shared_folder_and_are_freed(spark):
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = {scratch.FOLDER_SETTING: "hdfs:///work"}
-    assert scratch.shared_folder(SimpleNamespace(sparkContext=cluster, conf=named)) == "hdfs:///work"
+    configured = SimpleNamespace(sparkContext=cluster, conf=named)
+    assert scratch.shared_folder(configured) == "hdfs:///work"
     with pytest.raises(RuntimeError, match=scratch.FOLDER_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))

@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 
 from tests.small_shop import GOLD_ROWS, HISTORY, order
-from tests.support import at, record, request, rows, write_parquet
+from tests.support import at, frame, record, request, rows, write_parquet
 from tillwater.model import requests as kinds
 from tillwater.model.shop import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
+from tillwater.plans.silver import rebuild_silver
 from tillwater.sources.store import Store
 from tillwater.streaming import orders, validation
 from tillwater.streaming.layers import gold_stream, silver_stream
@@ -49,10 +50,20 @@ def placed(key: int, minutes: float, status: str = "PENDING", **values) -> dict:
 def test_an_older_version_that_arrives_later_never_wins(deliver):
     job = silver_stream(ORDERS)
     deliver(job, orders=[order(1, "SHIPPED", 5), order(2, "PENDING", 1)])
-    silver = deliver(job, orders=[order(1, "PENDING", 1), order(2, "CANCELLED", 1, landed_at=at(9))])
+    hand_fix = order(2, "CANCELLED", 1, landed_at=at(9))
+    silver = deliver(job, orders=[order(1, "PENDING", 1), hand_fix])
     assert rows(silver, "order_id", "order_status") == [(1, "SHIPPED"), (2, "CANCELLED")]
 
 
+def test_streaming_a_lakes_bronze_gives_the_same_silver_as_a_rebuild(spark, lake):
+    for number, images in enumerate([HISTORY[ORDERS][1::2], HISTORY[ORDERS][::2]]):
+        lake.bronze.append(ORDERS, f"load-{number}", frame(spark, ORDERS.schema, images), at(9))
+        silver_stream(ORDERS).catch_up(lake.silver, lake.bronze.store.root)
+    streamed = rows(lake.silver.read("orders"))
+    rebuild_silver(lake, [ORDERS])
+    assert streamed == rows(lake.silver.read("orders")) and len(streamed) == 4
+
+
 def test_a_polling_stream_picks_up_new_files(store, tmp_path):
     (tmp_path / "orders").mkdir()
     query = silver_stream(ORDERS).start(store, str(tmp_path), every=timedelta(seconds=0.2))
@@ -68,7 +79,8 @@ def test_a_polling_stream_picks_up_new_files(store, tmp_path):
 
 def test_gold_follows_the_changes_in_any_order(deliver, store):
     assert deliver(gold_stream(), order_items=HISTORY[ORDER_ITEMS]).isEmpty()
-    assert rows(deliver(gold_stream(), orders=HISTORY[ORDERS], products=HISTORY[PRODUCTS])) == GOLD_ROWS
+    complete = deliver(gold_stream(), orders=HISTORY[ORDERS], products=HISTORY[PRODUCTS])
+    assert rows(complete) == GOLD_ROWS
     forget_last_commit(store)
     returned = deliver(gold_stream(), orders=[order(1, "RETURNED", 9)])
     assert rows(returned) == [(10, "Desk lamp", 3, Decimal("30.00"))]
@@ -119,12 +131,14 @@ def test_orders_stall_as_the_clock_advances_and_clear_when_they_move(deliver):
 
 def test_each_statement_is_routed_and_counted_once(deliver, store):
     def update(write_id, status):
-        return request(write_id, kinds.STATUS_UPDATE, order_id=1, order_status=status, issued_at=at(0.9))
+        inputs = {"order_id": 1, "order_status": status, "issued_at": at(0.9)}
+        return request(write_id, kinds.STATUS_UPDATE, **inputs)
 
     job = validation.validation_stream()
     deliver(job, write_requests=[update(1, "SHIPPED"), update(2, "LOST")])
     forget_last_commit(store)
-    counts = deliver(job, write_requests=[update(1, "SHIPPED"), update(3, "SHIPPED") | {"verb": "SET"}])
+    unknown_kind = update(3, "SHIPPED") | {"verb": "SET"}
+    counts = deliver(job, write_requests=[update(1, "SHIPPED"), unknown_kind])
     assert rows(counts) == [(at(0), "orders", "SET", 0, 1), (at(0), "orders", "UPDATE", 1, 1)]
     assert rows(store.read(validation.ACCEPTED), "write_id") == [(1,)]
     assert rows(store.read(REJECTED), "write_id", "reason") == [

@@ -44,7 +44,10 @@ def test_periods(spark, rng):
 
 def test_as_of_join(spark, rng):
     states = history(rng)
-    events = [(n, rng.choice([*KEYS, 99]), at(minutes=5 * rng.randint(-9, 450))) for n in range(300)]
+    events = [
+        (number, rng.choice([*KEYS, 99]), at(minutes=5 * rng.randint(-9, 450)))
+        for number in range(300)
+    ]
     expected = []
     for number, key, time in events:
         earlier = [state[1:] for state in states if state[0] == key and state[1] <= time]

@@ -65,7 +65,8 @@ def test_defaults_apply_to_omitted_inputs_of_new_rows_only(requests):
 
 def test_registration_is_safe_to_repeat(store, stored, requests):
     def sign_up(write_id, email, first_name="Ana"):
-        return request(write_id, kinds.NEW_CUSTOMER, first_name=first_name, last_name="Ng", email=email)
+        person = {"first_name": first_name, "last_name": "Ng", "email": email}
+        return request(write_id, kinds.NEW_CUSTOMER, **person)
 
     sent = requests(
         sign_up(1, "new@example.test", first_name=None),
@@ -96,7 +97,8 @@ def test_a_product_in_an_unknown_category_does_not_claim_its_sku(store, stored,
         request(2, kinds.NEW_PRODUCT, category_id=1, sku="S9", name="Lamp", price=" 2.005 "),
     )
     inserts.load_products(store, stored(PRODUCTS), stored(CATEGORIES), sent)
-    assert rows(store.read("products"), "sku", "price", "is_active")[2:] == [("S9", Decimal("2.01"), True)]
+    products = rows(store.read("products"), "sku", "price", "is_active")
+    assert products == [("S1", 1, True), ("S2", 1, True), ("S9", Decimal("2.01"), True)]
     assert rows(store.read(REJECTED), "reason") == [("category_id:unknown",)]
 
 
@@ -108,7 +110,8 @@ def test_a_stock_update_resets_what_it_omits_and_keeps_the_id(store, stored, req
         request(4, kinds.STOCK_UPDATE, product_id=1),
         request(5, kinds.STOCK_UPDATE, product_id=404),
     )
-    published = updates.apply_stock_updates(store, stored(INVENTORY), stored(PRODUCTS), sent)
+    store.publish({"inventory": stored(INVENTORY)})
+    published = updates.apply_stock_updates(store, stored(PRODUCTS), sent)
     assert rows(published.read("inventory"), *INVENTORY.columns) == [
         (50, 2, 5, 0, None, at(2)),
         (54, 1, 0, 0, 10, at(4)),
@@ -125,7 +128,8 @@ def test_a_status_update_stamps_the_row_even_if_nothing_changes(store, stored, r
         request(4, kinds.STATUS_UPDATE, order_id=2, order_status="shipped"),
         request(5, kinds.STATUS_UPDATE, order_id=404, order_status="SHIPPED"),
     )
-    published = updates.apply_status_updates(store, stored(ORDERS), sent)
+    store.publish({"orders": stored(ORDERS)})
+    published = updates.apply_status_updates(store, sent)
     assert rows(published.read("orders"), "order_id", "updated_at") == [(1, at(3)), (2, at(0))]
     assert rows(published.read(REJECTED), "reason") == [("order_status:not_allowed",)]
 
@@ -133,13 +137,15 @@ def test_a_status_update_stamps_the_row_even_if_nothing_changes(store, stored, r
 def test_a_checkout_is_accepted_or_quarantined_whole(store, stored, requests):
     def buy(txn_id, quantity="1", reference=None):
         first = 10 * txn_id
+        line = {"product_id": 1, "unit_price": "2"}
+        parcel = {"carrier": "Post", "shipping_status": "PREPARING"}
         paid = {"payment_method": "PAYPAL", "payment_status": "PENDING"}
         return [
             request(first, kinds.NEW_ORDER, txn_id, customer_id=1, shipping_address="Oslo"),
-            request(first + 1, kinds.NEW_ITEM, txn_id, product_id=1, quantity="1", unit_price="2"),
-            request(first + 2, kinds.NEW_ITEM, txn_id, product_id=1, quantity=quantity, unit_price="2"),
+            request(first + 1, kinds.NEW_ITEM, txn_id, quantity="1", **line),
+            request(first + 2, kinds.NEW_ITEM, txn_id, quantity=quantity, **line),
             request(first + 3, kinds.NEW_PAYMENT, txn_id, transaction_reference=reference, **paid),
-            request(first + 4, kinds.NEW_SHIPMENT, txn_id, carrier="Post", shipping_status="FAILED"),
+            request(first + 4, kinds.NEW_SHIPMENT, txn_id, **parcel),
         ]
 
     sent = requests(*buy(1), *buy(2, quantity="0"), *buy(3, reference="T1"))
@@ -148,17 +154,20 @@ def test_a_checkout_is_accepted_or_quarantined_whole(store, stored, requests):
     accepted = [rows(store.read(kind.table.name), "txn_id") for kind in kinds.CHECKOUT_KINDS]
     assert accepted == [[(1,)], [(1,), (1,)], [(1,)], [(1,)]]
     assert rows(store.read("orders"), "order_status", "discount_amount") == [("PENDING", 0)]
-    assert rows(store.read(checkout.QUARANTINE), "outcome") == [("duplicate",)] * 5 + [("invalid",)] * 5
+    quarantined = rows(store.read(checkout.QUARANTINE), "outcome")
+    assert quarantined == [("duplicate",)] * 5 + [("invalid",)] * 5
 
 
 def test_deletes_restrict_cascade_and_set_null(stored, requests):
-    targets = [(ORDERS, 1), (ORDERS, 2), (PRODUCTS, 1), (PRODUCTS, 2), (CATEGORIES, 20), (CATEGORIES, 1)]
+    targets = [(ORDERS, 1), (ORDERS, 2), (PRODUCTS, 1), (PRODUCTS, 2)]
+    targets += [(CATEGORIES, 20), (CATEGORIES, 1)]
     sent = requests(
-        *(request(n, kinds.DELETES[table], **{table.key: key}) for n, (table, key) in enumerate(targets))
+        *(request(n, kinds.DELETES[t], **{t.key: key}) for n, (t, key) in enumerate(targets))
     )
     allowed = {table: deletes.allowed_deletes(table, sent, stored) for table in kinds.DELETES}
     after = deletes.after_deletes(allowed, stored)
-    assert {table.name: rows(after[table], table.key) for table in after if table != CATEGORIES} == {
+    remaining = {table.name: rows(after[table], table.key) for table in after.keys() - {CATEGORIES}}
+    assert remaining == {
         "orders": [(1,)],
         "order_items": [(1,)],
         "products": [(1,)],

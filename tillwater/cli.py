@@ -24,7 +24,8 @@ from tillwater.model.spec import Table
 from tillwater.plans.daily import run_daily
 from tillwater.plans.gold import rebuild_gold
 from tillwater.plans.silver import rebuild_silver
-from tillwater.quality.gate import enforce_gate
+from tillwater.quality.constraints import CHECKS
+from tillwater.quality.gate import enforce_constraints, enforce_gate
 from tillwater.session import build_session, object_store_settings
 from tillwater.sources.bronze import Bronze
 from tillwater.sources.export import Export
@@ -82,8 +83,13 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _daily(spark: SparkSession, args: Namespace) -> None:
     """Extract, rebuild Silver, pass the gate and publish Gold."""
-    extractor = _extractor(spark, args)
-    report = run_daily(extractor, args.run_time, args.tables, retry_delay=args.retry_seconds)
+    report = run_daily(
+        _extractor(spark, args),
+        args.run_time,
+        extracted=args.tables,
+        checks=args.checks,
+        retry_delay=args.retry_seconds,
+    )
     report.raise_on_failure()
 
 
@@ -98,8 +104,10 @@ def _silver(spark: SparkSession, args: Namespace) -> None:
 
 
 def _gate(spark: SparkSession, args: Namespace) -> None:
-    """Fail unless a Silver table's key is present and unique."""
-    enforce_gate(Lake(spark, args.lake).silver, args.table)
+    """Fail unless a Silver table's key is present and unique, and Silver passes any checks."""
+    silver = Lake(spark, args.lake).silver
+    enforce_gate(silver, args.table)
+    enforce_constraints(silver, SILVER_TABLES, args.checks)
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:
@@ -165,14 +173,34 @@ def _apply_writes(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that arrive in INBOX/<input table>."""
-    job = STREAMS[args.output]
-    query = job.start(Store(spark, args.store), args.inbox, args.files_per_batch, args.every_seconds)
-    query.awaitTermination()
+    job, store = STREAMS[args.output], Store(spark, args.store)
+    job.start(store, args.inbox, args.files_per_batch, args.every_seconds).awaitTermination()
+
+
+def _locate(spark: SparkSession, args: Namespace) -> None:
+    """Print the Parquet folders that make up a published table, for other tools to read."""
+    for folder in Store(spark, args.store).snapshot().folders(args.name):
+        print(folder)
+
+
+def _expired(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a store that its recent snapshots no longer need."""
+    for folder in Store(spark, args.store).expired_folders(args.keep):
+        print(folder)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a report, check or model on a lake or an export; show it, or publish it to a store."""
-    result = named_queries()[args.name](spark, args.location)
+    query = named_queries()[args.name]
+    declared = inspect.signature(query).parameters
+    readers = {datetime: _instant, date: date.fromisoformat, timedelta: _seconds}
+    readers |= {int: int, float: float, str: str}
+    arguments = {}
+    for name, text in args.set:
+        if name not in declared or declared[name].annotation not in readers:
+            raise LakeError(f"{args.name} has no parameter {name} that can be set from text")
+        arguments[name] = readers[declared[name].annotation](text)
+    result = query(spark, args.location, **arguments)
     if args.store:
         Store(spark, args.store).publish({args.name: result})
     else:
@@ -218,6 +246,8 @@ def _parser() -> ArgumentParser:
     seed = command(_seed, "store")
     command(_apply_writes, "export", "store")
     stream, query = command(_stream, "inbox", "store"), command(_query)
+    command(_locate, "store").add_argument("name")
+    command(_expired, "store").add_argument("--keep", type=int, default=7, help="snapshots")
 
     for each in (daily, extract, recover):
         source = each.add_mutually_exclusive_group(required=True)
@@ -235,6 +265,8 @@ def _parser() -> ArgumentParser:
         each.add_argument("--tables", nargs="+", type=_table, default=tables, metavar="NAME[:KEY]")
     for each in (gate, recover, ingest, compaction):
         each.add_argument("--table", type=_table, default=ORDERS, metavar="NAME[:KEY]")
+    for each in (daily, gate):
+        each.add_argument("--checks", nargs="+", choices=CHECKS, default=())
     daily.add_argument("--retry-seconds", type=_seconds, default=timedelta(minutes=5))
     stream.add_argument("output", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int)
@@ -242,6 +274,7 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="%(choices)s")
     query.add_argument("location")
     query.add_argument("--store")
+    query.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
     return parser
 
 

@@ -11,6 +11,14 @@ class MissingTable(LakeError):
     """A table that a job needs has not been declared, exported or published."""
 
 
+class TableExists(LakeError):
+    """A table that was to be started has been published already."""
+
+
+class ShiftedTimes(LakeError):
+    """Times read from a database are not the times that it holds."""
+
+
 class SchemaMismatch(LakeError):
     """Rows lack a column that their table requires."""
 
@@ -22,8 +30,8 @@ class RowsLost(LakeError):
 class GateFailed(LakeError):
     """A table broke a rule of the quality gate."""
 
-    def __init__(self, table_name: str, rule: str, detail: str):
-        super().__init__(f"{table_name} failed the rule {rule}: {detail}")
+    def __init__(self, subject: str, rule: str, detail: str):
+        super().__init__(f"{subject} failed the rule {rule}: {detail}")
         self.rule = rule
 
 

@@ -22,3 +22,8 @@ def order_tax(total: Column, discount: Column) -> Column:
 def cents(amount: Column | str, precision: int) -> Column:
     """An amount with two decimals and the given precision, where a sum over nothing is 0."""
     return F.zeroifnull(amount).cast(f"decimal({precision},2)")
+
+
+def signed(amount: str, sign: Column) -> Column:
+    """An amount, negated if the sign is negative. Multiplying would widen and slow the decimal."""
+    return F.when(sign < 0, -F.col(amount)).otherwise(F.col(amount))

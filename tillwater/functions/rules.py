@@ -38,6 +38,10 @@ def not_allowed(field: Field, value: Column) -> Column:
     return ~value.isin(*field.allowed)
 
 
+def too_long(field: Field, value: Column) -> Column:
+    return F.length(value) > field.max_length
+
+
 def value_problems(field: Field, value: Column) -> dict[str, Column]:
     """The ways in which a typed value can break the field's rules, by name."""
     problems = {}
@@ -66,7 +70,7 @@ def parse(field: Field, text: Column) -> Column:
 def text_problems(field: Field, text: Column, parsed: Column) -> dict[str, Column]:
     """The ways in which text can fail to fit the field's type, given the result of ``parse``."""
     if isinstance(field.type, StringType):
-        return {"too_long": F.length(text) > field.max_length} if field.max_length else {}
+        return {"too_long": too_long(field, text)} if field.max_length else {}
     unreadable = text.isNotNull() & parsed.isNull()
     if isinstance(field.type, NumericType):
         return {"overflow": unreadable & _has_form(field, text), "malformed": unreadable}

@@ -29,9 +29,8 @@ def product_sales_as_of(tables: ShopTables, dates: Collection[date]) -> DataFram
         _with_date_ranges(tables.history(table), table, dates)
         for table in (ORDERS, ORDER_ITEMS, PRODUCTS)
     )
-    sold = delivered_items(
-        orders, items, F.col("first").alias("delivered_first"), F.col("last").alias("delivered_last")
-    )
+    delivered_range = (F.col(end).alias(f"delivered_{end}") for end in ("first", "last"))
+    sold = delivered_items(orders, items, *delivered_range)
     totals = (
         sold.groupBy(
             "product_id",
@@ -65,14 +64,16 @@ def backfill_gold(gold: Store, tables: ShopTables, dates: Collection[date]) -> N
 
 
 def _with_date_ranges(history: DataFrame, table: Table, dates: Sequence[date]) -> DataFrame:
-    """The rows that are current on the dates numbered ``first`` to ``last``: one per date at most."""
+    """Each row that is current on some date, with the ``first`` and ``last`` such number."""
     changed_on = F.col("changed_on")
     visible = (
         history.withColumn("changed_on", utc_date(table.change_time))
         .where(changed_on < dates[-1])
         .withColumn("first", sum((changed_on >= day).cast("int") for day in dates))
     )
-    successor = F.lead("first", default=len(dates)).over(Window.partitionBy(table.key).orderBy("first"))
+    # This window sees at most one row per date.
+    by_date = Window.partitionBy(table.key).orderBy("first")
+    successor = F.lead("first", default=len(dates)).over(by_date)
     return current_rows(visible, table, within=["first"]).withColumn("last", successor - 1)
 
 

@@ -14,9 +14,8 @@ def address_periods(customer_history: DataFrame) -> DataFrame:
     """A type 2 dimension of addresses: a customer's periods have no gaps and no overlaps."""
     return (
         periods(versions(customer_history, CUSTOMERS), "customer_id", "updated_at", ADDRESS)
-        .withColumns(
-            {"period_number": F.col("period_number").cast("int"), "is_current": F.isnull("valid_to")}
-        )
+        .withColumn("period_number", F.col("period_number").cast("int"))
+        .withColumn("is_current", F.isnull("valid_to"))
         .drop("next_state")
     )
 

@@ -1,12 +1,13 @@
 """Removing the personal data of deleted customers from the whole of Bronze."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.model.shop import CUSTOMERS, ORDERS
 from tillwater.model.spec import Table
 from tillwater.operators.joins import mark_present
 from tillwater.operators.versions import current_rows
+from tillwater.scratch import materialized
 from tillwater.sources.store import Snapshot, Store
 
 ERASED = "ERASED"
@@ -20,23 +21,31 @@ PERSONAL_COLUMNS = {
 
 def deleted_customers(customer_history: DataFrame) -> DataFrame:
     """The ids whose current row is soft-deleted. A customer who came back is not among them."""
-    return current_rows(customer_history, CUSTOMERS).dropna(subset="deleted_at").select("customer_id")
+    customers = current_rows(customer_history, CUSTOMERS)
+    return customers.where(F.isnotnull("deleted_at")).select("customer_id")
 
 
 def without_personal_data(history: DataFrame, table: Table, customers: DataFrame) -> DataFrame:
     """Every row, with the personal columns of these customers null, or a marker if required."""
-    blanked = {
-        name: F.when(F.col("erased"), ERASED if table[name].required else None).otherwise(F.col(name))
-        for name in PERSONAL_COLUMNS[table]
-    }
-    marked = mark_present(history, customers, "customer_id", "erased")
-    return marked.withColumns(blanked).select(history.columns)
+
+    def blanked(name: str) -> Column:
+        blank = ERASED if table[name].required else None
+        return F.when(F.col("erased"), blank).otherwise(F.col(name))
+
+    return (
+        mark_present(history, customers, "customer_id", "erased")
+        .withColumns({name: blanked(name) for name in PERSONAL_COLUMNS[table]})
+        .select(history.columns)
+    )
 
 
 def erase_deleted(store: Store, customer_history: DataFrame, order_history: DataFrame) -> Snapshot:
     """Publish cleaned copies of both histories. Retiring the originals is left to their owner."""
-    deleted = deleted_customers(customer_history)
-    histories = {CUSTOMERS: customer_history, ORDERS: order_history}
-    return store.publish(
-        {table.name: without_personal_data(rows, table, deleted) for table, rows in histories.items()}
-    )
+    # Once the ids are written Spark knows their size, and need not shuffle the histories for a few.
+    with materialized(deleted_customers(customer_history)) as deleted:
+        return store.publish(
+            {
+                CUSTOMERS.name: without_personal_data(customer_history, CUSTOMERS, deleted),
+                ORDERS.name: without_personal_data(order_history, ORDERS, deleted),
+            }
+        )

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwater.functions.money import cents
+from tillwater.functions.money import cents, signed
 from tillwater.functions.times import HOUR, MICROSECOND, micros_between, utc_date
 from tillwater.model.shop import ORDERS
 from tillwater.operators.ranking import rank_values, value_at_rank
 from tillwater.operators.timeline import periods
 from tillwater.operators.versions import current_rows, versions
+from tillwater.scratch import materialize
 
 
 def net_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -49,14 +50,13 @@ def status_transitions(history: DataFrame) -> DataFrame:
     half = F.col("group_size") / 2
     middle = value_at_rank("micros", half) + value_at_rank("micros", F.floor(half) + 1)
     per_hour = HOUR / MICROSECOND
+    total_hours = F.sum(F.col("micros") / per_hour * F.col("frequency"))
     return (
         rank_values(moves, "micros", pair)
         .groupBy(pair)
         .agg(
             F.sum("frequency").alias("transitions"),
-            (F.sum(F.col("micros") / per_hour * F.col("frequency")) / F.sum("frequency")).alias(
-                "avg_hours"
-            ),
+            (total_hours / F.sum("frequency")).alias("avg_hours"),
             (middle / 2 / per_hour).alias("median_hours"),
             (F.max("micros") / per_hour).alias("max_hours"),
         )
@@ -67,35 +67,34 @@ def daily_backlog(history: DataFrame) -> DataFrame:
     """The number and value of orders in each status at the end of each day that saw a change.
 
     Orders are not repeated for every day. Each change moves its order out of one status and into
-    another, and only the daily sums of these moves are carried forward. Both windows see at most
-    one row per day.
+    another, and only the daily sums of these moves are carried forward.
     """
-    dated = history.withColumn("day", utc_date("updated_at"))
-    next_day = F.lead("day").over(Window.partitionBy("order_id").orderBy("day"))
-    entering = F.struct(F.col("day").alias("moved_on"), F.lit(1).alias("sign"))
-    leaving = F.struct(F.col("next_day").alias("moved_on"), F.lit(-1).alias("sign"))
-    moves = (
-        current_rows(dated, ORDERS, within=["day"])
-        .withColumn("next_day", next_day)
-        .select("order_status", "total_amount", F.inline(F.array(entering, leaving)))
-        .dropna(subset="moved_on")
-        .groupBy("order_status", "moved_on")
-        .agg(F.sum("sign").alias("orders"), F.sum(F.col("sign") * F.col("total_amount")).alias("amount"))
-    )
-    by_day = Window.partitionBy("order_status").orderBy("moved_on")
-    days = dated.select(F.col("day").alias("status_date")).distinct()
-    last_day = dated.select(F.max("day")).scalar()
+    moves = materialize(_daily_moves(history))
+    by_day = Window.partitionBy("order_status").orderBy("day")
+    last_day = moves.select(F.max("day")).scalar()
     return (
-        moves.withColumns(
-            {
-                "order_count": F.sum("orders").over(by_day),
-                "total_amount": cents(F.sum("amount").over(by_day), 22),
-                "until": F.date_sub(F.lead("moved_on").over(by_day), 1),
-            }
-        )
+        moves.withColumn("order_count", F.sum("orders").over(by_day))
+        .withColumn("total_amount", cents(F.sum("amount").over(by_day), 22))
+        .withColumn("until", F.date_sub(F.lead("day").over(by_day), 1))
         .where(F.col("order_count") > 0)
         .withColumn("until", F.coalesce("until", last_day))
-        .withColumn("status_date", F.explode(F.sequence("moved_on", "until")))
-        .join(days, "status_date", "left_semi")
+        .withColumn("status_date", F.explode(F.sequence("day", "until")))
+        .join(moves.select(F.col("day").alias("status_date")), "status_date", "left_semi")
         .select("status_date", "order_status", "order_count", "total_amount")
     )
+
+
+def _daily_moves(history: DataFrame) -> DataFrame:
+    """Per status and day, the orders and amounts that came in, less those that went out."""
+    dated = history.withColumn("since", utc_date("updated_at"))
+    # This window sees at most one row per day.
+    until = F.lead("since").over(Window.partitionBy("order_id").orderBy("since"))
+    sign = F.col("sign")
+    return (
+        current_rows(dated, ORDERS, within=["since"])
+        .withColumn("until", until)
+        .select("*", F.stack(F.lit(2), "since", F.lit(1), "until", F.lit(-1)).alias("day", "sign"))
+        .dropna(subset="day")
+        .groupBy("order_status", "day")
+        .agg(F.sum(sign).alias("orders"), F.sum(signed("total_amount", sign)).alias("amount"))
+    )

@@ -74,4 +74,5 @@ def erase_deleted_customers(spark: SparkSession, location: str) -> DataFrame:
     )
     counted = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
     deleted = erasure.deleted_customers(cleaned.read(CUSTOMERS.name))
-    return mark_present(counted, deleted, "customer_id", "erased").select(*rows.columns, "erased", "copies")
+    marked = mark_present(counted, deleted, "customer_id", "erased")
+    return marked.select(*rows.columns, "erased", "copies")

@@ -5,7 +5,8 @@ WITH versions AS (
 ), moves AS (
     SELECT *
     FROM versions
-    QUALIFY address IS DISTINCT FROM lag(address) OVER (PARTITION BY customer_id ORDER BY updated_at)
+    QUALIFY address IS DISTINCT FROM
+        lag(address) OVER (PARTITION BY customer_id ORDER BY updated_at)
 )
 SELECT customer_id, (row_number() OVER customer)::INT AS period_number,
        city, state, country, postal_code, updated_at AS valid_from,

@@ -1,4 +1,4 @@
-"""Recovery drills: rehearse a failed extraction on a temporary lake and return what Bronze holds."""
+"""Recovery drills: rehearse a failed extraction on a temporary lake, and show what is left."""
 
 from datetime import datetime
 
@@ -72,12 +72,12 @@ def extract_fallback_replay(
 
 
 def _extract_during_outage(export: Export, table: Table, run_time: datetime) -> tuple[Lake, Bronze]:
-    """Extract with Bronze pointed below a plain file, where nothing can be written."""
+    """Extract into a new lake while a plain file stands where its Bronze folder belongs."""
     spark = export.spark
-    broken = Lake.temporary(spark).adopt_cursors(export)
-    obstacle = f"{broken.root}/outage"
+    lake, fallback = Lake.temporary(spark).adopt_cursors(export), Bronze(Store.temporary(spark))
+    obstacle = lake.bronze.store.root
     files.create_text(spark, obstacle, "")
-    broken.bronze = Bronze(Store(spark, obstacle))
-    fallback = Bronze(Store.temporary(spark))
-    Extractor(broken, export, fallback=fallback).run([table.name], run_time)
-    return Lake(spark, broken.root), fallback
+    Extractor(lake, export, fallback=fallback).run([table.name], run_time)
+    filesystem, path = files.resolve(spark, obstacle)
+    filesystem.delete(path, False)
+    return lake, fallback

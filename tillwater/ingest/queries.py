@@ -13,7 +13,7 @@ from tillwater.ingest.upkeep import batch_manifest, compact
 from tillwater.model.shop import ORDER_ITEMS, ORDERS, PAYMENTS, SHIPPING, SILVER_TABLES
 from tillwater.model.spec import LANDED_AT
 from tillwater.operators.frames import literal_frame, union_all
-from tillwater.operators.joins import mark_present
+from tillwater.operators.joins import lookup, mark_present
 from tillwater.sources.export import EXPORT_TIME, EXTRACTABLE_TABLES, Export
 from tillwater.sources.lake import Lake, open_tables
 from tillwater.sources.store import Store
@@ -73,10 +73,10 @@ def recover_late_orders(
     export = Export(spark, folder)
     lake = Lake.temporary(spark).adopt_cursors(export).adopt_history(export, [ORDERS])
     batch = recover_late_rows(lake, ORDERS, export.scan(ORDERS), run_time)
-    recovered = lake.bronze.read(ORDERS, batch.name) if batch else export.scan(ORDERS).limit(0)
+    nothing = literal_frame(spark, [], ORDERS.schema)
+    recovered = lake.bronze.read(ORDERS, batch.name) if batch else nothing
     items = (
-        export.history(ORDER_ITEMS)
-        .join(recovered, "order_id", "left_semi")
+        lookup(export.history(ORDER_ITEMS), recovered, "order_id", "left_semi")
         .groupBy("order_id")
         .agg(F.count_distinct("order_item_id").alias("items"))
     )
@@ -100,9 +100,9 @@ def repair_watermarks(
     """Reset the cursors to what Bronze holds. Returns the state table with the earlier values."""
     export = Export(spark, folder)
     lake = Lake.temporary(spark).adopt_cursors(export).adopt_history(export, SILVER_TABLES)
-    previous = export.cursors().select("table_name", F.col("watermark_value").alias("previous_value"))
     repair_cursors(lake, SILVER_TABLES, run_time)
-    return lake.cursors.read().join(previous, "table_name", "left")
+    previous = export.cursors().withColumnRenamed("watermark_value", "previous_value")
+    return lake.cursors.read().join(previous.drop("last_run"), "table_name", "left")
 
 
 def watermark_get(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +203,7 @@ def batch_labels(spark: SparkSession, location: str) -> DataFrame:
 
 
 def bronze_batch_manifest(spark: SparkSession, location: str) -> DataFrame:
-    """Every Bronze batch with its size, its range of change times and its replayed and late rows."""
+    """Every Bronze batch with its size, its change times and its replayed and late rows."""
     tables = open_tables(spark, location)
     return batch_manifest({table: tables.history(table) for table in SILVER_TABLES})
 

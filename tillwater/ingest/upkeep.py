@@ -61,7 +61,7 @@ def batch_manifest(histories: dict[Table, DataFrame]) -> DataFrame:
 
 
 def distinct_images(history: DataFrame, table: Table) -> DataFrame:
-    """Collapse rows that differ only in ``landed_at``. Silver comes out the same from the result."""
+    """Collapse rows that differ only in ``landed_at``. They still give the same Silver."""
     return history.groupBy(table.columns).agg(
         F.max(LANDED_AT).alias(LANDED_AT),
         F.min(LANDED_AT).alias("first_landed_at"),

@@ -7,7 +7,7 @@ scale with no weights to tune.
 """
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,16 +40,15 @@ def score_orders(
     names = [name for family in SIGNALS.values() for name in family]
     bins = (F.floor(log_size(name) * BINS_PER_LOG_UNIT).cast("int").alias(name) for name in names)
     binned = materialize(_signals(orders, payments, items).select("order_id", "customer_id", *bins))
-    surprise = _surprises(binned, names)
+    histograms = _histograms(binned, names)
+
     # The signals of a family tend to rise together, so only its strongest one counts.
-    families = {
-        f"{family}_score": F.greatest(F.lit(0.0), *map(surprise.get, signals))
+    scores = {
+        f"{family}_score": F.array_max(F.array(*(_surprise(n, histograms[n]) for n in signals)))
         for family, signals in SIGNALS.items()
     }
-    scored = (
-        binned.withColumns(families).drop(*names).withColumn("score", sum(map(F.col, families)))
-    )
-    strongest = {family: F.col(f"{family}_score") == F.greatest(*families) for family in SIGNALS}
+    scored = binned.withColumns(scores).drop(*names).withColumn("score", sum(map(F.col, scores)))
+    strongest = {family: F.col(f"{family}_score") == F.greatest(*scores) for family in SIGNALS}
     threshold = scored.select(F.percentile_approx("score", 1 - flagged_share)).scalar()
     return scored.withColumns(
         {"main_reason": first_that_holds(strongest), "flagged": F.col("score") > threshold}
@@ -57,7 +56,22 @@ def score_orders(
 
 
 def _signals(orders: DataFrame, payments: DataFrame, items: DataFrame) -> DataFrame:
-    """Signals ``against_habit`` compare an order with its own customer's, so a busy account is normal."""
+    attempts = payments.groupBy("order_id").agg(
+        F.count_if(F.col("payment_status") == "FAILED").alias("failed_payments"),
+        F.count_distinct("payment_method").alias("payment_methods"),
+        F.sum(F.when(F.col("payment_status") == "COMPLETED", F.col("amount"))).alias("paid"),
+    )
+    return (
+        _against_habits(orders)
+        .join(attempts, "order_id", "left")
+        .join(order_totals(items), "order_id", "left")
+        .withColumn("total_against_items", F.abs(F.col("total") - F.abs("items_total")))
+        .withColumn("overpayment", F.col("paid") - F.col("total"))
+    )
+
+
+def _against_habits(orders: DataFrame) -> DataFrame:
+    """Compare each order with its own customer's others, so that a busy account looks normal."""
     placed = orders.select(
         "order_id",
         "customer_id",
@@ -65,55 +79,39 @@ def _signals(orders: DataFrame, payments: DataFrame, items: DataFrame) -> DataFr
         F.xxhash64(folded("shipping_address")).alias("address"),
         time_slot("created_at", HOUR).alias("hour"),
     )
-    at_address = placed.groupBy("customer_id", "address").agg(
-        F.count("*").alias("orders_to_address"), F.sum("total").alias("spend_at_address")
-    )
-    in_hour = placed.groupBy("customer_id", "hour").agg(F.count("*").alias("orders_in_hour"))
-    habits = (
-        at_address.groupBy("customer_id")
-        .agg(
-            (F.sum("spend_at_address") / F.sum("orders_to_address")).alias("usual_total"),
-            F.max("orders_to_address").alias("orders_to_main_address"),
-            F.sum("orders_to_address").alias("orders"),
-        )
-        .join(in_hour.groupBy("customer_id").agg(F.avg("orders_in_hour").alias("usual_burst")), "customer_id")
+    by_address = placed.groupBy("customer_id", "address").agg(
+        F.count("*").alias("to_address"), F.sum("total").alias("spent_there")
     )
-    sharing = at_address.groupBy("address").agg(F.count("*").alias("customers_at_address"))
-    attempts = payments.groupBy("order_id").agg(
-        F.count_if(F.col("payment_status") == "FAILED").alias("failed_payments"),
-        F.count_distinct("payment_method").alias("payment_methods"),
-        F.sum(F.when(F.col("payment_status") == "COMPLETED", F.col("amount"))).alias("paid"),
+    by_hour = placed.groupBy("customer_id", "hour").agg(F.count("*").alias("in_hour"))
+    habits = by_address.groupBy("customer_id").agg(
+        (F.sum("spent_there") / F.sum("to_address")).alias("usual_total"),
+        F.max("to_address").alias("to_main_address"),
+        (F.max("to_address") / F.sum("to_address")).alias("main_address_share"),
     )
-    total, main = F.col("total"), F.col("orders_to_main_address")
+    pace = by_hour.groupBy("customer_id").agg(F.avg("in_hour").alias("usual_burst"))
+    sharing = by_address.groupBy("address").agg(F.count("*").alias("customers_at_address"))
+
+    address_rarity = F.col("to_main_address") / F.col("to_address") - 1
     return (
-        placed.transform(lookup, at_address, ["customer_id", "address"])
-        .transform(lookup, in_hour, ["customer_id", "hour"])
-        .transform(lookup, habits, "customer_id")
+        placed.transform(lookup, by_address, ["customer_id", "address"])
+        .transform(lookup, by_hour, ["customer_id", "hour"])
+        .transform(lookup, habits.join(pace, "customer_id"), "customer_id")
         .transform(lookup, sharing, "address")
-        .join(attempts, "order_id", "left")
-        .join(order_totals(items), "order_id", "left")
-        .withColumns(
-            {
-                "total_against_habit": (total + 1) / (F.col("usual_total") + 1),
-                "total_against_items": F.abs(total - F.abs("items_total")),
-                # Large for a rare address of a customer who otherwise keeps to one.
-                "address_against_habit": (main / F.col("orders_to_address") - 1) * main / F.col("orders"),
-                "burst_against_habit": (F.col("orders_in_hour") - 1) / F.col("usual_burst"),
-                "overpayment": F.col("paid") - total,
-            }
-        )
+        .withColumn("total_against_habit", (F.col("total") + 1) / (F.col("usual_total") + 1))
+        .withColumn("address_against_habit", address_rarity * F.col("main_address_share"))
+        .withColumn("burst_against_habit", (F.col("in_hour") - 1) / F.col("usual_burst"))
     )
 
 
-def _surprises(binned: DataFrame, names: list[str]) -> dict[str, Column]:
-    """Per signal, an expression that turns an order's bin into its surprise."""
-    histograms = defaultdict(dict)
-    for name, number, count in binned.unpivot([], names, "signal", "bin").groupBy("signal", "bin").count().collect():
+def _histograms(binned: DataFrame, names: list[str]) -> dict[str, Counter]:
+    counted = binned.unpivot([], names, "signal", "bin").groupBy("signal", "bin").count()
+    histograms = defaultdict(Counter)
+    for name, number, count in counted.collect():
         histograms[name][number] = count
+    return histograms
 
-    def surprise(name: str) -> Column:
-        counts = [histograms[name].get(number, 0) for number in range(max(histograms[name], default=-1) + 1)]
-        by_bin = [math.log(sum(counts) / sum(counts[number:])) for number in range(len(counts))]
-        return F.get(F.lit(by_bin).cast("array<double>"), name)
 
-    return {name: surprise(name) for name in names}
+def _surprise(signal: str, histogram: Counter) -> Column:
+    counts = [histogram[number] for number in range(max(histogram, default=-1) + 1)]
+    by_bin = [math.log(histogram.total() / sum(counts[number:])) for number in range(len(counts))]
+    return F.get(F.lit(by_bin).cast("array<double>"), signal)

@@ -1,5 +1,6 @@
-"""The logistic regression that the yes-or-no predictions share."""
+"""The logistic regression that the yes-or-no predictions share, and features for it."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -7,6 +8,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwater.operators.joins import lookup
+
+# The boolean column that marks the rows whose label a model may learn from.
+TRAINING = "training"
+
 REGULARIZATION = 0.01
 TOLERANCE = 1e-4
 
@@ -18,7 +24,8 @@ def fit_probability(training: DataFrame, label: str, features: Sequence[Column])
     Without examples of both outcomes there is nothing to learn, and it is a smoothed base rate.
     """
     names = [f"feature_{number}" for number in range(len(features))]
-    examples = training.select(F.col(label).cast("double"), *features).toDF("label", *names).persist()
+    examples = training.select(F.col(label).cast("double"), *features).toDF("label", *names)
+    examples.persist()
     try:
         rows, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if positives in (0, rows):
@@ -28,7 +35,7 @@ def fit_probability(training: DataFrame, label: str, features: Sequence[Column])
     finally:
         examples.unpersist()
     weighted = zip(features, model.coefficients.toArray().tolist(), strict=True)
-    margin = sum((feature * weight for feature, weight in weighted), F.lit(model.intercept))
+    margin = model.intercept + sum(feature * weight for feature, weight in weighted)
     return 1 / (1 + F.exp(-margin))
 
 
@@ -37,12 +44,26 @@ def log_size(amount: Column | str) -> Column:
     return F.log1p(F.greatest(amount, F.lit(0)))
 
 
-def log_odds(positives: Column, rows: Column, base_rate: Column | float, prior_rows: int) -> Column:
-    """The log-odds of a group's rate, pulled towards the base rate while the group is small."""
-    rate = (F.zeroifnull(positives) + prior_rows * base_rate) / (F.zeroifnull(rows) + prior_rows)
-    return F.log(rate / (1 - rate))
+def base_rate(rows: DataFrame, label: str) -> float:
+    """The share of true labels among the training rows, kept strictly between 0 and 1."""
+    return rows.where(TRAINING).agg((F.count_if(label) + 1) / (F.count("*") + 2)).first()[0]
 
 
-def smoothed_rate(training: DataFrame, label: str) -> float:
-    """The share of true labels, kept strictly between 0 and 1."""
-    return training.agg((F.count_if(label) + 1) / (F.count("*") + 2)).first()[0]
+def with_track_record(
+    rows: DataFrame, name: str, keys: list[str], label: str, usual_rate: float, prior_rows: int
+) -> DataFrame:
+    """Add the column ``name``: by how much the log-odds in the row's group exceed the usual ones.
+
+    Only training rows count, and each is left out of the record that describes it. A group starts
+    with ``prior_rows`` imagined rows at the usual rate, so a small or unseen one scores near 0.
+    """
+    record = (
+        rows.where(TRAINING)
+        .groupBy(keys)
+        .agg(F.count("*").alias("_cases"), F.count_if(label).alias("_positives"))
+    )
+    cases = F.zeroifnull("_cases") - F.col(TRAINING).cast("int")
+    positives = F.zeroifnull("_positives") - (F.col(TRAINING) & F.col(label)).cast("int")
+    rate = (positives + prior_rows * usual_rate) / (cases + prior_rows)
+    excess = F.log(rate / (1 - rate)) - math.log(usual_rate / (1 - usual_rate))
+    return lookup(rows, record, keys, "left").select(*rows.columns, excess.alias(name))

@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from tillwater.functions.text import folded
 from tillwater.functions.times import DAY, elapsed, utc_date
-from tillwater.learning.classifier import fit_probability, log_odds, log_size, smoothed_rate
-from tillwater.operators.joins import lookup
+from tillwater.learning.classifier import (
+    TRAINING,
+    base_rate,
+    fit_probability,
+    log_size,
+    with_track_record,
+)
 
-PRIOR_SHIPMENTS = 20
+PRIOR_PARCELS = 20
+
+_RECORDS = {"carrier_record": ["carrier"], "promise_record": ["carrier", "promised_days"]}
 
 
 def late_delivery_risk(shipping: DataFrame, cutoff: datetime) -> DataFrame:
@@ -19,27 +26,21 @@ def late_delivery_risk(shipping: DataFrame, cutoff: datetime) -> DataFrame:
     The model knows only parcels delivered before the cutoff. It uses the carrier's record, overall
     and on promises of the same length, that length itself, and whether it is the weekend.
     """
-    shipments = shipping.dropna(subset=["shipped_at", "estimated_delivery", "delivered_at"]).withColumns(
+    timed = shipping.dropna(subset=["shipped_at", "estimated_delivery", "delivered_at"])
+    parcels = timed.withColumns(
         {
             "carrier": folded("carrier"),
             "promised_days": F.round(elapsed("shipped_at", "estimated_delivery", DAY)).cast("long"),
             "late": F.col("delivered_at") > F.col("estimated_delivery"),
-            "known": F.greatest("shipped_at", "delivered_at") < cutoff,
+            TRAINING: F.greatest("shipped_at", "delivered_at") < cutoff,
         }
     )
-    past = shipments.where("known")
-    base_rate = smoothed_rate(past, "late")
-    features = [log_size("promised_days"), (F.weekday(utc_date("shipped_at")) >= 5).cast("int")]
-    for name, keys in (("carrier", ["carrier"]), ("promise", ["carrier", "promised_days"])):
-        record = past.groupBy(keys).agg(
-            F.count("*").alias(f"{name}_parcels"), F.count_if("late").alias(f"{name}_late")
-        )
-        shipments = lookup(shipments, record, keys, "left")
-        # A training parcel is left out of the record that describes it.
-        late = F.col(f"{name}_late") - (F.col("known") & F.col("late")).cast("int")
-        parcels = F.col(f"{name}_parcels") - F.col("known").cast("int")
-        features.append(log_odds(late, parcels, base_rate, PRIOR_SHIPMENTS))
-
-    probability = fit_probability(shipments.where("known"), "late", features)
-    upcoming = shipments.where(F.col("shipped_at") >= cutoff)
+    usual_rate = base_rate(parcels, "late")
+    for name, keys in _RECORDS.items():
+        parcels = with_track_record(parcels, name, keys, "late", usual_rate, PRIOR_PARCELS)
+
+    on_weekend = (F.weekday(utc_date("shipped_at")) >= 5).cast("int")
+    features = [*map(F.col, _RECORDS), log_size("promised_days"), on_weekend]
+    probability = fit_probability(parcels.where(TRAINING), "late", features)
+    upcoming = parcels.where(F.col("shipped_at") >= cutoff)
     return upcoming.select("shipping_id", "late", probability.alias("probability"))

@@ -2,8 +2,8 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +15,7 @@ from tillwater.session import concurrently
 
 # K-means ends in a local optimum, so it is started from each of these and the best result is kept.
 CLUSTERING_SEEDS = (1, 2, 3)
+CLUSTERING_TOLERANCE = 0.01
 
 
 def repeat_purchase_chance(orders: DataFrame, cutoff: datetime, horizon: timedelta) -> DataFrame:
@@ -23,9 +24,8 @@ def repeat_purchase_chance(orders: DataFrame, cutoff: datetime, horizon: timedel
     The model is trained on the same question asked one horizon earlier, so it sees no order from
     the cutoff on.
     """
-    features = [
-        log_size(name) for name in ("past_orders", "recent_orders", "idle_days", "tenure_days", "spend")
-    ]
+    measures = ("past_orders", "recent_orders", "idle_days", "tenure_days", "spend")
+    features = [log_size(name) for name in measures]
     training = _customers_at(orders, cutoff - horizon, horizon)
     probability = fit_probability(training, "ordered_again", features)
     return _customers_at(orders, cutoff, horizon).select(
@@ -46,24 +46,23 @@ def customer_segments(orders: DataFrame, as_of: date, segments: int) -> DataFram
             F.col("lifetime_spend").alias("spend"),
         )
     )
-    measures = {f"scaled_{name}": log_size(name) for name in customers.columns[1:]}
-    moments = customers.agg(*(F.struct(F.avg(m), F.stddev_pop(m)) for m in measures.values())).first()
-    if not any(spread for _, spread in moments):
+    measures = [log_size(name) for name in ("recency_days", "order_count", "spend")]
+    moments = customers.agg(*(F.struct(F.avg(m), F.stddev_pop(m)) for m in measures)).first()
+    scaled = [
+        (measure - mean) / spread
+        for measure, (mean, spread) in zip(measures, moments, strict=True)
+        if spread
+    ]
+    if not scaled:
         return customers.withColumn("segment", F.lit(0))
+    points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    scaled = {
-        name: (measure - mean) / spread if spread else F.lit(0.0)
-        for (name, measure), (mean, spread) in zip(measures.items(), moments, strict=True)
-    }
-    assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
-    points = assembler.transform(customers.withColumns(scaled))
-    models = concurrently(
-        orders.sparkSession,
-        lambda seed: KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, predictionCol="segment").fit(points),
-        CLUSTERING_SEEDS,
-    )
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, tol=CLUSTERING_TOLERANCE, maxIter=50).fit(points)
+
+    models = concurrently(orders.sparkSession, fit, CLUSTERING_SEEDS)
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select(*customers.columns, "segment")
+    return best.transform(points).select(*customers.columns, F.col("prediction").alias("segment"))
 
 
 def _customers_at(orders: DataFrame, moment: datetime, horizon: timedelta) -> DataFrame:

@@ -15,6 +15,7 @@ from tillwater.sources.lake import current_tables
 
 MAY = datetime(2025, 5, 1, tzinfo=UTC)
 JUNE = datetime(2025, 6, 1, tzinfo=UTC)
+MONTH = timedelta(days=30)
 FORECAST_DAYS = 14
 FORECAST_START = EXPORT_TIME.date() - timedelta(days=FORECAST_DAYS)
 
@@ -31,11 +32,12 @@ def forecast_category_demand(
     spark: SparkSession, location: str, start: date = FORECAST_START, days: int = FORECAST_DAYS
 ) -> DataFrame:
     """Forecast and actual units per category and day."""
-    return demand.category_forecast(*current_tables(spark, location, ORDER_ITEMS, PRODUCTS), start, days)
+    items, products = current_tables(spark, location, ORDER_ITEMS, PRODUCTS)
+    return demand.category_forecast(items, products, start, days)
 
 
 def predict_repeat_purchase(
-    spark: SparkSession, folder: str, cutoff: datetime = JUNE, horizon: timedelta = timedelta(days=30)
+    spark: SparkSession, folder: str, cutoff: datetime = JUNE, horizon: timedelta = MONTH
 ) -> DataFrame:
     """The chance that each customer orders again within a month; a low one means about to lapse."""
     return loyalty.repeat_purchase_chance(Export(spark, folder).scan(ORDERS), cutoff, horizon)
@@ -50,7 +52,8 @@ def cluster_customers(
 
 def predict_order_returns(spark: SparkSession, location: str, cutoff: datetime = MAY) -> DataFrame:
     """The chance that each recent order is returned."""
-    return returns.return_risk(*current_tables(spark, location, ORDERS, ORDER_ITEMS, PRODUCTS), cutoff)
+    orders, items, products = current_tables(spark, location, ORDERS, ORDER_ITEMS, PRODUCTS)
+    return returns.return_risk(orders, items, products, cutoff)
 
 
 def predict_late_delivery(spark: SparkSession, location: str, cutoff: datetime = MAY) -> DataFrame:
@@ -70,5 +73,5 @@ def review_complaint_topics(spark: SparkSession, location: str, topics: int = 20
 
 def flag_unusual_orders(spark: SparkSession, folder: str, flagged_share: float = 0.01) -> DataFrame:
     """Every order scored by how unusual its amount, address, timing and payments are."""
-    export = Export(spark, folder)
-    return anomalies.score_orders(*map(export.stored, (ORDERS, PAYMENTS, ORDER_ITEMS)), flagged_share)
+    orders, payments, items = map(Export(spark, folder).stored, (ORDERS, PAYMENTS, ORDER_ITEMS))
+    return anomalies.score_orders(orders, payments, items, flagged_share)

@@ -43,7 +43,7 @@ def purchases_before(orders: DataFrame, items: DataFrame, cutoff: datetime) -> D
 
 
 def recommend(purchases: DataFrame, count: int) -> DataFrame:
-    """The ``count`` best unowned products of each customer; fewer only if no more were ever bought."""
+    """Each customer's ``count`` best unowned products; fewer only if no more were ever bought."""
     purchases = materialize(purchases)
     customers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
     histories = lookup(purchases, customers, "customer_id")
@@ -67,7 +67,8 @@ def recommend(purchases: DataFrame, count: int) -> DataFrame:
     scored = lookup(candidates, popularity, "product_id").withColumn(
         "score", F.round(F.col("share") + F.col("pull"), 14)
     )
-    best = top_per_key(scored, ["customer_id"], [F.desc("score"), "product_id"], count, "recommendation_rank")
+    best_first = [F.desc("score"), "product_id"]
+    best = top_per_key(scored, ["customer_id"], best_first, count, "recommendation_rank")
     return best.select("customer_id", "recommendation_rank", "product_id", "score")
 
 
@@ -100,10 +101,11 @@ def _pulls(histories: DataFrame, popularity: DataFrame) -> DataFrame:
         .count()
         .where(F.col("count") >= MIN_MEETINGS)
     )
+    shares = popularity.select(F.col("product_id").alias("target"), "share")
     chances = 2 * NEIGHBOURHOOD * F.col("buyers") + PRIOR_MEETINGS
     return (
         lookup(meetings, popularity.select("product_id", "buyers"), "product_id")
-        .transform(lookup, popularity.select(F.col("product_id").alias("target"), "share"), "target")
+        .transform(lookup, shares, "target")
         .select("product_id", "target", (F.col("count") / chances - F.col("share")).alias("pull"))
         .where(F.col("pull") >= MIN_PULL)
     )
@@ -117,12 +119,11 @@ def _popular_candidates(
     Each of those lies at most ``count`` places after the top of the list or after an owned product,
     and no further down than ``count`` plus the number owned.
     """
-    in_reach = F.col("place") < F.col("owned") + count
-    starts = union_all(
-        [
-            customers.select("customer_id", F.lit(0).alias("place")),
-            lookup(histories, popularity, "product_id").where(in_reach).select("customer_id", "place"),
-        ]
+    place = F.col("place")
+    owned = lookup(histories, popularity, "product_id").where(place < F.col("owned") + count)
+    places = (
+        owned.select("customer_id", place)
+        .union(customers.select("customer_id", F.lit(0)))
+        .withColumn("place", F.explode(F.sequence(place + 1, place + count)))
     )
-    places = starts.withColumn("place", F.explode(F.sequence(F.col("place") + 1, F.col("place") + count)))
     return lookup(places, popularity, "place").select("customer_id", "product_id")

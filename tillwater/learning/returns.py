@@ -2,18 +2,25 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.learning.classifier import fit_probability, log_odds, log_size, smoothed_rate
+from tillwater.learning.classifier import (
+    TRAINING,
+    base_rate,
+    fit_probability,
+    log_size,
+    with_track_record,
+)
 from tillwater.operators.joins import lookup
 from tillwater.scratch import materialize
 
-PRIOR_CUSTOMER_ORDERS = 10
-PRIOR_CATEGORY_ORDERS = 30
+PRIOR_ORDERS = {"customer_id": 10, "category_id": 30}
 
 
-def return_risk(orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: datetime) -> DataFrame:
+def return_risk(
+    orders: DataFrame, items: DataFrame, products: DataFrame, cutoff: datetime
+) -> DataFrame:
     """``returned`` and its predicted ``probability`` for arrived orders created from the cutoff on.
 
     The model uses the order's size and the return records, before the cutoff, of its customer and
@@ -25,45 +32,30 @@ def return_risk(orders: DataFrame, items: DataFrame, products: DataFrame, cutoff
             "customer_id",
             "total_amount",
             (F.col("order_status") == "RETURNED").alias("returned"),
-            (F.col("created_at") < cutoff).alias("known"),
+            (F.col("created_at") < cutoff).alias(TRAINING),
         )
     )
-    base_rate = smoothed_rate(arrived.where("known"), "returned")
+    usual_rate = base_rate(arrived, "returned")
 
-    def with_risk(rows: DataFrame, key: str, prior_orders: int) -> DataFrame:
-        """Add the key's excess ``risk``. A training order is left out of its own key's record."""
-        record = rows.where("known").groupBy(key).agg(
-            F.count("*").alias("orders"), F.count_if("returned").alias("returns")
-        )
-        returns = F.col("returns") - (F.col("known") & F.col("returned")).cast("int")
-        others = F.col("orders") - F.col("known").cast("int")
-        risk = log_odds(returns, others, base_rate, prior_orders) - _logit(base_rate)
-        return lookup(rows, record, key, "left").select(*rows.columns, risk.alias("risk"))
+    def with_record(rows: DataFrame, key: str) -> DataFrame:
+        return with_track_record(rows, "record", [key], "returned", usual_rate, PRIOR_ORDERS[key])
 
-    categories = lookup(items, products.select("product_id", "category_id"), "product_id")
-    bought = materialize(lookup(categories.select("order_id", "category_id").distinct(), arrived, "order_id"))
+    lines = lookup(items, products.select("product_id", "category_id"), "product_id")
+    bought = lookup(lines.select("order_id", "category_id").distinct(), arrived, "order_id")
     contents = (
-        with_risk(bought, "category_id", PRIOR_CATEGORY_ORDERS)
+        with_record(materialize(bought), "category_id")
         .groupBy("order_id")
         .agg(
-            F.max("risk").alias("worst_category"),
-            F.avg("risk").alias("mean_category"),
+            F.max("record").alias("worst_category"),
+            F.avg("record").alias("mean_category"),
             F.count("*").alias("categories"),
         )
     )
-    described = materialize(
-        with_risk(arrived, "customer_id", PRIOR_CUSTOMER_ORDERS).join(contents, "order_id", "left")
-    )
+    described = materialize(with_record(arrived, "customer_id").join(contents, "order_id", "left"))
     features = [
-        F.col("risk"),
-        F.zeroifnull("worst_category"),
-        F.zeroifnull("mean_category"),
-        log_size("categories"),
-        log_size("total_amount"),
+        *map(F.zeroifnull, ("record", "worst_category", "mean_category")),
+        *map(log_size, ("categories", "total_amount")),
     ]
-    probability = fit_probability(described.where("known"), "returned", features)
-    return described.where(~F.col("known")).select("order_id", "returned", probability.alias("probability"))
-
-
-def _logit(rate: float) -> Column:
-    return F.log(F.lit(rate / (1 - rate)))
+    probability = fit_probability(described.where(TRAINING), "returned", features)
+    recent = described.where(~F.col(TRAINING))
+    return recent.select("order_id", "returned", probability.alias("probability"))

@@ -67,15 +67,7 @@ def complaint_topics(reviews: DataFrame, products: DataFrame, topics: int) -> Da
         .where(F.col("clause") != "")
         .select("review_id", "product_id", "low", "clause")
     )
-    sides = [F.count_if("low").alias("low"), (F.count_if(~F.col("low")) + 1).alias("other")]
-    all_low, all_other = written.agg(*sides).first()
-    typical = F.col("low") * float(all_other) >= MIN_COMPLAINT_LIFT * all_low * (F.col("other") - 1)
-    complaints = mentions.groupBy("clause").agg(*sides)
-    clustered = _cluster(complaints.where((F.col("low") >= MIN_COMPLAINT_REVIEWS) & typical), topics)
-
-    commonest = top_per_key(clustered, ["topic"], [F.desc("low"), "clause"], CLAUSES_PER_LABEL, "rank")
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "clause")))["clause"]
-    labels = commonest.groupBy("topic").agg(F.array_join(in_order, " / ").alias("label"))
+    clustered = _cluster(_complaints(written, mentions), topics)
     per_product = (
         lookup(mentions.where("low"), clustered.select("clause", "topic"), "clause")
         .groupBy("topic", "product_id")
@@ -83,7 +75,7 @@ def complaint_topics(reviews: DataFrame, products: DataFrame, topics: int) -> Da
     )
     sizes = per_product.groupBy("topic").agg(F.sum("reviews").alias("topic_reviews"))
     located = per_product.join(products.select("product_id", "category_id"), "product_id", "left")
-    return lookup(located, labels.join(sizes, "topic"), "topic").select(
+    return lookup(located, _labels(clustered).join(sizes, "topic"), "topic").select(
         "topic", "label", "topic_reviews", "category_id", "product_id", "reviews"
     )
 
@@ -92,17 +84,33 @@ def _written(reviews: DataFrame) -> DataFrame:
     return reviews.where(~out_of_range(RATING, F.col("rating")) & (F.trim("review_text") != ""))
 
 
+def _complaints(reviews: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The clauses that are typical of low ratings, each with its number of ``low`` reviews."""
+    sides = [F.count_if("low").alias("low"), F.count_if(~F.col("low")).alias("other")]
+    all_low, all_other = reviews.agg(*sides).first()
+    expected_low = F.col("other") * (all_low / max(all_other, 1))
+    least = F.greatest(MIN_COMPLAINT_LIFT * expected_low, F.lit(MIN_COMPLAINT_REVIEWS))
+    return mentions.groupBy("clause").agg(*sides).where(F.col("low") >= least)
+
+
+def _labels(clustered: DataFrame) -> DataFrame:
+    order = [F.desc("low"), "clause"]
+    commonest = top_per_key(clustered, ["topic"], order, CLAUSES_PER_LABEL, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "clause")))["clause"]
+    return commonest.groupBy("topic").agg(F.array_join(in_order, " / ").alias("label"))
+
+
 def _cluster(clauses: DataFrame, topics: int) -> DataFrame:
     """Add a ``topic`` to distinct clauses, such that those with rare words in common share one."""
     split = materialize(clauses).withColumn("words", F.split("clause", " "))
-    wordings = split.select(F.sort_array(F.array_distinct("words"))).distinct()
-    if wordings.count() < 2:
+    if split.isEmpty():
         return split.drop("words").withColumn("topic", F.lit(0))
     stages = [
         HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_FEATURES),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=topics, predictionCol="topic", seed=1),
+        # The block solver fails when there are fewer distinct clauses than topics.
+        KMeans(k=topics, weightCol="low", predictionCol="topic", solver="row", seed=1),
     ]
     model = Pipeline(stages=stages).fit(split)
     return materialize(model.transform(split).select(*clauses.columns, "topic"))

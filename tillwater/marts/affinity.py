@@ -15,9 +15,11 @@ def frequent_pairs(items: DataFrame, min_orders: int) -> DataFrame:
     """The pairs that share at least ``min_orders`` baskets, with their confidence and lift."""
     contents = _baskets(items)
     singles, pairs = frequent_itemsets(contents, min_orders, max_size=2)
-    counted = pairs.toDF("product_a", "product_b", "pair_orders")
-    for side in "ab":
-        counted = lookup(counted, singles.toDF(f"product_{side}", f"{side}_orders"), f"product_{side}")
+    counted = (
+        pairs.toDF("product_a", "product_b", "pair_orders")
+        .transform(lookup, singles.toDF("product_a", "a_orders"), "product_a")
+        .transform(lookup, singles.toDF("product_b", "b_orders"), "product_b")
+    )
     baskets = contents.select(F.count_distinct("basket")).scalar()
     confidence = F.col("pair_orders") / F.col("a_orders")
     return counted.select(
@@ -42,7 +44,7 @@ def frequent_bundles(items: DataFrame, min_orders: int) -> DataFrame:
 
 
 def centrality(items: DataFrame, iterations: int) -> DataFrame:
-    """Each linked product's number of neighbours and its PageRank among products bought together."""
+    """The neighbours and the PageRank of each product that was ever bought with another."""
     contents = _baskets(items)
     scored = neighbour_counts(contents).join(basket_pagerank(contents, iterations, DAMPING), "item")
     return scored.withColumnRenamed("item", "product_id")

@@ -13,6 +13,7 @@ def performance_by_month(shipping: DataFrame) -> DataFrame:
     Times come from the ``timed`` shipments: those delivered, and not before they were shipped.
     """
     timed = F.col("delivered_at") >= F.col("shipped_at")
+    transit = elapsed("shipped_at", "delivered_at", HOUR)
     on_time = F.col("delivered_at") <= F.col("estimated_delivery")
     return (
         shipping.dropna(subset="shipped_at")
@@ -21,7 +22,7 @@ def performance_by_month(shipping: DataFrame) -> DataFrame:
             F.count("*").alias("shipments"),
             F.count_if(F.col("shipping_status") == "FAILED").alias("failed"),
             F.count_if(timed).alias("timed"),
-            F.avg(F.when(timed, elapsed("shipped_at", "delivered_at", HOUR))).alias("avg_transit_hours"),
+            F.avg(F.when(timed, transit)).alias("avg_transit_hours"),
             F.avg(F.when(timed, on_time.cast("int"))).alias("on_time_rate"),
         )
     )

@@ -19,7 +19,8 @@ def lineage(categories: DataFrame) -> DataFrame:
         F.col("name").alias("ancestor_name"),
         F.isnull("parent_id").alias("is_root"),
     )
-    return lookup(paths, described, "ancestor_id").select(*paths.columns, "ancestor_name", "is_root")
+    named = lookup(paths, described, "ancestor_id")
+    return named.select(*paths.columns, "ancestor_name", "is_root")
 
 
 def revenue_by_subtree(

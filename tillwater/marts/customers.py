@@ -1,6 +1,6 @@
 """Reports on customers: their value, their loyalty, and which accounts are one person."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwater.functions.money import cents
@@ -49,12 +49,12 @@ def value_scores(orders: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(F.array(*(value_at_rank("value", rank) for rank in fifths)))
         .collect()
     )
-    return totals.withColumns(
-        {
-            score: sum(((value > limit).cast("int") for limit in boundaries.get(score, [])), F.lit(1))
-            for score, value in measures.items()
-        }
-    )
+
+    def score(name: str) -> Column:
+        passed = ((measures[name] > limit).cast("int") for limit in boundaries.get(name, []))
+        return sum(passed, F.lit(1))
+
+    return totals.withColumns({name: score(name) for name in measures})
 
 
 def retention_by_cohort(orders: DataFrame) -> DataFrame:
@@ -98,8 +98,8 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
         .agg(F.min("customer_id").alias("first_id"), F.count("*").alias("accounts"))
         .where(F.col("accounts") > 1)
     )
-    components = connected_components(lookup(contacts, shared, contact).select("customer_id", "first_id"))
-    members = components.toDF("customer_id", "cluster_id")
+    links = lookup(contacts, shared, contact).select("customer_id", "first_id")
+    members = connected_components(links).toDF("customer_id", "cluster_id")
     others = members.groupBy("cluster_id").count()
     clustered = customers.join(members, "customer_id", "left").select(
         "customer_id", F.coalesce("cluster_id", "customer_id").alias("cluster_id")

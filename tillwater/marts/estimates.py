@@ -1,6 +1,6 @@
 """Estimates from sketches: summaries of fixed size that merge, so no group is ever held whole."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.times import utc_date, utc_month
@@ -30,7 +30,7 @@ def buyers_per_category(orders: DataFrame, items: DataFrame, products: DataFrame
     return (
         lookup(sold, products.select("product_id", "category_id"), "product_id")
         .groupBy("category_id", "month")
-        .agg(F.count("*").alias("items"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch"))
+        .agg(F.count("*").alias("items"), _customer_sketch())
         .withColumn("period", F.explode(periods))
         .groupBy("category_id", "period")
         .agg(
@@ -42,26 +42,23 @@ def buyers_per_category(orders: DataFrame, items: DataFrame, products: DataFrame
 
 def daily_customer_sketches(orders: DataFrame) -> DataFrame:
     """One sketch per day of the customers who placed an order. Repeated rows change nothing."""
-    return orders.groupBy(utc_date("created_at").alias("day")).agg(
-        F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch")
-    )
+    return orders.groupBy(utc_date("created_at").alias("day")).agg(_customer_sketch())
 
 
 def rolling_active_customers(sketches: DataFrame) -> DataFrame:
     """The active customers in the windows that end on each day, from the daily sketches alone."""
     age = F.col("age")
-    estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("sketch")))).alias(
-            f"active_{days}d"
-        )
-        for days in ACTIVITY_WINDOWS
-    )
+
+    def estimate(days: int) -> Column:
+        merged = F.hll_union_agg(F.when(age < days, F.col("sketch")))
+        return F.hll_sketch_estimate(merged).alias(f"active_{days}d")
+
     return (
-        sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(ACTIVITY_WINDOWS) - 1))))
+        sketches.withColumn("age", F.explode(F.lit(list(range(max(ACTIVITY_WINDOWS))))))
         .withColumn("activity_date", F.date_add("day", age))
         .join(sketches.select(F.col("day").alias("activity_date")), "activity_date", "left_semi")
         .groupBy("activity_date")
-        .agg(*estimates)
+        .agg(*map(estimate, ACTIVITY_WINDOWS))
     )
 
 
@@ -92,3 +89,7 @@ def hot_keys(history: DataFrame, key: str) -> DataFrame:
         )
         .where(F.col("estimated_rows") >= HOT_SHARE * F.col("month_rows"))
     )
+
+
+def _customer_sketch() -> Column:
+    return F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("sketch")

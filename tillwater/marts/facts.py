@@ -20,8 +20,10 @@ def order_lines(
 ) -> DataFrame:
     """Each item of a known order and product, with its category and its customer's country."""
     # Orders and products are widened first, so the largest table meets only two joins.
-    order_facts = lookup(orders, customers.select("customer_id", "country"), "customer_id", "left").select(
-        "order_id", utc_date("created_at").alias("order_date"), "order_status", "customer_id", "country"
+    countries = customers.select("customer_id", "country")
+    order_date = utc_date("created_at").alias("order_date")
+    order_facts = lookup(orders, countries, "customer_id", "left").select(
+        "order_id", order_date, "order_status", "customer_id", "country"
     )
     category_names = categories.select("category_id", F.col("name").alias("category_name"))
     product_facts = lookup(products, category_names, "category_id", "left").select(
@@ -57,7 +59,9 @@ def order_fulfilment(
         .select(
             "order_id",
             "order_status",
-            *(F.zeroifnull(name).alias(name) for name in ("item_count", "units", "payment_attempts")),
+            F.zeroifnull("item_count").alias("item_count"),
+            F.zeroifnull("units").alias("units"),
+            F.zeroifnull("payment_attempts").alias("payment_attempts"),
             cents("paid_amount", 22).alias("paid_amount"),
             "shipping_status",
             elapsed("created_at", "paid_at", HOUR).alias("hours_to_pay"),

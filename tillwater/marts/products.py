@@ -65,6 +65,7 @@ def abc_classes(orders: DataFrame, items: DataFrame, products: DataFrame) -> Dat
 def margins_by_supplier(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, cost and gross margin per supplier. The margin covers products with a cost price."""
     costed = F.when(F.isnotnull("cost_price"), F.col("total_revenue"))
+    margin = (F.col("costed_revenue") - F.col("cost")).cast("double")
     return (
         product_totals(delivered_items(orders, items))
         .join(products, "product_id")
@@ -75,19 +76,14 @@ def margins_by_supplier(orders: DataFrame, items: DataFrame, products: DataFrame
             cents(F.sum(costed), 20).alias("costed_revenue"),
             cents(F.sum(F.col("total_units_sold") * F.col("cost_price")), 30).alias("cost"),
         )
-        .withColumn(
-            "margin_rate",
-            F.try_divide((F.col("costed_revenue") - F.col("cost")).cast("double"), "costed_revenue"),
-        )
+        .withColumn("margin_rate", F.try_divide(margin, "costed_revenue"))
     )
 
 
 def return_rates(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """How each product's orders ended. An order counts once however many lines it has for it."""
-
-    def has_status(status: str):
-        return F.col("order_status") == status
-
+    status = F.col("order_status")
+    returned = status == "RETURNED"
     lines = items.groupBy("order_id", "product_id").agg(F.sum("total_price").alias("revenue"))
     settled = F.col("delivered_orders") + F.col("returned_orders")
     return (
@@ -95,10 +91,10 @@ def return_rates(orders: DataFrame, items: DataFrame, products: DataFrame) -> Da
         .groupBy("product_id")
         .agg(
             F.count("*").alias("order_count"),
-            F.count_if(has_status("DELIVERED")).alias("delivered_orders"),
-            F.count_if(has_status("RETURNED")).alias("returned_orders"),
-            F.count_if(has_status("CANCELLED")).alias("cancelled_orders"),
-            cents(F.sum(F.when(has_status("RETURNED"), F.col("revenue"))), 20).alias("returned_revenue"),
+            F.count_if(status == "DELIVERED").alias("delivered_orders"),
+            F.count_if(returned).alias("returned_orders"),
+            F.count_if(status == "CANCELLED").alias("cancelled_orders"),
+            cents(F.sum(F.when(returned, F.col("revenue"))), 20).alias("returned_revenue"),
         )
         .join(products, "product_id", "left_semi")
         .withColumn("return_rate", F.try_divide("returned_orders", settled))
@@ -116,7 +112,8 @@ def ratings(reviews: DataFrame, orders: DataFrame, items: DataFrame) -> DataFram
     arrived = orders.where(F.col("order_status").isin("DELIVERED", "RETURNED")).select(
         "order_id", "customer_id", F.col("created_at").alias("ordered_at")
     )
-    purchases = lookup(items, arrived, "order_id").groupBy(voter).agg(F.min("ordered_at").alias("since"))
+    bought = lookup(items, arrived, "order_id")
+    purchases = bought.groupBy(voter).agg(F.min("ordered_at").alias("since"))
     verified = F.when(F.col("since") <= F.col("created_at"), F.col("rating"))
     return (
         votes.join(purchases, voter, "left")
@@ -142,7 +139,8 @@ def reorder_list(
     )
     on_sale = products.where(F.col("is_active") & F.isnull("deleted_at"))
     available = F.col("quantity").cast("long") - F.col("reserved_quantity")
-    cover = F.when(F.col("units") > 0, DEMAND_DAYS * F.greatest(available, F.lit(0)) / F.col("units"))
+    units = F.col("units")
+    cover = F.when(units > 0, DEMAND_DAYS * F.greatest(available, F.lit(0)) / units)
     return (
         inventory.where(available <= F.col("reorder_level"))
         .join(on_sale.select("product_id", "supplier_id"), "product_id")

@@ -4,7 +4,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwater.marts import affinity, carriers, categories, customers, estimates, facts, products, revenue
+from tillwater.marts import (
+    affinity,
+    carriers,
+    categories,
+    customers,
+    estimates,
+    facts,
+    products,
+    revenue,
+)
 from tillwater.model.shop import (
     CATEGORIES,
     CUSTOMERS,
@@ -31,7 +40,8 @@ def order_line_facts(spark: SparkSession, location: str) -> DataFrame:
 
 def order_fulfilment_facts(spark: SparkSession, location: str) -> DataFrame:
     """One row per order with its items, payments and shipment."""
-    return facts.order_fulfilment(*current_tables(spark, location, ORDERS, ORDER_ITEMS, PAYMENTS, SHIPPING))
+    tables = current_tables(spark, location, ORDERS, ORDER_ITEMS, PAYMENTS, SHIPPING)
+    return facts.order_fulfilment(*tables)
 
 
 def daily_revenue(spark: SparkSession, location: str) -> DataFrame:

@@ -43,35 +43,43 @@ def revenue_by_month_category_country(
     Only the category is rolled up order by order, which doubles the rows where a plain cube with
     a distinct count would multiply them by eight.
     """
-    lines = lookup(items, products.select("product_id", "category_id"), "product_id")
-    per_order = lines.groupingSets(
-        [["order_id", "category_id"], ["order_id"]], "order_id", "category_id"
-    ).agg(
-        F.grouping("category_id").alias("all_categories"),
-        F.sum("quantity").alias("units"),
-        F.sum("total_price").alias("revenue"),
-    )
-    countries = customers.select("customer_id", F.nullif(folded("country"), F.lit("")).alias("country"))
-    placed = lookup(orders.where(is_delivered()), countries, "customer_id", "left").select(
-        "order_id",
-        utc_month("created_at").alias("order_month"),
-        F.coalesce("country", F.lit("unknown")).alias("country"),
-    )
+    sums = [F.sum("units").alias("units"), cents(F.sum("revenue"), 20).alias("revenue")]
     category = ["category_id", "all_categories"]
+    additive = ["order_month", "country"]
     cells = (
-        lookup(per_order, placed, "order_id")
-        .groupBy(*category, "order_month", "country")
-        .agg(F.count("*").alias("orders"), F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+        lookup(_orders_by_category(items, products), _placed_orders(orders, customers), "order_id")
+        .groupBy(*category, *additive)
+        .agg(F.count("*").alias("orders"), *sums)
     )
-    subsets = [["order_month", "country"], ["order_month"], ["country"], []]
+    subsets = [additive, ["order_month"], ["country"], []]
     left_out = 4 * F.grouping("order_month") + 2 * F.col("all_categories") + F.grouping("country")
+    dimensions = ["order_month", "category_id", "country"]
     return (
-        cells.groupingSets([category + subset for subset in subsets], *category, *subsets[0])
+        cells.groupingSets([category + subset for subset in subsets], *category, *additive)
+        .agg(left_out.alias("rolled_up"), F.sum("orders").alias("order_count"), *sums)
+        .select("rolled_up", *dimensions, "order_count", "units", "revenue")
+    )
+
+
+def _orders_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Each order's units and revenue per category, and once more over ``all_categories``."""
+    return (
+        lookup(items, products.select("product_id", "category_id"), "product_id")
+        .groupingSets([["order_id", "category_id"], ["order_id"]], "order_id", "category_id")
         .agg(
-            left_out.alias("rolled_up"),
-            F.sum("orders").alias("order_count"),
-            F.sum("units").alias("units"),
-            cents(F.sum("revenue"), 20).alias("revenue"),
+            F.grouping("category_id").alias("all_categories"),
+            F.sum("quantity").alias("units"),
+            F.sum("total_price").alias("revenue"),
         )
-        .select("rolled_up", "order_month", "category_id", "country", "order_count", "units", "revenue")
+    )
+
+
+def _placed_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The month and country of each delivered order."""
+    country = F.nullif(folded("country"), F.lit(""))
+    countries = customers.select("customer_id", country.alias("country"))
+    return lookup(orders.where(is_delivered()), countries, "customer_id", "left").select(
+        "order_id",
+        utc_month("created_at").alias("order_month"),
+        F.coalesce("country", F.lit("unknown")).alias("country"),
     )

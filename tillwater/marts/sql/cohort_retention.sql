@@ -5,8 +5,9 @@ WITH placed AS (
     FROM @silver_orders
     WHERE order_status <> 'CANCELLED'
 )
-SELECT cohort_month, date_diff('month', cohort_month, order_month)::INT AS months_since, cohort_size,
-       count(DISTINCT customer_id) AS active_customers, active_customers / cohort_size AS retention,
+SELECT cohort_month, date_diff('month', cohort_month, order_month)::INT AS months_since,
+       cohort_size, count(DISTINCT customer_id) AS active_customers,
+       active_customers / cohort_size AS retention,
        sum(total_amount)::DECIMAL(22, 2) AS revenue
 FROM placed
 JOIN (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM placed GROUP BY ALL)

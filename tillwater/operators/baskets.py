@@ -124,12 +124,16 @@ def neighbour_counts(contents: DataFrame, large_basket: int = LARGE_BASKET) -> D
         .agg((F.sum("count") - 1).alias("neighbours"))
     )
     in_large = lookup(masks, per_mask, "mask").drop("mask")
-    counts = in_small.unionByName(in_large).groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
-    return counts.where(F.col("neighbours") > 0)
+    return (
+        in_small.unionByName(in_large)
+        .groupBy("item")
+        .agg(F.sum("neighbours").alias("neighbours"))
+        .where(F.col("neighbours") > 0)
+    )
 
 
 def basket_pagerank(contents: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Weighted PageRank, as ``item`` and ``score``, where a link weighs the baskets two items share.
+    """Each linked ``item`` with its PageRank ``score``; a link weighs the baskets it stands for.
 
     The links are never built. Each item pays into its baskets and receives each basket's sum, less
     its own payments, which takes time linear in the size of the baskets.

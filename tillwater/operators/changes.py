@@ -108,11 +108,12 @@ def _merge(
     )
     change = F.col(LAST_CHANGE)
     changed = change.isNotNull()
+    values = {name: F.when(changed, change[name]).otherwise(F.col(name)) for name in columns}
     outcome = first_that_holds({"inserted": F.isnull("_stored"), "updated": changed}, "kept")
     return (
         stored.withColumn("_stored", F.lit(True))
         .join(last, key, how)
-        .withColumns({name: F.when(changed, change[name]).otherwise(F.col(name)) for name in columns})
+        .withColumns(values)
         .select(
             *stored.columns,
             outcome.alias(OUTCOME),

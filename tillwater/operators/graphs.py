@@ -17,7 +17,8 @@ def ancestors(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     steps = nodes.select(F.col(key).alias("node"), F.col(parent).alias("ancestor"))
 
     def shortest(paths: DataFrame) -> DataFrame:
-        return materialize(paths.groupBy("node", "ancestor").agg(F.min("distance").alias("distance")))
+        least = F.min("distance").alias("distance")
+        return materialize(paths.groupBy("node", "ancestor").agg(least))
 
     paths = shortest(
         known.withColumns({"node": F.col("ancestor"), "distance": F.lit(0)}).unionByName(
@@ -52,8 +53,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = materialize(links.where(node != link).distinct())
     while not _is_star_forest(links):
         # Every link skips ahead to the least node that its target links to.
-        ahead = least_links(links).withColumnRenamed("node", "link")
-        links = lookup(links, ahead, "link", "left").select(node, F.coalesce(least, link).alias("link"))
+        ahead = lookup(links, least_links(links).withColumnRenamed("node", "link"), "link", "left")
+        links = ahead.select(node, F.coalesce(least, link).alias("link"))
         # A node keeps its least link, and hands that link to its other targets.
         links = lookup(links, least_links(links), "node").select(
             F.when(link == least, node).otherwise(link).alias("node"), least.alias("link")

@@ -8,7 +8,7 @@ That window is bounded by the calendar, not by the amount of data.
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwater.functions.times import HOUR, MICROSECOND, micros_between, time_slot
@@ -26,17 +26,16 @@ def state_changes(rows: DataFrame, key: str, time: str, state: Sequence[str]) ->
     current = F.struct(*state)
     within = Window.partitionBy(key, _SLOT).orderBy(time)
     whole_slot = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    slotted = rows.withColumn(_SLOT, time_slot(time, HOUR)).withColumns(
-        {"_previous": F.lag(current).over(within), "_closing": F.last(current).over(whole_slot)}
-    )
-    # Only the first row of a slot has to look at the slot before it, so only those rows of a key
-    # share a partition in the second window.
-    opens_slot = F.col("_previous").isNull()
-    across = Window.partitionBy(key, F.when(~opens_slot, F.col(_SLOT))).orderBy(time)
-    previous = F.coalesce("_previous", F.lag("_closing").over(across))
+    across = _across_slots(key, time, is_edge=F.isnull("_previous"))
     changed = ~current.eqNullSafe(F.col("_previous"))
     return (
-        slotted.where(changed).withColumn("_previous", previous).where(changed).select(rows.columns)
+        rows.withColumn(_SLOT, time_slot(time, HOUR))
+        .withColumn("_previous", F.lag(current).over(within))
+        .withColumn("_closing", F.last(current).over(whole_slot))
+        .where(changed)
+        .withColumn("_previous", F.coalesce("_previous", F.lag("_closing").over(across)))
+        .where(changed)
+        .select(rows.columns)
     )
 
 
@@ -47,30 +46,33 @@ def periods(rows: DataFrame, key: str, time: str, state: Sequence[str]) -> DataF
     ``valid_to`` and the struct ``next_state``. The last two are null in a key's last period.
     """
     start = F.struct(F.col(time).alias("time"), F.struct(*state).alias("state"))
-    starts = state_changes(rows.select(key, time, *state), key, time, state).withColumn(
-        _SLOT, time_slot(time, HOUR)
-    )
-    across = Window.partitionBy(key).orderBy(_SLOT)
-    slots = (
-        starts.groupBy(key, _SLOT)
-        .agg(F.count("*").alias("_starts"), F.min_by(start, time).alias("_first"))
+    slot = Window.partitionBy(key, _SLOT)
+    within = slot.orderBy(time)
+    closes_slot, place = F.isnull("_next"), F.col("_place")
+    across = _across_slots(key, time, is_edge=closes_slot)
+    within_slot = {
+        "_place": F.row_number().over(within),
+        "_next": F.lead(start).over(within),
+        "_opening": F.first(start).over(within),
+    }
+    from_other_slots = {
+        "_next": F.coalesce("_next", F.lead("_opening").over(across)),
+        "_earlier": F.when(closes_slot, F.sum(place).over(across) - place),
+    }
+    return (
+        state_changes(rows.select(key, time, *state), key, time, state)
+        .withColumn(_SLOT, time_slot(time, HOUR))
+        .withColumns(within_slot)
+        .withColumns(from_other_slots)
         .select(
             key,
-            _SLOT,
-            (F.sum("_starts").over(across) - F.col("_starts")).alias("_earlier"),
-            F.lead("_first").over(across).alias("_after_slot"),
+            (F.max("_earlier").over(slot) + place).alias("period_number"),
+            *state,
+            F.col(time).alias("valid_from"),
+            F.col("_next.time").alias("valid_to"),
+            F.col("_next.state").alias("next_state"),
         )
     )
-    within = Window.partitionBy(key, _SLOT).orderBy(time)
-    following = F.coalesce(F.lead(start).over(within), "_after_slot")
-    return starts.join(slots, [key, _SLOT]).select(
-        key,
-        (F.col("_earlier") + F.row_number().over(within)).alias("period_number"),
-        *state,
-        F.col(time).alias("valid_from"),
-        following["time"].alias("valid_to"),
-        following["state"].alias("next_state"),
-    )
 
 
 def as_of_join(
@@ -134,3 +136,11 @@ def merge_sessions(spans: DataFrame, key: str, max_gap: timedelta) -> DataFrame:
         .agg(*combined)
         .drop("_session")
     )
+
+
+def _across_slots(key: str, time: str, is_edge: Column) -> WindowSpec:
+    """A window in which the one edge row of each slot meets those of the key's other slots.
+
+    All other rows stay within their slot.
+    """
+    return Window.partitionBy(key, F.when(~is_edge, F.col(_SLOT))).orderBy(time)

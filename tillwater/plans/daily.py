@@ -12,7 +12,7 @@ from tillwater.model.shop import EXTRACTED_TABLES, SILVER_TABLES
 from tillwater.model.spec import Table
 from tillwater.plans.gold import rebuild_gold
 from tillwater.plans.silver import rebuild_silver
-from tillwater.quality.gate import enforce_gate
+from tillwater.quality.gate import enforce_constraints, enforce_gate
 from tillwater.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -41,20 +41,33 @@ def run_daily(
     run_time: datetime,
     extracted: Sequence[Table] = EXTRACTED_TABLES,
     silver: Sequence[Table] = SILVER_TABLES,
+    checks: Sequence[str] = (),
     retry_delay: timedelta = NO_DELAY,
 ) -> RunReport:
-    """Run all four steps on the extractor's lake. After a failure, Gold stays as it was."""
-    extract = _resuming(
-        lambda tables: extractor.run_or_raise([table.name for table in tables], run_time), extracted
-    )
-    return run_steps({"extract": extract, **refine_steps(extractor.lake, silver)}, retry_delay)
+    """Run all four steps on the extractor's lake. After a failure, Gold stays as it was.
 
+    ``checks`` names constraint checks that the gate enforces beside its own two rules.
+    """
 
-def refine_steps(lake: Lake, silver: Sequence[Table] = SILVER_TABLES) -> dict[str, Step]:
+    def extract(tables: Sequence[Table]) -> None:
+        extractor.run_or_raise([table.name for table in tables], run_time)
+
+    later_steps = refine_steps(extractor.lake, silver, checks)
+    return run_steps({"extract": _resuming(extract, extracted), **later_steps}, retry_delay)
+
+
+def refine_steps(
+    lake: Lake, silver: Sequence[Table] = SILVER_TABLES, checks: Sequence[str] = ()
+) -> dict[str, Step]:
     """The steps that follow extraction, in order."""
+
+    def gate() -> None:
+        enforce_gate(lake.silver)
+        enforce_constraints(lake.silver, silver, checks)
+
     return {
         "silver": _resuming(lambda tables: rebuild_silver(lake, tables), silver),
-        "gate": lambda: enforce_gate(lake.silver),
+        "gate": gate,
         "gold": lambda: rebuild_gold(lake),
     }
 

@@ -42,7 +42,8 @@ def by_revenue() -> list[Column]:
 
 def delivered_items(orders: DataFrame, items: DataFrame, *order_columns: Column | str) -> DataFrame:
     """The items of delivered orders, with the given columns of their order."""
-    return lookup(items, orders.where(is_delivered()).select("order_id", *order_columns), "order_id")
+    delivered = orders.where(is_delivered()).select("order_id", *order_columns)
+    return lookup(items, delivered, "order_id")
 
 
 def product_totals(items: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.functions.money import cents
+from tillwater.functions.money import cents, signed
 from tillwater.functions.text import first_that_holds
 from tillwater.model.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillwater.model.spec import Table
@@ -83,7 +83,7 @@ def _totals_after(draft: Draft, moved: DataFrame, landed_products: DataFrame) ->
         "product_id",
         sign.alias("items"),
         (sign * F.col("quantity")).alias("total_units_sold"),
-        (sign.cast("decimal(1,0)") * F.col("total_price")).alias("total_revenue"),
+        signed("total_price", sign).alias("total_revenue"),
     )
     changes = union_all([amounts, landed_products.select("product_id")], fill_missing=True)
     stored = draft.read_or_empty(PRODUCT_TOTALS, amounts.schema)

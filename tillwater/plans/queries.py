@@ -24,23 +24,30 @@ from tillwater.sources.lake import Lake, current_tables, open_tables
 from tillwater.sources.store import Store
 
 # The column of each Silver table that the listing of a rebuild shows beside the id.
-SHOWN_COLUMNS = {CUSTOMERS: "city", PRODUCTS: "name", ORDERS: "order_status", ORDER_ITEMS: "quantity"}
+SHOWN_COLUMNS = {
+    CUSTOMERS: "city",
+    PRODUCTS: "name",
+    ORDERS: "order_status",
+    ORDER_ITEMS: "quantity",
+}
 
 LOAD_BOUNDARIES = (datetime(2025, 4, 1, tzinfo=UTC), datetime(2025, 6, 1, tzinfo=UTC))
 LAST_REFRESH = datetime(2025, 6, 15, tzinfo=UTC)
 
 
-def daily_lake_run(spark: SparkSession, folder: str, run_time: datetime = EXPORT_TIME) -> DataFrame:
-    """Run the whole daily job on a lake that starts from the export. Returns the published Gold."""
-    lake, report = _run_from_export(Export(spark, folder), run_time)
-    report.raise_on_failure()
+def daily_lake_run(
+    spark: SparkSession, folder: str, run_time: datetime = EXPORT_TIME, lake_root: str = ""
+) -> DataFrame:
+    """Run the whole daily job on a new lake that starts from the export. Returns its Gold."""
+    lake = Lake(spark, lake_root) if lake_root else Lake.temporary(spark)
+    _run_from_export(lake, Export(spark, folder), run_time)
     return lake.gold.read(gold.PRODUCT_PERFORMANCE)
 
 
 def gated_run(spark: SparkSession, folder: str, run_time: datetime = EXPORT_TIME) -> DataFrame:
-    """Run the daily job. Returns each step's attempts and the rows of the table that it guards."""
-    lake, report = _run_from_export(Export(spark, folder), run_time)
-    report.raise_on_failure()
+    """Run the daily job. Returns each step's attempts, and the order or Gold rows that it left."""
+    lake = Lake.temporary(spark)
+    report = _run_from_export(lake, Export(spark, folder), run_time)
     outputs = {
         "extract": lake.bronze.read(ORDERS),
         "silver": lake.silver.read(ORDERS.name),
@@ -179,7 +186,9 @@ def sort_by_revenue(spark: SparkSession, location: str) -> DataFrame:
     return product_sales(spark, location).orderBy(gold.by_revenue())
 
 
-def sample_products(spark: SparkSession, location: str, size: int = 30, seed: int = 42) -> DataFrame:
+def sample_products(
+    spark: SparkSession, location: str, size: int = 30, seed: int = 42
+) -> DataFrame:
     """Draw products for a stock count, in a way that an auditor can reproduce."""
     history = open_tables(spark, location).history(PRODUCTS)
     drawn = history.join(sample_keys(history, PRODUCTS.key, size, seed), PRODUCTS.key)
@@ -195,6 +204,8 @@ def _gold_inputs(spark: SparkSession, location: str) -> list[DataFrame]:
     return current_tables(spark, location, *gold.GOLD_INPUTS)
 
 
-def _run_from_export(export: Export, run_time: datetime) -> tuple[Lake, RunReport]:
-    lake = Lake.temporary(export.spark).adopt_cursors(export).adopt_history(export, SILVER_TABLES)
-    return lake, run_daily(Extractor(lake, export), run_time, EXTRACTABLE_TABLES)
+def _run_from_export(lake: Lake, export: Export, run_time: datetime) -> RunReport:
+    lake.adopt_cursors(export).adopt_history(export, SILVER_TABLES)
+    report = run_daily(Extractor(lake, export), run_time, EXTRACTABLE_TABLES)
+    report.raise_on_failure()
+    return report

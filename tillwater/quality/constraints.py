@@ -6,42 +6,56 @@ once per check, however many of its columns have rules.
 """
 
 from collections.abc import Callable, Mapping
+from operator import attrgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwater.functions.rules import not_allowed, out_of_range
+from tillwater.functions.rules import not_allowed, out_of_range, too_long
 from tillwater.model.spec import Field, Table
 from tillwater.operators.frames import literal_frame, union_all
 from tillwater.operators.joins import mark_present
 
 Tables = Mapping[Table, DataFrame]
+Rules = dict[Table, list[Field]]
+Measure = Callable[[Field, Column], Column]
 
 _RULE = ["table_name", "column_name"]
+_VERDICT = ["rows_checked", "violations", "passed"]
+
+
+def check_not_null(tables: Tables) -> DataFrame:
+    """Nulls in required columns."""
+    rules = _rules(tables, attrgetter("required"))
+    return _count_breaches(tables, rules, lambda _, value: value.isNull())
 
 
 def check_ranges(tables: Tables) -> DataFrame:
     """Values outside their bounds. A null passes."""
-    return _count_breaches(tables, lambda field: field.bounded, out_of_range)
+    return _count_breaches(tables, _rules(tables, attrgetter("bounded")), out_of_range)
 
 
-def check_not_null(tables: Tables) -> DataFrame:
-    """Nulls in required columns."""
-    return _count_breaches(tables, lambda field: field.required, lambda _, value: value.isNull())
+def check_lengths(tables: Tables) -> DataFrame:
+    """Text with more code points than its column allows. A null passes."""
+    return _count_breaches(tables, _rules(tables, attrgetter("max_length")), too_long)
 
 
 def check_allowed_values(tables: Tables) -> DataFrame:
     """Codes that are not on their list, and the ``commonest_bad_value``, ties to the smallest."""
-    rules = _rules(tables, lambda field: bool(field.allowed))
-    counted = _count_values(tables, rules, lambda field, code: F.when(not_allowed(field, code), code))
-    bad = F.col("value").isNotNull()
+
+    def bad_code(field: Field, code: Column) -> Column:
+        return F.when(not_allowed(field, code), code)
+
+    rules = _rules(tables, attrgetter("allowed"))
+    bad = F.isnotnull("value")
     commonest = F.min_by("value", F.when(bad, F.struct(-F.col("count"), "value")))
-    found = counted.groupBy(_RULE).agg(
-        F.sum("count").alias("rows_checked"),
-        F.sum(F.when(bad, F.col("count"))).alias("violations"),
-        commonest.alias("commonest_bad_value"),
+    report = _report(
+        rules,
+        _count_values(tables, rules, bad_code),
+        violations=F.sum(F.when(bad, F.col("count"))),
+        commonest_bad_value=commonest,
     )
-    return _report(rules, found, "rows_checked", "violations", "passed", "commonest_bad_value")
+    return report.select(*_RULE, *_VERDICT, "commonest_bad_value")
 
 
 def check_unique_keys(tables: Tables) -> DataFrame:
@@ -49,66 +63,63 @@ def check_unique_keys(tables: Tables) -> DataFrame:
 
     Unlike at the gate, nulls never conflict and are not checked.
     """
-    rules = _rules(tables, lambda field: field.unique)
+    rules = _rules(tables, attrgetter("unique"))
     counted = _count_values(tables, rules, lambda _, value: value.cast("string"))
-    found = (
-        counted.dropna(subset="value")
-        .groupBy(_RULE)
-        .agg(
-            F.sum("count").alias("rows_checked"),
-            F.sum(F.col("count") - 1).alias("violations"),
-            F.count_if(F.col("count") > 1).alias("repeated_values"),
-        )
+    report = _report(
+        rules,
+        counted.dropna(subset="value"),
+        violations=F.sum(F.col("count") - 1),
+        repeated_values=F.count_if(F.col("count") > 1),
     )
-    return _report(rules, found, "rows_checked", "violations", "passed", "repeated_values")
+    return report.select(*_RULE, *_VERDICT, "repeated_values")
 
 
 def check_foreign_keys(tables: Tables) -> DataFrame:
-    """Rows that point at no parent, and how many ``missing_keys`` they point at.
+    """Rows that point at no row of their ``parent_table``, and the number of ``missing_keys``.
 
     Only links between the given tables are checked, and a null passes. Children are counted per
     key before the join, so a parent with very many of them is looked up once.
     """
-    by_name = {table.name: table for table in tables}
-    rules = _rules(tables, lambda field: field.parent in by_name)
-    links = literal_frame(
-        _session(tables),
-        ((table.name, f.name, f.parent) for table, fields in rules.items() for f in fields),
-        "table_name string, column_name string, parent_table string",
-    )
-    parents = {by_name[field.parent] for fields in rules.values() for field in fields}
+    names = {table.name for table in tables}
+    rules = _rules(tables, lambda field: field.parent in names)
+    parents = {field.parent for fields in rules.values() for field in fields}
     ids = union_all(
         rows.select(F.lit(table.name).alias("parent_table"), F.col(table.key).alias("value"))
         for table, rows in tables.items()
-        if table in parents
+        if table.name in parents
     )
     counted = _count_values(tables, rules, lambda _, value: value).dropna(subset="value")
+    links = counted.join(_rule_list(counted.sparkSession, rules), _RULE)
     orphaned = ~F.col("known")
-    found = (
-        mark_present(counted.join(links, _RULE), ids, ["parent_table", "value"], "known")
-        .groupBy(_RULE)
-        .agg(
-            F.sum("count").alias("rows_checked"),
-            F.sum(F.when(orphaned, F.col("count"))).alias("violations"),
-            F.count_if(orphaned).alias("missing_keys"),
-        )
+    report = _report(
+        rules,
+        mark_present(links, ids, ["parent_table", "value"], "known"),
+        violations=F.sum(F.when(orphaned, F.col("count"))),
+        missing_keys=F.count_if(orphaned),
+    )
+    return report.select(
+        *_RULE, "parent_table", "rows_checked", "violations", "missing_keys", "passed"
     )
-    report = _report(rules, found, "rows_checked", "violations", "missing_keys", "passed")
-    return links.join(report, _RULE)
 
 
-def _session(tables: Tables):
-    return next(iter(tables.values())).sparkSession
+CHECKS = {
+    "not_null": check_not_null,
+    "ranges": check_ranges,
+    "lengths": check_lengths,
+    "allowed_values": check_allowed_values,
+    "unique_keys": check_unique_keys,
+    "foreign_keys": check_foreign_keys,
+}
 
 
-def _rules(tables: Tables, has_rule: Callable[[Field], bool]) -> dict[Table, list[Field]]:
+def _rules(tables: Tables, has_rule: Callable[[Field], object]) -> Rules:
     found = {table: list(filter(has_rule, table.fields)) for table in tables}
+    if not any(found.values()):
+        raise ValueError("none of the tables has a rule of this kind")
     return {table: fields for table, fields in found.items() if fields}
 
 
-def _count_breaches(
-    tables: Tables, has_rule: Callable[[Field], bool], breaks: Callable[[Field, Column], Column]
-) -> DataFrame:
+def _count_breaches(tables: Tables, rules: Rules, breaks: Measure) -> DataFrame:
     reports = (
         tables[table]
         .agg(
@@ -117,15 +128,13 @@ def _count_breaches(
             *(F.count_if(breaks(field, F.col(field.name))).alias(field.name) for field in fields),
         )
         .unpivot(["table_name", "rows_checked"], None, "column_name", "violations")
-        for table, fields in _rules(tables, has_rule).items()
+        for table, fields in rules.items()
     )
-    passed = (F.col("violations") == 0).alias("passed")
-    return union_all(reports).select(*_RULE, "rows_checked", "violations", passed)
+    judged = union_all(reports).withColumn("passed", F.col("violations") == 0)
+    return judged.select(*_RULE, *_VERDICT)
 
 
-def _count_values(
-    tables: Tables, rules: dict[Table, list[Field]], value: Callable[[Field, Column], Column]
-) -> DataFrame:
+def _count_values(tables: Tables, rules: Rules, value: Measure) -> DataFrame:
     """The ``count`` of each ``value`` under each rule."""
     cells = (
         tables[table]
@@ -139,16 +148,19 @@ def _count_values(
     return union_all(cells).groupBy(*_RULE, "value").count()
 
 
-def _report(rules: dict[Table, list[Field]], found: DataFrame, *columns: str) -> DataFrame:
-    """Complete the findings with the rules that had no rows to check."""
-    every_rule = literal_frame(
-        found.sparkSession,
-        ((table.name, field.name) for table, fields in rules.items() for field in fields),
-        "table_name string, column_name string",
+def _report(rules: Rules, counted: DataFrame, **findings: Column) -> DataFrame:
+    """Sum up the counted values of each rule, including the rules that had none."""
+    found = counted.groupBy(_RULE).agg(
+        F.sum("count").alias("rows_checked"),
+        *(finding.alias(name) for name, finding in findings.items()),
     )
-    return (
-        every_rule.join(found, _RULE, "left")
-        .fillna(0)
-        .withColumn("passed", F.col("violations") == 0)
-        .select(*_RULE, *columns)
+    complete = _rule_list(counted.sparkSession, rules).join(found, _RULE, "left").fillna(0)
+    return complete.withColumn("passed", F.col("violations") == 0)
+
+
+def _rule_list(spark: SparkSession, rules: Rules) -> DataFrame:
+    return literal_frame(
+        spark,
+        ((table.name, field.name, field.parent) for table in rules for field in rules[table]),
+        "table_name string, column_name string, parent_table string",
     )

@@ -1,6 +1,11 @@
-"""The gate between Silver and Gold: a table's key must be present and unique."""
+"""The gate between Silver and Gold: a table's key must be present and unique.
+
+The declared constraints can be enforced as well. That is optional, because Silver is not cleaned
+and a single stray value would hold back the day's figures.
+"""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwater.errors import GateFailed, headline
 from tillwater.model.shop import ORDERS
 from tillwater.model.spec import Table
+from tillwater.quality.constraints import CHECKS
 from tillwater.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -42,14 +48,25 @@ def gate_report(rows: DataFrame, key: str) -> DataFrame:
 
 
 def enforce_gate(store: Store, table: Table = ORDERS) -> None:
-    """Raise ``GateFailed`` for the first rule that the stored table breaks, or if it is unreadable."""
+    """Raise ``GateFailed`` if the stored table is unreadable, or for the first rule it breaks."""
     try:
         report = {row.rule: row for row in gate_report(store.read(table.name), table.key).collect()}
     except Exception as error:
         raise GateFailed(table.name, "readable", headline(error)) from error
     for rule in RULES:
-        found = report[rule]
-        counts = f"{found.violations} violations in {found.row_count} rows"
-        if not found.passed:
-            raise GateFailed(table.name, rule, counts)
-        log.info("%s passed the rule %s: %s", table.name, rule, counts)
+        _judge(table.name, rule, report[rule].violations, report[rule].row_count)
+
+
+def enforce_constraints(store: Store, tables: Sequence[Table], checks: Sequence[str]) -> None:
+    """Raise ``GateFailed`` for the first of the named ``CHECKS`` that the stored tables fail."""
+    for check in checks:
+        report = CHECKS[check]({table: store.read(table.name) for table in tables})
+        for row in sorted(report.collect()):
+            _judge(f"{row.table_name}.{row.column_name}", check, row.violations, row.rows_checked)
+
+
+def _judge(subject: str, rule: str, violations: int, row_count: int) -> None:
+    counts = f"{violations} violations in {row_count} rows"
+    if violations:
+        raise GateFailed(subject, rule, counts)
+    log.info("%s passed the rule %s: %s", subject, rule, counts)

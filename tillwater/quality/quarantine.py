@@ -22,11 +22,12 @@ def item_faults(items: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
     """
     bounded = [field for field in ORDER_ITEMS.fields if field.bounded]
     broken = {field.name: out_of_range(field, F.col(field.name)) for field in bounded}
+    expected_total = line_total(F.col("quantity"), F.col("unit_price"))
     reasons = names_that_hold(
         {
             "bad_quantity": broken["quantity"],
             "negative_price": broken["unit_price"] | broken["total_price"],
-            "wrong_total": F.col("total_price") != line_total(F.col("quantity"), F.col("unit_price")),
+            "wrong_total": F.col("total_price") != expected_total,
             "unknown_order": ~F.col("order_known"),
             "unknown_product": ~F.col("product_known"),
         }
@@ -40,8 +41,7 @@ def quarantine_items(
     store: Store, items: DataFrame, orders: DataFrame, products: DataFrame
 ) -> Snapshot:
     """Publish the clean items and the quarantine together. Every item is in exactly one of them."""
-    clean = F.col("reasons") == ""
+    faulty = F.col("reasons") != ""
     with materialized(item_faults(items, orders, products)) as judged:
-        return store.publish(
-            {CLEAN_ITEMS: judged.where(clean).drop("reasons"), QUARANTINED_ITEMS: judged.where(~clean)}
-        )
+        clean = judged.where(~faulty).drop("reasons")
+        return store.publish({CLEAN_ITEMS: clean, QUARANTINED_ITEMS: judged.where(faulty)})

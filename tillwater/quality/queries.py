@@ -31,7 +31,7 @@ CHECKED_TABLES = (*EXTRACTED_TABLES, CATEGORIES)
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """The gate's verdict on Silver orders, on raw Bronze orders and on the pending status updates."""
+    """The gate's verdict on Silver orders, raw Bronze orders and the pending status updates."""
     return union_all(
         gate_report(rows, ORDERS.key).select(F.lit(name).alias("candidate"), "*")
         for name, rows in _gate_candidates(Export(spark, folder)).items()
@@ -61,6 +61,11 @@ def check_not_null(spark: SparkSession, location: str) -> DataFrame:
     return constraints.check_not_null(_current(spark, location, CHECKED_TABLES))
 
 
+def check_lengths(spark: SparkSession, location: str) -> DataFrame:
+    """Stored text that is longer than its column allows."""
+    return constraints.check_lengths(_current(spark, location, CHECKED_TABLES))
+
+
 def check_unique_keys(spark: SparkSession, location: str) -> DataFrame:
     """Repeated values in every primary and alternate key."""
     return constraints.check_unique_keys(_current(spark, location, CHECKED_TABLES))

@@ -50,7 +50,7 @@ def order_totals(items: DataFrame) -> DataFrame:
 
 
 def totals_against_items(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """The orders whose total is not the sum of their items, or whose tax is off by a cent or more."""
+    """The orders whose total is not the sum of their items, or whose tax is off."""
     items_total = cents("items_total", 20)
     expected_tax = cents(order_tax(F.col("total_amount"), F.col("discount_amount")), 12)
     return (

@@ -2,7 +2,8 @@ WITH rules AS (
     SELECT table_name, unnest(string_split(names, ' ')) AS column_name
     FROM (
         VALUES ('customers', 'customer_id first_name last_name email created_at updated_at'),
-               ('products', 'product_id sku name category_id price is_active created_at updated_at'),
+               ('products', 'product_id sku name category_id price is_active'),
+               ('products', 'created_at updated_at'),
                ('orders', 'order_id customer_id order_status total_amount discount_amount'),
                ('orders', 'tax_amount shipping_address created_at updated_at'),
                ('order_items', 'order_item_id order_id product_id quantity unit_price total_price'),

@@ -15,11 +15,9 @@ MAX_CONCURRENT_JOBS = 12
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where that costs a later step its inherited partitioning.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The JVM only interprets methods above this size, which makes wide projections five times slower.
+    # The JVM does not compile larger methods, and wide projections would run five times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams accept rows of any age, so their state has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

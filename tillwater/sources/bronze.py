@@ -23,7 +23,7 @@ class Batch:
 
 
 class Bronze:
-    """Tables made of named batches. Landing a name again replaces that batch, so retries are safe."""
+    """Tables made of named batches. Landing a name again replaces it, so retries are safe."""
 
     def __init__(self, store: Store):
         self.store = store

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwater.functions.times import EPOCH, from_micros, to_micros
 from tillwater.model.spec import Table
@@ -13,7 +14,12 @@ from tillwater.operators.frames import literal_frame
 from tillwater.sources.store import Store
 
 STATE_TABLE = "etl_watermarks"
-STATE_SCHEMA = "table_name string, watermark_value timestamp, last_run timestamp"
+STATE_SCHEMA = (
+    StructType()
+    .add("table_name", "string")
+    .add("watermark_value", "timestamp")
+    .add("last_run", "timestamp")
+)
 
 
 @dataclass(frozen=True)
@@ -67,8 +73,4 @@ class Cursors:
 
     def adopt(self, location: str) -> None:
         """Start a new lake from a state table that was kept elsewhere."""
-        with self.store.draft() as draft:
-            if STATE_TABLE in draft:
-                raise FileExistsError(f"{self.store.root} has cursors already")
-            schema = self.read().schema
-            draft.link_part(STATE_TABLE, "adopted", location, schema)
+        self.store.adopt(STATE_TABLE, location, STATE_SCHEMA)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwater import scratch
-from tillwater.errors import MissingTable
+from tillwater.errors import MissingTable, TableExists
 from tillwater.operators.frames import literal_frame
 from tillwater.session import concurrently
 from tillwater.sources import files
@@ -148,7 +148,7 @@ class Store:
         return cls(spark, scratch.new_folder(spark))
 
     def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self.root, self._newest()[1])
+        return Snapshot(self.spark, self.root, self._entries(self._newest()))
 
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
@@ -156,12 +156,12 @@ class Store:
     @contextmanager
     def draft(self) -> Iterator[Draft]:
         """Publish all that the block writes, at once, and only if the block succeeds."""
-        draft = Draft(self.spark, self.root, self._newest()[1])
+        draft = Draft(self.spark, self.root, self._entries(self._newest()))
         yield draft
         if draft.edited:
             with self._committing:
-                number, entries = self._newest()
-                manifest = json.dumps(entries | draft.edited, default=asdict)
+                number = self._newest()
+                manifest = json.dumps(self._entries(number) | draft.edited, default=asdict)
                 files.create_text(self.spark, self._manifest(number + 1), manifest)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> Snapshot:
@@ -170,17 +170,45 @@ class Store:
             concurrently(self.spark, lambda name: draft.replace(name, tables[name]), tables)
         return draft
 
+    def adopt(self, name: str, location: str, schema: StructType) -> "Store":
+        """Start a table from Parquet files that lie elsewhere. They are read, never changed."""
+        with self.draft() as draft:
+            if name in draft:
+                raise TableExists(f"{self.root} has a table {name} already")
+            draft.link_part(name, _WHOLE, location, schema)
+        return self
+
+    def expired_folders(self, keep: int = 1) -> list[str]:
+        """The folders that none of the last ``keep`` snapshots needs, for their owner to delete.
+
+        The list is only safe to act on while no job is writing to the store.
+        """
+        newest = self._newest()
+        needed = set()
+        for number in range(max(newest - max(keep, 1), 0), newest):
+            for entry in self._entries(number + 1).values():
+                needed.update(tuple(folder.split("/")[:2]) for folder in entry.parts.values())
+        return [
+            posixpath.join(self.root, name, write)
+            for name, entry in self._entries(newest).items()
+            if entry.schema
+            for write in files.list_names(self.spark, posixpath.join(self.root, name))
+            if (name, write) not in needed
+        ]
+
     def _manifest(self, number: int) -> str:
         return posixpath.join(self.root, _MANIFESTS, f"{number:010d}.json")
 
-    def _newest(self) -> tuple[int, dict[str, _Entry]]:
-        # Manifests are numbered without gaps, so the newest is found in a few probes however
-        # many a long-running stream has left behind.
+    def _entries(self, number: int) -> dict[str, _Entry]:
+        stored = json.loads(files.read_text(self.spark, self._manifest(number))) if number else {}
+        return {name: _Entry(**entry) for name, entry in stored.items()}
+
+    def _newest(self) -> int:
+        """Manifests are numbered from 1 without gaps, so a few probes find the last of many."""
         number, step = 0, 1
         while step:
             if files.exists(self.spark, self._manifest(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        stored = json.loads(files.read_text(self.spark, self._manifest(number))) if number else {}
-        return number, {name: _Entry(**entry) for name, entry in stored.items()}
+        return number

@@ -26,8 +26,7 @@ from tillwater.operators.ranking import number_rows
 from tillwater.scratch import materialize, materialized
 from tillwater.sources.store import Store
 from tillwater.writes.deletes import Stored
-from tillwater.writes.inserts import NEW_ID
-from tillwater.writes.statements import PROBLEM, is_kind, read_statements
+from tillwater.writes.statements import NEW_ID, PROBLEM, is_kind, read_statements
 
 QUARANTINE = "quarantined_checkouts"
 
@@ -137,13 +136,14 @@ def accept_checkouts(store: Store, requests: DataFrame, stored: Stored) -> DataF
             )
             for kind in CHECKOUT_KINDS
         }
-        quarantine = lookup(statements, refused, "txn_id")
-        store.publish(tables | {QUARANTINE: quarantine.select(*REQUEST_SCHEMA.names, OUTCOME, PROBLEM)})
+        rejected = lookup(statements, refused, "txn_id")
+        tables[QUARANTINE] = rejected.select(*REQUEST_SCHEMA.names, OUTCOME, PROBLEM)
+        store.publish(tables)
     return outcomes
 
 
 def with_serial_ids(inserts: DataFrame, last_ids: Mapping[Table, Column]) -> DataFrame:
-    """Add ``new_id``: per table, the ids after its last one, in statement order and without gaps."""
+    """Add ``new_id``: each table's next ids, in statement order and without gaps."""
     last_id = F.coalesce(
         *(F.when(F.col("table_name") == table.name, last) for table, last in last_ids.items())
     )

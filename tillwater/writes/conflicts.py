@@ -81,9 +81,10 @@ def settle(statements: DataFrame, stored: Stored) -> DataFrame:
     )
     guess = first_guess
     while True:
-        previous, guess = guess, materialize(_verdicts(open_statements, _replay(open_ledger, guess)))
-        if guess.join(previous, ["write_id", "verdict", "committed"], "left_anti").isEmpty():
-            return replace_keys(first_guess, guess, "write_id", guess)
+        better = materialize(_verdicts(open_statements, _replay(open_ledger, guess)))
+        if better.join(guess, ["write_id", "verdict", "committed"], "left_anti").isEmpty():
+            return replace_keys(first_guess, better, "write_id", better)
+        guess = better
 
 
 def _replay(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -122,9 +123,9 @@ def _verdicts(statements: DataFrame, entries: DataFrame) -> DataFrame:
     judged = statements.join(objections, "write_id", "left").select(
         "write_id", COMMIT_ORDER, verdict.alias("verdict"), reason.alias("reason")
     )
-    return mark_present(judged, judged.where(F.col("verdict") == "failed"), COMMIT_ORDER, "undone").select(
-        "write_id", "verdict", "reason", (~F.col("undone")).alias("committed")
-    )
+    failures = judged.where(F.col("verdict") == "failed")
+    marked = mark_present(judged, failures, COMMIT_ORDER, "undone")
+    return marked.select("write_id", "verdict", "reason", (~F.col("undone")).alias("committed"))
 
 
 def _ledger(statements: DataFrame, stored: Stored) -> DataFrame:

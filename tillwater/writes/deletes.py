@@ -1,6 +1,6 @@
 """Deletes under the rules that the tables declare: restrict, cascade and set null."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +11,36 @@ from tillwater.model.spec import OnDelete, Table
 from tillwater.operators.changes import OUTCOME, judge_deletes
 from tillwater.operators.frames import union_all
 from tillwater.operators.joins import lookup
+from tillwater.scratch import materialize
+from tillwater.session import concurrently
+from tillwater.sources.store import Snapshot, Store
 from tillwater.writes.statements import is_kind
 
+REMOVED = "removed_rows"
+
+# Gives the rows that a table holds now.
 Stored = Callable[[Table], DataFrame]
 
 # Per table, the ids of the rows to delete, each with the ``issued_at`` of its statement.
 Deletions = Mapping[Table, DataFrame]
 
 
+def apply_deletes(
+    store: Store, parents: Sequence[Table], requests: DataFrame, stored: Stored
+) -> Snapshot:
+    """Carry out the allowed deletes from these tables, all judged on the rows as they are now.
+
+    Parents, children and the list of removed rows are published together.
+    """
+
+    def allowed(table: Table) -> DataFrame:
+        return materialize(allowed_deletes(table, requests, stored))
+
+    deletions = dict(zip(parents, concurrently(store.spark, allowed, parents), strict=True))
+    tables = {table.name: rows for table, rows in after_deletes(deletions, stored).items()}
+    return store.publish(tables | {REMOVED: removed_rows(deletions, stored)})
+
+
 def judge_delete_requests(table: Table, requests: DataFrame, stored: Stored) -> DataFrame:
     """Each delete statement for the table, judged alone against the rows that restrict it."""
     deletes = requests.where(is_kind(DELETES[table])).select("write_id", "issued_at", table.key)

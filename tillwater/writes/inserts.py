@@ -1,4 +1,4 @@
-"""Bulk inserts that skip rows whose natural key is taken: by a stored row, or an earlier request."""
+"""Bulk inserts that skip rows whose natural key is taken, by a stored row or an earlier request."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from tillwater.operators.joins import mark_present
 from tillwater.scratch import materialize
 from tillwater.sources.store import Store
 from tillwater.writes.statements import (
+    NEW_ID,
     PROBLEM,
     REJECTED,
     new_id,
@@ -19,26 +20,29 @@ from tillwater.writes.statements import (
     with_problem,
 )
 
-NEW_ID = "new_id"
-
 
 def register_customers(store: Store, customers: DataFrame, requests: DataFrame) -> DataFrame:
     """Publish the customers with those whose email is new, and the rejected statements.
 
     Returns every statement with its ``outcome`` and, if it was inserted, its ``new_id``.
     """
-    statements = read_statements(requests, NEW_CUSTOMER)
-    return _insert(store, NEW_CUSTOMER, "email", customers, statements, requests)
+    statements = insert_statements(requests, NEW_CUSTOMER, customers)
+    return _insert(store, NEW_CUSTOMER, "email", customers, statements)
 
 
 def load_products(
     store: Store, products: DataFrame, categories: DataFrame, requests: DataFrame
 ) -> DataFrame:
     """Like ``register_customers``, for products with a new sku and a known category."""
-    statements = read_statements(requests, NEW_PRODUCT)
+    statements = insert_statements(requests, NEW_PRODUCT, products)
     linked = mark_present(statements, categories, "category_id", "category_known")
     checked = with_problem(linked, F.when(~F.col("category_known"), "category_id:unknown"))
-    return _insert(store, NEW_PRODUCT, "sku", products, checked, requests)
+    return _insert(store, NEW_PRODUCT, "sku", products, checked)
+
+
+def insert_statements(requests: DataFrame, kind: Kind, stored: DataFrame) -> DataFrame:
+    """The statements of one kind, each with the ``new_id`` that its row would get."""
+    return read_statements(requests, kind).withColumn(NEW_ID, new_id(kind.table, stored, requests))
 
 
 def inserted_rows(statements: DataFrame, kind: Kind, **derived: Column) -> DataFrame:
@@ -46,13 +50,14 @@ def inserted_rows(statements: DataFrame, kind: Kind, **derived: Column) -> DataF
 
     ``derived`` gives the columns that are worked out rather than taken from an input.
     """
-    values = {name: F.col(name) for name in kind.columns} | {kind.table.key: F.col(NEW_ID)} | derived
+    inputs = {name: F.col(name) for name in kind.columns}
+    values = {kind.table.key: F.col(NEW_ID)} | inputs | derived
     rows = statements.select("issued_at", *(value.alias(name) for name, value in values.items()))
     return as_new_rows(rows, kind.table, F.col("issued_at"))
 
 
 def _insert(
-    store: Store, kind: Kind, key: str, stored: DataFrame, statements: DataFrame, requests: DataFrame
+    store: Store, kind: Kind, key: str, stored: DataFrame, statements: DataFrame
 ) -> DataFrame:
     is_valid = F.isnull(PROBLEM)
     inserted = F.col(OUTCOME) == "inserted"
@@ -61,7 +66,7 @@ def _insert(
     judged = (
         judge_inserts(stored.select(F.col(key).alias("claim")), claiming, "claim", "write_id")
         .withColumn(OUTCOME, F.when(is_valid, F.col(OUTCOME)).otherwise("invalid"))
-        .withColumn(NEW_ID, F.when(inserted, new_id(kind.table, stored, requests)))
+        .withColumn(NEW_ID, F.when(inserted, F.col(NEW_ID)))
     )
     conflict = F.when(~inserted, F.concat_ws(":", F.lit(key), OUTCOME))
     decided = materialize(with_problem(judged, conflict).drop("claim"))

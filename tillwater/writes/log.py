@@ -43,8 +43,9 @@ from tillwater.sources.store import Store
 from tillwater.writes.checkout import estimated_delivery, summarize_checkouts
 from tillwater.writes.conflicts import COMMIT_ORDER, settle
 from tillwater.writes.deletes import Stored, after_deletes
-from tillwater.writes.inserts import NEW_ID, inserted_rows
+from tillwater.writes.inserts import inserted_rows
 from tillwater.writes.statements import (
+    NEW_ID,
     PROBLEM,
     is_kind,
     new_id,
@@ -85,7 +86,9 @@ def apply_log(store: Store, requests: DataFrame, stored: Stored) -> DataFrame:
     decided = materialize(_with_ids(judged, parsed, stored))
     tables = _tables_after(decided.where(F.col(OUTCOME) == "applied"), stored)
     inserted_id = F.when(F.col("verb") == "INSERT", F.col(NEW_ID)).alias(NEW_ID)
-    outcomes = decided.select("write_id", "txn_id", "table_name", "verb", OUTCOME, "reason", inserted_id)
+    outcomes = decided.select(
+        "write_id", "txn_id", "table_name", "verb", OUTCOME, "reason", inserted_id
+    )
     named = {table.name: rows for table, rows in tables.items()}
     return store.publish(named | {OUTCOMES: outcomes}).read(OUTCOMES)
 

@@ -32,17 +32,15 @@ from tillwater.model.shop import (
     REVIEWS,
     SUPPLIERS,
 )
+from tillwater.model.spec import Table
 from tillwater.operators.changes import CHANGES_APPLIED, OUTCOME, greatest_id, insert_if_absent
 from tillwater.operators.frames import union_all
 from tillwater.operators.joins import mark_present
-from tillwater.scratch import materialize
-from tillwater.session import concurrently
 from tillwater.sources.export import EXPORT_TIME, Export
 from tillwater.sources.store import Store
 from tillwater.writes import checkout, deletes, input_checks, inserts, seeds, updates
-from tillwater.writes.inserts import NEW_ID
 from tillwater.writes.log import apply_log
-from tillwater.writes.statements import is_kind, new_id, read_statements, valid
+from tillwater.writes.statements import NEW_ID, is_kind, new_id, read_statements, valid
 
 
 def apply_write_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,24 +59,25 @@ def check_type_limits(spark: SparkSession, folder: str) -> DataFrame:
     return input_checks.unfit_inputs(Export(spark, folder).write_requests())
 
 
-def seed_reference_tables(spark: SparkSession, folder: str, now: datetime = EXPORT_TIME) -> DataFrame:
+def seed_reference_tables(
+    spark: SparkSession, folder: str, now: datetime = EXPORT_TIME
+) -> DataFrame:
     """Load the starter rows twice. Lists both tables, with the id that each will hand out next."""
-    export = Export(spark, folder)
-    store = Store.temporary(spark)
-    with store.draft() as start:
-        start.link_part(CATEGORIES.name, "adopted", export.copy_path(CATEGORIES), CATEGORIES.schema)
-    seeds.load_starters(store, now)
-    loaded = seeds.load_starters(store, now)
-
-    listings = []
-    for table in (CATEGORIES, SUPPLIERS):
-        rows = loaded.read(table.name)
-        listings.append(
+    store = _store_with(Export(spark, folder), CATEGORIES)
+    start = store.snapshot()
+    for _ in range(2):
+        seeds.load_starters(store, now)
+
+    def listing(table: Table) -> DataFrame:
+        rows = store.read(table.name)
+        return (
             mark_present(rows, start.read_or_empty(table.name, table.schema), table.key, "old")
             .withColumnsRenamed({table.key: "row_id", "company_name": "name"})
-            .withColumns({"table_name": F.lit(table.name), "next_id": greatest_id(rows, table.key) + 1})
+            .withColumn("table_name", F.lit(table.name))
+            .withColumn("next_id", greatest_id(rows, table.key) + 1)
         )
-    return union_all(listings, fill_missing=True).select(
+
+    return union_all([listing(CATEGORIES), listing(SUPPLIERS)], fill_missing=True).select(
         "table_name", "row_id", "name", "parent_id", (~F.col("old")).alias("inserted"), "next_id"
     )
 
@@ -117,30 +116,25 @@ def insert_new_customers(spark: SparkSession, folder: str) -> DataFrame:
 def customers_after_inserts(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of registration: the customers table with the first valid request per new email."""
     export = Export(spark, folder)
-    customers, requests = export.stored(CUSTOMERS), export.write_requests()
-    offered = valid(read_statements(requests, NEW_CUSTOMER)).withColumn(
-        NEW_ID, new_id(CUSTOMERS, export.history(CUSTOMERS), requests)
-    )
-    rows = inserts.inserted_rows(offered, NEW_CUSTOMER)
-    return insert_if_absent(customers, rows, "email", CUSTOMERS.key)
+    customers = export.stored(CUSTOMERS)
+    statements = inserts.insert_statements(export.write_requests(), NEW_CUSTOMER, customers)
+    offered = inserts.inserted_rows(valid(statements), NEW_CUSTOMER)
+    return insert_if_absent(customers, offered, "email", sequence=CUSTOMERS.key)
 
 
 def incoming_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    """The valid review statements as rows with the columns, order and types of the reviews table."""
+    """The valid review statements, given the columns, order and types of the reviews table."""
     export = Export(spark, folder)
-    requests = export.write_requests()
-    offered = valid(read_statements(requests, NEW_REVIEW)).withColumn(
-        NEW_ID, new_id(REVIEWS, export.scan(REVIEWS), requests)
-    )
-    return inserts.inserted_rows(offered, NEW_REVIEW)
+    reviews = export.scan(REVIEWS)
+    statements = inserts.insert_statements(export.write_requests(), NEW_REVIEW, reviews)
+    return inserts.inserted_rows(valid(statements), NEW_REVIEW)
 
 
 def insert_new_products(spark: SparkSession, folder: str) -> DataFrame:
     """Load the product feed. Returns the inserted products, typed and with their defaults."""
-    export = Export(spark, folder)
-    decided = inserts.load_products(
-        Store.temporary(spark), export.stored(PRODUCTS), export.scan(CATEGORIES), export.write_requests()
-    )
+    export, store = Export(spark, folder), Store.temporary(spark)
+    products, categories = export.stored(PRODUCTS), export.stored(CATEGORIES)
+    decided = inserts.load_products(store, products, categories, export.write_requests())
     stamp = F.col("issued_at")
     return (
         valid(decided)
@@ -152,15 +146,14 @@ def insert_new_products(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the stock updates. Returns the inventory afterwards, with each row's outcome."""
     export = Export(spark, folder)
-    published = updates.apply_stock_updates(
-        Store.temporary(spark), export.scan(INVENTORY), export.history(PRODUCTS), export.write_requests()
-    )
+    store = _store_with(export, INVENTORY)
+    updates.apply_stock_updates(store, export.history(PRODUCTS), export.write_requests())
     others = (column for column in INVENTORY.columns if column != "product_id")
-    return published.read(INVENTORY.name).select("product_id", *others, OUTCOME)
+    return store.read(INVENTORY.name).select("product_id", *others, OUTCOME)
 
 
 def pending_stock_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """A dry run of the stock updates: only the inventory rows that they would insert or overwrite."""
+    """A dry run of the stock updates: the inventory rows that they would insert or overwrite."""
     export = Export(spark, folder)
     inventory, requests = export.scan(INVENTORY), export.write_requests()
     merged = updates.with_stock_updates(
@@ -174,18 +167,18 @@ def pending_stock_changes(spark: SparkSession, folder: str) -> DataFrame:
 def update_order_status(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the status updates. Returns the orders afterwards, with their number of updates."""
     export = Export(spark, folder)
-    published = updates.apply_status_updates(
-        Store.temporary(spark), export.scan(ORDERS), export.write_requests()
-    )
+    store = _store_with(export, ORDERS)
+    updates.apply_status_updates(store, export.write_requests())
     applied = F.col(CHANGES_APPLIED).alias("updates_applied")
-    return published.read(ORDERS.name).select(*ORDERS.columns, applied)
+    return store.read(ORDERS.name).select(*ORDERS.columns, applied)
 
 
 def orders_after_updates(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the status updates: every order as it would be, and whether it was updated."""
     export = Export(spark, folder)
     statements = valid(read_statements(export.write_requests(), STATUS_UPDATE))
-    return updates.with_status_updates(export.scan(ORDERS), statements).select(*ORDERS.columns, OUTCOME)
+    updated = updates.with_status_updates(export.scan(ORDERS), statements)
+    return updated.select(*ORDERS.columns, OUTCOME)
 
 
 def restamped_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,14 +190,12 @@ def restamped_orders(spark: SparkSession, folder: str) -> DataFrame:
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Give every checkout statement, valid or not, a serial id and the id of its new order."""
     export = Export(spark, folder)
-    statements = export.write_requests().where(is_kind(*CHECKOUT_KINDS))
-    last_ids = {
-        kind.table: greatest_id(export.mentions(kind.table), kind.table.key) for kind in CHECKOUT_KINDS
-    }
-    numbered = checkout.with_serial_ids(
-        statements.select("write_id", "txn_id", "table_name").distinct(), last_ids
-    )
-    return checkout.with_order_ids(numbered).select("write_id", "txn_id", "table_name", NEW_ID, "order_id")
+    header = ["write_id", "txn_id", "table_name"]
+    statements = export.write_requests().where(is_kind(*CHECKOUT_KINDS)).select(header).distinct()
+    tables = [kind.table for kind in CHECKOUT_KINDS]
+    last_ids = {table: greatest_id(export.mentions(table), table.key) for table in tables}
+    numbered = checkout.with_serial_ids(statements, last_ids)
+    return checkout.with_order_ids(numbered).select(*header, NEW_ID, "order_id")
 
 
 def price_new_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,7 +220,8 @@ def order_taxes(spark: SparkSession, folder: str) -> DataFrame:
 def flat_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """The address of every valid incoming order, on one line."""
     orders = valid(read_statements(Export(spark, folder).write_requests(), NEW_ORDER))
-    return orders.select("write_id", "txn_id", one_line("shipping_address").alias("shipping_address"))
+    address = one_line("shipping_address").alias("shipping_address")
+    return orders.select("write_id", "txn_id", address)
 
 
 def schedule_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,7 +232,7 @@ def schedule_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_windows(spark: SparkSession, folder: str, slack_hours: int = 6) -> DataFrame:
-    """The window to promise for each incoming shipment: some hours around its estimated delivery."""
+    """The window to promise for each incoming shipment: some hours around its due time."""
     days = F.col("transit_days")
     return schedule_deliveries(spark, folder).select(
         "write_id",
@@ -251,8 +243,8 @@ def delivery_windows(spark: SparkSession, folder: str, slack_hours: int = 6) ->
 
 def accept_whole_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Accept or reject each checkout as a whole. Returns the outcomes."""
-    export = Export(spark, folder)
-    return checkout.accept_checkouts(Store.temporary(spark), export.write_requests(), export.mentions)
+    export, store = Export(spark, folder), Store.temporary(spark)
+    return checkout.accept_checkouts(store, export.write_requests(), export.mentions)
 
 
 def delete_restrict(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,26 +263,24 @@ def delete_restrict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delete_cascade(spark: SparkSession, folder: str) -> DataFrame:
-    """Delete orders with their items and products with their inventory. Returns the removed rows."""
-    export = Export(spark, folder)
-    parents, requests = (ORDERS, PRODUCTS), export.write_requests()
-    allowed = concurrently(
-        spark, lambda table: materialize(deletes.allowed_deletes(table, requests, export.stored)), parents
-    )
-    deletions = dict(zip(parents, allowed, strict=True))
-    tables = {table.name: rows for table, rows in deletes.after_deletes(deletions, export.stored).items()}
-    removed = {"removed_rows": deletes.removed_rows(deletions, export.stored)}
-    return Store.temporary(spark).publish(tables | removed).read("removed_rows")
+    """Delete orders with their items and products with their stock. Returns the removed rows."""
+    export, store = Export(spark, folder), Store.temporary(spark)
+    deletes.apply_deletes(store, [ORDERS, PRODUCTS], export.write_requests(), export.stored)
+    return store.read(deletes.REMOVED)
 
 
 def delete_set_null(spark: SparkSession, folder: str) -> DataFrame:
     """Delete unused categories and make their children roots. Returns the remaining categories."""
-    export = Export(spark, folder)
-    allowed = deletes.allowed_deletes(CATEGORIES, export.write_requests(), export.stored)
-    remaining = deletes.after_deletes({CATEGORIES: allowed}, export.stored)[CATEGORIES]
-    published = Store.temporary(spark).publish({CATEGORIES.name: remaining}).read(CATEGORIES.name)
+    export, store = Export(spark, folder), Store.temporary(spark)
+    deletes.apply_deletes(store, [CATEGORIES], export.write_requests(), export.stored)
+    published = store.read(CATEGORIES.name)
     before = export.scan(CATEGORIES).select("category_id", F.col("parent_id").alias("old_parent"))
     detached = (~F.col("parent_id").eqNullSafe(F.col("old_parent"))).alias("detached")
     return published.join(before, "category_id").select(
         "category_id", "name", "parent_id", "updated_at", detached
     )
+
+
+def _store_with(export: Export, table: Table) -> Store:
+    """A temporary store whose table starts as the export's copy of it."""
+    return Store.temporary(export.spark).adopt(table.name, export.copy_path(table), table.schema)

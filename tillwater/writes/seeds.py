@@ -21,12 +21,12 @@ STARTER_SUPPLIERS = (1, 2, 3)
 def starter_rows(spark: SparkSession, now: datetime) -> dict[Table, DataFrame]:
     categories = literal_frame(
         spark,
-        ((number, f"Starter category {number}", parent) for number, parent in STARTER_PARENTS.items()),
+        ((key, f"Starter category {key}", parent) for key, parent in STARTER_PARENTS.items()),
         "category_id bigint, name string, parent_id bigint",
     )
     suppliers = literal_frame(
         spark,
-        ((number, f"Starter supplier {number}") for number in STARTER_SUPPLIERS),
+        ((key, f"Starter supplier {key}") for key in STARTER_SUPPLIERS),
         "supplier_id bigint, company_name string",
     )
     return {

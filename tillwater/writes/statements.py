@@ -14,6 +14,7 @@ from tillwater.model.requests import ID_INPUTS, KINDS, REQUEST_SCHEMA, Kind
 from tillwater.model.spec import Table
 from tillwater.operators.changes import greatest_id
 
+NEW_ID = "new_id"
 PROBLEM = "problem"
 REJECTED = "rejected_statements"
 

@@ -26,6 +26,22 @@ from tillwater.writes.statements import (
 )
 
 
+def apply_stock_updates(store: Store, products: DataFrame, requests: DataFrame) -> Snapshot:
+    """Merge the stock updates into the store's inventory, and set the rejected ones aside."""
+    inventory = store.read(INVENTORY.name).select(INVENTORY.columns)
+    statements = stock_statements(requests, products)
+    row_id = new_id(INVENTORY, inventory, requests)
+    merged = with_stock_updates(inventory, valid(statements), row_id)
+    return _publish(store, INVENTORY, merged, statements)
+
+
+def apply_status_updates(store: Store, requests: DataFrame) -> Snapshot:
+    """Merge the status updates into the store's orders, and set the rejected ones aside."""
+    orders = store.read(ORDERS.name).select(ORDERS.columns)
+    statements = read_statements(requests, STATUS_UPDATE)
+    return _publish(store, ORDERS, with_status_updates(orders, valid(statements)), statements)
+
+
 def stock_statements(requests: DataFrame, products: DataFrame) -> DataFrame:
     """The stock updates, where naming an unknown product is a problem too."""
     linked = mark_present(read_statements(requests, STOCK_UPDATE), products, "product_id", "known")
@@ -46,30 +62,16 @@ def with_stock_updates(
     return merged.withColumn(INVENTORY.key, F.coalesce(INVENTORY.key, f"{LAST_CHANGE}.row_id"))
 
 
-def with_status_updates(orders: DataFrame, updates: DataFrame, sequence: str = "write_id") -> DataFrame:
+def with_status_updates(
+    orders: DataFrame, updates: DataFrame, sequence: str = "write_id"
+) -> DataFrame:
     """The orders after valid status updates, with the columns that ``update_by_key`` adds.
 
     Any transition is permitted.
     """
     changes = updates.select(*STATUS_UPDATE.columns, sequence, "issued_at")
-    return touch(update_by_key(orders, changes, ORDERS.key, sequence, ["order_status"]), "issued_at")
-
-
-def apply_stock_updates(
-    store: Store, inventory: DataFrame, products: DataFrame, requests: DataFrame
-) -> Snapshot:
-    """Publish the inventory after the stock updates, and the rejected statements."""
-    statements = stock_statements(requests, products)
-    row_id = new_id(INVENTORY, inventory, requests)
-    merged = with_stock_updates(inventory.select(INVENTORY.columns), valid(statements), row_id)
-    return _publish(store, INVENTORY, merged, statements)
-
-
-def apply_status_updates(store: Store, orders: DataFrame, requests: DataFrame) -> Snapshot:
-    """Publish the orders after the status updates, and the rejected statements."""
-    statements = read_statements(requests, STATUS_UPDATE)
-    merged = with_status_updates(orders.select(ORDERS.columns), valid(statements))
-    return _publish(store, ORDERS, merged, statements)
+    updated = update_by_key(orders, changes, ORDERS.key, sequence, ["order_status"])
+    return touch(updated, "issued_at")
 
 
 def _publish(store: Store, table: Table, merged: DataFrame, statements: DataFrame) -> Snapshot:
