@@ -13,12 +13,18 @@ from tillwater.sources.store import Store
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
-    java_options = f"-Duser.timezone=UTC -Dderby.stream.error.file={derby_log}"
+    java_options = [
+        "-Duser.timezone=UTC",
+        f"-Dderby.stream.error.file={derby_log}",
+        # The jobs here are too short to repay the optimising compiler.
+        "-XX:TieredStopAtLevel=1",
+        "-XX:ReservedCodeCacheSize=512m",
+    ]
     session = build_session(
         master="local[*]",
         settings={
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": " ".join(java_options),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone with summer time and a half-hour offset exposes any day that is not UTC.

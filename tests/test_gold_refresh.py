@@ -5,7 +5,7 @@ from tests.support import frame, rows
 from tillwater.model.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillwater.plans.gold import GOLD_INPUTS, PRODUCT_PERFORMANCE
 from tillwater.plans.gold_refresh import gold_changes, refresh_gold
-from tillwater.plans.silver import SIGN, merge_into_silver
+from tillwater.plans.silver import SIGN, merge_changes, merge_into_silver
 
 
 def refresh(store, landed):
@@ -40,9 +40,10 @@ def test_returns_and_corrections_are_taken_back_and_repeats_change_nothing(store
 
 def test_a_merge_reports_only_the_rows_that_came_and_went(spark, store):
     def merge(*images):
+        landed = frame(spark, ORDERS.landed_schema, images)
         with store.draft() as draft:
-            changes = merge_into_silver(draft, ORDERS, frame(spark, ORDERS.landed_schema, images))
-        return rows(changes, "order_id", SIGN, "order_status")
+            compared = merge_into_silver(draft, ORDERS, landed)
+        return rows(merge_changes(compared, landed, ORDERS), "order_id", SIGN, "order_status")
 
     stored = [order(1, "PENDING", 1), order(2, "SHIPPED", 2), order(2**40, "PENDING", 1)]
     assert [sign for _, sign, _ in merge(*stored, *stored)] == [1, 1, 1]

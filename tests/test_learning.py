@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pandas as pd
@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, exact, frame, record, rows, write_export
-from tillwater.learning import deliveries, loyalty, queries, returns
+from tillwater.learning import deliveries, loyalty, queries, recommender, returns
 from tillwater.model.shop import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SHIPPING
+from tillwater.operators.frames import literal_frame
 from tillwater.session import concurrently
 from tillwater.sources.export import Export
 
@@ -173,6 +174,44 @@ def test_every_customer_gets_ten_new_products_if_there_are_that_many(spark, expo
     concurrently(spark, check, exports)
 
 
+def test_recommendations_equal_scoring_every_product_for_every_customer(spark):
+    rng = random.Random(1)
+    lengths = [1, 2, 3, 5, 8, 13] * 8 + [55, 60]
+    histories = [rng.sample(range(max(length, rng.choice([15, 60]))), length) for length in lengths]
+    buyers = Counter(product for history in histories for product in history)
+    share = {product: count / buyers.total() for product, count in buyers.items()}
+    meetings = Counter(
+        (history[here], history[there])
+        for history in histories
+        for here, there in permutations(range(len(history)), 2)
+        if abs(here - there) <= recommender.NEIGHBOURHOOD
+    )
+
+    def pull(owned: int, target: int) -> float:
+        chances = 2 * recommender.NEIGHBOURHOOD * buyers[owned] + recommender.PRIOR_MEETINGS
+        excess = meetings[owned, target] / chances - share[target]
+        counts = meetings[owned, target] >= recommender.MIN_MEETINGS
+        return excess if counts and excess >= recommender.MIN_PULL else 0
+
+    expected = []
+    for customer, history in enumerate(histories):
+        weight = 1 / (len(history) + recommender.PRIOR_PURCHASES)
+        scores = {
+            target: round(share[target] + weight * sum(pull(own, target) for own in history), 14)
+            for target in share.keys() - history
+        }
+        best = sorted(scores, key=lambda target: (-scores[target], target))[:10]
+        expected += [(customer, rank, target) for rank, target in enumerate(best, 1)]
+
+    listed = [
+        (customer, product, at(place))
+        for customer, history in enumerate(histories)
+        for place, product in enumerate(history)
+    ]
+    bought = literal_frame(spark, listed, "customer_id long, product_id long, bought_at timestamp")
+    assert rows(recommender.recommend(bought, 10).drop("score")) == expected
+
+
 def test_recommendations_match_the_best_sellers_and_vary_more(spark, shop):
     owned, later = purchases(shop)
     buyers = Counter(product for products in owned.values() for product in products)

@@ -194,7 +194,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     query = named_queries()[args.name]
     declared = inspect.signature(query).parameters
     readers = {datetime: _instant, date: date.fromisoformat, timedelta: _seconds}
-    readers |= {int: int, float: float, str: str}
+    readers |= {int: int, float: float}
     arguments = {}
     for name, text in args.set:
         if name not in declared or declared[name].annotation not in readers:

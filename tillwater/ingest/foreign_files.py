@@ -8,6 +8,8 @@ import hashlib
 from collections import defaultdict
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,21 +24,21 @@ from tillwater.sources.bronze import Batch, Bronze
 def files_by_layout(spark: SparkSession, paths: list[str]) -> list[list[str]]:
     """Group files by the schema in their footers, which the executors read in parallel."""
 
-    @F.udf("string", useArrow=False)
     def layout(path: str) -> str:
-        import pyarrow
-        import pyarrow.parquet
-
         try:
-            schema = pyarrow.parquet.read_schema(path).remove_metadata()
-        except (OSError, pyarrow.ArrowException):
+            schema = pq.read_schema(path).remove_metadata()
+        except (OSError, pa.ArrowException):
             # Arrow lacks some of Spark's file systems. Such a file is left for Spark to inspect.
             return path
         return hashlib.sha256(schema.serialize()).hexdigest()
 
+    @F.arrow_udf("string")
+    def layouts(batch: pa.Array) -> pa.Array:
+        return pa.array(map(layout, batch.to_pylist()), pa.string())
+
     listed = literal_frame(spark, ([path] for path in paths), "path string")
     groups = defaultdict(list)
-    for path, fingerprint in listed.select("path", layout("path")).collect():
+    for path, fingerprint in listed.select("path", layouts("path")).collect():
         groups[fingerprint].append(path)
     return list(groups.values())
 

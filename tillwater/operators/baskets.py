@@ -17,7 +17,6 @@ from tillwater.scratch import materialize
 LARGE_BASKET = 256
 
 _MASK_BITS = 63
-_ITERATIONS_PER_CHECKPOINT = 2
 
 
 def frequent_itemsets(
@@ -138,36 +137,25 @@ def basket_pagerank(contents: DataFrame, iterations: int, damping: float) -> Dat
     The links are never built. Each item pays into its baskets and receives each basket's sum, less
     its own payments, which takes time linear in the size of the baskets.
     """
-    sizes = contents.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    members = lookup(contents, sizes, "basket")
+    sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
     nodes = materialize(
-        members.groupBy("item").agg(
-            F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight")
-        )
-    )
-    # An item's own payments are taken back through a private pool with a negative factor.
-    pool = ["pool", "private"]
-    channels = materialize(
-        lookup(members, nodes, "item")
-        .select("item", "weight", "basket", F.lit(False), F.lit(1))
-        .union(nodes.select("item", "weight", "item", F.lit(True), -F.col("baskets")))
-        .toDF("item", "weight", *pool, "factor")
+        lookup(contents, sizes, "basket")
+        .groupBy("item")
+        .agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight"))
+        .where(F.col("weight") > 0)
     )
-
     even_share = 1 / max(nodes.count(), 1)
-    scores = nodes.select("item", F.lit(even_share).alias("score"))
-    for done in range(1, iterations + 1):
-        pools = (
-            lookup(channels, scores, "item")
-            .groupBy(pool)
-            .agg(F.sum(F.col("score") / F.col("weight")).alias("paid"))
-        )
-        received = F.sum(F.col("paid") * F.col("factor"))
-        scores = (
-            lookup(channels, pools, pool)
-            .groupBy("item")
-            .agg(((1 - damping) * even_share + damping * received).alias("score"))
-        )
-        if done % _ITERATIONS_PER_CHECKPOINT == 0 and done < iterations:
-            scores = materialize(scores)
-    return scores
+    payment = F.col("score") / F.col("weight")
+    own_payments = -payment * F.col("baskets")
+    updated = [
+        F.max("baskets").alias("baskets"),
+        F.max("weight").alias("weight"),
+        ((1 - damping) * even_share + damping * F.sum("received")).alias("score"),
+    ]
+    nodes = nodes.withColumn("score", F.lit(even_share))
+    for _ in range(iterations):
+        paid_in = lookup(contents, nodes.select("item", payment.alias("payment")), "item")
+        sums = paid_in.groupBy("basket").agg(F.sum("payment").alias("received"))
+        receipts = [lookup(contents, sums, "basket"), nodes.withColumn("received", own_payments)]
+        nodes = materialize(union_all(receipts, fill_missing=True).groupBy("item").agg(*updated))
+    return nodes.select("item", "score")

@@ -24,7 +24,7 @@ from tillwater.plans.gold import (
     is_delivered,
     with_product_names,
 )
-from tillwater.plans.silver import SIGN, merge_into_silver
+from tillwater.plans.silver import SIGN, merge_changes, merge_into_silver
 from tillwater.session import concurrently
 from tillwater.sources.store import Draft
 
@@ -34,9 +34,11 @@ PRODUCT_TOTALS = "product_totals"
 def refresh_gold(draft: Draft, landed: Mapping[Table, DataFrame]) -> None:
     """Merge newly landed orders, items and products into Silver, and their effect into Gold."""
     earlier_items = draft.read_or_empty(ORDER_ITEMS.name, ORDER_ITEMS.landed_schema)
-    order_changes, item_changes, _ = concurrently(
+    compared_orders, compared_items, _ = concurrently(
         draft.spark, lambda table: merge_into_silver(draft, table, landed[table]), GOLD_INPUTS
     )
+    order_changes = merge_changes(compared_orders, landed[ORDERS], ORDERS)
+    item_changes = merge_changes(compared_items, landed[ORDER_ITEMS], ORDER_ITEMS)
 
     # The change of a join is the change of one side against the other side's new state, plus the
     # first side's old state against the other side's change.

@@ -36,7 +36,7 @@ LAST_REFRESH = datetime(2025, 6, 15, tzinfo=UTC)
 
 
 def daily_lake_run(
-    spark: SparkSession, folder: str, run_time: datetime = EXPORT_TIME, lake_root: str = ""
+    spark: SparkSession, folder: str, run_time: datetime = EXPORT_TIME, lake_root: str | None = None
 ) -> DataFrame:
     """Run the whole daily job on a new lake that starts from the export. Returns its Gold."""
     lake = Lake(spark, lake_root) if lake_root else Lake.temporary(spark)

@@ -47,7 +47,7 @@ def merge_into_silver(
 
     A row replaces the stored one whole, and only if it is newer, so batches may come in any order
     and any number of times. The columns ``set_on_insert`` keep the value that they first got.
-    Returns the changes: the rows that came with ``sign`` 1, and those that went with -1.
+    Returns the stored rows that the landed ones were compared with.
     """
     stored = open_slices(draft, table.name, table.key, landed)
     merged = current_rows(stored.rows.unionByName(landed), table)
@@ -57,10 +57,12 @@ def merge_into_silver(
         kept = {name: first[name] for name in set_on_insert}
         merged = merged.join(firsts, table.key, "left").withColumns(kept).drop("_first")
     stored.replace(merged)
-    return _signed_changes(stored.rows, landed, table)
+    return stored.rows
 
 
-def _signed_changes(stored: DataFrame, landed: DataFrame, table: Table) -> DataFrame:
+def merge_changes(stored: DataFrame, landed: DataFrame, table: Table) -> DataFrame:
+    """What a merge changes: the rows that come, with ``sign`` 1, and those that go, with -1."""
+
     def signed(rows: DataFrame, sign: int, name: str) -> DataFrame:
         row = F.struct(*landed.columns, F.lit(sign).cast("long").alias(SIGN))
         return rows.select(table.key, row.alias(name))

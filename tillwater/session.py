@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM does not compile larger methods, and wide projections would run five times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams and iterative jobs run the same stages again and again; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams accept rows of any age, so their state has to live on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

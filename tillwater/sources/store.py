@@ -141,6 +141,7 @@ class Store:
         self.spark = spark
         self.root = root
         self._committing = threading.Lock()
+        self._last_seen = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Store":
@@ -205,10 +206,11 @@ class Store:
 
     def _newest(self) -> int:
         """Manifests are numbered from 1 without gaps, so a few probes find the last of many."""
-        number, step = 0, 1
+        number, step = self._last_seen, 1
         while step:
             if files.exists(self.spark, self._manifest(number + step)):
                 number, step = number + step, step * 2
             else:
                 step //= 2
+        self._last_seen = number
         return number

@@ -16,7 +16,7 @@ from tillwater.model.spec import LANDED_AT
 from tillwater.operators.changes import replace_keys
 from tillwater.operators.joins import splittable
 from tillwater.operators.timeline import merge_sessions
-from tillwater.plans.silver import SIGN, merge_into_silver
+from tillwater.plans.silver import SIGN, merge_changes, merge_into_silver
 from tillwater.session import together
 from tillwater.sources.sliced import open_slices
 from tillwater.sources.store import Draft
@@ -122,7 +122,8 @@ def stall_stream(patience: timedelta = timedelta(days=7)) -> StreamJob:
     shown = ["order_id", "customer_id", "order_status", "updated_at"]
 
     def track(draft: Draft, batch: DataFrame) -> None:
-        changes = merge_into_silver(draft, ORDERS, batch.select(*shown, LANDED_AT))
+        landed = batch.select(*shown, LANDED_AT)
+        changes = merge_changes(merge_into_silver(draft, ORDERS, landed), landed, ORDERS)
         moved = changes.where(F.col(SIGN) > 0).select(shown)
         now_open = moved.where(F.col("order_status").isin(*OPEN_STATUSES))
         stored = draft.read_or_empty(open_orders, moved.schema)

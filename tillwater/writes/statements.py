@@ -1,9 +1,8 @@
 """Turning raw write requests into typed, validated statements. No bad value raises an error."""
 
-import operator
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,9 +20,8 @@ REJECTED = "rejected_statements"
 
 def is_kind(*kinds: Kind) -> Column:
     """Is the request of one of these kinds? Table and verb must match exactly."""
-    table_name, verb = F.col("table_name"), F.col("verb")
-    matches = ((table_name == kind.table.name) & (verb == kind.verb) for kind in kinds)
-    return reduce(operator.or_, matches)
+    matches = (f"table_name = '{kind.table.name}' AND verb = '{kind.verb}'" for kind in kinds)
+    return F.expr(" OR ".join(matches))
 
 
 def input_entry(name: Column | str) -> Column:
@@ -55,13 +53,8 @@ def type_inputs(requests: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """
     cases = defaultdict(list)
     for kind in kinds:
-        applies = is_kind(kind)
-        for field in kind.text_inputs:
-            entry = input_entry(field.name)
-            value = parse(field, entry["val"])
-            if field.default is not None:
-                value = F.when(entry.isNotNull(), value).otherwise(field.default).cast(field.type)
-            cases[field.name].append(F.when(applies, value))
+        for name, value in _typed_values(kind).items():
+            cases[name].append(value)
     return requests.withColumns({name: F.coalesce(*values) for name, values in cases.items()})
 
 
@@ -90,6 +83,20 @@ def new_id(table: Table, stored: DataFrame, requests: DataFrame, of: str = "writ
     return greatest_id(stored, table.key) + place
 
 
+# Each expression takes hundreds of calls to the JVM to build, and is the same every time.
+@cache
+def _typed_values(kind: Kind) -> dict[str, Column]:
+    values = {}
+    for field in kind.text_inputs:
+        entry = input_entry(field.name)
+        value = parse(field, entry["val"])
+        if field.default is not None:
+            value = F.when(entry.isNotNull(), value).otherwise(field.default).cast(field.type)
+        values[field.name] = F.when(is_kind(kind), value)
+    return values
+
+
+@cache
 def _first_fault(kind: Kind) -> Column:
     faults = {}
     for field in kind.inputs:
