@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows
 from tillwater import scratch
-from tillwater.errors import MissingTable, TableExists
+from tillwater.errors import MissingTable, TableExists, WriteConflict
 from tillwater.operators.frames import literal_frame
 from tillwater.sources import files, sliced
 from tillwater.sources.store import Store
@@ -46,13 +46,21 @@ def test_overlapping_drafts_keep_each_others_tables(spark, store):
     assert (store.read("first").count(), store.read("second").count()) == (1, 2)
 
 
-def test_adopted_files_are_read_in_place_and_never_replace_a_table(spark, store, tmp_path):
-    numbers = spark.range(3)
-    numbers.write.parquet(str(tmp_path / "elsewhere"))
-    assert store.adopt("numbers", str(tmp_path / "elsewhere"), numbers.schema) is store
-    assert (store.read("numbers").count(), store.expired_folders()) == (3, [])
+def test_the_slower_of_two_writers_of_one_table_is_refused(spark, store):
+    with pytest.raises(WriteConflict), store.draft() as slow:
+        slow.replace("numbers", spark.range(1))
+        Store(spark, store.root).publish({"numbers": spark.range(2)})
+    assert store.read("numbers").count() == 2
+
+
+def test_adopted_files_are_read_in_place_and_never_expire(spark, store):
+    numbers, older = spark.range(3), f"{store.root}/numbers/older"
+    numbers.write.parquet(older)
+    assert store.adopt("numbers", older, numbers.schema).read("numbers").count() == 3
     with pytest.raises(TableExists):
-        store.adopt("numbers", str(tmp_path / "elsewhere"), numbers.schema)
+        store.adopt("numbers", older, numbers.schema)
+    store.publish({"numbers": numbers})
+    assert store.expired_folders() == []
 
 
 def test_only_folders_that_no_kept_snapshot_needs_are_expired(spark, store):

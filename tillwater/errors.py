@@ -15,6 +15,10 @@ class TableExists(LakeError):
     """A table that was to be started has been published already."""
 
 
+class WriteConflict(LakeError):
+    """Two jobs changed the same table at once, and the slower one's work was not published."""
+
+
 class ShiftedTimes(LakeError):
     """Times read from a database are not the times that it holds."""
 

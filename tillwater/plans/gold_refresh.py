@@ -7,7 +7,7 @@ Totals are kept for unknown products too, which therefore appear in full as soon
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.money import cents, signed
@@ -25,6 +25,7 @@ from tillwater.plans.gold import (
     with_product_names,
 )
 from tillwater.plans.silver import SIGN, merge_changes, merge_into_silver
+from tillwater.scratch import materialized
 from tillwater.session import concurrently
 from tillwater.sources.store import Draft
 
@@ -37,21 +38,13 @@ def refresh_gold(draft: Draft, landed: Mapping[Table, DataFrame]) -> None:
     compared_orders, compared_items, _ = concurrently(
         draft.spark, lambda table: merge_into_silver(draft, table, landed[table]), GOLD_INPUTS
     )
-    order_changes = merge_changes(compared_orders, landed[ORDERS], ORDERS)
-    item_changes = merge_changes(compared_items, landed[ORDER_ITEMS], ORDER_ITEMS)
-
-    # The change of a join is the change of one side against the other side's new state, plus the
-    # first side's old state against the other side's change.
-    flipped_orders = (
-        order_changes.where(is_delivered())
-        .groupBy("order_id")
-        .agg(F.sum(SIGN).alias(SIGN))
-        .where(F.col(SIGN) != 0)
+    changes = _relevant_changes(
+        merge_changes(compared_orders, landed[ORDERS], ORDERS),
+        merge_changes(compared_items, landed[ORDER_ITEMS], ORDER_ITEMS),
     )
-    moved = delivered_items(draft.read(ORDERS.name), item_changes).unionByName(
-        lookup(earlier_items, flipped_orders, "order_id")
-    )
-    draft.replace(PRODUCT_TOTALS, _totals_after(draft, moved, landed[PRODUCTS]))
+    with materialized(changes) as stored_changes:
+        moved = _moved_items(stored_changes, earlier_items, draft.read(ORDERS.name))
+        draft.replace(PRODUCT_TOTALS, _totals_after(draft, moved, landed[PRODUCTS]))
 
     touched = draft.read(PRODUCT_TOTALS).where("touched")
     sold = touched.where(F.col("items") > 0).drop("items", "touched")
@@ -78,6 +71,36 @@ def gold_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _relevant_changes(order_changes: DataFrame, item_changes: DataFrame) -> DataFrame:
+    """The signed items, and without a product the orders that began or ceased to be delivered."""
+    flipped = (
+        order_changes.where(is_delivered())
+        .groupBy("order_id")
+        .agg(F.sum(SIGN).alias(SIGN))
+        .where(F.col(SIGN) != 0)
+    )
+    items = item_changes.select("order_id", "product_id", "quantity", "total_price", SIGN)
+    return union_all([items, flipped], fill_missing=True)
+
+
+def _moved_items(changes: DataFrame, earlier_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The items that now count, with a positive sign, and those that no longer do.
+
+    The change of a join is the change of one side against the other side's new state, plus the
+    first side's old state against the other side's change.
+    """
+    items = changes.where(F.isnotnull("product_id"))
+    flipped = changes.where(F.isnull("product_id")).select("order_id", SIGN)
+
+    def from_oldest(changed: DataFrame) -> Column:
+        """Order ids are serial, so this lets the scan of a stored table skip its older files."""
+        return F.col("order_id") >= changed.select(F.min("order_id")).scalar()
+
+    return delivered_items(orders.where(from_oldest(items)), items).unionByName(
+        lookup(earlier_items.where(from_oldest(flipped)), flipped, "order_id").select(items.columns)
+    )
+
+
 def _totals_after(draft: Draft, moved: DataFrame, landed_products: DataFrame) -> DataFrame:
     """The stored totals plus the signed items, with the products that this refresh ``touched``."""
     sign = F.col(SIGN)

@@ -10,8 +10,10 @@ A stopped job leaves the previous tables readable, and tables named by one manif
 together. Nothing is ever deleted. One application at a time may write to a store.
 """
 
+import copy
 import json
 import posixpath
+import re
 import threading
 import uuid
 from collections.abc import Collection, Iterator, Mapping
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwater import scratch
-from tillwater.errors import MissingTable, TableExists
+from tillwater.errors import MissingTable, TableExists, WriteConflict
 from tillwater.operators.frames import literal_frame
 from tillwater.session import concurrently
 from tillwater.sources import files
@@ -31,6 +33,7 @@ from tillwater.sources import files
 _MANIFESTS = "_manifests"
 _PART = "part"
 _WHOLE = "all"
+_WRITE_NAME = re.compile("[0-9a-f]{32}")
 
 
 @dataclass
@@ -156,14 +159,22 @@ class Store:
 
     @contextmanager
     def draft(self) -> Iterator[Draft]:
-        """Publish all that the block writes, at once, and only if the block succeeds."""
-        draft = Draft(self.spark, self.root, self._entries(self._newest()))
+        """Publish all that the block writes, at once, and only if the block succeeds.
+
+        Raises ``WriteConflict`` if one of its tables has been published anew in the meantime.
+        """
+        base = self._entries(self._newest())
+        draft = Draft(self.spark, self.root, copy.deepcopy(base))
         yield draft
-        if draft.edited:
-            with self._committing:
-                number = self._newest()
-                manifest = json.dumps(self._entries(number) | draft.edited, default=asdict)
-                files.create_text(self.spark, self._manifest(number + 1), manifest)
+        if not draft.edited:
+            return
+        with self._committing:
+            number = self._newest()
+            latest = self._entries(number)
+            if overtaken := [name for name in draft.edited if latest.get(name) != base.get(name)]:
+                raise WriteConflict(f"another job has changed {overtaken} in {self.root}")
+            manifest = json.dumps(latest | draft.edited, default=asdict)
+            files.create_text(self.spark, self._manifest(number + 1), manifest)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> Snapshot:
         """Replace these tables together, and return the snapshot that holds them."""
@@ -182,19 +193,18 @@ class Store:
     def expired_folders(self, keep: int = 1) -> list[str]:
         """The folders that none of the last ``keep`` snapshots needs, for their owner to delete.
 
-        The list is only safe to act on while no job is writing to the store.
+        Only folders that a store wrote are listed. Act on the list while no job is writing.
         """
         newest = self._newest()
         needed = set()
         for number in range(max(newest - max(keep, 1), 0), newest):
             for entry in self._entries(number + 1).values():
-                needed.update(tuple(folder.split("/")[:2]) for folder in entry.parts.values())
+                needed.update(*(folder.split("/") for folder in entry.parts.values()))
         return [
             posixpath.join(self.root, name, write)
-            for name, entry in self._entries(newest).items()
-            if entry.schema
+            for name in self._entries(newest)
             for write in files.list_names(self.spark, posixpath.join(self.root, name))
-            if (name, write) not in needed
+            if _WRITE_NAME.fullmatch(write) and write not in needed
         ]
 
     def _manifest(self, number: int) -> str:

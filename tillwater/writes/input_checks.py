@@ -27,7 +27,7 @@ def missing_inputs(requests: DataFrame) -> DataFrame:
         "table_name string, verb string, column_name string, has_default boolean",
     )
     name = F.col("column_name")
-    entry = input_entry(name)
+    entry = input_entry("column_name")
     is_missing = F.coalesce(
         *(F.when(name == column, F.isnull(column)) for column in ID_INPUTS),
         F.when(entry.isNull(), ~F.col("has_default")).otherwise(entry["val"].isNull()),

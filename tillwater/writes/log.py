@@ -19,7 +19,6 @@ from tillwater.functions.text import first_that_holds, one_line
 from tillwater.model.requests import (
     CHECKOUT_KINDS,
     DELETES,
-    ID_INPUTS,
     NEW_CUSTOMER,
     NEW_ITEM,
     NEW_ORDER,
@@ -125,16 +124,13 @@ def _priced(statements: DataFrame) -> DataFrame:
 def _with_ids(statements: DataFrame, parsed: DataFrame, stored: Stored) -> DataFrame:
     """Add ``new_id`` to the applied statements, and point each checkout's rows at its order.
 
-    New ids also avoid those that orphans and statements point at, lest a new row adopt them.
+    New ids also lie above those that orphans point at, lest a new row adopt them.
     """
 
     def draw(table: Table, statement: str) -> Column:
-        mentions = [
-            stored(table).select(table.key),
-            *(stored(child).select(link.name).toDF(table.key) for child, link in children(table)),
-            *([parsed.select(table.key)] if table.key in ID_INPUTS else []),
-        ]
-        return new_id(table, union_all(mentions), parsed, statement)
+        columns = [(table, table.key), *((child, link.name) for child, link in children(table))]
+        taken = union_all(stored(owner).select(column).toDF(table.key) for owner, column in columns)
+        return new_id(table, taken, parsed, statement)
 
     own_ids = (F.when(is_kind(kind), draw(kind.table, "write_id")) for kind in ROW_KINDS)
     order_id = F.when(is_kind(*CHECKOUT_KINDS), draw(ORDERS, "order_write_id"))

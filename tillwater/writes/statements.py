@@ -2,7 +2,6 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from tillwater.functions.rules import parse, text_problems, value_problems
 from tillwater.functions.text import first_that_holds
 from tillwater.model.requests import ID_INPUTS, KINDS, REQUEST_SCHEMA, Kind
-from tillwater.model.spec import Table
+from tillwater.model.spec import Field, Table
 from tillwater.operators.changes import greatest_id
 
 NEW_ID = "new_id"
@@ -24,9 +23,9 @@ def is_kind(*kinds: Kind) -> Column:
     return F.expr(" OR ".join(matches))
 
 
-def input_entry(name: Column | str) -> Column:
-    """The first entry in ``params`` for that input; null if the input is omitted."""
-    return F.get("params", (F.array_position("params.col", name) - 1).cast("int"))
+def input_entry(name_sql: str) -> Column:
+    """The first entry in ``params`` for the input that the SQL names; null if it is omitted."""
+    return F.expr(f"get(params, int(array_position(params.col, {name_sql})) - 1)")
 
 
 def read_statements(requests: DataFrame, *kinds: Kind) -> DataFrame:
@@ -53,8 +52,8 @@ def type_inputs(requests: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """
     cases = defaultdict(list)
     for kind in kinds:
-        for name, value in _typed_values(kind).items():
-            cases[name].append(value)
+        for field in kind.text_inputs:
+            cases[field.name].append(F.when(is_kind(kind), _typed(field)))
     return requests.withColumns({name: F.coalesce(*values) for name, values in cases.items()})
 
 
@@ -83,26 +82,24 @@ def new_id(table: Table, stored: DataFrame, requests: DataFrame, of: str = "writ
     return greatest_id(stored, table.key) + place
 
 
-# Each expression takes hundreds of calls to the JVM to build, and is the same every time.
-@cache
-def _typed_values(kind: Kind) -> dict[str, Column]:
-    values = {}
-    for field in kind.text_inputs:
-        entry = input_entry(field.name)
-        value = parse(field, entry["val"])
-        if field.default is not None:
-            value = F.when(entry.isNotNull(), value).otherwise(field.default).cast(field.type)
-        values[field.name] = F.when(is_kind(kind), value)
-    return values
+def _entry(field: Field) -> Column:
+    return input_entry(f"'{field.name}'")
+
+
+def _typed(field: Field) -> Column:
+    entry = _entry(field)
+    value = parse(field, entry["val"])
+    if field.default is None:
+        return value
+    return F.when(entry.isNotNull(), value).otherwise(field.default).cast(field.type)
 
 
-@cache
 def _first_fault(kind: Kind) -> Column:
     faults = {}
     for field in kind.inputs:
         value = F.col(field.name)
         tests = value_problems(field, value)
         if field.name not in ID_INPUTS:
-            tests = text_problems(field, input_entry(field.name)["val"], value) | tests
+            tests = text_problems(field, _entry(field)["val"], value) | tests
         faults |= {f"{field.name}:{fault}": holds for fault, holds in tests.items()}
     return first_that_holds(faults)
