@@ -16,8 +16,6 @@ def spark(tmp_path_factory):
     java_options = [
         "-Duser.timezone=UTC",
         f"-Dderby.stream.error.file={derby_log}",
-        # The jobs here are too short to repay the optimising compiler.
-        "-XX:TieredStopAtLevel=1",
         "-XX:ReservedCodeCacheSize=512m",
     ]
     session = build_session(

@@ -14,15 +14,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.functions.text import first_that_holds
 from tillwater.model.requests import DELETES, KINDS, NEW_CUSTOMER, NEW_PRODUCT, Kind
 from tillwater.model.spec import Field, OnDelete, Table
-from tillwater.operators.changes import replace_keys
 from tillwater.operators.frames import union_all
 from tillwater.operators.joins import lookup, mark_present
 from tillwater.operators.ranking import running_totals
 from tillwater.scratch import materialize
-from tillwater.session import concurrently
 from tillwater.writes.deletes import Stored
 from tillwater.writes.statements import PROBLEM, is_kind, valid
 
@@ -52,80 +49,62 @@ class _Entry:
     skips: bool = False
 
     def as_struct(self) -> Column:
-        reason = f"{self.column}:{self.complaint}" if self.complaint else None
+        complaint = f"{self.column}:{self.complaint}" if self.complaint else None
         return F.struct(
             F.lit(self.counter).alias("counter"),
             F.col(self.column).cast("string").alias("value"),
             F.lit(self.moves).cast("long").alias("moves"),
             F.lit(self.needs_rows).cast("boolean").alias("needs_rows"),
-            F.lit(reason).cast("string").alias("reason"),
+            F.lit(complaint).cast("string").alias("complaint"),
             F.lit(self.skips).alias("skips"),
         )
 
 
 def settle(statements: DataFrame, stored: Stored) -> DataFrame:
-    """Per ``write_id``: its ``verdict``, the ``reason`` and whether its transaction ``committed``.
+    """Add each statement's ``verdict``, its ``reason``, and whether its transaction is ``undone``.
 
     The verdict is applied, skipped or failed. Transactions run in ``commit_order``, their
     statements by ``write_id``, and one failed statement undoes its whole transaction.
     """
     ledger = materialize(_ledger(valid(statements), stored))
-    first_guess = materialize(_verdicts(statements, ledger.withColumn("met", F.col("opening"))))
-
-    # For most transactions nothing that they check can move, and the first guess is final.
-    entangled = ledger.where("contested").select(COMMIT_ORDER).distinct()
-    open_statements, open_ledger = concurrently(
-        statements.sparkSession,
-        lambda rows: materialize(lookup(rows, entangled, COMMIT_ORDER)),
-        [statements.select("write_id", COMMIT_ORDER, PROBLEM), ledger],
-    )
-    guess = first_guess
+    contested, opening = ledger.where("contested"), F.col("opening")
+    problems = statements.select("write_id", COMMIT_ORDER, PROBLEM, F.lit(False)).dropna()
+    certain = _objections(ledger.where(~F.col("contested")), opening).union(problems)
+
+    guess = _objections(contested, opening)
     while True:
-        better = materialize(_verdicts(open_statements, _replay(open_ledger, guess)))
-        if better.join(guess, ["write_id", "verdict", "committed"], "left_anti").isEmpty():
-            return replace_keys(first_guess, better, "write_id", better)
+        better = materialize(_replay(_with_verdicts(contested, certain.union(guess))))
+        if better.union(guess).groupBy(guess.columns).count().where("count = 1").isEmpty():
+            return _with_verdicts(statements, certain.union(better))
         guess = better
 
 
-def _replay(ledger: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The entries with ``met``, the count that each would find if these verdicts were right."""
-    applied = F.col("verdict") == "applied"
-    # The moves of a failed transaction are visible to its own later statements, then taken back.
-    phases = F.when(applied & ~F.col("committed"), F.lit([False, True])).otherwise(F.lit([False]))
-    moved = F.when(F.col("undo"), -F.col("moves")).when(applied, F.col("moves")).otherwise(0)
-    movements = (
-        lookup(ledger.where("contested"), verdicts.drop("reason"), "write_id")
-        .withColumn("undo", F.explode(phases))
-        .withColumn("moved", moved)
-    )
-    order = [COMMIT_ORDER, "undo", "write_id"]
-    contested = (
-        running_totals(movements, order, {"balance": F.col("moved")}, _ACCOUNT)
-        .where(~F.col("undo"))
-        .withColumn("met", F.col("opening") + F.col("balance") - F.col("moved"))
-    )
-    steady = ledger.where(~F.col("contested")).withColumn("met", F.col("opening"))
-    return steady.unionByName(contested.select(steady.columns))
+def _objections(entries: DataFrame, count_met: Column) -> DataFrame:
+    unmet = entries.where(F.col("needs_rows") != (count_met > 0))
+    return unmet.select("write_id", COMMIT_ORDER, "complaint", "skips")
 
 
-def _verdicts(statements: DataFrame, entries: DataFrame) -> DataFrame:
-    objections = (
-        entries.where(F.col("needs_rows") != (F.col("met") > 0))
-        .groupBy("write_id")
-        .agg(
-            F.min(F.when(F.col("skips"), F.col("reason"))).alias("skip"),
-            F.min(F.when(~F.col("skips"), F.col("reason"))).alias("failure"),
-        )
-    )
-    reason = F.coalesce(PROBLEM, "skip", "failure")
-    skipped = F.isnull(PROBLEM) & F.isnotnull("skip")
-    verdict = first_that_holds({"skipped": skipped, "failed": reason.isNotNull()}, "applied")
-    judged = statements.join(objections, "write_id", "left").select(
-        "write_id", COMMIT_ORDER, verdict.alias("verdict"), reason.alias("reason")
+def _with_verdicts(rows: DataFrame, objections: DataFrame) -> DataFrame:
+    """A statement that is skipped does not get as far as failing."""
+    skips, complaint = F.col("skips"), F.col("complaint")
+    verdicts = objections.groupBy("write_id", COMMIT_ORDER).agg(
+        F.when(F.bool_or(skips), "skipped").otherwise("failed").alias("verdict"),
+        F.coalesce(F.min(F.when(skips, complaint)), F.min(complaint)).alias("reason"),
     )
-    failures = judged.where(F.col("verdict") == "failed")
-    marked = mark_present(judged, failures, COMMIT_ORDER, "undone")
-    return marked.select("write_id", "verdict", "reason", (~F.col("undone")).alias("committed"))
+    judged = lookup(rows, verdicts, ["write_id", COMMIT_ORDER], "left").fillna("applied", "verdict")
+    return mark_present(judged, verdicts.where("verdict = 'failed'"), COMMIT_ORDER, "undone")
+
+
+def _replay(entries: DataFrame) -> DataFrame:
+    """The objections that the entries would raise if their present verdicts were right."""
+    applied, undo = F.col("verdict") == "applied", F.col("undo")
+    # The moves of a failed transaction are visible to its own later statements, then taken back.
+    phases = F.when(applied & F.col("undone"), F.lit([False, True])).otherwise(F.lit([False]))
+    moved = F.when(undo, -F.col("moves")).when(applied, F.col("moves")).otherwise(0)
+    movements = entries.withColumn("undo", F.explode(phases))
+    order = [COMMIT_ORDER, "undo", "write_id"]
+    summed = running_totals(movements, order, {"balance": moved}, _ACCOUNT)
+    return _objections(summed.where(~undo), F.col("opening") + F.col("balance") - moved)
 
 
 def _ledger(statements: DataFrame, stored: Stored) -> DataFrame:

@@ -78,10 +78,9 @@ def apply_log(store: Store, requests: DataFrame, stored: Stored) -> DataFrame:
     parsed = parse_statements(requests.distinct())
     parsed = materialize(parsed.select(*REQUEST_SCHEMA.names, *_DECIDING_INPUTS, PROBLEM))
     statements = materialize(_priced(parsed))
-    stands = F.col("committed") | (F.col("verdict") == "failed")
-    judged = statements.join(settle(statements, stored), "write_id").withColumn(
-        OUTCOME, F.when(stands, F.col("verdict")).otherwise("rolled_back")
-    )
+    rolled_back = F.col("undone") & (F.col("verdict") != "failed")
+    outcome = F.when(rolled_back, "rolled_back").otherwise(F.col("verdict"))
+    judged = settle(statements, stored).withColumn(OUTCOME, outcome)
     decided = materialize(_with_ids(judged, parsed, stored))
     tables = _tables_after(decided.where(F.col(OUTCOME) == "applied"), stored)
     inserted_id = F.when(F.col("verb") == "INSERT", F.col(NEW_ID)).alias(NEW_ID)
