@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, exact, frame, record, rows, write_export
 from tillwater.learning import deliveries, loyalty, queries, recommender, returns
+from tillwater.learning.reviews import clauses
 from tillwater.model.shop import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SHIPPING
 from tillwater.operators.frames import literal_frame
 from tillwater.session import concurrently
@@ -226,6 +227,13 @@ def test_recommendations_match_the_best_sellers_and_vary_more(spark, shop):
     assert len({product for _, product in found}) >= 2 * len({product for _, product in baseline})
 
 
+def test_clauses_lose_their_case_punctuation_and_repeats(spark):
+    # The review is made up for the test.
+    text = F.lit(' "Broke" -- (fast), ,Awful  smell…BROKE fast! 届きました 😠 ')
+    found = spark.range(1).select(clauses(text)).first()[0]
+    assert found == ["broke fast", "awful smell", "届きました 😠"]
+
+
 def test_complaints_are_grouped_by_theme_and_praise_is_left_out(spark, tmp_path):
     # The reviews are made up for the test.
     texts = [

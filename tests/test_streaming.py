@@ -1,11 +1,13 @@
 """Every delivery of files is followed by a run that starts anew from the saved progress."""
 
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.small_shop import GOLD_ROWS, HISTORY, order
 from tests.support import at, frame, record, request, rows, write_parquet
@@ -93,6 +95,15 @@ def test_a_placement_counts_once_in_each_of_its_four_windows_however_late(delive
     assert rows(rates)[:-4] == [(at(minutes=start), at(1, minutes=start), n) for start, n in counts]
 
 
+def test_a_batch_that_failed_before_it_was_published_counts_at_the_restart(deliver):
+    def crash(draft, batch):
+        raise OSError("the lake is down")
+
+    with pytest.raises(StreamingQueryException, match="the lake is down"):
+        deliver(replace(orders.rate_stream(), apply=crash), orders=[placed(1, 0), placed(1, 0)])
+    assert rows(deliver(orders.rate_stream()), "orders_placed") == [(1,)] * 4
+
+
 def test_a_late_placement_joins_two_sessions_and_a_replay_adds_nothing(deliver, store):
     apart = [placed(1, 0), placed(2, 60), placed(3, 90.001), placed(4, 30, customer_id=2)]
     assert orders.bursts(deliver(orders.session_stream(), orders=apart)).isEmpty()

@@ -25,10 +25,21 @@ MIN_COMPLAINT_REVIEWS = 2
 MIN_COMPLAINT_LIFT = 2.0
 CLAUSES_PER_LABEL = 3
 
+_LETTERS = r"\p{L}\p{M}\p{N}"
+_SYMBOLS = r"\p{So}"
+_CLAUSE_ENDS = r",.;:!?…。、\n"
+
 
 def words(text: Column | str) -> Column:
     """The lower-case words of a text in any script. A symbol, such as an emoji, is a word too."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+|\p{So}"), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[{_LETTERS}]+|{_SYMBOLS}"), 0)
+
+
+def clauses(text: Column | str) -> Column:
+    """The distinct clauses of a text, in lower case and without punctuation."""
+    plain = F.regexp_replace(F.lower(text), f"[^{_LETTERS}{_SYMBOLS}{_CLAUSE_ENDS}]+", " ")
+    found = F.split(F.trim(plain), f" ?[{_CLAUSE_ENDS}][ {_CLAUSE_ENDS}]*")
+    return F.array_remove(F.array_distinct(found), "")
 
 
 def ratings_from_text(reviews: DataFrame, cutoff: datetime) -> DataFrame:
@@ -58,15 +69,9 @@ def complaint_topics(reviews: DataFrame, products: DataFrame, topics: int) -> Da
     Reviews are cut into clauses. Those typical of low ratings are clustered by their wording, and
     a topic is labelled with its commonest clauses. A review can raise several topics.
     """
-    clauses = F.transform(
-        F.split("review_text", r"[,.;:!?…。、\n]+"), lambda clause: F.array_join(words(clause), " ")
-    )
     written = _written(reviews).withColumn("low", F.col("rating") <= LOW_RATING)
-    mentions = materialize(
-        written.withColumn("clause", F.explode(F.array_distinct(clauses)))
-        .where(F.col("clause") != "")
-        .select("review_id", "product_id", "low", "clause")
-    )
+    clause = F.explode(clauses("review_text")).alias("clause")
+    mentions = materialize(written.select("review_id", "product_id", "low", clause))
     clustered = _cluster(_complaints(written, mentions), topics)
     per_product = (
         lookup(mentions.where("low"), clustered.select("clause", "topic"), "clause")
@@ -100,9 +105,9 @@ def _labels(clustered: DataFrame) -> DataFrame:
     return commonest.groupBy("topic").agg(F.array_join(in_order, " / ").alias("label"))
 
 
-def _cluster(clauses: DataFrame, topics: int) -> DataFrame:
+def _cluster(complaints: DataFrame, topics: int) -> DataFrame:
     """Add a ``topic`` to distinct clauses, such that those with rare words in common share one."""
-    split = materialize(clauses).withColumn("words", F.split("clause", " "))
+    split = materialize(complaints).withColumn("words", F.split("clause", " "))
     if split.isEmpty():
         return split.drop("words").withColumn("topic", F.lit(0))
     stages = [
@@ -113,4 +118,4 @@ def _cluster(clauses: DataFrame, topics: int) -> DataFrame:
         KMeans(k=topics, weightCol="low", predictionCol="topic", solver="row", seed=1),
     ]
     model = Pipeline(stages=stages).fit(split)
-    return materialize(model.transform(split).select(*clauses.columns, "topic"))
+    return materialize(model.transform(split).select(*complaints.columns, "topic"))

@@ -1,8 +1,7 @@
 """The constraints that the tables declare, checked on stored rows.
 
 Every check takes the current rows of some tables and returns one row per table and column that
-has a rule of its kind, with ``rows_checked``, ``violations`` and ``passed``. A table is scanned
-once per check, however many of its columns have rules.
+has a rule of its kind, with ``rows_checked``, ``violations`` and ``passed``.
 """
 
 from collections.abc import Callable, Mapping
@@ -135,17 +134,20 @@ def _count_breaches(tables: Tables, rules: Rules, breaks: Measure) -> DataFrame:
 
 
 def _count_values(tables: Tables, rules: Rules, value: Measure) -> DataFrame:
-    """The ``count`` of each ``value`` under each rule."""
-    cells = (
+    """Under each rule, the ``count`` of each stored value, which is shown as its ``value``."""
+    return union_all(
         tables[table]
-        .select(
+        .groupBy(field.name)
+        .agg(
             F.lit(table.name).alias("table_name"),
-            *(value(field, F.col(field.name)).alias(field.name) for field in fields),
+            F.lit(field.name).alias("column_name"),
+            value(field, F.col(field.name)).alias("value"),
+            F.count("*").alias("count"),
         )
-        .unpivot("table_name", None, "column_name", "value")
+        .drop(field.name)
         for table, fields in rules.items()
+        for field in fields
     )
-    return union_all(cells).groupBy(*_RULE, "value").count()
 
 
 def _report(rules: Rules, counted: DataFrame, **findings: Column) -> DataFrame:

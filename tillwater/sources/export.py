@@ -65,7 +65,7 @@ class Export:
         """One row per id as the database knows it: from the copy if there is one."""
         return self.scan(table) if table in COPIED_TABLES else self.current(table)
 
-    def mentions(self, table: Table) -> DataFrame:
+    def known(self, table: Table) -> DataFrame:
         """Like ``stored``, but with a history left unreduced, for jobs that only need its ids."""
         return self.scan(table) if table in COPIED_TABLES else self.history(table)
 

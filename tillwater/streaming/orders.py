@@ -20,7 +20,7 @@ from tillwater.plans.silver import SIGN, merge_changes, merge_into_silver
 from tillwater.session import together
 from tillwater.sources.sliced import open_slices
 from tillwater.sources.store import Draft
-from tillwater.streaming.runner import Frames, StreamJob, rows_of, side_by_side
+from tillwater.streaming.runner import Frames, StreamJob, first_arrivals, rows_of, side_by_side
 
 OPEN_STATUSES = ("PENDING", "PROCESSING", "SHIPPED")
 
@@ -31,22 +31,21 @@ def rate_stream(window: str = "1 hour", step: str = "15 minutes") -> StreamJob:
     """Keeps ``order_rate``: the number of placements in sliding windows."""
     output = "order_rate"
 
-    def count_windows(streams: Frames) -> DataFrame:
-        return (
-            streams[ORDERS.name]
-            .select("order_id", "created_at")
-            .distinct()
-            .groupBy(F.window("created_at", window, step))
-            .count()
-            .select("window.start", "window.end", "count")
-            .toDF("window_start", "window_end", "orders_placed")
+    def new_placements(streams: Frames) -> DataFrame:
+        return first_arrivals(streams[ORDERS.name].select("order_id", "created_at"))
+
+    def add_to_windows(draft: Draft, placements: DataFrame) -> None:
+        bounds = ["window_start", "window_end"]
+        counts = (
+            placements.select(F.window("created_at", window, step))
+            .select("window.start", "window.end", F.lit(1))
+            .toDF(*bounds, "orders_placed")
         )
+        stored = open_slices(draft, output, "window_start", counts)
+        total = F.sum("orders_placed").alias("orders_placed")
+        stored.replace(stored.rows.unionByName(counts).groupBy(bounds).agg(total))
 
-    def store_counts(draft: Draft, changed: DataFrame) -> None:
-        stored = open_slices(draft, output, "window_start", changed)
-        stored.replace(replace_keys(stored.rows, changed, "window_start", changed))
-
-    return StreamJob(_ORDERS_ONLY, output, count_windows, store_counts)
+    return StreamJob(_ORDERS_ONLY, output, new_placements, add_to_windows)
 
 
 def session_stream(max_gap: timedelta = timedelta(minutes=30)) -> StreamJob:
@@ -58,9 +57,9 @@ def session_stream(max_gap: timedelta = timedelta(minutes=30)) -> StreamJob:
     output = "order_sessions"
 
     def new_placements(streams: Frames) -> DataFrame:
-        placements = streams[ORDERS.name].select("order_id", "customer_id", "created_at").distinct()
+        placements = streams[ORDERS.name].select("order_id", "customer_id", "created_at")
         at = F.col("created_at")
-        return placements.select(
+        return first_arrivals(placements).select(
             "customer_id", at.alias("first_at"), at.alias("last_at"), F.lit(1).alias("events")
         )
 

@@ -30,6 +30,21 @@ def rows_of(batch: DataFrame, name: str) -> DataFrame:
     return batch.where(F.isnotnull(name)).select(f"{name}.*")
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first appears.
+
+    Spark's own deduplication would send every copy of a row to one task. This aggregation combines
+    them before the shuffle. In a stream the current time is that of the batch, also in a replay.
+    """
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(stream.columns)
+        .agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A job that keeps the table ``output`` current.

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwater.functions.times import utc_hour
 from tillwater.model.requests import REQUEST_SCHEMA
+from tillwater.operators.frames import union_all
+from tillwater.scratch import materialized
 from tillwater.session import together
 from tillwater.sources.store import Draft
 from tillwater.streaming.runner import Frames, StreamJob
@@ -20,29 +22,39 @@ _COUNTS = ["valid_statements", "invalid_statements"]
 
 def validation_stream() -> StreamJob:
     """Keeps the valid statements, the others with a reason, and hourly counts of both."""
-    return StreamJob({REQUESTS: REQUEST_SCHEMA}, HOURLY_COUNTS, _judged, _route)
+    return StreamJob({REQUESTS: REQUEST_SCHEMA}, HOURLY_COUNTS, _with_problems, _route)
 
 
-def _judged(streams: Frames) -> DataFrame:
-    """Each statement once, even if it is delivered again in a later batch, with its problem."""
-    judged = parse_statements(streams[REQUESTS].dropDuplicates(["write_id"]))
-    return judged.select(*REQUEST_SCHEMA.names, PROBLEM)
+def _with_problems(streams: Frames) -> DataFrame:
+    return parse_statements(streams[REQUESTS]).select(*REQUEST_SCHEMA.names, PROBLEM)
 
 
-def _route(draft: Draft, statements: DataFrame) -> None:
+def _route(draft: Draft, batch: DataFrame) -> None:
+    part = f"{len(draft.parts(ACCEPTED)):010d}"
+    with materialized(_not_routed_yet(draft, batch)) as statements:
+        together(
+            draft.spark,
+            lambda: draft.put_part(ACCEPTED, part, valid(statements).drop(PROBLEM)),
+            lambda: draft.put_part(REJECTED, part, rejected(statements)),
+            lambda: draft.replace(HOURLY_COUNTS, _counts_after(draft, statements)),
+        )
+
+
+def _not_routed_yet(draft: Draft, batch: DataFrame) -> DataFrame:
+    """Each new statement once. Write ids rise, so the scan for repeats skips the older files."""
+    tables = (draft.read_or_empty(name, REQUEST_SCHEMA) for name in (ACCEPTED, REJECTED))
+    routed = union_all(table.select("write_id") for table in tables)
+    recent = routed.where(F.col("write_id") >= batch.select(F.min("write_id")).scalar())
+    return batch.distinct().join(recent, "write_id", "left_anti")
+
+
+def _counts_after(draft: Draft, statements: DataFrame) -> DataFrame:
     is_valid = F.isnull(PROBLEM)
     tallies = statements.select(
         utc_hour("issued_at"), "table_name", "verb", is_valid.cast("long"), (~is_valid).cast("long")
     ).toDF(*_GROUP, *_COUNTS)
-    counts = (
+    return (
         tallies.unionByName(draft.read_or_empty(HOURLY_COUNTS, tallies.schema))
         .groupBy(_GROUP)
         .agg(*(F.sum(name).alias(name) for name in _COUNTS))
     )
-    part = f"{len(draft.parts(ACCEPTED)):010d}"
-    together(
-        draft.spark,
-        lambda: draft.put_part(ACCEPTED, part, valid(statements).drop(PROBLEM)),
-        lambda: draft.put_part(REJECTED, part, rejected(statements)),
-        lambda: draft.replace(HOURLY_COUNTS, counts),
-    )

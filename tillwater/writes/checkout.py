@@ -25,8 +25,7 @@ from tillwater.operators.joins import lookup
 from tillwater.operators.ranking import number_rows
 from tillwater.scratch import materialize, materialized
 from tillwater.sources.store import Store
-from tillwater.writes.deletes import Stored
-from tillwater.writes.statements import NEW_ID, PROBLEM, is_kind, read_statements
+from tillwater.writes.statements import NEW_ID, PROBLEM, Stored, is_kind, read_statements
 
 QUARANTINE = "quarantined_checkouts"
 

@@ -20,8 +20,7 @@ from tillwater.operators.frames import union_all
 from tillwater.operators.joins import lookup, mark_present
 from tillwater.operators.ranking import running_totals
 from tillwater.scratch import materialize
-from tillwater.writes.deletes import Stored
-from tillwater.writes.statements import PROBLEM, is_kind, valid
+from tillwater.writes.statements import PROBLEM, Stored, is_kind, valid
 
 COMMIT_ORDER = "commit_order"
 

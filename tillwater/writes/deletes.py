@@ -1,6 +1,6 @@
 """Deletes under the rules that the tables declare: restrict, cascade and set null."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,13 +14,10 @@ from tillwater.operators.joins import lookup
 from tillwater.scratch import materialize
 from tillwater.session import concurrently
 from tillwater.sources.store import Snapshot, Store
-from tillwater.writes.statements import is_kind
+from tillwater.writes.statements import Stored, is_kind
 
 REMOVED = "removed_rows"
 
-# Gives the rows that a table holds now.
-Stored = Callable[[Table], DataFrame]
-
 # Per table, the ids of the rows to delete, each with the ``issued_at`` of its statement.
 Deletions = Mapping[Table, DataFrame]
 

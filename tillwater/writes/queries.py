@@ -193,7 +193,7 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
     header = ["write_id", "txn_id", "table_name"]
     statements = export.write_requests().where(is_kind(*CHECKOUT_KINDS)).select(header).distinct()
     tables = [kind.table for kind in CHECKOUT_KINDS]
-    last_ids = {table: greatest_id(export.mentions(table), table.key) for table in tables}
+    last_ids = {table: greatest_id(export.known(table), table.key) for table in tables}
     numbered = checkout.with_serial_ids(statements, last_ids)
     return checkout.with_order_ids(numbered).select(*header, NEW_ID, "order_id")
 
@@ -244,7 +244,7 @@ def delivery_windows(spark: SparkSession, folder: str, slack_hours: int = 6) ->
 def accept_whole_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Accept or reject each checkout as a whole. Returns the outcomes."""
     export, store = Export(spark, folder), Store.temporary(spark)
-    return checkout.accept_checkouts(store, export.write_requests(), export.mentions)
+    return checkout.accept_checkouts(store, export.write_requests(), export.known)
 
 
 def delete_restrict(spark: SparkSession, folder: str) -> DataFrame:

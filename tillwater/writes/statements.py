@@ -1,7 +1,7 @@
 """Turning raw write requests into typed, validated statements. No bad value raises an error."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,9 @@ NEW_ID = "new_id"
 PROBLEM = "problem"
 REJECTED = "rejected_statements"
 
+# Gives the rows that a table holds before the statements are applied.
+Stored = Callable[[Table], DataFrame]
+
 
 def is_kind(*kinds: Kind) -> Column:
     """Is the request of one of these kinds? Table and verb must match exactly."""
