@@ -38,6 +38,12 @@ def test_returns_and_corrections_are_taken_back_and_repeats_change_nothing(store
         assert rows(gold_changes(old, refresh(store, landed))) == expected
 
 
+def test_gold_stays_right_when_another_job_has_replaced_silver(spark, store):
+    refresh(store, HISTORY)
+    store.publish({"orders": frame(spark, ORDERS.landed_schema, [order(4, "DELIVERED", 5)])})
+    assert rows(refresh(store, {})) == [(12, "Rug", 1, Decimal("7.00"))]
+
+
 def test_a_merge_reports_only_the_rows_that_came_and_went(spark, store):
     def merge(*images):
         landed = frame(spark, ORDERS.landed_schema, images)

@@ -33,24 +33,34 @@ PRODUCT_TOTALS = "product_totals"
 
 
 def refresh_gold(draft: Draft, landed: Mapping[Table, DataFrame]) -> None:
-    """Merge newly landed orders, items and products into Silver, and their effect into Gold."""
+    """Merge newly landed orders, items and products into Silver, and their effect into Gold.
+
+    The first time, and whenever another job has changed Silver, all of it is summed instead.
+    """
+    in_step = draft.notes(PRODUCT_TOTALS).get("silver") == _silver_version(draft)
     earlier_items = draft.read_or_empty(ORDER_ITEMS.name, ORDER_ITEMS.landed_schema)
     compared_orders, compared_items, _ = concurrently(
         draft.spark, lambda table: merge_into_silver(draft, table, landed[table]), GOLD_INPUTS
     )
+    orders = draft.read(ORDERS.name)
+    if not in_step:
+        sold = delivered_items(orders, draft.read(ORDER_ITEMS.name)).withColumn(SIGN, F.lit(1))
+        draft.replace(PRODUCT_PERFORMANCE, _store_totals(draft, sold))
+        return
+
     changes = _relevant_changes(
         merge_changes(compared_orders, landed[ORDERS], ORDERS),
         merge_changes(compared_items, landed[ORDER_ITEMS], ORDER_ITEMS),
     )
     with materialized(changes) as stored_changes:
-        moved = _moved_items(stored_changes, earlier_items, draft.read(ORDERS.name))
-        draft.replace(PRODUCT_TOTALS, _totals_after(draft, moved, landed[PRODUCTS]))
-
-    touched = draft.read(PRODUCT_TOTALS).where("touched")
-    sold = touched.where(F.col("items") > 0).drop("items", "touched")
-    rows = with_product_names(sold, draft.read(PRODUCTS.name))
-    stored = draft.read_or_empty(PRODUCT_PERFORMANCE, rows.schema)
-    draft.replace(PRODUCT_PERFORMANCE, replace_keys(stored, touched, "product_id", rows))
+        rows = _store_totals(
+            draft,
+            _moved_items(stored_changes, earlier_items, orders),
+            draft.read(PRODUCT_TOTALS).withColumn("touched", F.lit(False)),
+            landed[PRODUCTS].select("product_id", F.lit(True).alias("touched")),
+        )
+    gold, touched = draft.read(PRODUCT_PERFORMANCE), draft.read(PRODUCT_TOTALS).where("touched")
+    draft.replace(PRODUCT_PERFORMANCE, replace_keys(gold, touched, "product_id", rows))
 
 
 def gold_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -101,20 +111,18 @@ def _moved_items(changes: DataFrame, earlier_items: DataFrame, orders: DataFrame
     )
 
 
-def _totals_after(draft: Draft, moved: DataFrame, landed_products: DataFrame) -> DataFrame:
-    """The stored totals plus the signed items, with the products that this refresh ``touched``."""
+def _store_totals(draft: Draft, signed_items: DataFrame, *other_totals: DataFrame) -> DataFrame:
+    """Store the sum of the items and the other totals. Returns Gold for the touched products."""
     sign = F.col(SIGN)
-    amounts = moved.select(
+    amounts = signed_items.select(
         "product_id",
         sign.alias("items"),
         (sign * F.col("quantity")).alias("total_units_sold"),
         signed("total_price", sign).alias("total_revenue"),
+        F.lit(True).alias("touched"),
     )
-    changes = union_all([amounts, landed_products.select("product_id")], fill_missing=True)
-    stored = draft.read_or_empty(PRODUCT_TOTALS, amounts.schema)
-    return (
-        changes.withColumn("touched", F.lit(True))
-        .unionByName(stored.withColumn("touched", F.lit(False)))
+    totals = (
+        union_all([amounts, *other_totals], fill_missing=True)
         .groupBy("product_id")
         .agg(
             F.sum("items").alias("items"),
@@ -123,3 +131,11 @@ def _totals_after(draft: Draft, moved: DataFrame, landed_products: DataFrame) ->
             F.bool_or("touched").alias("touched"),
         )
     )
+    draft.replace(PRODUCT_TOTALS, totals)
+    draft.annotate(PRODUCT_TOTALS, silver=_silver_version(draft))
+    sold = draft.read(PRODUCT_TOTALS).where("touched AND items > 0").drop("items", "touched")
+    return with_product_names(sold, draft.read(PRODUCTS.name))
+
+
+def _silver_version(draft: Draft) -> list[str]:
+    return [draft.version(table.name) for table in GOLD_INPUTS]

@@ -11,6 +11,7 @@ together. Nothing is ever deleted. One application at a time may write to a stor
 """
 
 import copy
+import hashlib
 import json
 import posixpath
 import re
@@ -62,6 +63,11 @@ class Snapshot:
     def notes(self, name: str) -> dict:
         return dict(self._entries[name].notes) if name in self else {}
 
+    def version(self, name: str) -> str:
+        """A mark that changes whenever the table's files do."""
+        parts = self._entries[name].parts if name in self else {}
+        return hashlib.sha256(json.dumps(parts, sort_keys=True).encode()).hexdigest()
+
     def folders(self, name: str, parts: Collection[str] | None = None) -> list[str]:
         """The Parquet folders of a table, or of some of its parts, for any tool to read."""
         if name not in self:

@@ -4,6 +4,7 @@ Bronze repeats an order at every change. A placement is an order with its creati
 once however many rows repeat it.
 """
 
+from dataclasses import replace
 from datetime import timedelta
 from operator import itemgetter
 
@@ -118,11 +119,12 @@ def stall_stream(patience: timedelta = timedelta(days=7)) -> StreamJob:
     their own, so that only they are looked at as the clock advances.
     """
     output, open_orders = "stalled_orders", "open_orders"
+    states = replace(ORDERS, name="order_states")
     shown = ["order_id", "customer_id", "order_status", "updated_at"]
 
     def track(draft: Draft, batch: DataFrame) -> None:
         landed = batch.select(*shown, LANDED_AT)
-        changes = merge_changes(merge_into_silver(draft, ORDERS, landed), landed, ORDERS)
+        changes = merge_changes(merge_into_silver(draft, states, landed), landed, states)
         moved = changes.where(F.col(SIGN) > 0).select(shown)
         now_open = moved.where(F.col("order_status").isin(*OPEN_STATUSES))
         stored = draft.read_or_empty(open_orders, moved.schema)
