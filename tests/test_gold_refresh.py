@@ -4,7 +4,7 @@ from tests.small_shop import GOLD_ROWS, HISTORY, item, order, product
 from tests.support import frame, rows
 from tillwater.model.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillwater.plans.gold import GOLD_INPUTS, PRODUCT_PERFORMANCE
-from tillwater.plans.gold_refresh import gold_changes, refresh_gold
+from tillwater.plans.gold_refresh import PRODUCT_TOTALS, gold_changes, refresh_gold
 from tillwater.plans.silver import SIGN, merge_changes, merge_into_silver
 
 
@@ -36,6 +36,7 @@ def test_returns_and_corrections_are_taken_back_and_repeats_change_nothing(store
     ]
     for landed in (news, news, HISTORY):
         assert rows(gold_changes(old, refresh(store, landed))) == expected
+    assert rows(store.read(PRODUCT_TOTALS).where("NOT touched"), "product_id") == [(77,)]
 
 
 def test_gold_stays_right_when_another_job_has_replaced_silver(spark, store):
