@@ -211,7 +211,7 @@ def _source(spark: SparkSession, args: Namespace) -> Database | Export:
     if args.export:
         return Export(spark, args.export)
     options = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-    return Database(spark, args.jdbc_url, options, args.connections)
+    return Database(spark, args.jdbc_url, options, args.connections, args.namespace)
 
 
 def _extractor(spark: SparkSession, args: Namespace) -> Extractor:
@@ -255,6 +255,7 @@ def _parser() -> ArgumentParser:
         source.add_argument("--export", help="folder of exported tables")
         each.add_argument("--jdbc-options", type=Path, help="JSON file with user, password, ...")
         each.add_argument("--connections", type=int, default=8, help="per table")
+        each.add_argument("--namespace", help="database schema that holds the tables")
     for each in (daily, extract):
         each.add_argument("--lookback-seconds", type=_seconds, default=timedelta(0))
         each.add_argument("--fallback", help="where to save a batch that Bronze rejects")
