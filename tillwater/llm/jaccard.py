@@ -24,17 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.llm import shingles
-from tillwater.llm.rows import KEY, join_side, keyed
-from tillwater.llm.shingles import COUNTERS, Similarity, shingle_sets
+from tillwater.llm.rows import KEY, join_side, keyed, settle
+from tillwater.llm.shingles import COUNTERS, MARGIN_PERCENT, MARGIN_TOKENS, Similarity, shingle_sets
 from tillwater.llm.words import offsets_of, slices
 from tillwater.operators.graphs import connected_components
 from tillwater.operators.joins import lookup
-from tillwater.scratch import materialize
 
 # A cell holds about so many sets or so many tokens, whichever is reached first.
 CELL_SETS = 512
 CELL_TOKENS = 1 << 18
 
+_SIZE_CLASS_RATIO = 1.25
 _COUNTER_STRIPES = 64
 _TILES_PER_BATCH = 256
 
@@ -79,11 +79,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's key, ``n_shingles`` and ``n_links``, and the ``leader`` of its component."""
     crowding = rows.sparkSession.sparkContext.broadcast(_crowding(rows, similarity))
-    members = materialize(_describe(rows, crowding, similarity))
+    members = settle(_describe(rows, crowding, similarity))
     itself = F.struct(*KEY, "doc_id")
     by_set = members.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles")
     set_id, copies = F.min("row_id").alias("set_id"), F.count("*").alias("copies")
-    sets = materialize(by_set.agg(set_id, copies, F.min(itself).alias("first")))
+    sets = settle(by_set.agg(set_id, copies, F.min(itself).alias("first")))
 
     postings = _shared_postings(by_set.agg(set_id, F.first("prefix").alias("prefix")))
     cells = _cells(postings)
@@ -93,7 +93,7 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     found = _compare(tiles, _cell_contents(rows, needed, similarity), crowding, similarity)
 
     components = connected_components(found.select("set_id", "root"))
-    grouped = materialize(
+    grouped = settle(
         sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
         .join(found.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
         .select(
@@ -176,48 +176,55 @@ def _describe(rows: DataFrame, crowding: Broadcast, similarity: Similarity) -> D
 
 
 def _shared_postings(prefixes: DataFrame) -> DataFrame:
-    """Each ``token`` that has several ``holders``, with every such set and its ``place`` there."""
-    tokens = F.posexplode("prefix").alias("place", "token")
-    postings = prefixes.select("set_id", "n_shingles", tokens)
-    holders = postings.groupBy("token").agg(F.count("*").alias("holders"))
-    return materialize(lookup(postings, holders.where(F.col("holders") > 1), "token"))
+    """Each ``token`` that is in the prefix of several ``holders``, with every one of these sets."""
+    postings = prefixes.select("set_id", "n_shingles", F.explode("prefix").alias("token"))
+    # Counting the ids lets both sides of the join use the same shuffle of the prefixes.
+    holders = postings.groupBy("token").agg(F.count("set_id").alias("holders"))
+    return settle(lookup(postings, holders.where(F.col("holders") > 1), "token"))
 
 
 def _cells(postings: DataFrame) -> DataFrame:
-    """The ``cell`` of each set: that of its most widely held token, split by hash when full."""
-    weight = F.greatest(F.first("n_shingles") / CELL_TOKENS, F.lit(1 / CELL_SETS)).alias("weight")
-    anchor = F.max(F.struct("holders", "token")).token.alias("anchor")
-    anchored = postings.groupBy("set_id").agg(anchor, weight)
+    """The ``cell`` of each set, by its most widely held token and its size. Full ones are split."""
+    size = F.first("n_shingles")
+    weight = F.greatest(size / CELL_TOKENS, F.lit(1 / CELL_SETS)).alias("weight")
+    size_class = F.floor(F.log(_SIZE_CLASS_RATIO, size))
+    anchor = F.xxhash64(F.max(F.struct("holders", "token")), size_class).alias("anchor")
+    anchored = settle(postings.groupBy("set_id").agg(anchor, weight))
     splits = anchored.groupBy("anchor").agg(F.ceil(F.sum("weight")).alias("splits"))
     cell = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), F.col("splits"))).alias("cell")
-    return materialize(lookup(anchored, splits, "anchor").select("set_id", cell))
+    return settle(lookup(anchored, splits, "anchor").select("set_id", cell))
 
 
 def _tiles(postings: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of cells, ``left`` and ``right``, between which there may be a link.
+    """The pairs of cells, ``left`` and ``right``, whose prefixes meet often enough for a link.
 
-    If the first token that two sets share stands at ``place``, they share no more than the tokens
-    from there on. That bounds the size of a partner met through this token.
+    No two sets of the cells share more prefix tokens than the cells do. Their sizes are taken at
+    whichever end of the cells' ranges asks the least.
     """
-    size, percent = F.col("n_shingles"), similarity.percent
-    largest_partner = F.floor((size - F.col("place")) * (100 + percent) / percent) - size
-    index = (
+    index = settle(
         postings.join(cells, "set_id")
         .groupBy("token", "cell")
         .agg(
             F.count("*").alias("sets"),
-            F.min(size).alias("smallest"),
-            F.max(largest_partner).alias("largest_partner"),
+            F.min("n_shingles").alias("smallest"),
+            F.max("n_shingles").alias("largest"),
         )
-        .select("token", F.struct("cell", "sets", "smallest", "largest_partner").alias("left"))
+        .select("token", F.struct("cell", "sets", "smallest", "largest").alias("left"))
     )
-    left, right = F.col("left"), F.col("right")
-    return materialize(
+    left, right, percent = F.col("left"), F.col("right"), similarity.percent
+    larger = F.greatest(left.smallest, right.smallest)
+    by_margin = F.least(percent * larger, MARGIN_PERCENT * larger + 100 * MARGIN_TOKENS) / 100
+    rest = F.floor(F.greatest(left.largest, right.largest) * (percent - MARGIN_PERCENT) / 100)
+    in_all = percent * (left.smallest + right.smallest) / (100 + percent)
+    needed = F.greatest(by_margin, in_all - F.greatest(rest - MARGIN_TOKENS, F.lit(0)))
+    return settle(
         lookup(index, index.withColumnRenamed("left", "right"), "token")
         .where((left.cell < right.cell) | ((left.cell == right.cell) & (left.sets > 1)))
-        .where((left.smallest <= right.largest_partner) & (right.smallest <= left.largest_partner))
-        .select(left.cell.alias("left"), right.cell.alias("right"))
-        .distinct()
+        .where(100 * F.least(left.largest, right.largest) >= percent * larger)
+        .groupBy(left.cell.alias("left"), right.cell.alias("right"))
+        .agg((F.count("*") >= F.min(needed)).alias("may_link"))
+        .where("may_link")
+        .drop("may_link")
     )
 
 
@@ -229,7 +236,7 @@ def _cell_contents(rows: DataFrame, sets: DataFrame, similarity: Similarity) ->
             tokens = map(np.ndarray.tobytes, shingle_sets(batch["text"], similarity.shingle_words))
             yield batch.drop_columns("text").append_column("tokens", pa.array(tokens))
 
-    return materialize(
+    return settle(
         rows.join(join_side(sets.select("first.*", "cell", "set_id", "copies")), KEY)
         .select("cell", "set_id", "copies", "text")
         .mapInArrow(tokenize, "cell long, set_id long, copies long, tokens binary")
@@ -267,4 +274,4 @@ def _compare(
     with_both = lookup(with_left, contents.toDF("right", "right_sets"), "right")
     other_sets = F.when(F.col("left") != F.col("right"), F.col("right_sets")).alias("right_sets")
     loaded = with_both.select("left_sets", other_sets)
-    return materialize(loaded.mapInArrow(compare, "set_id long, root long, links long"))
+    return settle(loaded.mapInArrow(compare, "set_id long, root long, links long"))

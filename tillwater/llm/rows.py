@@ -13,6 +13,8 @@ KEY = ["id_key", "text_key"]
 BROADCAST_SETTING = "spark.tillwater.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def keyed(docs: DataFrame) -> DataFrame:
     """The input ``row``, its ``doc_id`` and ``KEY``, and its ``text`` as valid UTF-8, never null.
@@ -30,13 +32,28 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to shared storage, and free the shuffle files that went into them.
+
+    Spark would keep those until a garbage collection, so a job's disk would be the sum of its steps
+    rather than that of the largest.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(_CLEANUP_SETTING)
+    conf.set(_CLEANUP_SETTING, "true")
+    try:
+        return materialize(rows)
+    finally:
+        conf.set(_CLEANUP_SETTING, before)
+
+
 def join_side(rows: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
     """Store ``rows``, and mark them for broadcast if their measured size allows it.
 
     A larger side is joined through a shuffle, in which Spark splits hot keys. Spark's own switch
     to a broadcast would come only after it had shuffled the other side, which is the corpus.
     """
-    stored = materialize(rows)
+    stored = settle(rows)
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
     return F.broadcast(stored) if size <= limit else stored

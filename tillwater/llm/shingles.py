@@ -15,6 +15,10 @@ import pyarrow.compute as pc
 
 from tillwater.llm.words import Words, numbers, offsets_of, scramble, window_hashes
 
+# Prefixes are this much longer than it takes for those of linked sets to meet. They then have to
+# meet in several tokens, which a chance shingle or a quoted passage does not bring about.
+MARGIN_PERCENT, MARGIN_TOKENS = 2, 2
+
 COUNTERS = 1 << 20
 _TOKENS_PER_PRODUCT = 4096
 
@@ -31,16 +35,21 @@ class Similarity:
         if self.shingle_words < 1 or self.n_orders < 1 or not 0 < self.percent <= 100:
             raise ValueError(f"{self} is out of range")
 
+    def rest(self, sizes: np.ndarray | int) -> np.ndarray:
+        """How many tokens of a set lie behind its prefix: fewer than any partner must share."""
+        return np.maximum(sizes * (self.percent - MARGIN_PERCENT) // 100 - MARGIN_TOKENS, 0)
+
     def prefix(self, tokens: np.ndarray, order: int, crowding: np.ndarray) -> np.ndarray:
-        """A set's first tokens under one of the orders: one more than a partner of it can lack.
+        """A set's first tokens under one of the orders.
 
         Every order puts frequent shingles last. Among equals, order 0 puts long shingles first and
-        each further order has a permutation of its own. Linked sets' prefixes meet under all.
+        each further order has a permutation of its own. Under each, two sets share at most the
+        tokens common to their prefixes and the longer ``rest``.
         """
         if order:
             tokens = tokens[np.argsort(scramble(tokens, order))]
         rarest = np.argsort(crowding[counter_of(tokens)], kind="stable")
-        return tokens[rarest[: len(tokens) * (100 - self.percent) // 100 + 1]]
+        return tokens[rarest[: len(tokens) - self.rest(len(tokens))]]
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
@@ -101,11 +110,12 @@ def links(
     candidates = 100 * np.minimum(own, other) >= similarity.percent * np.maximum(own, other)
     if left is right:
         candidates = np.triu(candidates, 1)
+    needed = -(-similarity.percent * (own + other) // (100 + similarity.percent))
+    needed_in_prefixes = needed - similarity.rest(np.maximum(own, other))
     for order in range(similarity.n_orders):
         prefix = partial(similarity.prefix, order=order, crowding=crowding)
-        candidates &= shared(candidates, prefix) > 0
-    common = shared(candidates, lambda whole: whole)
-    return candidates & (100 * common >= similarity.percent * (own + other - common))
+        candidates &= shared(candidates, prefix) >= needed_in_prefixes
+    return candidates & (shared(candidates, lambda whole: whole) >= needed)
 
 
 def least_reachable(
