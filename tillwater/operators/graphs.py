@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.operators.joins import lookup
-from tillwater.scratch import materialize
+from tillwater.scratch import Passes
 
 
 def ancestors(nodes: DataFrame, key: str, parent: str) -> DataFrame:
@@ -15,10 +15,11 @@ def ancestors(nodes: DataFrame, key: str, parent: str) -> DataFrame:
     """
     known = nodes.select(F.col(key).alias("ancestor"))
     steps = nodes.select(F.col(key).alias("node"), F.col(parent).alias("ancestor"))
+    passes = Passes()
 
     def shortest(paths: DataFrame) -> DataFrame:
         least = F.min("distance").alias("distance")
-        return materialize(paths.groupBy("node", "ancestor").agg(least))
+        return passes.store(paths.groupBy("node", "ancestor").agg(least))
 
     paths = shortest(
         known.withColumns({"node": F.col("ancestor"), "distance": F.lit(0)}).unionByName(
@@ -48,9 +49,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def least_links(links: DataFrame) -> DataFrame:
         return links.groupBy("node").agg(F.min("link").alias("least"))
 
-    ends = edges.columns
+    ends, passes = edges.columns, Passes()
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("link"))
-    links = materialize(links.where(node != link).distinct())
+    links = passes.store(links.where(node != link).distinct())
     while not _is_star_forest(links):
         # Every link skips ahead to the least node that its target links to.
         ahead = lookup(links, least_links(links).withColumnRenamed("node", "link"), "link", "left")
@@ -59,7 +60,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = lookup(links, least_links(links), "node").select(
             F.when(link == least, node).otherwise(link).alias("node"), least.alias("link")
         )
-        links = materialize(links.distinct())
+        links = passes.store(links.distinct())
     return links.withColumnRenamed("link", "component")
 
 

@@ -54,9 +54,29 @@ def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterato
     try:
         yield _write_and_read(rows, folder, spark)
     finally:
-        filesystem, path = resolve(spark, folder)
-        filesystem.delete(path, True)
-        filesystem.cancelDeleteOnExit(path)
+        _free(spark, folder)
+
+
+class Passes:
+    """The working copy of a loop. Storing a pass frees the one before, which it must supersede."""
+
+    def __init__(self):
+        self._folder = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark, earlier = rows.sparkSession, self._folder
+        self._folder = new_folder(spark)
+        stored = _write_and_read(rows, self._folder, spark)
+        if earlier:
+            _free(spark, earlier)
+        return stored
+
+
+def _free(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``new_folder`` made."""
+    filesystem, path = resolve(spark, folder)
+    filesystem.delete(path, True)
+    filesystem.cancelDeleteOnExit(path)
 
 
 def _write_and_read(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
