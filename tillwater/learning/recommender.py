@@ -1,129 +1,119 @@
 """Recommending products that a customer has not bought yet.
 
-A product's score for a customer is its share of all purchases, plus the mean pull towards it of the
-products that the customer owns. One product pulls towards another if that is bought next to it more
-often than its share would suggest. Most scores are thus the bare share, and the best products are
-found exactly among those that are pulled and the most popular unowned ones, without ever scoring
-every product for every customer.
+Customers are divided into segments of similar taste, and a product's score for a customer is its
+share of the purchases in their segment. Every purchase counts, and every step is a sum over them,
+so the work is linear and no task ever holds a whole account. The best unowned products are found
+exactly from each segment's ranking, without scoring every product for every customer.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.operators.frames import union_all
 from tillwater.operators.joins import lookup
 from tillwater.operators.ranking import running_totals
 from tillwater.operators.versions import top_per_key
-from tillwater.scratch import materialize
+from tillwater.scratch import Passes, materialize
 
-# Purchases are next to each other if at most this many places apart in a customer's history.
-NEIGHBOURHOOD = 2
-# A longer history is dealt into strands of about this length, so no task gets a whole hot account.
-STRAND_LENGTH = 10_000
-# The model has no pull below these two. A product's pulls add up to less than 1, so the second also
-# bounds how many it can have.
-MIN_MEETINGS = 2
-MIN_PULL = 0.005
-# Imagined observations that keep thin evidence from counting in full.
-PRIOR_MEETINGS = 40
-PRIOR_PURCHASES = 2
+SEGMENTS = 24
+TASTE_DIMENSIONS = 16
+TASTE_PASSES = 3
+# Imagined purchases, spread like everybody's, that keep a small segment from counting in full.
+PRIOR_PURCHASES = 300
 
 
 def purchases_before(orders: DataFrame, items: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each customer and product joined by an order that was not cancelled, with the first time."""
+    """Each customer and product joined by an order that was not cancelled."""
     placed = orders.where((F.col("order_status") != "CANCELLED") & (F.col("created_at") < cutoff))
-    buyers = placed.select("order_id", "customer_id", F.col("created_at").alias("bought_at"))
-    return (
-        lookup(items, buyers, "order_id")
-        .groupBy("customer_id", "product_id")
-        .agg(F.min("bought_at").alias("bought_at"))
-    )
+    bought = lookup(items, placed.select("order_id", "customer_id"), "order_id")
+    return bought.select("customer_id", "product_id").distinct()
 
 
-def recommend(purchases: DataFrame, count: int) -> DataFrame:
+def recommend(purchases: DataFrame, count: int, segments: int = SEGMENTS) -> DataFrame:
     """Each customer's ``count`` best unowned products; fewer only if no more were ever bought."""
     purchases = materialize(purchases)
-    customers = purchases.groupBy("customer_id").agg(F.count("*").alias("owned"))
-    histories = lookup(purchases, customers, "customer_id")
-    popularity = materialize(_popularity(purchases))
-
-    pair = ["customer_id", "product_id"]
-    pulled = lookup(histories, _pulls(histories, popularity), "product_id").select(
-        "customer_id",
-        F.col("target").alias("product_id"),
-        (F.col("pull") / (F.col("owned") + PRIOR_PURCHASES)).alias("pull"),
-    )
-    popular = _popular_candidates(customers, histories, popularity, count)
-    owned = purchases.select(*pair, F.lit(True).alias("is_owned"))
-    candidates = (
-        union_all([pulled, popular, owned], fill_missing=True)
-        .groupBy(pair)
-        .agg(F.zeroifnull(F.sum("pull")).alias("pull"), F.count("is_owned").alias("is_owned"))
-        .where(F.col("is_owned") == 0)
-    )
-    # Rounding keeps the order in which pulls were added from deciding a tie.
-    scored = lookup(candidates, popularity, "product_id").withColumn(
-        "score", F.round(F.col("share") + F.col("pull"), 14)
-    )
-    best_first = [F.desc("score"), "product_id"]
-    best = top_per_key(scored, ["customer_id"], best_first, count, "recommendation_rank")
-    return best.select("customer_id", "recommendation_rank", "product_id", "score")
+    return best_in_segment(purchases, taste_segments(purchases, segments), count)
 
 
-def _popularity(purchases: DataFrame) -> DataFrame:
-    """Each product's ``buyers``, its ``place`` by them, and its ``share`` of all purchases."""
-    buyers = F.col("buyers")
-    ranked = running_totals(
-        purchases.groupBy("product_id").agg(F.count("*").alias("buyers")),
-        [buyers.desc(), "product_id"],
-        {"place": F.lit(1), "purchases": buyers},
-    )
-    share = buyers / F.col("purchases_total")
-    return ranked.select("product_id", buyers, "place", share.alias("share"))
-
-
-def _pulls(histories: DataFrame, popularity: DataFrame) -> DataFrame:
-    shuffled = F.xxhash64("customer_id", "product_id")
-    strand = F.pmod(shuffled, F.ceil(F.col("owned") / STRAND_LENGTH))
-    history = Window.partitionBy("customer_id", strand).orderBy("bought_at", shuffled)
-    nearby = (
-        F.lead("product_id", step).over(history)
-        for step in range(-NEIGHBOURHOOD, NEIGHBOURHOOD + 1)
-        if step
-    )
-    meetings = (
-        histories.withColumn("nearby", F.array(*nearby))
-        .select("product_id", F.explode("nearby").alias("target"))
-        .dropna(subset="target")
-        .groupBy("product_id", "target")
-        .count()
-        .where(F.col("count") >= MIN_MEETINGS)
+def tastes(purchases: DataFrame) -> DataFrame:
+    """Each customer's ``taste``: a point that lies near those of customers who buy alike.
+
+    Products start at random points. Customers then move to the mean of their products, and products
+    to the mean of their buyers, a few times over. Chance differences fade fast under this, and
+    those between groups of customers slowly (Lin and Cohen, "Power Iteration Clustering", 2010).
+    """
+    axes = [f"axis_{number}" for number in range(TASTE_DIMENSIONS)]
+    means = [F.avg(axis).alias(axis) for axis in axes]
+    passes = Passes()
+
+    def by_customer(points: DataFrame) -> DataFrame:
+        return passes.store(points.groupBy("customer_id").agg(F.count("*").alias("owned"), *means))
+
+    start = {axis: F.xxhash64("product_id", F.lit(axis)) / 2.0**63 for axis in axes}
+    customers = by_customer(purchases.withColumns(start))
+    for _ in range(TASTE_PASSES):
+        products = lookup(purchases, customers, "customer_id").groupBy("product_id").agg(*means)
+        customers = by_customer(lookup(purchases, products, "product_id"))
+    owned = F.col("owned")
+    centre = customers.agg(*(F.sum(owned * F.col(axis)) / F.sum(owned) for axis in axes)).first()
+    offsets = (F.col(axis) - (middle or 0.0) for axis, middle in zip(axes, centre))
+    return customers.select("customer_id", F.array(*offsets).alias("taste"))
+
+
+def taste_segments(purchases: DataFrame, segments: int) -> DataFrame:
+    """Each customer's ``segment``, numbered from 0, by the direction of their taste."""
+    points = tastes(purchases).withColumn("taste", array_to_vector("taste"))
+    if points.isEmpty():
+        return points.select("customer_id", F.lit(0).alias("segment"))
+    directions = Normalizer(inputCol="taste", outputCol="features").transform(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    means = KMeans(k=segments, maxIter=10, predictionCol="segment", solver="row", seed=1)
+    return materialize(means.fit(directions).transform(directions).select("customer_id", "segment"))
+
+
+def best_in_segment(purchases: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """For each customer, the ``count`` unowned products that rank highest in their ``segment``.
+
+    Each of those lies at most ``count`` places after the top of the ranking or after an owned
+    product, and no further down than ``count`` plus the number owned.
+    """
+    bought = lookup(purchases, members, "customer_id")
+    ranking = materialize(_ranking(bought, (members.agg(F.max("segment")).first()[0] or 0) + 1))
+    owned = materialize(lookup(bought, ranking.drop("score"), ["segment", "product_id"]))
+
+    place, spot = F.col("place"), ["customer_id", "segment", "place"]
+    sizes = purchases.groupBy("customer_id").agg(F.count("*").alias("size"))
+    free = (
+        lookup(owned, sizes, "customer_id")
+        .where(place < F.col("size") + count)
+        .select(spot)
+        .union(members.select("customer_id", "segment", F.lit(0)))
+        .withColumn("place", F.explode(F.sequence(place + 1, place + count)))
+        .distinct()
+        .join(owned, spot, "left_anti")
     )
-    shares = popularity.select(F.col("product_id").alias("target"), "share")
-    chances = 2 * NEIGHBOURHOOD * F.col("buyers") + PRIOR_MEETINGS
-    return (
-        lookup(meetings, popularity.select("product_id", "buyers"), "product_id")
-        .transform(lookup, shares, "target")
-        .select("product_id", "target", (F.col("count") / chances - F.col("share")).alias("pull"))
-        .where(F.col("pull") >= MIN_PULL)
+    best = top_per_key(free, ["customer_id"], [place], count, "recommendation_rank")
+    return lookup(best, ranking, ["segment", "place"]).select(
+        "customer_id", "recommendation_rank", "product_id", "score"
     )
 
 
-def _popular_candidates(
-    customers: DataFrame, histories: DataFrame, popularity: DataFrame, count: int
-) -> DataFrame:
-    """Products that include each customer's ``count`` most popular unowned ones.
-
-    Each of those lies at most ``count`` places after the top of the list or after an owned product,
-    and no further down than ``count`` plus the number owned.
-    """
-    place = F.col("place")
-    owned = lookup(histories, popularity, "product_id").where(place < F.col("owned") + count)
-    places = (
-        owned.select("customer_id", place)
-        .union(customers.select("customer_id", F.lit(0)))
-        .withColumn("place", F.explode(F.sequence(place + 1, place + count)))
+def _ranking(bought: DataFrame, segments: int) -> DataFrame:
+    """The ``place`` and ``score`` of every product that was ever bought, in every segment."""
+    counts = (F.count_if(F.col("segment") == number) for number in range(segments))
+    prior = F.count("*") * PRIOR_PURCHASES / max(bought.count(), 1)
+    weight = F.col("buyers") + F.col("prior")
+    ranked = running_totals(
+        bought.groupBy("product_id")
+        .agg(F.array(*counts).alias("counts"), prior.alias("prior"))
+        .select("product_id", "prior", F.posexplode("counts").alias("segment", "buyers")),
+        [weight.desc(), "product_id"],
+        {"place": F.lit(1), "purchases": F.col("buyers")},
+        ["segment"],
     )
-    return lookup(places, popularity, "place").select("customer_id", "product_id")
+    score = weight / (F.col("purchases_total") + PRIOR_PURCHASES)
+    return ranked.select("segment", "product_id", "place", score.alias("score"))
