@@ -4,16 +4,16 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import islice, permutations
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.support import at, exact, frame, record, rows, write_export
 from tillwater.learning import deliveries, loyalty, queries, recommender, returns
-from tillwater.learning.reviews import clauses
 from tillwater.model.shop import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, REVIEWS, SHIPPING
 from tillwater.operators.frames import literal_frame
 from tillwater.session import concurrently
@@ -175,42 +175,37 @@ def test_every_customer_gets_ten_new_products_if_there_are_that_many(spark, expo
     concurrently(spark, check, exports)
 
 
-def test_recommendations_equal_scoring_every_product_for_every_customer(spark):
+def test_recommendations_equal_a_dense_model_also_for_a_huge_account(spark):
     rng = random.Random(1)
-    lengths = [1, 2, 3, 5, 8, 13] * 8 + [55, 60]
-    histories = [rng.sample(range(max(length, rng.choice([15, 60]))), length) for length in lengths]
-    buyers = Counter(product for history in histories for product in history)
-    share = {product: count / buyers.total() for product, count in buyers.items()}
-    meetings = Counter(
-        (history[here], history[there])
-        for history in histories
-        for here, there in permutations(range(len(history)), 2)
-        if abs(here - there) <= recommender.NEIGHBOURHOOD
-    )
-
-    def pull(owned: int, target: int) -> float:
-        chances = 2 * recommender.NEIGHBOURHOOD * buyers[owned] + recommender.PRIOR_MEETINGS
-        excess = meetings[owned, target] / chances - share[target]
-        counts = meetings[owned, target] >= recommender.MIN_MEETINGS
-        return excess if counts and excess >= recommender.MIN_PULL else 0
-
+    products, count = 10_050, 10
+    histories = [
+        rng.sample(range(start, start + 30), rng.randint(1, 13)) for start in (0, 20, 50) * 16
+    ] + [rng.sample(range(products), 10_020), list(range(3, products))]
+    owns = np.array([np.isin(np.arange(products), history) for history in histories], float)
+    listed = [(customer, each) for customer, history in enumerate(histories) for each in history]
+    bought = literal_frame(spark, listed, "customer_id long, product_id long")
+
+    def start(product: int, axis: int) -> float:
+        seed = xxhash.xxh64_intdigest(product.to_bytes(8, "little"), 42)
+        return int.from_bytes(xxhash.xxh64_digest(b"axis_%d" % axis, seed), signed=True) / 2**63
+
+    axes = range(recommender.TASTE_DIMENSIONS)
+    points = np.array([[start(product, axis) for axis in axes] for product in range(products)])
+    for _ in range(recommender.TASTE_PASSES + 1):
+        tastes = owns @ points / owns.sum(1)[:, None]
+        points = owns.T @ tastes / owns.sum(0).clip(1)[:, None]
+    found = [taste for _, taste in rows(recommender.tastes(bought))]
+    assert np.allclose(found, tastes - np.average(tastes, 0, owns.sum(1)), rtol=0, atol=1e-12)
+
+    members = recommender.taste_segments(bought, 4)
+    segments = np.array([segment for _, segment in rows(members)])
+    prior = owns.sum(0) * recommender.PRIOR_PURCHASES / owns.sum()
     expected = []
-    for customer, history in enumerate(histories):
-        weight = 1 / (len(history) + recommender.PRIOR_PURCHASES)
-        scores = {
-            target: round(share[target] + weight * sum(pull(own, target) for own in history), 14)
-            for target in share.keys() - history
-        }
-        best = sorted(scores, key=lambda target: (-scores[target], target))[:10]
-        expected += [(customer, rank, target) for rank, target in enumerate(best, 1)]
-
-    listed = [
-        (customer, product, at(place))
-        for customer, history in enumerate(histories)
-        for place, product in enumerate(history)
-    ]
-    bought = literal_frame(spark, listed, "customer_id long, product_id long, bought_at timestamp")
-    assert rows(recommender.recommend(bought, 10).drop("score")) == expected
+    for customer, segment in enumerate(segments):
+        ranking = np.argsort(-(owns[segments == segment].sum(0) + prior), kind="stable")
+        best = ranking[(owns[customer, ranking] == 0) & (prior[ranking] > 0)][:count]
+        expected += [(customer, rank, product) for rank, product in enumerate(best, 1)]
+    assert rows(recommender.best_in_segment(bought, members, count).drop("score")) == expected
 
 
 def test_recommendations_match_the_best_sellers_and_vary_more(spark, shop):
@@ -227,11 +222,16 @@ def test_recommendations_match_the_best_sellers_and_vary_more(spark, shop):
     assert len({product for _, product in found}) >= 2 * len({product for _, product in baseline})
 
 
-def test_clauses_lose_their_case_punctuation_and_repeats(spark):
-    # The review is made up for the test.
-    text = F.lit(' "Broke" -- (fast), ,Awful  smell…BROKE fast! 届きました 😠 ')
-    found = spark.range(1).select(clauses(text)).first()[0]
-    assert found == ["broke fast", "awful smell", "届きました 😠"]
+def test_complaints_that_never_repeat_word_for_word_all_get_their_topic(spark, tmp_path):
+    # The reviews are made up for the test.
+    forms = ["The lid arrived cracked after {} days", "the shirt runs {} sizes too small"]
+    reviews = [
+        record(REVIEWS, key, product_id=key % 2, review_text=forms[key % 2].format(key))
+        for key in range(200)
+    ] + [record(REVIEWS, 200, product_id=2, review_text="?!")]
+    found = queries.review_complaint_topics(spark, write_export(tmp_path, src_reviews=reviews), 2)
+    assert rows(found, "product_id", "reviews") == [(0, 100), (1, 100), (2, 1)]
+    assert rows(found.where("product_id < 2"), "topic") == [(0,), (1,)]
 
 
 def test_complaints_are_grouped_by_theme_and_praise_is_left_out(spark, tmp_path):
@@ -253,9 +253,9 @@ def test_complaints_are_grouped_by_theme_and_praise_is_left_out(spark, tmp_path)
     )
     found = queries.review_complaint_topics(spark, export, topics=2)
     assert rows(found.drop("topic")) == [
-        ("arrived cracked / the lid arrived cracked", 8, 10, 1, 8),
-        ("runs far too small / runs too small", 8, 20, 2, 4),
-        ("runs far too small / runs too small", 8, None, 404, 4),
+        ("arrived / cracked / lid", 8, 10, 1, 8),
+        ("runs / small / too", 8, 20, 2, 4),
+        ("runs / small / too", 8, None, 404, 4),
     ]
 
 

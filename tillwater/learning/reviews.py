@@ -4,8 +4,10 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +22,12 @@ WORD_FEATURES = 2**15
 RIDGE_PENALTY = 0.02
 
 LOW_RATING = 2
-# A clause is a complaint if it recurs, and is this much likelier in low ratings than in others.
-MIN_COMPLAINT_REVIEWS = 2
-MIN_COMPLAINT_LIFT = 2.0
-CLAUSES_PER_LABEL = 3
+# The least weight of a word, for one that is no more common in low ratings than in others.
+NEUTRAL_WORD_WEIGHT = 0.02
+WORDS_PER_LABEL = 3
 
 _LETTERS = r"\p{L}\p{M}\p{N}"
 _SYMBOLS = r"\p{So}"
-_CLAUSE_ENDS = r",.;:!?…。、\n"
 
 
 def words(text: Column | str) -> Column:
@@ -35,13 +35,6 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(f"[{_LETTERS}]+|{_SYMBOLS}"), 0)
 
 
-def clauses(text: Column | str) -> Column:
-    """The distinct clauses of a text, in lower case and without punctuation."""
-    plain = F.regexp_replace(F.lower(text), f"[^{_LETTERS}{_SYMBOLS}{_CLAUSE_ENDS}]+", " ")
-    found = F.split(F.trim(plain), f" ?[{_CLAUSE_ENDS}][ {_CLAUSE_ENDS}]*")
-    return F.array_remove(F.array_distinct(found), "")
-
-
 def ratings_from_text(reviews: DataFrame, cutoff: datetime) -> DataFrame:
     """The ``predicted_rating`` of each written review from the cutoff on, learned before it.
 
@@ -66,21 +59,22 @@ def ratings_from_text(reviews: DataFrame, cutoff: datetime) -> DataFrame:
 def complaint_topics(reviews: DataFrame, products: DataFrame, topics: int) -> DataFrame:
     """One row per topic and product that low-rated reviews raise it for, with their number.
 
-    Reviews are cut into clauses. Those typical of low ratings are clustered by their wording, and
-    a topic is labelled with its commonest clauses. A review can raise several topics.
+    Every low-rated review with a text gets one topic. Reviews are clustered by all their words,
+    each weighted by how typical it is of low ratings, so that remarks which satisfied customers
+    make as well hardly count. A topic is labelled with its most telling words.
     """
-    written = _written(reviews).withColumn("low", F.col("rating") <= LOW_RATING)
-    clause = F.explode(clauses("review_text")).alias("clause")
-    mentions = materialize(written.select("review_id", "product_id", "low", clause))
-    clustered = _cluster(_complaints(written, mentions), topics)
-    per_product = (
-        lookup(mentions.where("low"), clustered.select("clause", "topic"), "clause")
-        .groupBy("topic", "product_id")
-        .agg(F.count_distinct("review_id").alias("reviews"))
+    written = _written(reviews).select(
+        "product_id",
+        (F.col("rating") <= LOW_RATING).alias("low"),
+        F.array_distinct(words("review_text")).alias("words"),
     )
+    weights = materialize(_word_weights(written))
+    clustered = _cluster(written.where("low"), weights, topics)
+    per_product = clustered.groupBy("topic", "product_id").agg(F.count("*").alias("reviews"))
     sizes = per_product.groupBy("topic").agg(F.sum("reviews").alias("topic_reviews"))
+    described = sizes.join(_labels(clustered, weights), "topic", "left").fillna({"label": ""})
     located = per_product.join(products.select("product_id", "category_id"), "product_id", "left")
-    return lookup(located, _labels(clustered).join(sizes, "topic"), "topic").select(
+    return lookup(located, described, "topic").select(
         "topic", "label", "topic_reviews", "category_id", "product_id", "reviews"
     )
 
@@ -89,33 +83,46 @@ def _written(reviews: DataFrame) -> DataFrame:
     return reviews.where(~out_of_range(RATING, F.col("rating")) & (F.trim("review_text") != ""))
 
 
-def _complaints(reviews: DataFrame, mentions: DataFrame) -> DataFrame:
-    """The clauses that are typical of low ratings, each with its number of ``low`` reviews."""
-    sides = [F.count_if("low").alias("low"), F.count_if(~F.col("low")).alias("other")]
-    all_low, all_other = reviews.agg(*sides).first()
-    expected_low = F.col("other") * (all_low / max(all_other, 1))
-    least = F.greatest(MIN_COMPLAINT_LIFT * expected_low, F.lit(MIN_COMPLAINT_REVIEWS))
-    return mentions.groupBy("clause").agg(*sides).where(F.col("low") >= least)
-
-
-def _labels(clustered: DataFrame) -> DataFrame:
-    order = [F.desc("low"), "clause"]
-    commonest = top_per_key(clustered, ["topic"], order, CLAUSES_PER_LABEL, "rank")
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "clause")))["clause"]
-    return commonest.groupBy("topic").agg(F.array_join(in_order, " / ").alias("label"))
+def _word_weights(reviews: DataFrame) -> DataFrame:
+    """The ``weight`` of each ``word`` of the low ratings.
 
-
-def _cluster(complaints: DataFrame, topics: int) -> DataFrame:
-    """Add a ``topic`` to distinct clauses, such that those with rare words in common share one."""
-    split = materialize(complaints).withColumn("words", F.split("clause", " "))
-    if split.isEmpty():
-        return split.drop("words").withColumn("topic", F.lit(0))
+    It is the share of the word's low ratings that its use in the others does not explain, and less
+    for words that hardly recur or that nearly every complaint has.
+    """
+    low, sides = F.col("low"), [F.count_if("low").alias("low"), F.count("*").alias("all")]
+    all_low, all_reviews = reviews.agg(*sides).first()
+    explained = (F.col("all") - low) * (all_low / max(all_reviews - all_low, 1))
+    typical = F.greatest(1 - explained / low, F.lit(NEUTRAL_WORD_WEIGHT))
+    weight = typical * F.log1p(low) * F.log1p(all_low / low)
+    counted = reviews.select("low", F.explode("words").alias("word")).groupBy("word").agg(*sides)
+    return counted.where(low > 0).select("word", weight.alias("weight"))
+
+
+def _cluster(complaints: DataFrame, weights: DataFrame, topics: int) -> DataFrame:
+    """Add a ``topic`` to each review, such that those with weighty words in common share one."""
+    if weights.isEmpty():
+        return complaints.withColumn("topic", F.lit(0))
+    hashing = HashingTF(inputCol="words", outputCol="marks", numFeatures=WORD_FEATURES, binary=True)
+    hashed = hashing.transform(weights.withColumn("words", F.array("word")))
+    # Words that share a feature share their mean weight.
+    marks = F.col("marks")
+    sums, counts = hashed.agg(Summarizer.sum(marks, F.col("weight")), Summarizer.sum(marks)).first()
+    scale = Vectors.dense(sums.toArray() / counts.toArray().clip(1))
     stages = [
-        HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_FEATURES),
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        # The block solver fails when there are fewer distinct clauses than topics.
-        KMeans(k=topics, weightCol="low", predictionCol="topic", solver="row", seed=1),
+        hashing,
+        ElementwiseProduct(scalingVec=scale, inputCol="marks", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="features"),
+        # The block solver fails when there are fewer distinct reviews than topics.
+        KMeans(k=topics, predictionCol="topic", solver="row", seed=1),
     ]
-    model = Pipeline(stages=stages).fit(split)
-    return materialize(model.transform(split).select(*complaints.columns, "topic"))
+    model = Pipeline(stages=stages).fit(complaints)
+    return materialize(model.transform(complaints).select(*complaints.columns, "topic"))
+
+
+def _labels(clustered: DataFrame, weights: DataFrame) -> DataFrame:
+    used = clustered.select("topic", F.explode("words").alias("word")).groupBy("topic", "word")
+    order = [F.desc(F.col("count") * F.col("weight")), "word"]
+    weighted = lookup(used.count(), weights, "word")
+    best = top_per_key(weighted, ["topic"], order, WORDS_PER_LABEL, "rank")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return best.groupBy("topic").agg(F.array_join(in_order, " / ").alias("label"))
