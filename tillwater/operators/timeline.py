@@ -2,7 +2,8 @@
 
 A window over a key would send a hot key's whole history to one task. These operators work within
 short time slots instead, and only one summary row per slot passes through a window over the key.
-That window is bounded by the calendar, not by the amount of data.
+That window is bounded by the calendar, not by the amount of data. The as-of join, whose two sides
+can both be dense within one slot, works on sorted ranges of rows.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwater.functions.times import HOUR, MICROSECOND, micros_between, time_slot
-from tillwater.operators.joins import splittable
+from tillwater.scratch import materialize
 
+_RANGE = "_range"
 _SLOT = "_slot"
 _STATE = "_state"
 
@@ -80,37 +82,44 @@ def as_of_join(
 ) -> DataFrame:
     """Add to each event the columns of its key's latest state at or before the event's time.
 
-    Events without such a state get nulls. There must be one state per key and time. An event is
-    compared only with the states of its own slot and with the one that the slot inherits.
+    Events without such a state get nulls. There must be one state per key and time.
+
+    Events and states are sorted together and cut into ranges of similar size, within a key and an
+    instant if need be. Each range carries its latest state forward, starting with the one on which
+    the ranges before it close. The cut is written down because Spark samples its boundaries.
     """
     values = [column for column in states.columns if column != key]
-    events = events.withColumn(_SLOT, time_slot(event_time, HOUR))
-    own = states.select(
-        key, time_slot(state_time, HOUR).alias(_SLOT), F.struct(*values).alias(_STATE)
+    state, number = F.col(_STATE), F.col(_RANGE)
+    carried = F.struct(F.col(key).alias("key"), F.struct(*values).alias("values"))
+    marks = states.dropna(subset=[key, state_time]).select(
+        key, F.col(state_time).alias("_time"), carried.alias(_STATE)
+    )
+    waiting = events.select(key, F.col(event_time).alias("_time"), F.struct("*").alias("_event"))
+    order = [key, "_time", F.isnull(_STATE)]
+    # Each side counts as a table of its own, so there are twice the ranges that one would get.
+    n_ranges = 2 * int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(
+        marks.unionByName(waiting, allowMissingColumns=True)
+        .repartitionByRange(n_ranges, *order, F.xxhash64("_event"))
+        .withColumn(_RANGE, F.spark_partition_id())
     )
-    since = F.col(_STATE)[state_time]
 
-    earlier = Window.partitionBy(key).orderBy(_SLOT).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy(number).rowsBetween(Window.unboundedPreceding, -1)
     inherited = (
-        own.unionByName(events.select(key, _SLOT), allowMissingColumns=True)
-        .groupBy(key, _SLOT)
-        .agg(F.max_by(_STATE, since).alias(_STATE))
-        .withColumn(_STATE, F.last(_STATE, ignorenulls=True).over(earlier))
-        .where(since.isNotNull())
+        ranged.groupBy(number)
+        .agg(F.max_by(state, F.when(state.isNotNull(), F.struct(key, "_time"))).alias(_STATE))
+        .select(number, F.last(state, ignorenulls=True).over(earlier).alias(_STATE))
     )
-    spans = own.unionByName(inherited).select(
-        splittable(key).alias("_span_key"),
-        F.col(_SLOT).alias("_span_slot"),
-        _STATE,
-        F.lead(since).over(Window.partitionBy(key, _SLOT).orderBy(since)).alias("_until"),
-    )
-    in_force = (
-        (F.col(key) == F.col("_span_key"))
-        & (F.col(_SLOT) == F.col("_span_slot"))
-        & (since <= F.col(event_time))
-        & (F.col("_until").isNull() | (F.col(event_time) < F.col("_until")))
+    so_far = Window.partitionBy(number).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        # An inherited state has no key and time of its own, and so comes first in its range.
+        ranged.unionByName(inherited, allowMissingColumns=True)
+        .repartitionById(n_ranges, number)
+        .withColumn(_STATE, F.last(state, ignorenulls=True).over(so_far))
+        .where(F.isnotnull("_event"))
+        .withColumn(_STATE, F.when(state["key"] == F.col(key), state["values"]))
+        .select("_event.*", f"{_STATE}.*")
     )
-    return events.join(spans, in_force, "left").select(*events.columns, f"{_STATE}.*").drop(_SLOT)
 
 
 def merge_sessions(spans: DataFrame, key: str, max_gap: timedelta) -> DataFrame:
