@@ -50,6 +50,18 @@ def test_neighbour_counts(baskets, contents, large_basket):
     assert rows(neighbour_counts(contents, large_basket)) == expected
 
 
+def test_a_hundred_overlapping_large_baskets(spark):
+    rng = random.Random(2)
+    baskets = [set(rng.sample(range(3000), size)) for size in [300] * 100 + [3] * 500]
+    neighbours = defaultdict(set)
+    for basket in baskets:
+        for item in basket:
+            neighbours[item] |= basket
+    listed = ((number, item) for number, basket in enumerate(baskets) for item in basket)
+    found = neighbour_counts(literal_frame(spark, listed, "basket bigint, item bigint"))
+    assert rows(found) == sorted((item, len(others) - 1) for item, others in neighbours.items())
+
+
 def test_huge_baskets_are_never_paired(spark):
     """Pairing the items of either huge basket would make five billion rows."""
     size = 100_000

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from tillwater.operators.frames import union_all
 from tillwater.operators.joins import lookup
-from tillwater.operators.ranking import top
+from tillwater.operators.ranking import number_rows
 from tillwater.operators.versions import top_per_key
-from tillwater.scratch import materialize
+from tillwater.scratch import Passes, materialize
 
 LARGE_BASKET = 256
 
-_MASK_BITS = 63
+_STRIP_ROWS = 256
+# A block of a bitmap is this many columns of 64 bits.
+_WORDS = [f"word_{number}" for number in range(16)]
 
 
 def frequent_itemsets(
@@ -55,18 +57,20 @@ def _extend(found: DataFrame, items: list[str], min_support: int, large_basket:
     def second(rows: DataFrame) -> DataFrame:
         return rows.withColumnRenamed(last, added)
 
-    def pairs(rows: DataFrame) -> DataFrame:
-        paired = rows.join(second(rows), group).where(F.col(last) < F.col(added))
-        return paired.select("basket", *items, added)
+    def ascending(paired: DataFrame) -> DataFrame:
+        return paired.where(F.col(last) < F.col(added)).select("basket", *items, added)
 
     large = found.groupBy(group).agg(F.count("*").alias("size")).where(F.col("size") > large_basket)
     if large.isEmpty():
-        return pairs(found)
+        return ascending(found.join(second(found), group))
 
     largest_first = [F.desc("size"), F.asc("basket")]
     ranked = top_per_key(lookup(found, large, group), items, largest_first, min_support - 1, "rank")
     held_back = materialize(ranked.select("basket", *items))
-    proposed = pairs(materialize(found.join(held_back, ["basket", *items], "left_anti")))
+    proposing = found.join(held_back, ["basket", *items], "left_anti")
+    sizes = proposing.groupBy(group).agg(F.count("*").alias("size"))
+    proposing = materialize(lookup(proposing, sizes, group))
+    proposed = ascending(_join_in_strips(proposing, last, second(proposing), group))
     candidates = proposed.drop("basket").distinct()
     confirmed = (
         union_all(
@@ -85,52 +89,85 @@ def _extend(found: DataFrame, items: list[str], min_support: int, large_basket:
 def neighbour_counts(contents: DataFrame, large_basket: int = LARGE_BASKET) -> DataFrame:
     """Each ``item`` that shares a basket, with the number of its distinct ``neighbours``.
 
-    The largest baskets become bits of a mask per item. Items with equal masks have the same
-    neighbours there, so these are counted per mask. The remaining baskets add the neighbours whose
-    masks do not overlap.
+    Every large basket becomes a bitmap of its items, in blocks. An item's neighbours there are the
+    union of its baskets' bitmaps, which is taken once for all items in the same large baskets. Only
+    small baskets are paired, and add the neighbours that are not in that union.
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    large = sizes.where(F.col("size") > large_basket)
-    bits = top(large, [F.desc("size"), "basket"], _MASK_BITS, "rank").select(
-        "basket", F.expr("shiftleft(1L, rank - 1)").alias("bit")
-    )
-    masks = lookup(contents, bits, "basket").groupBy("item").agg(F.bit_or("bit").alias("mask"))
-    masks = materialize(masks)
-    shared = F.col("mask").bitwiseAND(F.col("other_mask"))
-
-    rest = lookup(lookup(contents, bits, "basket", "left_anti"), masks, "item", "left")
-    rest = rest.select("basket", "item", F.zeroifnull("mask").alias("mask"))
-    in_small = (
-        rest.join(rest.toDF("basket", "other", "other_mask"), "basket")
-        .where((F.col("item") < F.col("other")) & (shared == 0))
+    large = materialize(sizes.where(F.col("size") > large_basket))
+    small = lookup(contents, large, "basket", "left_anti")
+    pairs = (
+        small.join(small.toDF("basket", "other"), "basket")
+        .where(F.col("item") < F.col("other"))
         .select("item", "other")
         .distinct()
-        .select(F.explode(F.array("item", "other")).alias("item"), F.lit(1).alias("neighbours"))
-    )
-
-    classes = (
-        masks.groupBy("mask")
-        .count()
-        .withColumn("bit", F.explode(F.lit([1 << place for place in range(_MASK_BITS)])))
-        .where(F.col("mask").bitwiseAND(F.col("bit")) != 0)
     )
-    # Two masks meet once for every bit that they share, and are counted at the lowest.
-    per_mask = (
-        classes.drop("count")
-        .join(classes.withColumnRenamed("mask", "other_mask"), "bit")
-        .where(shared.bitwiseAND(-shared) == F.col("bit"))
-        .groupBy("mask")
-        .agg((F.sum("count") - 1).alias("neighbours"))
-    )
-    in_large = lookup(masks, per_mask, "mask").drop("mask")
+    counts = []
+    if not large.isEmpty():
+        items, unions = _unions(lookup(contents, large, "basket"))
+        size = F.sum(sum(F.bit_count(word) for word in _WORDS))
+        in_large = unions.groupBy("kind").agg((size - 1).alias("neighbours"))
+        counts.append(lookup(items, in_large, "kind").select("item", "neighbours"))
+        others = items.drop("kind").withColumnRenamed("item", "other")
+        pairs = (
+            lookup(pairs, items.select("item", "kind"), "item", "left")
+            .transform(lookup, others, "other", "left")
+            .transform(lookup, unions, ["kind", "block"], "left")
+            .where(F.zeroifnull(F.get(F.array(*_WORDS), "word").bitwiseAND(F.col("bit"))) == 0)
+        )
+    ends = F.explode(F.array("item", "other")).alias("item")
     return (
-        in_small.unionByName(in_large)
+        union_all([pairs.select(ends, F.lit(1).alias("neighbours")), *counts])
         .groupBy("item")
         .agg(F.sum("neighbours").alias("neighbours"))
         .where(F.col("neighbours") > 0)
     )
 
 
+def _unions(contents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each item's ``kind`` and place in the bitmaps, and the union of each kind's baskets.
+
+    Items are of one kind if they are in the same baskets, which a 128-bit hash of these tells.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low"))
+    kinds = contents.groupBy("item").agg(F.struct(*halves).alias("kind"))
+    place = F.col("place")
+    items = materialize(
+        number_rows(kinds, ["kind", "item"], "place").select(
+            "item",
+            "kind",
+            F.floor(place / (64 * len(_WORDS))).alias("block"),
+            (F.floor(place / 64) % len(_WORDS)).cast("int").alias("word"),
+            F.expr("shiftleft(1L, int(place % 64))").alias("bit"),
+        )
+    )
+    placed = lookup(contents, items, "item")
+    bits = (F.when(F.col("word") == at, F.col("bit")).otherwise(0) for at in range(len(_WORDS)))
+    bitmaps = placed.groupBy("basket", "size", "block").agg(
+        *(F.bit_or(bit).alias(word) for bit, word in zip(bits, _WORDS))
+    )
+    members = placed.select("basket", "size", "kind").distinct()
+    unions = (
+        _join_in_strips(members, "kind", bitmaps, ["basket"])
+        .groupBy("kind", "block")
+        .agg(*(F.bit_or(word).alias(word) for word in _WORDS))
+    )
+    return items, materialize(unions)
+
+
+def _join_in_strips(left: DataFrame, by: str, right: DataFrame, group: list[str]) -> DataFrame:
+    """Join two sides by ``group``, spreading a large group over many tasks.
+
+    Both have the group's ``size``. Its left rows are dealt into strips by the column ``by``, and
+    its right rows are copied to each. The number of tasks is fixed, as Spark would go by bytes.
+    """
+    strips, keys = F.ceil(F.col("size") / _STRIP_ROWS), [*group, "strip"]
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = left.withColumn("strip", F.pmod(F.xxhash64(by), strips)).drop("size")
+    copied = right.withColumn("strip", F.explode(F.sequence(F.lit(0), strips - 1))).drop("size")
+    return dealt.repartition(tasks, *keys).join(copied.repartition(tasks, *keys), keys)
+
+
 def basket_pagerank(contents: DataFrame, iterations: int, damping: float) -> DataFrame:
     """Each linked ``item`` with its PageRank ``score``; a link weighs the baskets it stands for.
 
@@ -138,7 +175,8 @@ def basket_pagerank(contents: DataFrame, iterations: int, damping: float) -> Dat
     its own payments, which takes time linear in the size of the baskets.
     """
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    nodes = materialize(
+    passes = Passes()
+    nodes = passes.store(
         lookup(contents, sizes, "basket")
         .groupBy("item")
         .agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight"))
@@ -157,5 +195,5 @@ def basket_pagerank(contents: DataFrame, iterations: int, damping: float) -> Dat
         paid_in = lookup(contents, nodes.select("item", payment.alias("payment")), "item")
         sums = paid_in.groupBy("basket").agg(F.sum("payment").alias("received"))
         receipts = [lookup(contents, sums, "basket"), nodes.withColumn("received", own_payments)]
-        nodes = materialize(union_all(receipts, fill_missing=True).groupBy("item").agg(*updated))
+        nodes = passes.store(union_all(receipts, fill_missing=True).groupBy("item").agg(*updated))
     return nodes.select("item", "score")
