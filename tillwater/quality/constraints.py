@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tillwater.functions.rules import not_allowed, out_of_range, too_long
 from tillwater.model.spec import Field, Table
 from tillwater.operators.frames import literal_frame, union_all
-from tillwater.operators.joins import mark_present
 
 Tables = Mapping[Table, DataFrame]
 Rules = dict[Table, list[Field]]
@@ -76,23 +75,39 @@ def check_unique_keys(tables: Tables) -> DataFrame:
 def check_foreign_keys(tables: Tables) -> DataFrame:
     """Rows that point at no row of their ``parent_table``, and the number of ``missing_keys``.
 
-    Only links between the given tables are checked, and a null passes. Children are counted per
-    key before the join, so a parent with very many of them is looked up once.
+    Only links between the given tables are checked, and a null passes. Each table is read once, for
+    its own ids and all its links together. These meet in an aggregation rather than a join, so a
+    parent with very many children costs no more than any other.
     """
     names = {table.name for table in tables}
     rules = _rules(tables, lambda field: field.parent in names)
-    parents = {field.parent for fields in rules.values() for field in fields}
-    ids = union_all(
-        rows.select(F.lit(table.name).alias("parent_table"), F.col(table.key).alias("value"))
-        for table, rows in tables.items()
-        if table.name in parents
+    links = [(table, field) for table in rules for field in rules[table]]
+
+    def mentions(table: Table) -> list[Column]:
+        """Each id in a row, with the number of its link or, for the row's own id, none."""
+        own = [(table.name, table.key, None)] * any(f.parent == table.name for _, f in links)
+        linked = [(f.parent, f.name, link) for link, (t, f) in enumerate(links) if t == table]
+        return [
+            _struct(parent=F.lit(parent), value=F.col(column), link=F.lit(link).cast("int"))
+            for parent, column, link in own + linked
+        ]
+
+    children = (
+        _under_rule(table, field, count=F.count_if(F.col("link") == link))
+        for link, (table, field) in enumerate(links)
+    )
+    counted = (
+        union_all(tables[t].select(F.inline(F.array(*mentions(t)))) for t in tables if mentions(t))
+        .dropna(subset="value")
+        .groupBy("parent", "value")
+        .agg(F.bool_or(F.isnull("link")).alias("known"), F.array(*children).alias("children"))
+        .select("known", F.inline("children"))
+        .where(F.col("count") > 0)
     )
-    counted = _count_values(tables, rules, lambda _, value: value).dropna(subset="value")
-    links = counted.join(_rule_list(counted.sparkSession, rules), _RULE)
     orphaned = ~F.col("known")
     report = _report(
         rules,
-        mark_present(links, ids, ["parent_table", "value"], "known"),
+        counted,
         violations=F.sum(F.when(orphaned, F.col("count"))),
         missing_keys=F.count_if(orphaned),
     )
@@ -134,20 +149,21 @@ def _count_breaches(tables: Tables, rules: Rules, breaks: Measure) -> DataFrame:
 
 
 def _count_values(tables: Tables, rules: Rules, value: Measure) -> DataFrame:
-    """Under each rule, the ``count`` of each stored value, which is shown as its ``value``."""
-    return union_all(
-        tables[table]
-        .groupBy(field.name)
-        .agg(
-            F.lit(table.name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            value(field, F.col(field.name)).alias("value"),
-            F.count("*").alias("count"),
-        )
-        .drop(field.name)
-        for table, fields in rules.items()
-        for field in fields
-    )
+    """Under each rule, the ``count`` of each ``value``, from one pass over each table."""
+
+    def values(table: Table) -> DataFrame:
+        cells = (_under_rule(table, f, value=value(f, F.col(f.name))) for f in rules[table])
+        return tables[table].select(F.inline(F.array(*cells)))
+
+    return union_all(map(values, rules)).groupBy(*_RULE, "value").count()
+
+
+def _under_rule(table: Table, field: Field, **facts: Column) -> Column:
+    return _struct(table_name=F.lit(table.name), column_name=F.lit(field.name), **facts)
+
+
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(column.alias(name) for name, column in fields.items()))
 
 
 def _report(rules: Rules, counted: DataFrame, **findings: Column) -> DataFrame:
