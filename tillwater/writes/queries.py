@@ -149,7 +149,7 @@ def upsert_inventory(spark: SparkSession, folder: str) -> DataFrame:
     store = _store_with(export, INVENTORY)
     updates.apply_stock_updates(store, export.history(PRODUCTS), export.write_requests())
     others = (column for column in INVENTORY.columns if column != "product_id")
-    return store.read(INVENTORY.name).select("product_id", *others, OUTCOME)
+    return updates.with_audit(store, INVENTORY).select("product_id", *others, OUTCOME)
 
 
 def pending_stock_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +170,7 @@ def update_order_status(spark: SparkSession, folder: str) -> DataFrame:
     store = _store_with(export, ORDERS)
     updates.apply_status_updates(store, export.write_requests())
     applied = F.col(CHANGES_APPLIED).alias("updates_applied")
-    return store.read(ORDERS.name).select(*ORDERS.columns, applied)
+    return updates.with_audit(store, ORDERS).select(*ORDERS.columns, applied)
 
 
 def orders_after_updates(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,7 +28,7 @@ from tillwater.writes.statements import (
 
 def apply_stock_updates(store: Store, products: DataFrame, requests: DataFrame) -> Snapshot:
     """Merge the stock updates into the store's inventory, and set the rejected ones aside."""
-    inventory = store.read(INVENTORY.name).select(INVENTORY.columns)
+    inventory = store.read(INVENTORY.name)
     statements = stock_statements(requests, products)
     row_id = new_id(INVENTORY, inventory, requests)
     merged = with_stock_updates(inventory, valid(statements), row_id)
@@ -37,7 +37,7 @@ def apply_stock_updates(store: Store, products: DataFrame, requests: DataFrame)
 
 def apply_status_updates(store: Store, requests: DataFrame) -> Snapshot:
     """Merge the status updates into the store's orders, and set the rejected ones aside."""
-    orders = store.read(ORDERS.name).select(ORDERS.columns)
+    orders = store.read(ORDERS.name)
     statements = read_statements(requests, STATUS_UPDATE)
     return _publish(store, ORDERS, with_status_updates(orders, valid(statements)), statements)
 
@@ -74,7 +74,19 @@ def with_status_updates(
     return touch(updated, "issued_at")
 
 
+def with_audit(store: Store, table: Table) -> DataFrame:
+    """The stored table, with the ``outcome`` and ``changes_applied`` of its last update run."""
+    stored = store.snapshot()
+    joined = stored.read(table.name).join(stored.read(_audit_name(table)), table.key, "left")
+    return joined.fillna({OUTCOME: "kept", CHANGES_APPLIED: 0})
+
+
+def _audit_name(table: Table) -> str:
+    return f"{table.name}_audit"
+
+
 def _publish(store: Store, table: Table, merged: DataFrame, statements: DataFrame) -> Snapshot:
-    """The table keeps two audit columns that say what this run did to each row."""
-    rows = merged.select(*table.columns, OUTCOME, CHANGES_APPLIED)
-    return store.publish({table.name: rows, REJECTED: rejected(statements)})
+    """Beside the table goes a list of the rows that this run reached, and what it did to them."""
+    audit = merged.where(F.isnotnull(LAST_CHANGE)).select(table.key, OUTCOME, CHANGES_APPLIED)
+    tables = {table.name: merged.select(table.columns), _audit_name(table): audit}
+    return store.publish(tables | {REJECTED: rejected(statements)})
