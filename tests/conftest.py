@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.awkward_shop import awkward_tables
+from tests.awkward_shop import ORDER_IDS, awkward_tables
 from tests.support import write_export
 from tillwater.session import build_session
 from tillwater.sources.lake import Lake
@@ -40,7 +40,9 @@ def data_dir() -> Path:
 
 @pytest.fixture(scope="session")
 def awkward_export(tmp_path_factory) -> str:
-    return write_export(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+    surviving = [{"order_id": key} for key in [*ORDER_IDS[::3], *ORDER_IDS[::2], 777]]
+    tables = awkward_tables(seed=1) | {"src_order_keys": surviving}
+    return write_export(tmp_path_factory.mktemp("awkward"), **tables)
 
 
 @pytest.fixture(scope="session")

@@ -1,9 +1,11 @@
 """Building small tables, and comparing results."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from itertools import takewhile
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -79,6 +81,7 @@ def write_export(folder: Path, **tables: list[dict]) -> str:
     schemas = {
         **{f"bronze_{table.name}": table.landed_schema for table in SILVER_TABLES},
         **{f"src_{table.name}": table.schema for table in COPIED_TABLES},
+        "src_order_keys": StructType().add("order_id", "long"),
         "etl_watermarks": STATE_SCHEMA,
         "write_requests": REQUEST_SCHEMA,
     }
@@ -99,6 +102,26 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in chosen.columns)), key=exact_values)
 
 
+def work_of(spark: SparkSession, job: Callable[[], object]) -> SimpleNamespace:
+    """Run ``job``, and count its ``stages`` and the rows that they ``read`` and ``shuffled``."""
+    context = spark.sparkContext._jsc.sc()
+
+    def stages() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return map(newest_first.apply, range(newest_first.size()))
+
+    before = next((stage.stageId() for stage in stages()), -1)
+    job()
+    own = list(takewhile(lambda stage: stage.stageId() > before, stages()))
+    return SimpleNamespace(
+        stages=len(own),
+        read=sum(stage.inputRecords() for stage in own),
+        shuffled=sum(stage.shuffleWriteRecords() for stage in own),
+    )
+
+
 def run_sql(sql: str, export: str) -> pa.Table:
     """Run DuckDB SQL with the files of an export as views."""
     with duckdb.connect() as connection:

@@ -7,10 +7,11 @@ import pytest
 from tests.small_shop import order
 from tests.support import at, frame, record, rows
 from tillwater.errors import RowsLost, SchemaMismatch
-from tillwater.ingest import upkeep
+from tillwater.ingest import foreign_files, upkeep
 from tillwater.ingest.foreign_files import files_by_layout, ingest_files
 from tillwater.model.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillwater.operators.versions import current_rows
+from tillwater.sources import files
 
 
 def write_inferred(path, product: dict, *without: str) -> None:
@@ -46,13 +47,27 @@ def test_a_file_without_a_required_column_lands_nothing(lake, tmp_path):
     assert lake.bronze.batches(PRODUCTS) == {}
 
 
-def test_files_are_grouped_by_footer_unless_arrow_cannot_open_them(spark, tmp_path):
+def test_an_inbox_lands_each_version_of_each_file_once(lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(foreign_files, "FILES_PER_BATCH", 1)
+
+    def ingest(**arrivals: int) -> list[int]:
+        for name, key in arrivals.items():
+            write_inferred(tmp_path / "inbox" / name, record(PRODUCTS, key), "landed_at")
+        batches = ingest_files(lake.bronze, PRODUCTS, str(tmp_path / "inbox"), at(5))
+        return [batch.row_count for batch in batches]
+
+    assert [ingest(daily=1), ingest(daily=2), ingest(a=3, b=4), ingest()] == [[1], [1], [1, 1], []]
+    landed = rows(lake.bronze.read(PRODUCTS), "landed_at", "product_id")
+    assert landed == [(at(5, microseconds=n), n + 1) for n in range(4)]
+
+
+def test_files_are_grouped_by_footer_also_where_only_spark_can_read_them(spark, tmp_path):
     for name, price in (("a", "1.00"), ("b", "2.00"), ("c", "10.00")):
         write_inferred(tmp_path / name, record(PRODUCTS, 1, price=price))
-    a, b, c = (f"file:{tmp_path / name}" for name in "abc")
-    elsewhere = ["otherfs://host/d", "otherfs://host/e"]
-    groups = files_by_layout(spark, [a, b, c, *elsewhere])
-    assert sorted(groups) == [[a, b], [c], elsewhere[:1], elsewhere[1:]]
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./in", tmp_path.as_uri())
+    for folder in (f"file:{tmp_path}", "viewfs://far/in"):
+        groups = files_by_layout(files.listing(spark, folder).select("path"))
+        assert sorted(groups) == [[f"{folder}/a", f"{folder}/b"], [f"{folder}/c"]]
 
 
 def test_manifest_counts_replayed_and_late_rows(spark):

@@ -1,3 +1,4 @@
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -52,7 +53,7 @@ def test_a_query_takes_parameters_and_its_files_can_be_read_by_other_tools(run,
 
 def test_the_steps_one_by_one(run, lake, caplog):
     assert run("gate --lake {lake}") == 1
-    assert run("extract --lake {lake} --export {export} --tables suppliers orders") == 1
+    assert run("extract --lake {lake} --export {export} --tables products orders") == 1
     assert run("silver --lake {lake} --tables orders order_items products customers:email") == 0
     assert [lake.silver.read(name).count() for name in ("orders", "customers")] == [5, 1]
     assert run("gate --lake {lake}") == 0
@@ -65,7 +66,7 @@ def test_the_steps_one_by_one(run, lake, caplog):
 
 
 def test_a_run_that_fails_twice_ends_with_a_failure_status(run):
-    assert run("daily --lake {lake} --export {export} --tables suppliers --retry-seconds 0") == 1
+    assert run("daily --lake {lake} --export {export} --tables products --retry-seconds 0") == 1
 
 
 def test_the_upkeep_commands(run, lake, store, tmp_path):
@@ -88,6 +89,27 @@ def test_the_upkeep_commands(run, lake, store, tmp_path):
     assert lake.gold.read(GOLD_SNAPSHOTS).count() == len(GOLD_ROWS)
 
 
+def test_any_table_can_be_extracted_by_name_and_change_column(run, lake, export):
+    visits = {"visit_id": [1, 2], "seen": [at(3), None], "tags": [["a"], []]}
+    pq.write_table(pa.table(visits), f"{export}/src_visits.parquet")
+    adopted = lake.bronze.store.snapshot().tables()
+    tables = "visits:seen nowhere orders:colour payments:amount ../export/src_visits"
+    assert run(f"extract --lake {{lake}} --export {{export}} --tables {tables}") == 1
+    assert lake.bronze.store.snapshot().tables() == [*adopted, "visits"]
+    assert list(lake.bronze.batches(ORDERS)) == ["adopted"]
+    assert rows(lake.bronze.store.read("visits"), *visits) == [(1, at(3), ["a"])]
+    assert rows(lake.cursors.read().drop("last_run")) == [("orders", at(4)), ("visits", at(3))]
+
+
+def test_the_repair_commands(spark, run, lake):
+    assert run("expose --lake {lake} --database shop") == 0
+    assert run("bootstrap --lake {lake} --export {export}") == 0
+    assert run("withdraw --lake {lake} 2025-03-01T04:00 2025-03-02") == 0
+    assert rows(spark.table("shop.orders"), "order_status") == [("DELIVERED",)] * 3
+    assert run("hard-deletes --lake {lake} --export {export}") == 0
+    assert spark.table("shop.product_performance").isEmpty()
+
+
 def test_a_stream_ends_when_its_files_are_done(run, store, tmp_path):
     arrival = tmp_path / "inbox" / "orders" / "a.parquet"
     write_parquet(arrival, ORDERS.landed_schema, HISTORY[ORDERS])

@@ -52,7 +52,7 @@ def test_a_retry_takes_up_only_the_table_that_failed(spark, run, database):
 
     def flaky(table):
         reads[table.name] += 1
-        if table is PRODUCTS and reads[table.name] == 1:
+        if table == PRODUCTS and reads[table.name] == 1:
             raise ConnectionError("lost")
         return frame(spark, table.schema, database[table])
 

@@ -36,7 +36,8 @@ def test_returns_and_corrections_are_taken_back_and_repeats_change_nothing(store
     ]
     for landed in (news, news, HISTORY):
         assert rows(gold_changes(old, refresh(store, landed))) == expected
-    assert rows(store.read(PRODUCT_TOTALS).where("NOT touched"), "product_id") == [(77,)]
+    totals = rows(store.read(PRODUCT_TOTALS), "product_id", "items")
+    assert totals == [(10, 2), (11, 0), (12, 1), (77, 1)]
 
 
 def test_gold_stays_right_when_another_job_has_replaced_silver(spark, store):

@@ -6,12 +6,15 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, rows
+from tests.support import at, rows, work_of
 from tillwater.model.shop import ORDERS
+from tillwater.operators import baskets
 from tillwater.operators.joins import lookup
 from tillwater.operators.ranking import number_rows
 from tillwater.operators.timeline import as_of_join, merge_sessions, periods
-from tillwater.plans.queries import product_sales, top_products
+from tillwater.plans.gold import GOLD_INPUTS
+from tillwater.plans.queries import product_performance, product_sales, top_products
+from tillwater.quality.queries import CHECKED_TABLES, check_foreign_keys, check_unique_keys
 from tillwater.sources.export import Export
 
 ROWS = 90_000
@@ -103,6 +106,36 @@ def test_an_as_of_join_splits_a_key_that_is_hot_within_one_slot(skewed):
     assert largest_share(joined) < 0.2
 
 
+def test_an_as_of_join_within_one_hour_of_one_key_compares_no_pairs(spark):
+    """Comparing each of these events with each state would take 160 billion steps."""
+    numbers, number = spark.range(400_000).withColumn("key", F.lit(0)), F.col("id")
+    states = numbers.select("key", F.timestamp_micros(2 * number).alias("time"), number.alias("n"))
+    events = numbers.withColumn("happened", F.timestamp_micros(2 * number + 1))
+    joined = as_of_join(events, states, "key", "happened", "time")
+    assert joined.where("id = n").count() == 400_000
+
+
+def test_the_pairs_of_one_large_basket_come_from_many_tasks(spark):
+    basket = spark.range(20_000).selectExpr("0 AS basket", "id AS item", "20000 AS size")
+    others = basket.where("item < 20").withColumnRenamed("item", "other")
+    paired = baskets._join_in_strips(basket, "item", others, ["basket"])
+    assert paired.count() == 400_000 and largest_share(paired) < 0.3
+
+
+@pytest.mark.parametrize(
+    ("query", "tables"),
+    [
+        (product_performance, GOLD_INPUTS),
+        (check_foreign_keys, CHECKED_TABLES),
+        (check_unique_keys, CHECKED_TABLES),
+    ],
+)
+def test_each_table_is_read_and_reduced_once(spark, exports, query, tables):
+    export = Export(spark, exports[0])
+    sizes = [(export.history if t is ORDERS else export.known)(t).count() for t in tables]
+    assert work_of(spark, lambda: query(spark, exports[0]).collect()).read < 1.1 * sum(sizes)
+
+
 def test_a_hot_key_can_have_one_endless_session(skewed):
     spans = skewed.selectExpr("key", "time AS first_at", "time AS last_at", "1 AS events")
     merged = merge_sessions(spans, "key", timedelta(minutes=30))

@@ -134,3 +134,21 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch.shared_folder(configured) == "hdfs:///work"
     with pytest.raises(RuntimeError, match=scratch.FOLDER_SETTING):
         scratch.shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
+
+
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes, numbers, written = scratch.Passes(), spark.range(1), []
+    for _ in range(3):
+        numbers = passes.store(numbers.withColumn("id", F.col("id") + 1))
+        written.append(Path(urlsplit(numbers.inputFiles()[0]).path))
+    assert (rows(numbers), [path.exists() for path in written]) == ([(3,)], [False, False, True])
+
+
+def test_an_exposed_name_follows_every_jobs_publications(spark, store):
+    revise(store, (1, "a"), (SLICE, "b"))
+    store.expose("exposed")
+    assert rows(spark.sql("SELECT note FROM exposed.notes")) == [("a",), ("b",)]
+    revise(Store(spark, store.root), (1, "A"))
+    assert rows(spark.sql("SELECT note FROM exposed.notes")) == [("A",), ("b",)]
+    revise(store, (1, None), (SLICE, None))
+    assert rows(spark.sql("SELECT note FROM exposed.notes")) == []

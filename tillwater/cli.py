@@ -16,11 +16,13 @@ from tillwater.errors import LakeError
 from tillwater.history.backfill import backfill_gold
 from tillwater.history.erasure import erase_deleted
 from tillwater.ingest.extract import Extractor
+from tillwater.ingest.first_load import has_history
 from tillwater.ingest.foreign_files import ingest_files
 from tillwater.ingest.recovery import recover_late_rows, repair_cursors, replay_fallback
 from tillwater.ingest.upkeep import compact
 from tillwater.model.shop import CUSTOMERS, EXTRACTED_TABLES, ORDERS, SILVER_TABLES, TABLES
 from tillwater.model.spec import Table
+from tillwater.plans import repairs
 from tillwater.plans.daily import run_daily
 from tillwater.plans.gold import rebuild_gold
 from tillwater.plans.silver import rebuild_silver
@@ -95,7 +97,9 @@ def _daily(spark: SparkSession, args: Namespace) -> None:
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """Land each table's changed rows in Bronze and advance its cursor."""
-    _extractor(spark, args).run_or_raise([table.name for table in args.tables], args.run_time)
+    columns = {name: column for name, column in args.tables if column}
+    extractor = replace(_extractor(spark, args), change_columns=columns)
+    extractor.run_or_raise([name for name, _ in args.tables], args.run_time)
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
@@ -118,7 +122,31 @@ def _gold(spark: SparkSession, args: Namespace) -> None:
 def _adopt(spark: SparkSession, args: Namespace) -> None:
     """Start a lake from the history and cursors of an export, without copying them."""
     export = Export(spark, args.export)
-    Lake(spark, args.lake).adopt_cursors(export).adopt_history(export, SILVER_TABLES)
+    lake = Lake(spark, args.lake).adopt_cursors(export).adopt_history(export, SILVER_TABLES)
+    if lacking := [name for name, table in TABLES.items() if not has_history(lake, table)]:
+        log.warning("run bootstrap before extracting: %s have no history", ", ".join(lacking))
+
+
+def _bootstrap(spark: SparkSession, args: Namespace) -> None:
+    """Fully load every table that has no history, and build Silver for all tables."""
+    repairs.bootstrap(Lake(spark, args.lake), _source(spark, args).scan, args.run_time)
+
+
+def _expose(spark: SparkSession, args: Namespace) -> None:
+    """Let SQL read the current Silver and Gold as views in a database of Spark's catalog."""
+    Lake(spark, args.lake).expose(args.database)
+
+
+def _hard_deletes(spark: SparkSession, args: Namespace) -> None:
+    """Take the orders that the source no longer has out of Silver and Gold, and keep them out."""
+    source = _source(spark, args)
+    surviving = source.order_keys() if args.export else source.scan(ORDERS)
+    repairs.remove_deleted_orders(Lake(spark, args.lake), surviving)
+
+
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Quarantine what landed from START until before END, and restore all that was built on it."""
+    repairs.withdraw_load(Lake(spark, args.lake), args.tables, args.start, args.end, args.run_time)
 
 
 def _replay(spark: SparkSession, args: Namespace) -> None:
@@ -139,7 +167,7 @@ def _repair_cursors(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest_files(spark: SparkSession, args: Namespace) -> None:
-    """Land Parquet files of any layout in a Bronze table."""
+    """Land the new Parquet files of an inbox, whatever their layout, in a Bronze table."""
     ingest_files(Lake(spark, args.lake).bronze, args.table, args.inbox, args.run_time)
 
 
@@ -238,6 +266,9 @@ def _parser() -> ArgumentParser:
     silver, gate = command(_silver, "lake"), command(_gate, "lake")
     command(_gold, "lake")
     command(_adopt, "lake", "export")
+    bootstrap, deletes = command(_bootstrap, "lake"), command(_hard_deletes, "lake")
+    command(_expose, "lake", "database")
+    withdraw = command(_withdraw, "lake")
     replay, recover = command(_replay, "lake", "fallback"), command(_recover, "lake")
     repair, ingest = command(_repair_cursors, "lake"), command(_ingest_files, "lake", "inbox")
     compaction = command(_compact, "lake", "store")
@@ -249,7 +280,7 @@ def _parser() -> ArgumentParser:
     command(_locate, "store").add_argument("name")
     command(_expired, "store").add_argument("--keep", type=int, default=7, help="snapshots")
 
-    for each in (daily, extract, recover):
+    for each in (daily, extract, recover, bootstrap, deletes):
         source = each.add_mutually_exclusive_group(required=True)
         source.add_argument("--jdbc-url")
         source.add_argument("--export", help="folder of exported tables")
@@ -259,15 +290,25 @@ def _parser() -> ArgumentParser:
     for each in (daily, extract):
         each.add_argument("--lookback-seconds", type=_seconds, default=timedelta(0))
         each.add_argument("--fallback", help="where to save a batch that Bronze rejects")
-    for each in (daily, extract, replay, recover, repair, ingest, seed):
+    for each in (daily, extract, replay, recover, repair, ingest, seed, bootstrap, withdraw):
         each.add_argument("--run-time", type=_instant, default=datetime.now(UTC))
-    for each in (daily, extract, repair, silver):
+    for each in (daily, repair, silver, withdraw):
         tables = SILVER_TABLES if each is silver else EXTRACTED_TABLES
         each.add_argument("--tables", nargs="+", type=_table, default=tables, metavar="NAME[:KEY]")
     for each in (gate, recover, ingest, compaction):
         each.add_argument("--table", type=_table, default=ORDERS, metavar="NAME[:KEY]")
     for each in (daily, gate):
         each.add_argument("--checks", nargs="+", choices=CHECKS, default=())
+    extract.add_argument(
+        "--tables",
+        nargs="+",
+        type=lambda text: text.partition(":")[::2],
+        default=[(table.name, "") for table in EXTRACTED_TABLES],
+        metavar="NAME[:CHANGE_COLUMN]",
+        help="any tables of the source, declared or not",
+    )
+    withdraw.add_argument("start", type=_instant, metavar="START")
+    withdraw.add_argument("end", type=_instant, metavar="END")
     daily.add_argument("--retry-seconds", type=_seconds, default=timedelta(minutes=5))
     stream.add_argument("output", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int)

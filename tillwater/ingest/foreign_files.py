@@ -1,65 +1,110 @@
-"""Bringing Parquet files that other tools wrote into Bronze.
+"""Bringing Parquet files that other tools wrote into Bronze, each of them once.
+
+A file is known by its path, size and modification time. Bronze keeps a list of those that it has
+landed, which changes together with the batch, so an inbox can be ingested any number of times.
 
 Writers that infer types from the values at hand leave files that disagree on column order, decimal
 width and even type. Spark cannot read such files together, so each layout is read on its own.
 """
 
 import hashlib
-from collections import defaultdict
+from collections.abc import Iterable
 from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.model.spec import LANDED_AT, Table
 from tillwater.operators.conform import conform
-from tillwater.operators.frames import literal_frame, union_all
+from tillwater.operators.frames import union_all
+from tillwater.scratch import materialized
 from tillwater.session import concurrently
 from tillwater.sources import files
-from tillwater.sources.bronze import Batch, Bronze
+from tillwater.sources.bronze import Batch, Bronze, put_batch
+
+# Spark plans a read from a list of paths. A larger inbox lands as several batches to bound it.
+FILES_PER_BATCH = 20_000
+
+_IDENTITY = ["path", "length", "modificationTime"]
+
+
+def landed_files_name(table: Table) -> str:
+    """The table in Bronze's store that lists the files landed in ``table``."""
+    return f"{table.name}_landed_files"
+
+
+def ingest_files(bronze: Bronze, table: Table, inbox: str, run_time: datetime) -> list[Batch]:
+    """Land the files under ``inbox`` that are new or have changed, with the declared schema.
+
+    Rows keep their ``landed_at`` if they have one. Earlier batches stay as they are.
+    """
+    spark, ledger, batches = bronze.store.spark, landed_files_name(table), []
+    present = files.listing(spark, inbox).select(_IDENTITY)
+    while True:
+        with bronze.store.draft() as draft:
+            new = present.join(draft.read_or_empty(ledger, present.schema), _IDENTITY, "left_anti")
+            oldest = new.orderBy("modificationTime", "path").limit(FILES_PER_BATCH)
+            with materialized(oldest) as due:
+                if due.isEmpty():
+                    return batches
+                name = f"files-{len(draft.parts(ledger)) + 1:06d}"
+                rows = _read(due, table, bronze.landing_time(table, name, run_time))
+                batches.append(put_batch(draft, table, name, rows))
+                draft.put_part(ledger, name, due)
+
+
+def files_by_layout(listed: DataFrame) -> list[list[str]]:
+    """Group the files in the column ``path`` by the schema in their footers.
+
+    The executors read the footers. Where Arrow lacks the file system they go through Spark's own
+    connector, which has to fetch the whole file for that.
+    """
+
+    def groups(rows: DataFrame, source: Column | str) -> dict[str | None, list[str]]:
+        by_layout = rows.select("path", _layout(source).alias("layout")).groupBy("layout")
+        return dict(by_layout.agg(F.sort_array(F.collect_list("path"))).collect())
+
+    found = groups(listed.repartition(listed.sparkSession.sparkContext.defaultParallelism), "path")
+    if unread := found.pop(None, None):
+        fetched = files.listing(listed.sparkSession, *map(files.without_wildcards, unread))
+        for layout, paths in groups(fetched, _footer(F.col("content"))).items():
+            found[layout] = found.get(layout, []) + paths
+    return list(found.values())
+
+
+def _read(listed: DataFrame, table: Table, landed_at: datetime) -> DataFrame:
+    spark = listed.sparkSession
+
+    def read(alike: Iterable[str]) -> DataFrame:
+        rows = spark.read.parquet(*map(files.without_wildcards, alike))
+        if LANDED_AT not in rows.columns:
+            rows = rows.withColumn(LANDED_AT, F.lit(landed_at))
+        return conform(rows, table, landed=True)
+
+    return union_all(concurrently(spark, read, files_by_layout(listed)))
 
 
-def files_by_layout(spark: SparkSession, paths: list[str]) -> list[list[str]]:
-    """Group files by the schema in their footers, which the executors read in parallel."""
+def _layout(source: Column | str) -> Column:
+    """A digest of the schema of a file, given as its path or last bytes. Null if unreadable."""
 
-    def layout(path: str) -> str:
+    def layout(file: str | bytes) -> str | None:
         try:
-            schema = pq.read_schema(path).remove_metadata()
+            schema = pq.read_schema(file if isinstance(file, str) else pa.BufferReader(file))
         except (OSError, pa.ArrowException):
-            # Arrow lacks some of Spark's file systems. Such a file is left for Spark to inspect.
-            return path
-        return hashlib.sha256(schema.serialize()).hexdigest()
+            return None
+        return hashlib.sha256(schema.remove_metadata().serialize()).hexdigest()
 
     @F.arrow_udf("string")
     def layouts(batch: pa.Array) -> pa.Array:
         return pa.array(map(layout, batch.to_pylist()), pa.string())
 
-    listed = literal_frame(spark, ([path] for path in paths), "path string")
-    groups = defaultdict(list)
-    for path, fingerprint in listed.select("path", layouts("path")).collect():
-        groups[fingerprint].append(path)
-    return list(groups.values())
-
+    return layouts(source)
 
-def ingest_files(bronze: Bronze, table: Table, inbox: str, run_time: datetime) -> Batch | None:
-    """Land all files under ``inbox`` as one batch with the declared schema.
-
-    Rows keep their ``landed_at`` if they have one. The batch is named after the files, so
-    ingesting the same files again replaces it.
-    """
-    spark = bronze.store.spark
-    paths = files.data_files(spark, inbox)
-    if not paths:
-        return None
-    name = "files-" + hashlib.sha256("\n".join(paths).encode()).hexdigest()[:16]
-    landed_at = F.lit(bronze.landing_time(table, name, run_time))
-
-    def read(alike: list[str]) -> DataFrame:
-        rows = spark.read.parquet(*map(files.without_wildcards, alike))
-        stamped = rows if LANDED_AT in rows.columns else rows.withColumn(LANDED_AT, landed_at)
-        return conform(stamped, table, landed=True)
 
-    layouts = concurrently(spark, read, files_by_layout(spark, paths))
-    return bronze.append_stamped(table, name, union_all(layouts))
+def _footer(content: Column) -> Column:
+    """A Parquet file ends with its footer, the footer's little-endian length and four letters."""
+    digits = (F.hex(F.substring(content, place, 1)) for place in (-5, -6, -7, -8))
+    size = F.conv(F.concat(*digits), 16, 10).try_cast("int") + 8
+    return F.substring(content, -size, size)

@@ -18,7 +18,16 @@ from tillwater.sources.export import EXPORT_TIME, EXTRACTABLE_TABLES, Export
 from tillwater.sources.lake import Lake, open_tables
 from tillwater.sources.store import Store
 
+# Tables and the columns that their cursors follow. The last has no declared schema.
+NAMED_TABLES = {
+    "payments": "payment_date",
+    "shipping": "delivered_at",
+    "suppliers": "updated_at",
+    "write_requests": "issued_at",
+}
+
 _EXTRACTABLE_NAMES = [table.name for table in EXTRACTABLE_TABLES]
+_LANDED_ROW = "table_name string, run_number int, row_id bigint, changed_at timestamp"
 
 
 def incremental_extract(
@@ -59,6 +68,28 @@ def lookback_extract(
     )
 
 
+def extract_named_tables(
+    spark: SparkSession, folder: str, run_time: datetime = EXPORT_TIME, runs: int = 2
+) -> DataFrame:
+    """Extract tables that are given only by name and change column, in several runs.
+
+    Returns Bronze by table, run and first column, with each table's cursor at the end.
+    """
+    export = Export(spark, folder)
+    lake = Lake.temporary(spark).adopt_cursors(export)
+    extractor = Extractor(lake, export, change_columns=NAMED_TABLES)
+    landed = [literal_frame(spark, [], _LANDED_ROW)]
+    for number in range(1, runs + 1):
+        for done in extractor.run_or_raise(list(NAMED_TABLES), run_time):
+            if done.batch:
+                rows = lake.bronze.store.snapshot().read(name := done.table_name, [done.batch.name])
+                shown = rows.select(F.lit(name), F.lit(number), rows[0], NAMED_TABLES[name])
+                landed.append(shown.toDF(*landed[0].columns))
+    copies = union_all(landed).groupBy(landed[0].columns).agg(F.count("*").alias("copies"))
+    final = lake.cursors.read().select("table_name", F.col("watermark_value").alias("final_cursor"))
+    return lookup(copies, final, "table_name")
+
+
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """The source orders that lie behind the cursor and never reached Bronze."""
     export = Export(spark, folder)

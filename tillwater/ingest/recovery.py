@@ -31,7 +31,7 @@ def replay_fallback(
         cursor = cursors[table.name]
         if cursor.next_batch in fallback.batches(table):
             rows = fallback.read(table, cursor.next_batch)
-            batch = lake.bronze.append_stamped(table, cursor.next_batch, rows)
+            batch = lake.bronze.append(table, cursor.next_batch, rows, run_time)
             replayed.append(Extraction(table.name, cursor, batch))
             log.info("%s: replayed %d rows", table.name, batch.row_count)
     store_cursors(lake, replayed, run_time)

@@ -52,6 +52,11 @@ class Table:
     change_time: str = "updated_at"
     keyed_by: str | None = None
 
+    @classmethod
+    def of_schema(cls, name: str, schema: StructType) -> "Table":
+        """A table that has these columns and no rules."""
+        return cls(name, tuple(Field(column.name, column.dataType) for column in schema))
+
     def __getitem__(self, column: str) -> Field:
         return {field.name: field for field in self.fields}[column]
 

@@ -52,21 +52,29 @@ def run_daily(
     def extract(tables: Sequence[Table]) -> None:
         extractor.run_or_raise([table.name for table in tables], run_time)
 
-    later_steps = refine_steps(extractor.lake, silver, checks)
+    later_steps = refine_steps(extractor.lake, silver, checks, extracted)
     return run_steps({"extract": _resuming(extract, extracted), **later_steps}, retry_delay)
 
 
 def refine_steps(
-    lake: Lake, silver: Sequence[Table] = SILVER_TABLES, checks: Sequence[str] = ()
+    lake: Lake,
+    silver: Sequence[Table] = SILVER_TABLES,
+    checks: Sequence[str] = (),
+    changed: Sequence[Table] = (),
 ) -> dict[str, Step]:
-    """The steps that follow extraction, in order."""
+    """The steps that follow a change to Bronze, in order.
+
+    Those of the ``changed`` tables that are in Silver are rebuilt too, lest they go stale there.
+    """
+    others = set(lake.silver.snapshot().tables()) - {table.name for table in silver}
+    rebuilt = [*silver, *(table for table in changed if table.name in others)]
 
     def gate() -> None:
         enforce_gate(lake.silver)
         enforce_constraints(lake.silver, silver, checks)
 
     return {
-        "silver": _resuming(lambda tables: rebuild_silver(lake, tables), silver),
+        "silver": _resuming(lambda tables: rebuild_silver(lake, tables), rebuilt),
         "gate": gate,
         "gold": lambda: rebuild_gold(lake),
     }

@@ -7,14 +7,14 @@ payments and shipping play no role, and inactive or soft-deleted products stay.
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from tillwater.model.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillwater.operators.frames import union_all
 from tillwater.operators.joins import lookup
 from tillwater.operators.ranking import top
-from tillwater.session import together
+from tillwater.scratch import materialized
 from tillwater.sources.lake import Lake
 from tillwater.sources.store import Store
 
@@ -68,27 +68,32 @@ def best_sellers(sales: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
 
 def input_counts(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """The rows of each input and the number of delivered orders, as ``name`` and ``row_count``."""
-    counts = [
-        orders.agg(
-            F.count("*").alias(ORDERS.name), F.count_if(is_delivered()).alias("delivered_orders")
-        ),
-        items.agg(F.count("*").alias(ORDER_ITEMS.name)),
-        products.agg(F.count("*").alias(PRODUCTS.name)),
-    ]
-    return union_all(row.unpivot([], None, "name", "row_count") for row in counts)
+    return union_all(
+        rows.agg(*counts).unpivot([], None, "name", "row_count")
+        for rows, counts in zip((orders, items, products), _counts())
+    )
 
 
 def publish_product_performance(
     gold: Store, orders: DataFrame, items: DataFrame, products: DataFrame
 ) -> GoldSummary:
-    """Replace the Gold table, highest revenue first, and report on it."""
-
-    def publish() -> list[Row]:
-        sales = product_sales(orders, items, products).orderBy(by_revenue())
-        published = gold.publish({PRODUCT_PERFORMANCE: sales}).read(PRODUCT_PERFORMANCE)
-        return best_sellers(published).collect()
-
-    preview, counts = together(gold.spark, publish, input_counts(orders, items, products).collect)
+    """Replace the Gold table, highest revenue first, and report on it.
+
+    The inputs are counted on their way into the join, so that each is read once. The sums are
+    stored before they are sorted, since a sort runs what comes before it twice.
+    """
+    counted = [Observation() for _ in GOLD_INPUTS]
+    inputs = (
+        rows.observe(observation, *counts)
+        for rows, observation, counts in zip((orders, items, products), counted, _counts())
+    )
+    with materialized(product_sales(*inputs)) as sales:
+        published = gold.publish({PRODUCT_PERFORMANCE: sales.orderBy(by_revenue())})
+    if preview := best_sellers(published.read(PRODUCT_PERFORMANCE)).collect():
+        counts = [pair for each in counted for pair in each.get.items()]
+    else:
+        # Spark stops reading the sides of a join as soon as it knows the result to be empty.
+        counts = input_counts(orders, items, products).collect()
     log.info("Gold is published from %s", ", ".join(f"{rows} {name}" for name, rows in counts))
     for row in preview:
         log.info("%d. product %d, %s: %s units, revenue %s", *row)
@@ -99,3 +104,9 @@ def rebuild_gold(lake: Lake) -> GoldSummary:
     """Publish Gold from the lake's three Silver tables as they stand."""
     silver = lake.silver.snapshot()
     return publish_product_performance(lake.gold, *(silver.read(t.name) for t in GOLD_INPUTS))
+
+
+def _counts() -> list[list[Column]]:
+    """What is reported about each of the three inputs."""
+    orders, items, products = ([F.count("*").alias(table.name)] for table in GOLD_INPUTS)
+    return [[*orders, F.count_if(is_delivered()).alias("delivered_orders")], items, products]

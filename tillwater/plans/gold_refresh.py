@@ -7,14 +7,13 @@ Totals are kept for unknown products too, which therefore appear in full as soon
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.money import cents, signed
 from tillwater.functions.text import first_that_holds
 from tillwater.model.shop import ORDER_ITEMS, ORDERS, PRODUCTS
 from tillwater.model.spec import Table
-from tillwater.operators.changes import replace_keys
 from tillwater.operators.frames import union_all
 from tillwater.operators.joins import lookup
 from tillwater.plans.gold import (
@@ -26,7 +25,8 @@ from tillwater.plans.gold import (
 )
 from tillwater.plans.silver import SIGN, merge_changes, merge_into_silver
 from tillwater.scratch import materialized
-from tillwater.session import concurrently
+from tillwater.session import concurrently, together
+from tillwater.sources.sliced import open_slices, with_keys
 from tillwater.sources.store import Draft
 
 PRODUCT_TOTALS = "product_totals"
@@ -42,25 +42,22 @@ def refresh_gold(draft: Draft, landed: Mapping[Table, DataFrame]) -> None:
     compared_orders, compared_items, _ = concurrently(
         draft.spark, lambda table: merge_into_silver(draft, table, landed[table]), GOLD_INPUTS
     )
-    orders = draft.read(ORDERS.name)
     if not in_step:
-        sold = delivered_items(orders, draft.read(ORDER_ITEMS.name)).withColumn(SIGN, F.lit(1))
-        draft.replace(PRODUCT_PERFORMANCE, _store_totals(draft, sold))
-        return
-
-    changes = _relevant_changes(
-        merge_changes(compared_orders, landed[ORDERS], ORDERS),
-        merge_changes(compared_items, landed[ORDER_ITEMS], ORDER_ITEMS),
-    )
-    with materialized(changes) as stored_changes:
-        rows = _store_totals(
-            draft,
-            _moved_items(stored_changes, earlier_items, orders),
-            draft.read(PRODUCT_TOTALS).withColumn("touched", F.lit(False)),
-            landed[PRODUCTS].select("product_id", F.lit(True).alias("touched")),
+        sold = delivered_items(draft.read(ORDERS.name), draft.read(ORDER_ITEMS.name))
+        draft.replace(PRODUCT_TOTALS, _summed(_amounts(sold.withColumn(SIGN, F.lit(1)))))
+        gold = _named(draft.read(PRODUCT_TOTALS), draft.read(PRODUCTS.name))
+        draft.replace(PRODUCT_PERFORMANCE, gold)
+    else:
+        changes = _relevant_changes(
+            merge_changes(compared_orders, landed[ORDERS], ORDERS),
+            merge_changes(compared_items, landed[ORDER_ITEMS], ORDER_ITEMS),
         )
-    gold, touched = draft.read(PRODUCT_PERFORMANCE), draft.read(PRODUCT_TOTALS).where("touched")
-    draft.replace(PRODUCT_PERFORMANCE, replace_keys(gold, touched, "product_id", rows))
+        with materialized(changes) as stored_changes:
+            amounts = _amounts(_moved_items(draft, stored_changes, earlier_items))
+            renamed = landed[PRODUCTS].select("product_id")
+            with materialized(_summed(union_all([amounts, renamed], fill_missing=True))) as deltas:
+                _add_to_totals(draft, deltas)
+    draft.annotate(PRODUCT_TOTALS, silver=_silver_version(draft))
 
 
 def gold_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -93,7 +90,7 @@ def _relevant_changes(order_changes: DataFrame, item_changes: DataFrame) -> Data
     return union_all([items, flipped], fill_missing=True)
 
 
-def _moved_items(changes: DataFrame, earlier_items: DataFrame, orders: DataFrame) -> DataFrame:
+def _moved_items(draft: Draft, changes: DataFrame, earlier_items: DataFrame) -> DataFrame:
     """The items that now count, with a positive sign, and those that no longer do.
 
     The change of a join is the change of one side against the other side's new state, plus the
@@ -101,40 +98,48 @@ def _moved_items(changes: DataFrame, earlier_items: DataFrame, orders: DataFrame
     """
     items = changes.where(F.isnotnull("product_id"))
     flipped = changes.where(F.isnull("product_id")).select("order_id", SIGN)
+    their_orders = open_slices(draft, ORDERS.name, ORDERS.key, items).rows
+    their_items = with_keys(earlier_items, "order_id", flipped)
+    return delivered_items(their_orders, items).unionByName(
+        lookup(their_items, flipped, "order_id").select(items.columns)
+    )
 
-    def from_oldest(changed: DataFrame) -> Column:
-        """Order ids are serial, so this lets the scan of a stored table skip its older files."""
-        return F.col("order_id") >= changed.select(F.min("order_id")).scalar()
 
-    return delivered_items(orders.where(from_oldest(items)), items).unionByName(
-        lookup(earlier_items.where(from_oldest(flipped)), flipped, "order_id").select(items.columns)
+def _add_to_totals(draft: Draft, deltas: DataFrame) -> None:
+    """Revise the totals and Gold of the products in ``deltas``, and of no others."""
+    totals, gold, products = concurrently(
+        draft.spark,
+        lambda name: open_slices(draft, name, PRODUCTS.key, deltas),
+        (PRODUCT_TOTALS, PRODUCT_PERFORMANCE, PRODUCTS.name),
+    )
+    revised = _summed(totals.rows.unionByName(deltas))
+    together(
+        draft.spark,
+        lambda: totals.replace(revised),
+        lambda: gold.replace(_named(revised, products.rows)),
     )
 
 
-def _store_totals(draft: Draft, signed_items: DataFrame, *other_totals: DataFrame) -> DataFrame:
-    """Store the sum of the items and the other totals. Returns Gold for the touched products."""
+def _amounts(signed_items: DataFrame) -> DataFrame:
     sign = F.col(SIGN)
-    amounts = signed_items.select(
+    return signed_items.select(
         "product_id",
         sign.alias("items"),
         (sign * F.col("quantity")).alias("total_units_sold"),
         signed("total_price", sign).alias("total_revenue"),
-        F.lit(True).alias("touched"),
     )
-    totals = (
-        union_all([amounts, *other_totals], fill_missing=True)
-        .groupBy("product_id")
-        .agg(
-            F.sum("items").alias("items"),
-            F.sum("total_units_sold").alias("total_units_sold"),
-            cents(F.sum("total_revenue"), 20).alias("total_revenue"),
-            F.bool_or("touched").alias("touched"),
-        )
+
+
+def _summed(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy("product_id").agg(
+        F.sum("items").alias("items"),
+        F.sum("total_units_sold").alias("total_units_sold"),
+        cents(F.sum("total_revenue"), 20).alias("total_revenue"),
     )
-    draft.replace(PRODUCT_TOTALS, totals)
-    draft.annotate(PRODUCT_TOTALS, silver=_silver_version(draft))
-    sold = draft.read(PRODUCT_TOTALS).where("touched AND items > 0").drop("items", "touched")
-    return with_product_names(sold, draft.read(PRODUCTS.name))
+
+
+def _named(totals: DataFrame, products: DataFrame) -> DataFrame:
+    return with_product_names(totals.where(F.col("items") > 0).drop("items"), products)
 
 
 def _silver_version(draft: Draft) -> list[str]:

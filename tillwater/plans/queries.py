@@ -9,17 +9,21 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwater.functions.text import first_that_holds
+from tillwater.functions.times import DAY
 from tillwater.ingest.extract import Extractor
-from tillwater.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SILVER_TABLES
-from tillwater.model.spec import LANDED_AT
+from tillwater.ingest.first_load import has_history, land_first_loads
+from tillwater.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SILVER_TABLES, TABLES
+from tillwater.model.spec import LANDED_AT, Table
 from tillwater.operators.frames import literal_frame, union_all
+from tillwater.operators.joins import lookup
 from tillwater.operators.ranking import sample_keys
 from tillwater.operators.versions import current_rows
-from tillwater.plans import gold
+from tillwater.plans import gold, repairs
 from tillwater.plans.daily import RunReport, run_daily
 from tillwater.plans.gold_refresh import gold_changes, refresh_gold
 from tillwater.plans.silver import merge_into_silver, rebuild_silver
-from tillwater.sources.export import EXPORT_TIME, EXTRACTABLE_TABLES, Export
+from tillwater.sources.export import COPIED_TABLES, EXPORT_TIME, EXTRACTABLE_TABLES, Export
 from tillwater.sources.lake import Lake, current_tables, open_tables
 from tillwater.sources.store import Store
 
@@ -33,21 +37,32 @@ SHOWN_COLUMNS = {
 
 LOAD_BOUNDARIES = (datetime(2025, 4, 1, tzinfo=UTC), datetime(2025, 6, 1, tzinfo=UTC))
 LAST_REFRESH = datetime(2025, 6, 15, tzinfo=UTC)
+BAD_LOAD = datetime(2025, 6, 15, tzinfo=UTC)
+
+_TOTALS = ("total_units_sold", "total_revenue")
 
 
 def daily_lake_run(
     spark: SparkSession, folder: str, run_time: datetime = EXPORT_TIME, lake_root: str | None = None
 ) -> DataFrame:
-    """Run the whole daily job on a new lake that starts from the export. Returns its Gold."""
-    lake = Lake(spark, lake_root) if lake_root else Lake.temporary(spark)
-    _run_from_export(lake, Export(spark, folder), run_time)
+    """Run the whole daily job on a lake that starts from the export. Returns its Gold.
+
+    A lake that is kept, at ``lake_root``, will serve reports too. So the tables that have no
+    history there are first landed in full. The cursors, and so the extraction, are not affected.
+    """
+    export = Export(spark, folder)
+    lake = _adopted(export, lake_root)
+    if lake_root:
+        land_first_loads(lake, export.scan, COPIED_TABLES, run_time)
+    _run_from_export(lake, export, run_time)
     return lake.gold.read(gold.PRODUCT_PERFORMANCE)
 
 
 def gated_run(spark: SparkSession, folder: str, run_time: datetime = EXPORT_TIME) -> DataFrame:
     """Run the daily job. Returns each step's attempts, and the order or Gold rows that it left."""
-    lake = Lake.temporary(spark)
-    report = _run_from_export(lake, Export(spark, folder), run_time)
+    export = Export(spark, folder)
+    lake = _adopted(export)
+    report = _run_from_export(lake, export, run_time)
     outputs = {
         "extract": lake.bronze.read(ORDERS),
         "silver": lake.silver.read(ORDERS.name),
@@ -79,6 +94,70 @@ def build_silver(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def bootstrap_lake(
+    spark: SparkSession, folder: str, run_time: datetime = EXPORT_TIME, lake_root: str | None = None
+) -> DataFrame:
+    """Fully load the tables that have no history, and build Silver for all ten. Reports on each."""
+    export = Export(spark, folder)
+    lake = _adopted(export, lake_root)
+    old_cursors = _cursors_as(lake, "old_cursor")
+    outcomes = {n: ("kept" if has_history(lake, t) else "empty", 0) for n, t in TABLES.items()}
+    landed = repairs.bootstrap(lake, export.scan, run_time)
+    outcomes |= {name: ("loaded", batch.row_count) for name, batch in landed.items()}
+    silver = lake.silver.snapshot()
+    sizes = (
+        union_all(silver.read(n).select(F.lit(n).alias("table_name"), "updated_at") for n in TABLES)
+        .groupBy("table_name")
+        .agg(F.count("*").alias("silver_rows"), F.min("updated_at").alias("oldest_change"))
+    )
+    listed = ((name, *outcome) for name, outcome in outcomes.items())
+    return (
+        literal_frame(spark, listed, "table_name string, status string, rows_landed bigint")
+        .join(old_cursors, "table_name", "left")
+        .join(_cursors_as(lake, "new_cursor"), "table_name", "left")
+        .join(sizes, "table_name", "left")
+        .fillna({"silver_rows": 0})
+    )
+
+
+def apply_hard_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the orders that the source no longer has out of Silver and Gold, with their items.
+
+    Lists every removed Silver row, and what became of each row of Gold.
+    """
+    export = Export(spark, folder)
+    lake = Lake.temporary(spark).adopt_history(export, gold.GOLD_INPUTS)
+    rebuild_silver(lake, gold.GOLD_INPUTS)
+    gold.rebuild_gold(lake)
+    before = _layers(lake, [ORDERS, ORDER_ITEMS])
+    repairs.remove_deleted_orders(lake, export.order_keys())
+    outcome = F.col("change_type")
+    return (
+        _compared(before, _layers(lake, [ORDERS, ORDER_ITEMS]))
+        .where((outcome == "removed") | (F.col("table_name") == gold.PRODUCT_PERFORMANCE))
+        .select("table_name", "row_id", outcome.alias("outcome"), *_TOTALS)
+    )
+
+
+def withdraw_bad_batches(
+    spark: SparkSession,
+    folder: str,
+    start: datetime = BAD_LOAD,
+    end: datetime = BAD_LOAD + DAY,
+    run_time: datetime = EXPORT_TIME,
+) -> DataFrame:
+    """Withdraw what landed from ``start`` until before ``end``. Lists the rows that this alters."""
+    lake = _adopted(Export(spark, folder))
+    rebuild_silver(lake)
+    gold.rebuild_gold(lake)
+    before = _layers(lake, SILVER_TABLES)
+    repairs.withdraw_load(lake, SILVER_TABLES, start, end, run_time)
+    altered = _compared(before, _layers(lake, SILVER_TABLES)).where(F.col("change_type") != "kept")
+    return lookup(altered, _cursors_as(lake, "new_cursor"), "table_name", "left").select(
+        "table_name", "row_id", "change_type", "updated_at", LANDED_AT, *_TOTALS, "new_cursor"
+    )
+
+
 def latest_orders(spark: SparkSession, location: str) -> DataFrame:
     """The current Bronze row of each order."""
     return current_rows(open_tables(spark, location).history(ORDERS), ORDERS)
@@ -204,8 +283,40 @@ def _gold_inputs(spark: SparkSession, location: str) -> list[DataFrame]:
     return current_tables(spark, location, *gold.GOLD_INPUTS)
 
 
+def _adopted(export: Export, root: str | None = None) -> Lake:
+    lake = Lake(export.spark, root) if root else Lake.temporary(export.spark)
+    return lake.adopt_cursors(export).adopt_history(export, SILVER_TABLES)
+
+
+def _layers(lake: Lake, tables: Sequence[Table]) -> dict[str, DataFrame]:
+    """These Silver tables and Gold as they stand now, by name."""
+    silver = {table.name: lake.silver.read(table.name) for table in tables}
+    return silver | {gold.PRODUCT_PERFORMANCE: lake.gold.read(gold.PRODUCT_PERFORMANCE)}
+
+
+def _compared(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """Each row of each table, by its first column, with its ``change_type`` and new values."""
+    old, new = F.col("old"), F.col("new")
+    kinds = {"added": old.isNull(), "removed": new.isNull(), "changed": old != new}
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(rows[0].alias("row_id"), F.struct("*").alias(name))
+
+    changes = (
+        side(before[name], "old")
+        .join(side(after[name], "new"), "row_id", "full")
+        .withColumns({"table_name": F.lit(name), "change_type": first_that_holds(kinds, "kept")})
+        .select("table_name", "row_id", "change_type", "new.*")
+        for name in before
+    )
+    return union_all(changes, fill_missing=True)
+
+
+def _cursors_as(lake: Lake, name: str) -> DataFrame:
+    return lake.cursors.read().select("table_name", F.col("watermark_value").alias(name))
+
+
 def _run_from_export(lake: Lake, export: Export, run_time: datetime) -> RunReport:
-    lake.adopt_cursors(export).adopt_history(export, SILVER_TABLES)
     report = run_daily(Extractor(lake, export), run_time, EXTRACTABLE_TABLES)
     report.raise_on_failure()
     return report

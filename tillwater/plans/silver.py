@@ -1,7 +1,7 @@
 """Silver: the current row of every id, rebuilt from all of Bronze or merged from new batches.
 
-Nothing is cleaned or filtered here. Rows keep their ``landed_at``, so that a merge breaks ties
-exactly as a rebuild does.
+Nothing is cleaned here, and only orders known to be deleted at the source are left out. Rows keep
+their ``landed_at``, so that a merge breaks ties exactly as a rebuild does.
 """
 
 import logging
@@ -11,25 +11,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.errors import TablesFailed
-from tillwater.model.shop import SILVER_TABLES
+from tillwater.model.shop import ORDER_ITEMS, ORDERS, SILVER_TABLES
 from tillwater.model.spec import LANDED_AT, Table
+from tillwater.operators.joins import lookup
 from tillwater.operators.versions import current_rows
 from tillwater.session import concurrently
 from tillwater.sources.lake import Lake
 from tillwater.sources.sliced import open_slices
-from tillwater.sources.store import Draft
+from tillwater.sources.store import Draft, Snapshot
 
 log = logging.getLogger(__name__)
 
 SIGN = "sign"
 
+# The ids of the orders that were deleted at the source, and the tables that lose their rows.
+DELETED_ORDERS = "deleted_orders"
+DELETED_WITH_ORDER = (ORDERS.name, ORDER_ITEMS.name)
+
+
+def without_deleted(rows: DataFrame, table_name: str, silver: Snapshot) -> DataFrame:
+    if table_name not in DELETED_WITH_ORDER or DELETED_ORDERS not in silver:
+        return rows
+    return lookup(rows, silver.read(DELETED_ORDERS), ORDERS.key, "left_anti").select(rows.columns)
+
 
 def rebuild_silver(lake: Lake, tables: Sequence[Table] = SILVER_TABLES) -> None:
     """Replace each Silver table. Raises ``TablesFailed`` only once the others are published."""
+    before = lake.silver.snapshot()
 
     def attempt(table: Table) -> Exception | None:
         try:
-            lake.silver.publish({table.name: current_rows(lake.history(table), table)})
+            current = current_rows(lake.history(table), table)
+            lake.silver.publish({table.name: without_deleted(current, table.name, before)})
         except Exception as error:
             return error
         log.info("Silver %s is published", table.name)
@@ -56,7 +69,7 @@ def merge_into_silver(
         first = F.coalesce("_first", F.struct(*set_on_insert))
         kept = {name: first[name] for name in set_on_insert}
         merged = merged.join(firsts, table.key, "left").withColumns(kept).drop("_first")
-    stored.replace(merged)
+    stored.replace(without_deleted(merged, table.name, draft))
     return stored.rows
 
 

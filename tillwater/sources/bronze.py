@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwater.functions.times import MICROSECOND, from_micros
@@ -14,7 +14,7 @@ from tillwater.sources.store import Draft, Store
 
 @dataclass(frozen=True)
 class Batch:
-    """A landed batch, as measured by reading it back."""
+    """A landed batch, as measured while it was written."""
 
     name: str
     row_count: int
@@ -54,27 +54,43 @@ class Bronze:
 
     def append_stamped(self, table: Table, batch: str, rows: DataFrame) -> Batch:
         """Land rows that already carry their ``landed_at``."""
-        # Sorted files have tight statistics, which lets reads by change time skip most of them.
-        ordered = conform(rows, table, landed=True).sortWithinPartitions(table.change_time)
         with self.store.draft() as draft:
-            draft.put_part(table.name, batch, ordered)
-            return _record(draft, table, batch)
+            return put_batch(draft, table, batch, rows)
 
     def adopt(self, table: Table, location: str, batch: str = "adopted") -> Batch:
         """Take over Parquet files that are in the Bronze schema already, leaving them in place."""
         with self.store.draft() as draft:
             draft.link_part(table.name, batch, location, table.landed_schema)
-            return _record(draft, table, batch)
+            measures = draft.read(table.name, [batch]).agg(*_measures(table)).first()
+            return _record(draft, table, batch, list(measures))
+
+    def declare(self, table: Table) -> None:
+        """Note that a table without a batch is empty, rather than yet to be extracted."""
+        with self.store.draft() as draft:
+            if table.name not in draft:
+                draft.declare(table.name, table.landed_schema)
+
+
+def put_batch(draft: Draft, table: Table, batch: str, rows: DataFrame) -> Batch:
+    """Add a batch to a draft of Bronze, so that it appears together with the draft's other work."""
+    # Sorted files have tight statistics, which lets reads by change time skip most of them.
+    ordered = conform(rows, table, landed=True).sortWithinPartitions(table.change_time)
+    written = Observation()
+    draft.put_part(table.name, batch, ordered.observe(written, *_measures(table)))
+    return _record(draft, table, batch, list(written.get.values()))
+
+
+def _measures(table: Table) -> list[Column]:
+    return [
+        F.count("*").alias("row_count"),
+        F.unix_micros(F.max(table.change_time)).alias("latest_change"),
+        F.unix_micros(F.max(LANDED_AT)).alias("latest_landing"),
+    ]
 
 
-def _record(draft: Draft, table: Table, batch: str) -> Batch:
-    measures = (
-        draft.read(table.name, [batch])
-        .agg(F.count("*"), *(F.unix_micros(F.max(c)) for c in (table.change_time, LANDED_AT)))
-        .first()
-    )
+def _record(draft: Draft, table: Table, batch: str, measures: list) -> Batch:
     noted = draft.notes(table.name).get("batches", {})
-    draft.annotate(table.name, batches=noted | {batch: list(measures)})
+    draft.annotate(table.name, batches=noted | {batch: measures})
     return _batch(batch, *measures)
 
 

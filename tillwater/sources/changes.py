@@ -6,8 +6,8 @@ from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tillwater.functions.times import as_utc_instant
 from tillwater.model.spec import Table
 
 
@@ -15,6 +15,9 @@ class ChangeSource(Protocol):
     def changes(self, table: Table, since: datetime) -> DataFrame | None:
         """The rows changed at or after ``since``, or None if there are none."""
 
+    def describe(self, name: str) -> Table:
+        """The table of that name as the source has it, for one that is not declared."""
+
 
 @dataclass(frozen=True)
 class FrameSource:
@@ -23,5 +26,9 @@ class FrameSource:
     read: Callable[[Table], DataFrame]
 
     def changes(self, table: Table, since: datetime) -> DataFrame | None:
-        rows = self.read(table).where(F.col(table.change_time) >= since)
+        rows, column = self.read(table), table.change_time
+        rows = rows.where(as_utc_instant(rows[column], rows.schema[column].dataType) >= since)
         return None if rows.isEmpty() else rows
+
+    def describe(self, name: str) -> Table:
+        return Table.of_schema(name, self.read(Table(name, ())).schema)

@@ -3,6 +3,7 @@
 ============================  ===========================================================
 ``bronze_<table>.parquet``    the landed history of customers, products, orders and items
 ``src_<table>.parquet``       a copy of a database table, one row per id
+``src_order_keys.parquet``    the ids of all orders that the database still has
 ``etl_watermarks.parquet``    the extraction cursors
 ``write_requests.parquet``    application statements that have not been applied yet
 ============================  ===========================================================
@@ -24,14 +25,17 @@ from tillwater.model.shop import (
     REVIEWS,
     SHIPPING,
     SILVER_TABLES,
+    SUPPLIERS,
+    TABLES,
 )
 from tillwater.model.spec import LANDED_AT, Table
 from tillwater.operators.versions import current_rows
+from tillwater.sources import files
 from tillwater.sources.changes import FrameSource
 from tillwater.sources.cursors import STATE_SCHEMA, STATE_TABLE
 
 EXTRACTABLE_TABLES = (ORDERS, PAYMENTS, SHIPPING, INVENTORY, REVIEWS)
-COPIED_TABLES = (*EXTRACTABLE_TABLES, CATEGORIES)
+COPIED_TABLES = (*EXTRACTABLE_TABLES, CATEGORIES, SUPPLIERS)
 
 # The moment at which an export is taken to have been made, unless a job is given another.
 EXPORT_TIME = datetime(2025, 7, 1, tzinfo=UTC)
@@ -70,10 +74,16 @@ class Export:
         return self.scan(table) if table in COPIED_TABLES else self.history(table)
 
     def scan(self, table: Table) -> DataFrame:
-        """The copy of a database table."""
-        if table not in COPIED_TABLES:
-            raise MissingTable(f"an export holds no copy of {table.name}")
-        return self.spark.read.schema(table.schema).parquet(self.copy_path(table))
+        """The copy of a database table. One that is not declared may lack the ``src_`` prefix."""
+        declared = table.name in TABLES
+        for path in (self.copy_path(table), *([] if declared else [self._path(table.name)])):
+            if files.exists(self.spark, path):
+                reader = self.spark.read.schema(table.schema) if declared else self.spark.read
+                return reader.parquet(path)
+        raise MissingTable(f"the export holds no copy of {table.name}")
+
+    def describe(self, name: str) -> Table:
+        return FrameSource(self.scan).describe(name)
 
     def changes(self, table: Table, since: datetime) -> DataFrame | None:
         return FrameSource(self.scan).changes(table, since)
@@ -81,6 +91,9 @@ class Export:
     def cursors(self) -> DataFrame:
         return self.spark.read.schema(STATE_SCHEMA).parquet(self.cursors_path())
 
+    def order_keys(self) -> DataFrame:
+        return self.spark.read.schema("order_id long").parquet(self._path("src_order_keys"))
+
     def write_requests(self) -> DataFrame:
         return self.spark.read.schema(REQUEST_SCHEMA).parquet(self._path("write_requests"))
 

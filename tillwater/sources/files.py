@@ -2,10 +2,9 @@
 
 import re
 import uuid
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -33,10 +32,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
-def data_files(spark: SparkSession, location: str) -> list[str]:
-    """The sorted paths of the files at or below a location, without markers and hidden files."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    return sorted(unquote(uri) for uri in listing.inputFiles())
+def listing(spark: SparkSession, *locations: str) -> DataFrame:
+    """The files at or below the locations, without markers and hidden files.
+
+    The columns are ``path``, ``length``, ``modificationTime`` and, read only if used, ``content``.
+    """
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(locations))
 
 
 def without_wildcards(path: str) -> str:

@@ -13,7 +13,7 @@ from tillwater.operators.versions import current_rows
 from tillwater.session import concurrently
 from tillwater.sources import files
 from tillwater.sources.bronze import Bronze
-from tillwater.sources.cursors import Cursors
+from tillwater.sources.cursors import STATE_TABLE, Cursors
 from tillwater.sources.export import Export
 from tillwater.sources.store import Store
 
@@ -35,20 +35,28 @@ class Lake:
         return cls(spark, scratch.new_folder(spark))
 
     def adopt_history(self, export: Export, tables: Sequence[Table]) -> "Lake":
-        """Start Bronze from the history in an export. Its files are read where they are."""
+        """Start the tables that Bronze lacks from an export. Its files are read where they are."""
+        lacking = [table for table in tables if not self.bronze.batches(table)]
         concurrently(
-            self.spark, lambda table: self.bronze.adopt(table, export.history_path(table)), tables
+            self.spark, lambda table: self.bronze.adopt(table, export.history_path(table)), lacking
         )
         return self
 
     def adopt_cursors(self, export: Export) -> "Lake":
-        """Carry on extracting from where the cursors in an export stand."""
-        self.cursors.adopt(export.cursors_path())
+        """Carry on from where the cursors in an export stand, unless the lake has its own."""
+        if STATE_TABLE not in self.cursors.store.snapshot():
+            self.cursors.adopt(export.cursors_path())
+        return self
+
+    def expose(self, database: str) -> "Lake":
+        """Let SQL read the current Silver and Gold as ``database.table``, from now on."""
+        for layer in (self.silver, self.gold):
+            layer.expose(database)
         return self
 
     def history(self, table: Table) -> DataFrame:
         """Every landed row. A table that never landed is an error, lest it pass for empty."""
-        if not self.bronze.batches(table):
+        if table.name not in self.bronze.store.snapshot():
             raise MissingTable(f"no batch of {table.name} has landed in {self.root}")
         return self.bronze.read(table)
 

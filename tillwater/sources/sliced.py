@@ -1,67 +1,123 @@
-"""Changing a stored table by key without rewriting all of it.
+"""Changing a stored table by key, at a cost that follows the change rather than the table.
 
-The table is kept in slices, each a range of an integer or time key. Ids are serial and mostly
-recent rows change, so a batch touches few slices, and only those are read and written again. The
-ranges widen as the table grows, which bounds their number whatever gaps the keys have.
+The table is kept in slices, each a range of an integer or time column. Ids are serial and mostly
+recent rows change, so a batch touches few slices, and only those are read and written again. Within
+them only the rows with the batch's keys are worked on; the others are copied without a shuffle.
+The ranges widen as the table grows, which bounds their number whatever gaps the keys have.
 """
 
 from dataclasses import dataclass
+from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.sources.store import Draft
 
-# A slice starts as the keys that differ only in this many low bits.
+# A slice starts as the values that differ only in this many low bits.
 FIRST_BITS = 20
 MAX_SLICES = 1024
+MAX_RANGES = 32
+
+# The keys of a batch of up to this many rows are broadcast. A larger one is joined by a shuffle.
+MAX_BROADCAST_KEYS = 2_000_000
 
 # A task writes one file per slice that it holds rows of. Past this many, rows are regrouped first.
 MAX_FILES_PER_TASK = 8
+# Each revision can leave a slice with a file more, so one in this many regroups all that it copies.
+REVISIONS_PER_COMPACTION = 32
+
+_SLICE = "_slice"
 
 
 @dataclass(frozen=True)
 class Slices:
-    """Some slices of a table, with the ``rows`` that they held when they were opened."""
+    """Some slices of a table: their ``rows`` with the keys of a batch, and all ``others``."""
 
     draft: Draft
     name: str
-    key: str
+    column: str
     bits: int
     parts: list[str]
-    regroup: bool
+    recut: bool
     rows: DataFrame
+    others: DataFrame
 
     def replace(self, rows: DataFrame) -> None:
-        """Make these the rows of the slices. Each must have a stored or an incoming key."""
-        rows = rows.withColumn("_slice", _slice_of(self.key, self.bits))
-        if self.regroup:
-            rows = rows.hint("rebalance", "_slice")
-        self.draft.put_parts(self.name, rows, "_slice", self.parts)
-        self.draft.annotate(self.name, slice_bits={self.key: self.bits})
-
-
-def open_slices(draft: Draft, name: str, key: str, incoming: DataFrame) -> Slices:
+        """Store these in place of ``rows``. Each must have one of the batch's keys."""
+        revision = self.draft.notes(self.name).get("revisions", 0) + 1
+        number = _slice_of(self.column, self.bits)
+        changed, copied = rows.withColumn(_SLICE, number), self.others.withColumn(_SLICE, number)
+        if self.recut or revision % REVISIONS_PER_COMPACTION == 0:
+            written = changed.unionByName(copied).hint("rebalance", _SLICE)
+        elif len(self.parts) > MAX_FILES_PER_TASK:
+            written = changed.hint("rebalance", _SLICE).unionByName(copied)
+        else:
+            written = changed.unionByName(copied)
+        self.draft.put_parts(self.name, written, _SLICE, self.parts)
+        self.draft.annotate(self.name, slice_bits={self.column: self.bits}, revisions=revision)
+
+
+def open_slices(
+    draft: Draft,
+    name: str,
+    key: str,
+    incoming: DataFrame,
+    by_time: tuple[str, timedelta] | None = None,
+) -> Slices:
     """The slices that the incoming rows belong to. The table starts empty, with their columns.
 
-    All of it is opened when the ranges have to widen, or if it was stored in some other way.
+    It is sliced by ``key``, unless ``by_time`` gives a time column and a reach. Then an incoming
+    row can affect the stored rows of its key from that long before its own time onwards.
+
+    All of the table is opened when the ranges have to widen, or if it was stored in some other way.
     """
-    stored_bits = draft.notes(name).get("slice_bits", {}).get(key)
+    column, reach = by_time or (key, None)
+    stored_bits = draft.notes(name).get("slice_bits", {}).get(column)
     bits = stored_bits or FIRST_BITS
     occupied = set(map(int, draft.parts(name))) if stored_bits else set()
     while True:
-        numbers = incoming.select(_slice_of(key, bits)).distinct()
-        touched = {number for (number,) in numbers.take(MAX_SLICES + 1)}
-        if len(occupied | touched) <= MAX_SLICES:
+        sizes = dict(incoming.groupBy(_slice_of(column, bits)).count().take(MAX_SLICES + 1))
+        if len(occupied | sizes.keys()) <= MAX_SLICES:
             break
         bits, occupied = bits + 3, {number >> 3 for number in occupied}
 
-    whole = name in draft and bits != stored_bits
-    parts = draft.parts(name) if whole else [str(number) for number in touched]
-    regroup = whole or len(touched) > MAX_FILES_PER_TASK
-    rows = draft.read_or_empty(name, incoming.schema, parts)
-    return Slices(draft, name, key, bits, parts, regroup, rows)
+    touched = set(sizes)
+    if reach is not None and touched:
+        (first,) = incoming.agg(F.min(_slice_of(column, bits, reach))).first()
+        touched |= {number for number in occupied if number >= first}
+    recut = name in draft and bits != stored_bits
+    parts = draft.parts(name) if recut else [str(number) for number in touched]
+    stored = draft.read_or_empty(name, incoming.schema, parts)
+
+    rows, others = _split(stored, key, incoming, sum(sizes.values()))
+    return Slices(draft, name, column, bits, parts, recut, rows, others)
+
+
+def with_keys(stored: DataFrame, key: str, incoming: DataFrame) -> DataFrame:
+    """The rows that have an incoming key, of a table that is not sliced by that serial id.
+
+    The keys become a few ranges, so that the scan skips the files that lie between them.
+    """
+    bounds = [F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("size")]
+    for bits in range(FIRST_BITS, 64, 3):
+        ranges = incoming.groupBy(_slice_of(key, bits)).agg(*bounds).take(MAX_RANGES + 1)
+        if len(ranges) <= MAX_RANGES:
+            break
+    within = reduce(or_, (F.col(key).between(each.low, each.high) for each in ranges), F.lit(False))
+    return _split(stored.where(within), key, incoming, sum(each.size for each in ranges))[0]
+
+
+def _split(stored: DataFrame, key: str, incoming: DataFrame, size: int) -> list[DataFrame]:
+    """The stored rows with and without the key of one of the ``size`` incoming rows."""
+    keys = incoming.select(F.col(key).alias("_key"))
+    keys = F.broadcast(keys) if size <= MAX_BROADCAST_KEYS else keys.distinct()
+    same_key = F.col(key).eqNullSafe(F.col("_key"))
+    return [stored.join(keys, same_key, how) for how in ("left_semi", "left_anti")]
 
 
-def _slice_of(key: str, bits: int) -> Column:
-    return F.shiftright(F.zeroifnull(F.col(key).cast("long")), bits)
+def _slice_of(column: str, bits: int, earlier: timedelta | None = None) -> Column:
+    value = F.col(column) - earlier if earlier else F.col(column)
+    return F.shiftright(F.zeroifnull(value.cast("long")), bits)

@@ -29,9 +29,10 @@ from tillwater import scratch
 from tillwater.errors import MissingTable, TableExists, WriteConflict
 from tillwater.operators.frames import literal_frame
 from tillwater.session import concurrently
-from tillwater.sources import files
+from tillwater.sources import files, views
 
 _MANIFESTS = "_manifests"
+_CATALOG = "_catalog"
 _PART = "part"
 _WHOLE = "all"
 _WRITE_NAME = re.compile("[0-9a-f]{32}")
@@ -57,6 +58,12 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self._entries
 
+    def tables(self) -> list[str]:
+        return sorted(name for name, entry in self._entries.items() if entry.schema)
+
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._entries[name].schema)
+
     def parts(self, name: str) -> list[str]:
         return sorted(self._entries[name].parts) if name in self else []
 
@@ -79,8 +86,7 @@ class Snapshot:
         ]
 
     def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
-        folders = self.folders(name, parts)
-        schema = StructType.fromJson(self._entries[name].schema)
+        folders, schema = self.folders(name, parts), self.schema(name)
         if not folders:
             return literal_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders)
@@ -127,6 +133,10 @@ class Draft(Snapshot):
         """Make Parquet files that lie elsewhere a part of the table, without copying them."""
         self._edit(name, schema).parts[part] = files.qualified(self.spark, location)
 
+    def declare(self, name: str, schema: StructType) -> None:
+        """Let a table exist that has no rows yet."""
+        self._edit(name, schema)
+
     def annotate(self, name: str, **notes) -> None:
         """Record facts that must change together with the table's rows."""
         self._edit(name).notes.update(notes)
@@ -181,6 +191,15 @@ class Store:
                 raise WriteConflict(f"another job has changed {overtaken} in {self.root}")
             manifest = json.dumps(latest | draft.edited, default=asdict)
             files.create_text(self.spark, self._manifest(number + 1), manifest)
+            self._point_views(Snapshot(self.spark, self.root, latest | draft.edited), draft.edited)
+
+    def expose(self, database: str) -> None:
+        """From now on every job that publishes here keeps the views ``database.table`` current.
+
+        A view follows just after its table is published, and until then shows the one before.
+        """
+        with self.draft() as draft:
+            draft.annotate(_CATALOG, database=database)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> Snapshot:
         """Replace these tables together, and return the snapshot that holds them."""
@@ -213,6 +232,19 @@ class Store:
             if _WRITE_NAME.fullmatch(write) and write not in needed
         ]
 
+    def _point_views(self, published: Snapshot, edited: Collection[str]) -> None:
+        if not (database := published.notes(_CATALOG).get("database")):
+            return
+        all_due = _CATALOG in edited or not self.spark.catalog.databaseExists(database)
+        if all_due:
+            views.create_database(self.spark, database, posixpath.join(self.root, _CATALOG))
+
+        def point(name: str) -> None:
+            folders, schema = published.folders(name), published.schema(name)
+            views.point_view(self.spark, database, name, folders, schema)
+
+        concurrently(self.spark, point, (n for n in published.tables() if all_due or n in edited))
+
     def _manifest(self, number: int) -> str:
         return posixpath.join(self.root, _MANIFESTS, f"{number:010d}.json")
 

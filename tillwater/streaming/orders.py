@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tillwater.functions.times import DAY, MICROSECOND, micros_between, time_slot
 from tillwater.model.shop import ORDERS, PAYMENTS
 from tillwater.model.spec import LANDED_AT
-from tillwater.operators.changes import replace_keys
 from tillwater.operators.joins import splittable
 from tillwater.operators.timeline import merge_sessions
-from tillwater.plans.silver import SIGN, merge_changes, merge_into_silver
+from tillwater.operators.versions import current_rows
+from tillwater.plans.silver import merge_into_silver
 from tillwater.session import together
 from tillwater.sources.sliced import open_slices
 from tillwater.sources.store import Draft
@@ -65,7 +65,8 @@ def session_stream(max_gap: timedelta = timedelta(minutes=30)) -> StreamJob:
         )
 
     def extend_sessions(draft: Draft, spans: DataFrame) -> None:
-        stored = open_slices(draft, output, "customer_id", spans)
+        # Any customer may order at any time, but only sessions that ended lately can grow.
+        stored = open_slices(draft, output, "customer_id", spans, by_time=("last_at", max_gap))
         stored.replace(merge_sessions(stored.rows.unionByName(spans), "customer_id", max_gap))
 
     return StreamJob(_ORDERS_ONLY, output, new_placements, extend_sessions)
@@ -84,7 +85,7 @@ def payment_match_stream(deadline: timedelta = timedelta(hours=24)) -> StreamJob
     An outer join of two streams reports an unpaid order only after a watermark has passed it. Here
     it is listed at once, and its row is replaced if a payment turns up.
     """
-    output = "payment_matches"
+    output, payments_seen = "payment_matches", "completed_payments"
 
     def placements_and_payments(streams: Frames) -> DataFrame:
         completed = streams[PAYMENTS.name].where(F.col("payment_status") == "COMPLETED")
@@ -99,9 +100,9 @@ def payment_match_stream(deadline: timedelta = timedelta(hours=24)) -> StreamJob
         placed, paid = rows_of(batch, "placed"), rows_of(batch, "paid")
         events = placed.unionByName(paid, allowMissingColumns=True)
         matches = open_slices(draft, output, "order_id", events)
-        completed = open_slices(draft, "completed_payments", "order_id", events)
+        completed = open_slices(draft, payments_seen, "order_id", events.drop("created_at"))
         placements = matches.rows.select(placed.columns).union(placed).distinct()
-        payments = completed.rows.select(paid.columns).union(paid).distinct()
+        payments = completed.rows.unionByName(paid).distinct()
         together(
             draft.spark,
             lambda: completed.replace(payments),
@@ -124,11 +125,9 @@ def stall_stream(patience: timedelta = timedelta(days=7)) -> StreamJob:
 
     def track(draft: Draft, batch: DataFrame) -> None:
         landed = batch.select(*shown, LANDED_AT)
-        changes = merge_changes(merge_into_silver(draft, states, landed), landed, states)
-        moved = changes.where(F.col(SIGN) > 0).select(shown)
-        now_open = moved.where(F.col("order_status").isin(*OPEN_STATUSES))
-        stored = draft.read_or_empty(open_orders, moved.schema)
-        draft.replace(open_orders, replace_keys(stored, moved, "order_id", now_open))
+        current = current_rows(merge_into_silver(draft, states, landed).unionByName(landed), states)
+        now_open = current.where(F.col("order_status").isin(*OPEN_STATUSES)).select(shown)
+        open_slices(draft, open_orders, "order_id", landed.select(shown)).replace(now_open)
 
         earlier = F.lit(draft.notes(output).get("clock")).cast("long")
         (clock,) = batch.agg(F.greatest(earlier, F.unix_micros(F.max("updated_at")))).first()
