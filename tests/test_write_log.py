@@ -6,12 +6,13 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from tests.awkward_shop import awkward_tables
-from tests.support import record, request, rows, write_export
+from tests.support import record, request, rows, work_of, write_export
 from tillwater.model import requests as kinds
 from tillwater.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TABLES
 from tillwater.sources.export import Export
+from tillwater.writes import replay
 from tillwater.writes.checkout import estimated_delivery
-from tillwater.writes.log import apply_log
+from tillwater.writes.log import OUTCOMES, apply_log
 from tillwater.writes.queries import apply_write_log
 from tillwater.writes.statements import parse_statements
 
@@ -131,13 +132,20 @@ def priced(row: dict, transaction: list[dict]) -> dict | None:
     return None if row["write_id"] in [each["write_id"] for each in shipments[1:]] else row
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_bulk_equals_serial(spark, store, tmp_path, seed):
-    export = Export(spark, write_export(tmp_path / "export", **awkward_tables(seed)))
+def run_serially(export: Export) -> SerialShop:
     parsed = parse_statements(export.write_requests().distinct())
     serial = SerialShop({n: export.stored(t).toArrow().to_pylist() for n, t in STORED.items()})
-    old_stock_ids = {row["inventory_id"] for row in serial.tables["inventory"]}
     serial.run(parsed.withColumn("estimated_delivery", estimated_delivery()).toArrow().to_pylist())
+    return serial
+
+
+@pytest.mark.parametrize(("seed", "stretch"), [(1, replay.STRETCH_ENTRIES), (2, 2)])
+def test_bulk_equals_serial(spark, store, tmp_path, monkeypatch, seed, stretch):
+    monkeypatch.setattr(replay, "STRETCH_ENTRIES", stretch)
+    tables = awkward_tables(seed)
+    export = Export(spark, write_export(tmp_path / "export", **tables))
+    old_stock_ids = {row["inventory_id"] for row in tables["src_inventory"]}
+    serial = run_serially(export)
 
     outcomes = apply_log(store, export.write_requests(), export.stored)
     assert dict(rows(outcomes, "write_id", "outcome")) == serial.outcomes
@@ -157,6 +165,26 @@ def test_bulk_equals_serial(spark, store, tmp_path, seed):
         assert len({row[table.key] for row in published} - {None}) == len(published)
 
 
+def test_a_chain_of_a_thousand_checkouts_is_settled_in_a_few_passes(spark, store, tmp_path):
+    """Each checkout shares a payment reference with the next, so every second one succeeds."""
+    log = []
+    for txn in range(1000):
+        paid = {"payment_method": "PAYPAL", "payment_status": "COMPLETED"}
+        log += [
+            request(4 * txn, kinds.NEW_ORDER, txn, customer_id=1, shipping_address="x"),
+            request(4 * txn + 1, kinds.NEW_ITEM, txn, product_id=1, quantity="1", unit_price="1"),
+            request(4 * txn + 2, kinds.NEW_PAYMENT, txn, transaction_reference=f"{txn}", **paid),
+            request(4 * txn + 3, kinds.NEW_PAYMENT, txn, transaction_reference=f"{txn+1}", **paid),
+        ]
+    stored = {"bronze_customers": [record(CUSTOMERS, 1)], "bronze_products": [record(PRODUCTS, 1)]}
+    export = Export(spark, write_export(tmp_path / "export", write_requests=log, **stored))
+
+    work = work_of(spark, lambda: apply_log(store, export.write_requests(), export.stored))
+    outcomes = dict(rows(store.read(OUTCOMES), "write_id", "outcome"))
+    assert outcomes == run_serially(export).outcomes
+    assert Counter(outcomes.values())["applied"] == 2000 and work.stages < 500
+
+
 def test_deletes_free_what_later_statements_need(spark, tmp_path):
     def sign_up(write_id, txn_id=None):
         # The name and email are made up for the test.

@@ -4,9 +4,8 @@ Every constraint is a condition on a count: the rows with an id, the rows that h
 or the rows that keep a parent from being deleted. So each statement is turned into entries of a
 ledger of such counts. An entry can demand that its count be zero or not, and can move it.
 
-Given a guess at which statements succeed, one running sum over the ledger shows what each of them
-would have met, which gives a better guess. A statement depends only on earlier ones, so the guesses
-settle on the one serial outcome, after about as many passes as the longest chain of conflicts.
+Most counts are never moved, and their entries are judged at once. The others are replayed in
+order, by ``tillwater.writes.replay``.
 """
 
 from dataclasses import dataclass
@@ -18,18 +17,15 @@ from tillwater.model.requests import DELETES, KINDS, NEW_CUSTOMER, NEW_PRODUCT,
 from tillwater.model.spec import Field, OnDelete, Table
 from tillwater.operators.frames import union_all
 from tillwater.operators.joins import lookup, mark_present
-from tillwater.operators.ranking import running_totals
 from tillwater.scratch import materialize
+from tillwater.writes.replay import ACCOUNT, COMMIT_ORDER, replay
 from tillwater.writes.statements import PROBLEM, Stored, is_kind, valid
 
-COMMIT_ORDER = "commit_order"
-
 # These inserts do nothing when their unique value is taken. The others fail.
 _SKIP_ON_CONFLICT = (NEW_CUSTOMER, NEW_PRODUCT)
 
 # Only the tables that a log can delete from are tracked as parents; suppliers are not checked.
 _PARENTS = {table.name for table in DELETES}
-_ACCOUNT = ["counter", "value"]
 _OWNER = ["owner_counter", "owner_value"]
 
 
@@ -66,21 +62,10 @@ def settle(statements: DataFrame, stored: Stored) -> DataFrame:
     statements by ``write_id``, and one failed statement undoes its whole transaction.
     """
     ledger = materialize(_ledger(valid(statements), stored))
-    contested, opening = ledger.where("contested"), F.col("opening")
     problems = statements.select("write_id", COMMIT_ORDER, PROBLEM, F.lit(False)).dropna()
-    certain = _objections(ledger.where(~F.col("contested")), opening).union(problems)
-
-    guess = _objections(contested, opening)
-    while True:
-        better = materialize(_replay(_with_verdicts(contested, certain.union(guess))))
-        if better.union(guess).groupBy(guess.columns).count().where("count = 1").isEmpty():
-            return _with_verdicts(statements, certain.union(better))
-        guess = better
-
-
-def _objections(entries: DataFrame, count_met: Column) -> DataFrame:
-    unmet = entries.where(F.col("needs_rows") != (count_met > 0))
-    return unmet.select("write_id", COMMIT_ORDER, "complaint", "skips")
+    unmet = ledger.where(~F.col("contested") & (F.col("needs_rows") != (F.col("opening") > 0)))
+    certain = unmet.select("write_id", COMMIT_ORDER, "complaint", "skips").union(problems)
+    return _with_verdicts(statements, certain.union(replay(ledger.where("contested"), certain)))
 
 
 def _with_verdicts(rows: DataFrame, objections: DataFrame) -> DataFrame:
@@ -94,18 +79,6 @@ def _with_verdicts(rows: DataFrame, objections: DataFrame) -> DataFrame:
     return mark_present(judged, verdicts.where("verdict = 'failed'"), COMMIT_ORDER, "undone")
 
 
-def _replay(entries: DataFrame) -> DataFrame:
-    """The objections that the entries would raise if their present verdicts were right."""
-    applied, undo = F.col("verdict") == "applied", F.col("undo")
-    # The moves of a failed transaction are visible to its own later statements, then taken back.
-    phases = F.when(applied & F.col("undone"), F.lit([False, True])).otherwise(F.lit([False]))
-    moved = F.when(undo, -F.col("moves")).when(applied, F.col("moves")).otherwise(0)
-    movements = entries.withColumn("undo", F.explode(phases))
-    order = [COMMIT_ORDER, "undo", "write_id"]
-    summed = running_totals(movements, order, {"balance": moved}, _ACCOUNT)
-    return _objections(summed.where(~undo), F.col("opening") + F.col("balance") - moved)
-
-
 def _ledger(statements: DataFrame, stored: Stored) -> DataFrame:
     """The entries on counts that some statement checks, with each count's ``opening`` value.
 
@@ -117,32 +90,32 @@ def _ledger(statements: DataFrame, stored: Stored) -> DataFrame:
     own = materialize(
         statements.select("write_id", COMMIT_ORDER, F.inline(entries)).dropna(subset="value")
     )
-    checked = own.dropna(subset="needs_rows").select(_ACCOUNT).distinct()
+    checked = own.dropna(subset="needs_rows").select(ACCOUNT).distinct()
     tables = [table for table in dict.fromkeys(kind.table for kind in KINDS) if _counters(table)]
     holdings = materialize(
-        lookup(union_all(_holdings(table, stored(table)) for table in tables), checked, _ACCOUNT)
-        .groupBy(*_ACCOUNT, *_OWNER)
+        lookup(union_all(_holdings(table, stored(table)) for table in tables), checked, ACCOUNT)
+        .groupBy(*ACCOUNT, *_OWNER)
         .count()
     )
 
     # Deleting a row also takes away all that it and its cascading children added to other counts.
-    deletes = own.where(F.col("moves") < 0).select("write_id", COMMIT_ORDER, *_ACCOUNT)
+    deletes = own.where(F.col("moves") < 0).select("write_id", COMMIT_ORDER, *ACCOUNT)
     releases = lookup(
         deletes.toDF("write_id", COMMIT_ORDER, *_OWNER),
         holdings.where(F.col("counter") != F.col("owner_counter")),
         _OWNER,
-    ).select("write_id", COMMIT_ORDER, *_ACCOUNT, (-F.col("count")).alias("moves"))
+    ).select("write_id", COMMIT_ORDER, *ACCOUNT, (-F.col("count")).alias("moves"))
     ledger = union_all([own, releases], fill_missing=True)
     accounts = (
         union_all([ledger, holdings], fill_missing=True)
-        .groupBy(_ACCOUNT)
+        .groupBy(ACCOUNT)
         .agg(
             F.count("needs_rows").alias("checks"),
             F.zeroifnull(F.sum("count")).alias("opening"),
             ((F.count("write_id") > 1) & F.bool_or(F.col("moves") != 0)).alias("contested"),
         )
     )
-    return lookup(ledger, accounts.where(F.col("checks") > 0).drop("checks"), _ACCOUNT)
+    return lookup(ledger, accounts.where(F.col("checks") > 0).drop("checks"), ACCOUNT)
 
 
 def _entries(kind: Kind) -> list[_Entry]:
@@ -175,7 +148,7 @@ def _holdings(table: Table, rows: DataFrame) -> DataFrame:
     return (
         rows.select(F.lit(_rows(owner)), *values)
         .toDF(*_OWNER, *counters)
-        .unpivot(_OWNER, None, *_ACCOUNT)
+        .unpivot(_OWNER, None, *ACCOUNT)
         .dropna(subset="value")
     )
 

@@ -40,9 +40,10 @@ from tillwater.operators.joins import lookup
 from tillwater.scratch import materialize
 from tillwater.sources.store import Store
 from tillwater.writes.checkout import estimated_delivery, summarize_checkouts
-from tillwater.writes.conflicts import COMMIT_ORDER, settle
+from tillwater.writes.conflicts import settle
 from tillwater.writes.deletes import after_deletes
 from tillwater.writes.inserts import inserted_rows
+from tillwater.writes.replay import COMMIT_ORDER
 from tillwater.writes.statements import (
     NEW_ID,
     PROBLEM,
