@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         "-Duser.timezone=UTC",
         f"-Dderby.stream.error.file={derby_log}",
         "-XX:ReservedCodeCacheSize=512m",
+        # The tests' jobs are too short for the optimizing compiler to pay off.
+        "-XX:TieredStopAtLevel=1",
     ]
     session = build_session(
         master="local[*]",
