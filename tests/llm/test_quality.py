@@ -51,6 +51,7 @@ def test_each_default_rule_rejects_its_kind_of_junk_and_not_prose():
         "repeated_passages": " ".join(words + words[:20]),
         "repeated_lines": "\n".join(f"a rather long menu\n{word}" for word in words),
         "one_word_dominates": " buy ".join(words),
+        "stutter": " ".join(f"{word} {word}" for word in words),
         "symbols": " | ".join(words),
         "capitals": " ".join(words).upper(),
         "few_letters": " ".join(f"{n} {word}" for n, word in enumerate(words)),

@@ -98,6 +98,12 @@ def n_repeat_words(texts: Texts) -> np.ndarray:
     return split.tally(covered)
 
 
+def n_stutters(texts: Texts) -> np.ndarray:
+    """The words that equal the word before them."""
+    split = texts[words]
+    return split.tally(np.flatnonzero((np.diff(split.codes) == 0) & (np.diff(split.owners) == 0)))
+
+
 def n_capital_words(texts: Texts) -> np.ndarray:
     return texts[words].total(pc.utf8_is_upper(texts[words].vocabulary))
 
@@ -133,6 +139,7 @@ DEFAULT_RULES = (
     share_above("repeated_passages", n_repeat_words, MAX_REPEAT_PERCENT, n_words),
     share_above("repeated_lines", dup_line_chars, 30, n_chars),
     share_above("one_word_dominates", top_word_count, 40, n_words),
+    share_above("stutter", n_stutters, 30, n_words),
     share_above("symbols", n_symbols, 5, n_chars),
     share_above("capitals", n_capital_words, 50, n_words),
     share_above("few_letters", n_letterless_words, 35, n_words),
