@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_ROWS, assert_carries_columns, documents, made_up_words
 from tillwater.llm import queries
-from tillwater.llm.toxicity import THRESHOLD, train_toxicity
+from tillwater.llm.toxicity import THRESHOLD, ToxicityModel, train_toxicity
 from tillwater.llm.toxicity_features import FEATURES, Lexicon, features
 from tillwater.operators.frames import literal_frame
 
@@ -41,7 +41,7 @@ def test_each_kind_of_feature_responds_to_its_own_text_only():
     assert (distant["addressed_hit_density"], distant["weak_stems_variety"]) == (0, 1)
 
 
-def test_insults_are_learned_from_odd_labels_and_found_in_unseen_texts(spark):
+def test_insults_are_learned_from_odd_labels_and_found_in_unseen_texts(spark, tmp_path):
     rng = random.Random(16)
     marks = [(n, int(n % 5 == 0)) for n in range(400)]
     examples = [(n, text(rng, toxic, rng.choice([30, 60, 100]))) for n, toxic in marks]
@@ -58,7 +58,8 @@ def test_insults_are_learned_from_odd_labels_and_found_in_unseen_texts(spark):
     assert Counter((row.doc_id, row.score >= THRESHOLD) for row in scores) == Counter(
         (row[0], row in toxic) for row in clean + toxic
     )
-    kept = model.drop_toxic(docs)
+    model.save(spark, str(tmp_path))
+    kept = ToxicityModel.load(spark, str(tmp_path)).drop_toxic(docs)
     assert Counter(row[:2] for row in kept.collect()) == Counter(clean)
     assert_carries_columns(kept)
     assert model.score(documents(spark, [])).collect() == []

@@ -6,6 +6,8 @@ trust chance words. The examples are therefore dealt into folds, and each fold i
 lexicon of the others. One fold is kept from the trees, to calibrate their output.
 """
 
+import json
+import posixpath
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +16,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.llm.rows import keyed
@@ -30,6 +32,7 @@ from tillwater.llm.toxicity_features import (
 from tillwater.llm.words import Words, numbers, scramble, slice_bounds, slices
 from tillwater.operators.frames import literal_frame
 from tillwater.scratch import materialize
+from tillwater.sources import files
 
 THRESHOLD = 0.7
 FOLDS = 5
@@ -50,6 +53,29 @@ class ToxicityModel:
     trees: GBTClassificationModel | None = None
     calibration: IsotonicRegressionModel | None = None
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        saved = json.loads(files.read_text(spark, posixpath.join(folder, "model.json")))
+        if "lexicon" not in saved:
+            return cls(saved["base_rate"])
+        terms = saved["lexicon"]
+        return cls(
+            saved["base_rate"],
+            Lexicon(pa.array(list(terms), pa.string()), np.array(list(terms.values()))),
+            GBTClassificationModel.load(posixpath.join(folder, "trees")),
+            IsotonicRegressionModel.load(posixpath.join(folder, "calibration")),
+        )
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder. Its lexicon is plain JSON, for people to look over."""
+        saved = {"base_rate": self.base_rate}
+        if self.trees is not None:
+            self.trees.save(posixpath.join(folder, "trees"))
+            self.calibration.save(posixpath.join(folder, "calibration"))
+            saved["lexicon"] = dict(zip(self.lexicon.terms.to_pylist(), self.lexicon.evidence))
+        text = json.dumps(saved, ensure_ascii=False, indent=1)
+        files.create_text(spark, posixpath.join(folder, "model.json"), text)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and ``score``: the probability that its whole text is toxic.
 
@@ -79,9 +105,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
-    At most ``max_examples`` labelled ids are used, drawn by hash, and the lexicon has at most
-    ``max_terms`` entries. Labels with a null id or value are ignored, and an id with conflicting
-    labels counts as toxic. Other columns of both tables are ignored.
+    At most ``max_examples`` labelled texts are used, drawn by a hash of their id, and the lexicon
+    has at most ``max_terms`` entries. Labels with a null id or value are ignored. An id with
+    conflicting labels counts as toxic, and one with several texts gives the first in sort order.
+    Other columns of both tables are ignored.
     """
     examples = _examples(docs, labels, max_examples)
     sizes = np.zeros((FOLDS, 2), np.int64)
@@ -133,6 +160,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return materialize(
         keyed(docs)
         .join(F.broadcast(drawn), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.min("text").alias("text"))
         .select("text", "label")
         .mapInArrow(with_family, "text string, label int, family long")
         .groupBy("family", "label")
