@@ -15,9 +15,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.llm.rows import KEY, join_side, keyed, let, places
+from tillwater.llm.rows import KEY, join_side, keyed, let, places, settle
 from tillwater.operators.joins import lookup
-from tillwater.scratch import materialize
 
 # A break before a line that is not blank. Blank lines so stay with the line before them.
 _LINE_BREAK = r"\n(?![ \t\r]*+(?:\n|\z))"
@@ -59,7 +58,7 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = 1) -> DataFrame:
 
 def _candidates(rows: DataFrame, radius: int) -> DataFrame:
     """Each ``chunk`` whose rolling hashes all recur somewhere, with its ``content``."""
-    joints = materialize(
+    joints = settle(
         rows.select(*KEY, F.posexplode(_rolling_hashes(_lines())).alias("place", "hash"))
     )
     recurring = joints.groupBy("hash").count().where(F.col("count") > 1).select("hash")
@@ -79,7 +78,7 @@ def _candidates(rows: DataFrame, radius: int) -> DataFrame:
         _lines(), lambda lines: F.transform("chunks", lambda chunk: with_content(lines, chunk))
     )
     touched = rows.join(join_side(chunked, _bytes_with("chunks")), KEY)
-    return materialize(touched.select(*KEY, F.inline(contents)))
+    return settle(touched.select(*KEY, F.inline(contents)))
 
 
 def _later_occurrences(candidates: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Carrying decisions about documents back to their rows, without moving more text than needed."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.scratch import materialize
@@ -14,6 +16,7 @@ BROADCAST_SETTING = "spark.tillwater.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_switching = threading.Lock()
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -38,13 +41,8 @@ def settle(rows: DataFrame) -> DataFrame:
     Spark would keep those until a garbage collection, so a job's disk would be the sum of its steps
     rather than that of the largest.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_CLEANUP_SETTING)
-    conf.set(_CLEANUP_SETTING, "true")
-    try:
+    with _shuffle_cleanup(rows.sparkSession):
         return materialize(rows)
-    finally:
-        conf.set(_CLEANUP_SETTING, before)
 
 
 def join_side(rows: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
@@ -67,3 +65,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def places(count: Column) -> Column:
     """The numbers from 0 up to but excluding ``count``."""
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Switch the cleanup on for a while. Of several threads, the one that did so undoes it."""
+    with _switching:
+        was_off = spark.conf.get(_CLEANUP_SETTING).lower() == "false"
+        spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if was_off:
+            with _switching:
+                spark.conf.set(_CLEANUP_SETTING, "false")
