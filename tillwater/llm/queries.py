@@ -1,11 +1,12 @@
 """Each operator with its production settings, bound to the tables in a corpus folder.
 
-=====================  =======================================================
-``documents.parquet``  ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
-``labels.parquet``     ``doc_id`` and ``toxic`` for some of the documents
-``benchmark.parquet``  ``item_id`` and ``text`` of the evaluation items
-``pages.parquet``      ``page_id`` and ``url``
-=====================  =======================================================
+=========================  =======================================================
+``documents.parquet``      ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
+``labels.parquet``         ``doc_id`` and ``toxic`` for some of the documents
+``benchmark.parquet``      ``item_id`` and ``text`` of the evaluation items
+``pages.parquet``          ``page_id`` and ``url``
+``conversations.parquet``  ``conv_id``, ``turn``, ``role`` and ``text``
+=========================  =======================================================
 """
 
 import posixpath
@@ -64,6 +65,11 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
     return train_toxicity(table(spark, folder, "documents"), labels)
 
 
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as training text, with the spans that the loss is taken on."""
+    return chat.format_conversations(table(spark, folder, "conversations"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and trained text that can be read back from that.
 
