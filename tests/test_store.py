@@ -1,8 +1,11 @@
+import sys
+import zipimport
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 
 from tests.support import rows
@@ -11,6 +14,7 @@ from tillwater.errors import MissingTable, TableExists, WriteConflict
 from tillwater.operators.frames import literal_frame
 from tillwater.sources import files, sliced
 from tillwater.sources.store import Store
+from tillwater.workers import ship_package
 
 NOTES = "id bigint, note string"
 SLICE = 2**sliced.FIRST_BITS
@@ -152,3 +156,15 @@ def test_an_exposed_name_follows_every_jobs_publications(spark, store):
     assert rows(spark.sql("SELECT note FROM exposed.notes")) == [("A",), ("b",)]
     revise(store, (1, None), (SLICE, None))
     assert rows(spark.sql("SELECT note FROM exposed.notes")) == []
+
+
+def test_workers_can_import_the_package_from_what_is_shipped_to_them(spark):
+    for _ in range(2):
+        ship_package(spark)
+
+    @F.udf("boolean")
+    def is_supplied() -> bool:
+        archive = zipimport.zipimporter(SparkFiles.get("tillwater-source.zip"))
+        return archive.archive in sys.path and archive.find_spec("tillwater") is not None
+
+    assert spark.range(1).select(is_supplied()).first()[0]

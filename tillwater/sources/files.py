@@ -55,12 +55,16 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
+    create_bytes(spark, location, text.encode())
+
+
+def create_bytes(spark: SparkSession, location: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all. An existing file is an error."""
     filesystem, path = resolve(spark, location)
     unfinished = path.suffix(f".{uuid.uuid4().hex}.unfinished")
     stream = filesystem.create(unfinished, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if filesystem.exists(path) or not filesystem.rename(unfinished, path):

@@ -23,6 +23,7 @@ from tillwater.operators.frames import union_all
 from tillwater.operators.joins import lookup, mark_present
 from tillwater.operators.ranking import running_totals
 from tillwater.scratch import Passes, materialize
+from tillwater.workers import ship_package
 
 COMMIT_ORDER = "commit_order"
 ACCOUNT = ["counter", "value"]
@@ -93,6 +94,7 @@ def _run(ledger: DataFrame) -> DataFrame:
         findings = _run_stretch(entries, is_whole=place["piece"] == _WHOLE)
         return pa.Table.from_pylist([place | finding for finding in findings], schema)
 
+    ship_package(ledger.sparkSession)
     return ledger.groupBy(_STRETCH).applyInArrow(run, _FINDINGS)
 
 
