@@ -53,8 +53,8 @@ def test_the_daily_job_runs_twice_on_one_root_and_leaves_whole_tables(spark, lak
 
 
 def test_a_stopped_bootstrap_is_completed_and_the_daily_run_keeps_it_fresh(spark, adopted, export):
-    land_first_loads(adopted, export.scan, [PAYMENTS, CATEGORIES], at(9))
-    assert repairs.bootstrap(adopted, export.scan, at(9)) == {}
+    land_first_loads(adopted, export, [PAYMENTS, CATEGORIES], at(9))
+    assert repairs.bootstrap(adopted, export, at(9)) == {}
     assert adopted.cursors.position(PAYMENTS) == at(2)
 
     news = FrameSource(lambda t: frame(spark, t.schema, [record(t, 3, updated_at=at(3))]))

@@ -129,7 +129,7 @@ def _adopt(spark: SparkSession, args: Namespace) -> None:
 
 def _bootstrap(spark: SparkSession, args: Namespace) -> None:
     """Fully load every table that has no history, and build Silver for all tables."""
-    repairs.bootstrap(Lake(spark, args.lake), _source(spark, args).scan, args.run_time)
+    repairs.bootstrap(Lake(spark, args.lake), _source(spark, args), args.run_time)
 
 
 def _expose(spark: SparkSession, args: Namespace) -> None:

@@ -3,19 +3,18 @@
 A lake that takes over cursors from elsewhere would otherwise never see the rows behind them.
 """
 
-from collections.abc import Callable, Sequence
-from datetime import datetime
-
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from tillwater.errors import MissingTable
 from tillwater.model.spec import Table
 from tillwater.session import concurrently
 from tillwater.sources.bronze import Batch
+from tillwater.sources.changes import ChangeSource
 from tillwater.sources.cursors import Cursor
 from tillwater.sources.lake import Lake
 
-Scan = Callable[[Table], DataFrame]
+_BEFORE_ALL_CHANGES = datetime.min.replace(tzinfo=UTC)
 
 
 def has_history(lake: Lake, table: Table) -> bool:
@@ -23,7 +22,7 @@ def has_history(lake: Lake, table: Table) -> bool:
 
 
 def land_first_loads(
-    lake: Lake, scan: Scan, tables: Sequence[Table], run_time: datetime
+    lake: Lake, source: ChangeSource, tables: Sequence[Table], run_time: datetime
 ) -> dict[str, Batch]:
     """Land all source rows of each table without history as one batch. The cursors stay.
 
@@ -34,10 +33,10 @@ def land_first_loads(
 
     def load(table: Table) -> Batch | None:
         try:
-            rows = scan(table)
+            rows = source.changes(table, _BEFORE_ALL_CHANGES)
         except MissingTable:
             rows = None
-        if rows is None or rows.isEmpty():
+        if rows is None:
             lake.bronze.declare(table)
             return None
         return lake.bronze.append(table, _batch_name(cursors[table.name]), rows, run_time)

@@ -53,7 +53,7 @@ def daily_lake_run(
     export = Export(spark, folder)
     lake = _adopted(export, lake_root)
     if lake_root:
-        land_first_loads(lake, export.scan, COPIED_TABLES, run_time)
+        land_first_loads(lake, export, COPIED_TABLES, run_time)
     _run_from_export(lake, export, run_time)
     return lake.gold.read(gold.PRODUCT_PERFORMANCE)
 
@@ -102,7 +102,7 @@ def bootstrap_lake(
     lake = _adopted(export, lake_root)
     old_cursors = _cursors_as(lake, "old_cursor")
     outcomes = {n: ("kept" if has_history(lake, t) else "empty", 0) for n, t in TABLES.items()}
-    landed = repairs.bootstrap(lake, export.scan, run_time)
+    landed = repairs.bootstrap(lake, export, run_time)
     outcomes |= {name: ("loaded", batch.row_count) for name, batch in landed.items()}
     silver = lake.silver.snapshot()
     sizes = (

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillwater.ingest.first_load import Scan, follow_first_loads, land_first_loads
+from tillwater.ingest.first_load import follow_first_loads, land_first_loads
 from tillwater.ingest.withdrawal import withdraw_rows
 from tillwater.model.shop import ORDERS, TABLES
 from tillwater.model.spec import Table
@@ -23,13 +23,14 @@ from tillwater.plans.silver import (
 )
 from tillwater.scratch import materialized
 from tillwater.sources.bronze import Batch
+from tillwater.sources.changes import ChangeSource
 from tillwater.sources.lake import Lake
 
 
-def bootstrap(lake: Lake, scan: Scan, run_time: datetime) -> dict[str, Batch]:
+def bootstrap(lake: Lake, source: ChangeSource, run_time: datetime) -> dict[str, Batch]:
     """Fully load every table that has no history, and build Silver for all. Returns the loads."""
     tables = list(TABLES.values())
-    landed = land_first_loads(lake, scan, tables, run_time)
+    landed = land_first_loads(lake, source, tables, run_time)
     follow_first_loads(lake, tables, run_time)
     rebuild_silver(lake, tables)
     return landed
