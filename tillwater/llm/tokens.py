@@ -1,7 +1,9 @@
 """Turning texts into token ids with a file of the ``tokenizers`` library."""
 
 import os
+import string
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import pairwise
@@ -12,11 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillwater.llm.words import Words, numbers
+from tillwater.llm.words import Words, numbers, offsets_of
 
 # The words whose ids a Python worker remembers; they take about 150 bytes each.
 CACHED_WORDS = 1_000_000
-_WORDS_PER_CALL = 200
+
+_WORDS_PER_CALL = 100
+_PROBE = "One  Word,\nand\tit's Another... É 42!"
 
 
 @dataclass(frozen=True)
@@ -35,12 +39,17 @@ class Encoder:
     ) -> "Encoder":
         """Load a tokenizer from ``folder``, by default the one that ``TOKENIZER_DIR`` names.
 
-        Set ``word_by_word`` for a tokenizer that drops white space. A text's ids are then those of
-        its words, which are remembered: the same result, several times faster.
+        Set ``word_by_word`` for one that ignores case and white space and parts letters from
+        punctuation. A text's ids are then those of its words, which are remembered: the same
+        result, several times faster.
         """
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-        largest = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        return cls(definition, end_id, "<u2" if largest < 2**16 else "<u4", word_by_word)
+        tokenizer = _parsed(definition)
+        id_type = "<u2" if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else "<u4"
+        ids, probe = _Ids(tokenizer, id_type), pa.array([_PROBE])
+        if word_by_word and ids.word_by_word(probe) != ids.of_whole(probe):
+            raise ValueError(f"{name} cannot be applied word by word")
+        return cls(definition, end_id, id_type, word_by_word)
 
     @property
     def id_bytes(self) -> int:
@@ -48,36 +57,83 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each whole text and then ``end_id``, as packed numbers of ``id_type``."""
-        tokenizer, known = _worker_state(self)
-        if self.word_by_word:
-            words = Words.split(texts)
-            ids = self._word_ids(tokenizer, known, numbers(words.vocabulary)).take(words.codes)
-            bodies = pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, ids), b"")
-        else:
-            encoded = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-            bodies = pa.array([self._packed(each.ids) for each in encoded], pa.binary())
-        return pc.binary_join_element_wise(bodies, self._packed([self.end_id]), b"")
-
-    def _word_ids(self, tokenizer: Tokenizer, known: dict, words: np.ndarray) -> pa.Array:
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        unknown = [word for word in words if word not in known]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            some = unknown[start : start + _WORDS_PER_CALL]
-            encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = self._packed(encoded.ids)
-            bounds = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1)) * self.id_bytes
-            known.update(zip(some, (packed[low:high] for low, high in pairwise(bounds.tolist()))))
-        return pa.array([known[word] for word in words], pa.binary())
-
-    def _packed(self, ids: list[int]) -> bytes:
+        ids = _worker_ids(self)
+        bodies = ids.word_by_word(texts) if self.word_by_word else ids.of_whole(texts)
+        return pc.binary_join_element_wise(bodies, ids.packed([self.end_id]), b"")
+
+
+class _Ids:
+    """A tokenizer with the packed ids of the words that it has met."""
+
+    def __init__(self, tokenizer: Tokenizer, id_type: str):
+        self.tokenizer, self.id_type = tokenizer, np.dtype(id_type)
+        self.known: dict[str, bytes] = {}
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        tokens = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
+        self.ends_word[[tokens[each] for each in tokens if suffix and each.endswith(suffix)]] = True
+
+    def packed(self, ids: Sequence[int]) -> bytes:
         return np.array(ids, self.id_type).tobytes()
 
+    def of_whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array(map(self.packed, self._encode(texts.to_pylist())), pa.binary())
 
-@lru_cache(maxsize=1)
-def _worker_state(encoder: Encoder) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The parsed tokenizer and the ids of the words met so far, kept from task to task."""
-    tokenizer = Tokenizer.from_str(encoder.definition)
+    def word_by_word(self, texts: pa.Array) -> pa.Array:
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        words = Words.split(_with_fewer_spellings(texts))
+        ids = pa.array(list(map(self.known.get, numbers(words.vocabulary))), pa.binary())
+        unknown = words.vocabulary.filter(ids.is_null())
+        alphabetic = pc.utf8_is_alpha(unknown)
+        self._learn(unknown.filter(alphabetic).to_pylist(), alphabetic=True)
+        self._learn(unknown.filter(pc.invert(alphabetic)).to_pylist(), alphabetic=False)
+        learned = pa.array(list(map(self.known.get, numbers(unknown))), pa.binary())
+        in_order = pc.replace_with_mask(ids, ids.is_null(), learned).take(words.codes)
+        return pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, in_order), b"")
+
+    def _learn(self, words: list[str], alphabetic: bool) -> None:
+        """Words go twice as fast as one text, if each then proves to have a single word end."""
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            ids = np.array(self._encode([" ".join(some)])[0] if alphabetic else [], self.id_type)
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            if len(ends) != len(some):
+                apart = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+                ids, ends = apart.ids, np.searchsorted(apart.word_ids, range(len(some)), "right")
+            packed, bounds = self.packed(ids), [0, *(ends * self.id_type.itemsize).tolist()]
+            self.known.update(zip(some, [packed[low:high] for low, high in pairwise(bounds)]))
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [each.ids for each in encoded]
+
+
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """Write ``Word,`` as ``word ,``. Only ASCII next to ASCII changes, so no accent can move."""
+    data = np.frombuffer(bytearray().join(numbers(texts.cast(pa.large_binary()))), np.uint8)
+    offsets = offsets_of(numbers(pc.binary_length(texts)))
+
+    def among(characters: str, values: np.ndarray) -> np.ndarray:
+        return np.isin(np.arange(256), list(characters.encode()))[values]
+
+    capitals = np.flatnonzero(among(string.ascii_uppercase, data[1:-1])) + 1
+    initial = among(string.whitespace, data[capitals - 1]) & (data[capitals + 1] < 128)
+    data[capitals[initial]] += ord("a") - ord("A")
+    marks = np.flatnonzero(among(".,;:!?#$%&*", data[1:])) + 1
+    marks = marks[among(string.ascii_letters, data[marks - 1])]
+    buffers = offsets + marks.searchsorted(offsets), np.insert(data, marks, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
+
+
+def _parsed(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer, {}
+    return tokenizer
+
+
+@lru_cache(maxsize=1)
+def _worker_ids(encoder: Encoder) -> _Ids:
+    """What a Python worker keeps from one task of a job to the next."""
+    return _Ids(_parsed(encoder.definition), encoder.id_type)
