@@ -15,6 +15,8 @@ KEY = ["id_key", "text_key"]
 BROADCAST_SETTING = "spark.tillwater.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2 << 20
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _switching = threading.Lock()
 
@@ -25,6 +27,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     The input's columns are out of the way inside ``row``, so no name of theirs can clash. Rows
     that are equal in id and text share their key, and with it every decision.
     """
+    _prepare_workers(docs.sparkSession)
     doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("string")
     return docs.select(
         F.struct("*").alias("row"),
@@ -67,6 +70,16 @@ def places(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    """Supply Python workers with small batches, unless a limit is set.
+
+    The default batch suits short rows. With documents, the JVM and Python would each hold hundreds
+    of megabytes off the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 @contextmanager
 def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Switch the cleanup on for a while. Of several threads, the one that did so undoes it."""

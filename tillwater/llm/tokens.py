@@ -3,7 +3,7 @@
 import os
 import string
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import pairwise
@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 
 from tillwater.llm.words import Words, numbers, offsets_of
 
-# The words whose ids a Python worker remembers; they take about 150 bytes each.
-CACHED_WORDS = 1_000_000
+# The words whose ids a Python worker remembers; they take about 35 bytes each.
+CACHED_WORDS = 1_200_000
 
 _WORDS_PER_CALL = 100
 _PROBE = "One  Word,\nand\tit's Another... É 42!"
@@ -67,7 +67,7 @@ class _Ids:
 
     def __init__(self, tokenizer: Tokenizer, id_type: str):
         self.tokenizer, self.id_type = tokenizer, np.dtype(id_type)
-        self.known: dict[str, bytes] = {}
+        self.known, self.known_ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
         suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
         tokens = tokenizer.get_vocab()
         self.ends_word = np.zeros(max(tokens.values()) + 1, bool)
@@ -80,29 +80,38 @@ class _Ids:
         return pa.array(map(self.packed, self._encode(texts.to_pylist())), pa.binary())
 
     def word_by_word(self, texts: pa.Array) -> pa.Array:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
         words = Words.split(_with_fewer_spellings(texts))
-        ids = pa.array(list(map(self.known.get, numbers(words.vocabulary))), pa.binary())
-        unknown = words.vocabulary.filter(ids.is_null())
-        alphabetic = pc.utf8_is_alpha(unknown)
-        self._learn(unknown.filter(alphabetic).to_pylist(), alphabetic=True)
-        self._learn(unknown.filter(pc.invert(alphabetic)).to_pylist(), alphabetic=False)
-        learned = pa.array(list(map(self.known.get, numbers(unknown))), pa.binary())
-        in_order = pc.replace_with_mask(ids, ids.is_null(), learned).take(words.codes)
+        in_order = self._of_words(words.vocabulary).take(words.codes)
         return pc.binary_join(pa.LargeListArray.from_arrays(words.offsets, in_order), b"")
 
-    def _learn(self, words: list[str], alphabetic: bool) -> None:
+    def _of_words(self, distinct: pa.Array) -> pa.Array:
+        if len(self.known) > CACHED_WORDS:
+            self.known, self.known_ids = self.known[:0], self.known_ids[:0]
+        # The known words are looked up among the wanted ones, whose hash table is the smaller.
+        places = pc.index_in(self.known, distinct)
+        entries = np.full(len(distinct), -1)
+        entries[numbers(places.drop_null())] = np.flatnonzero(numbers(places.is_valid()))
+
+        unknown, alphabetic = entries < 0, numbers(pc.utf8_is_alpha(distinct))
+        plain, mixed = np.flatnonzero(unknown & alphabetic), np.flatnonzero(unknown & ~alphabetic)
+        ids = [*self._learn(distinct.take(plain), True), *self._learn(distinct.take(mixed), False)]
+        new = np.concatenate((plain, mixed))
+        entries[new] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_arrays([self.known, distinct.take(new)])
+        self.known_ids = pa.concat_arrays([self.known_ids, pa.array(ids, pa.binary())])
+        return self.known_ids.take(entries)
+
+    def _learn(self, words: pa.Array, alphabetic: bool) -> Iterator[bytes]:
         """Words go twice as fast as one text, if each then proves to have a single word end."""
         for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
+            some = words.slice(start, _WORDS_PER_CALL).to_pylist()
             ids = np.array(self._encode([" ".join(some)])[0] if alphabetic else [], self.id_type)
             ends = np.flatnonzero(self.ends_word[ids]) + 1
             if len(ends) != len(some):
                 apart = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
                 ids, ends = apart.ids, np.searchsorted(apart.word_ids, range(len(some)), "right")
             packed, bounds = self.packed(ids), [0, *(ends * self.id_type.itemsize).tolist()]
-            self.known.update(zip(some, [packed[low:high] for low, high in pairwise(bounds)]))
+            yield from [packed[low:high] for low, high in pairwise(bounds)]
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)

@@ -19,14 +19,17 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 def slice_bounds(texts: pa.Array) -> Iterator[slice]:
     """Cut ``texts`` into runs of whole texts of about ``SLICE_BYTES``."""
-    ends = np.cumsum(numbers(pc.binary_length(texts)), dtype=np.int64)
-    starts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1)).tolist()
+    begins = offsets_of(numbers(pc.binary_length(texts)))[:-1]
+    starts = np.flatnonzero(np.diff(begins // SLICE_BYTES, prepend=-1)).tolist()
     return (slice(start, stop) for start, stop in pairwise([*starts, len(texts)]))
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows, in batches that are not empty and hold about ``SLICE_BYTES`` of ``text``."""
-    return (batch[bounds] for batch in batches for bounds in slice_bounds(batch["text"]))
+    for batch in batches:
+        yield from (batch[bounds] for bounds in slice_bounds(batch["text"]))
+    # Workers outlive their tasks, and should not sit on the memory of the last one.
+    pa.default_memory_pool().release_unused()
 
 
 def numbers(values: pa.Array) -> np.ndarray:
