@@ -78,7 +78,9 @@ def pack_documents(
     rows, n_pools = _with_lots(docs, pool_bytes)
     return (
         rows.mapInArrow(cut, "doc_id long, lot long, start long, ids binary")
-        .withColumn("pool", F.pmod(F.xxhash64("lot", "start"), F.lit(n_pools)))
+        .withColumn("pool", F.pmod(F.xxhash64("lot", "start"), F.lit(n_pools)).cast("int"))
+        # Hashing would give some tasks several pools, which pile up while the first is written.
+        .repartitionById(n_pools, "pool")
         .groupBy("pool")
         .applyInArrow(pack, SEQUENCE_SCHEMA)
     )
