@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.scratch import materialize
+from tillwater.workers import ship_package
 
 # Tells rows apart even where ids are null or repeat. It sorts by id, with null ids last.
 KEY = ["id_key", "text_key"]
@@ -71,11 +72,12 @@ def places(count: Column) -> Column:
 
 
 def _prepare_workers(spark: SparkSession) -> None:
-    """Supply Python workers with small batches, unless a limit is set.
+    """Supply Python workers with this package and, unless a limit is set, with small batches.
 
     The default batch suits short rows. With documents, the JVM and Python would each hold hundreds
     of megabytes off the heap.
     """
+    ship_package(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
