@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import pairwise
 
@@ -10,7 +11,7 @@ from tillwater.llm.line_dedup import remove_repeated_chunks
 
 
 def brute_force(rows: list[tuple]) -> Counter:
-    """Walk through the corpus in order, remembering each chunk."""
+    """Walk through the corpus in order, remembering each chunk and each long line."""
 
     def pieces(text: str | None) -> list[list[str]]:
         found = []
@@ -35,8 +36,11 @@ def brute_force(rows: list[tuple]) -> Counter:
             chunk.append(piece)
             if at not in hashes or hashes[at] < min(hashes.get(at - 1, -1), hashes.get(at + 1, -1)):
                 content = tuple(each[0] for each in chunk)
-                if len(chunk) == 1 or content not in seen:
-                    kept += [line for each in chunk for line in each]
+                for each in chunk:
+                    if (len(chunk) == 1 or content not in seen) and each[0] not in seen:
+                        kept += each
+                    if len(re.findall(r"\S+", each[0], re.ASCII)) > 50:
+                        seen.add(each[0])
                 seen.add(content)
                 chunk = []
         results[row] = (row[0], row[1] and "\n".join(kept))
@@ -63,9 +67,26 @@ def test_a_passage_is_removed_whole_wherever_it_has_shifted_to(spark):
     assert_carries_columns(result)
 
 
+def test_a_repeated_line_of_over_fifty_words_is_a_passage(spark):
+    rng = random.Random(5)
+    long, short, caption = prose(rng, 51), prose(rng, 50), prose(rng, 4)
+    cases = [
+        (f"a\n{long}\n{caption}\nb\n{short}", None, 0, 0),
+        (f"c\n{long}\n\nd\n{short}", f"c\nd\n{short}", 1, 1),
+        (f"e\n{long}\n{caption}\nf\n{long}", "e\nf", 2, 3),
+        (long, "", 1, 1),
+        (f"{long} altered", None, 0, 0),
+    ]
+    docs = documents(spark, [(n, case[0]) for n, case in enumerate(cases)])
+    found = remove_repeated_chunks(docs).orderBy("doc_id").collect()
+    assert [(row.text, row.n_chunks_removed, row.n_lines_removed) for row in found] == [
+        (text if left is None else left, *counts) for text, left, *counts in cases
+    ]
+
+
 def test_odd_rows_and_hot_passages_match_brute_force(spark, no_broadcasts):
     rng = random.Random(4)
-    lines = [prose(rng, 3) for _ in range(7)] + ["", " ", "é😀\r"]
+    lines = [prose(rng, 3) for _ in range(7)] + ["", " ", "é😀\r", prose(rng, 60)]
     rows = [(n, "\n".join(rng.choices(lines, k=rng.randint(1, 14)))) for n in range(200)]
     rows += [(300 + n, "one\nhot\npassage") for n in range(100)]
     rows += [(None, "one\nhot\npassage\nand more"), rows[0], rows[50], *ODD_ROWS]

@@ -6,6 +6,8 @@ nearby lines: inserting text elsewhere moves no boundary. It also does where the
 once in the corpus. No repeated chunk can span such a place, and cutting there keeps the first and
 last lines of a repeated passage from being tied to the text around it.
 
+A paragraph that was never wrapped is a passage too, so a long line is also a chunk by itself.
+
 Hashes are compared for the corpus as a whole; bytes, for the chunks that may be repeats.
 """
 
@@ -22,24 +24,25 @@ from tillwater.operators.joins import lookup
 _LINE_BREAK = r"\n(?![ \t\r]*+(?:\n|\z))"
 
 
-def remove_repeated_chunks(docs: DataFrame, radius: int = 1) -> DataFrame:
-    """Keep the first occurrence of each chunk of two or more lines, and cut out all others.
+def remove_repeated_chunks(docs: DataFrame, radius: int = 1, line_words: int = 50) -> DataFrame:
+    """Keep the first occurrence of each chunk of lines, and cut out all others.
 
     Returns every row with its new ``text``, ``n_chunks_removed`` and ``n_lines_removed``; input
     columns with these names are replaced. Chunks of a repeated passage average ``2 * radius + 1``
-    lines. A single repeated line stays. Blank lines are neither counted nor compared, and go with
-    the line before them.
+    lines. A single repeated line stays unless it has more than ``line_words`` words. Blank lines
+    are neither counted nor compared, and go with the line before them.
 
     First means lowest ``doc_id`` (null last), then earliest line. A text without repeats comes back
     unchanged, null and empty ones included, and a text of nothing but repeats comes back empty.
     Rows that are equal in id and text count as one document and get the same result.
     """
     rows = keyed(docs)
-    removals = join_side(_later_occurrences(_candidates(rows, radius)), _bytes_with("removed"))
+    candidates = _candidates(rows, radius, line_words)
+    removals = join_side(_later_occurrences(candidates), _bytes_with("removed"))
     removed = F.col("removed")
-    lines_removed = F.flatten(
-        F.transform(removed, lambda chunk: F.sequence(chunk.first_line, chunk.last_line))
-    )
+    lines_removed = _places_in(removed)
+    runs = F.filter(removed, lambda chunk: chunk.last_line > chunk.first_line)
+    lone_lines = F.array_except(lines_removed, _places_in(runs))
 
     def remainder(lines: Column) -> Column:
         staying = F.array_except(places(F.size(lines)), lines_removed)
@@ -47,7 +50,7 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = 1) -> DataFrame:
 
     changed = {
         "text": F.when(removed.isNull(), F.col("row.text")).otherwise(let(_lines(), remainder)),
-        "n_chunks_removed": F.zeroifnull(F.array_size(removed)),
+        "n_chunks_removed": F.zeroifnull(F.array_size(runs) + F.array_size(lone_lines)),
         "n_lines_removed": F.zeroifnull(F.array_size(lines_removed)),
     }
     columns = {name: F.col("row")[name] for name in docs.columns} | changed
@@ -56,17 +59,21 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = 1) -> DataFrame:
     )
 
 
-def _candidates(rows: DataFrame, radius: int) -> DataFrame:
-    """Each ``chunk`` whose rolling hashes all recur somewhere, with its ``content``."""
-    joints = settle(
-        rows.select(*KEY, F.posexplode(_rolling_hashes(_lines())).alias("place", "hash"))
+def _candidates(rows: DataFrame, radius: int, line_words: int) -> DataFrame:
+    """Each ``chunk`` whose hashes all recur somewhere, with its ``content``."""
+    marks = settle(
+        rows.select(*KEY, F.inline(let(_lines(), lambda lines: _marks(lines, line_words))))
     )
-    recurring = joints.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    recurring = marks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
+    place, is_joint = F.col("place"), F.col("is_joint")
     chunked = (
-        lookup(joints, recurring, "hash", "left_semi")
+        lookup(marks, recurring, "hash", "left_semi")
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(F.struct("place", "hash"))).alias("joints"))
-        .select(*KEY, _chunks(F.col("joints"), radius).alias("chunks"))
+        .agg(
+            F.sort_array(F.collect_set(F.when(is_joint, F.struct(place, "hash")))).alias("joints"),
+            F.collect_set(F.when(~is_joint, _chunk(place, place))).alias("long_lines"),
+        )
+        .select(*KEY, F.concat(_chunks(F.col("joints"), radius), "long_lines").alias("chunks"))
     )
 
     def with_content(lines: Column, chunk: Column) -> Column:
@@ -101,8 +108,12 @@ def _without_blank_lines(line: Column) -> Column:
     return F.substring_index(line, "\n", 1)
 
 
-def _rolling_hashes(lines: Column) -> Column:
-    """A cyclic polynomial hash of each line and the next; null after a text's blank beginning."""
+def _marks(lines: Column, line_words: int) -> Column:
+    """The ``place`` and ``hash`` of each joint between a line and the next, and of each long line.
+
+    A joint has a cyclic polynomial hash of its two lines. There is none after a blank beginning.
+    """
+    long_line = rf"\A(?:\s*+\S++){{{line_words + 1}}}"
 
     def line_hash(line: Column, place: Column) -> Column:
         return F.when((place > 0) | line.rlike(r"\S"), F.xxhash64(_without_blank_lines(line)))
@@ -111,12 +122,22 @@ def _rolling_hashes(lines: Column) -> Column:
         rotated = F.shiftleft(earlier, 1).bitwiseOR(F.shiftrightunsigned(earlier, 63))
         return rotated.bitwiseXOR(later)
 
-    return let(
-        F.transform(lines, line_hash),
-        lambda hashes: F.transform(
-            places(F.size(hashes) - 1), lambda place: roll(hashes[place], hashes[place + 1])
-        ),
-    )
+    def mark(place: Column, value: Column, is_joint: bool) -> Column:
+        kind = F.lit(is_joint).alias("is_joint")
+        return F.struct(place.alias("place"), value.alias("hash"), kind)
+
+    def marks(hashes: Column) -> Column:
+        joints = F.transform(
+            places(F.size(hashes) - 1),
+            lambda place: mark(place, roll(hashes[place], hashes[place + 1]), True),
+        )
+        long_lines = F.transform(
+            lines,
+            lambda line, place: mark(place, F.when(line.rlike(long_line), hashes[place]), False),
+        )
+        return F.filter(F.concat(joints, long_lines), lambda each: each.hash.isNotNull())
+
+    return let(F.transform(lines, line_hash), marks)
 
 
 def _chunks(joints: Column, radius: int) -> Column:
@@ -133,8 +154,8 @@ def _chunks(joints: Column, radius: int) -> Column:
     def ends(held: Column, step: int) -> Column:
         return F.filter(held, lambda place, at: ~F.get(held, at + step).eqNullSafe(place + step))
 
-    def chunk(first: Column, last: Column) -> Column:
-        return F.struct(first.alias("first_line"), (last + 1).alias("last_line"))
+    def chunk(first_joint: Column, last_joint: Column) -> Column:
+        return _chunk(first_joint, last_joint + 1)
 
     return let(
         F.filter(joints, holds).place,
@@ -142,5 +163,15 @@ def _chunks(joints: Column, radius: int) -> Column:
     )
 
 
+def _chunk(first_line: Column, last_line: Column) -> Column:
+    return F.struct(first_line.alias("first_line"), last_line.alias("last_line"))
+
+
+def _places_in(chunks: Column) -> Column:
+    """The places of the lines that ``chunks`` cover. A long line may lie in two of them."""
+    each = F.transform(chunks, lambda chunk: F.sequence(chunk.first_line, chunk.last_line))
+    return F.array_distinct(F.flatten(each))
+
+
 def _bytes_with(chunks: str) -> Column:
     return 64 + 32 * F.size(chunks)
