@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
@@ -76,6 +77,19 @@ def test_an_overlong_conversation_is_cut_into_bounded_segments(spark, no_broadca
     assert read_back(formatted) == expected(rows)
 
 
+def test_split_and_unsplit_conversations_are_each_digested_whole(spark):
+    rows = [(1, n, "assistant" if n % 3 else "user", f"é{n}") for n in range(2500)]
+    rows += [(2, 0, "user", "short"), (None, 0, "assistant", "nameless")]
+    digests = queries.chat_digests(literal_frame(spark, rows, SCHEMA)).collect()
+    assert len(digests) == 3
+    for row in digests:
+        turns, trained = expected(rows)[row.conv_id]
+        listed = "".join(f"{role}\n{text}\n" for role, text in turns)
+        assert (row.n_turns, row.loss_chars) == (len(turns), sum(map(len, trained)))
+        assert row.turns_sha256 == sha256(listed.encode()).hexdigest()
+        assert row.loss_sha256 == sha256("".join(trained).encode()).hexdigest()
+
+
 def test_no_rows_give_no_conversations(spark):
     assert queries.chat_digests(literal_frame(spark, [], SCHEMA)).collect() == []
 

@@ -35,7 +35,8 @@ def format_conversations(
     Returns ``conv_id``, ``segment``, the ``formatted`` text and its ``loss_spans``: the ``start``
     (from 0) and ``length``, in code points, of every text of ``trained_role``. A conversation of
     more than ``segment_turns`` rows continues in segments 1, 2 and so on, so that no task has to
-    hold it whole. Texts are never cut, and no rows give no result.
+    hold it whole; all its segments are marked ``is_split``. Texts are never cut, and no rows give
+    no result.
 
     A null role or text counts as empty. Rows are ordered by turn with nulls last, then by role and
     text; repeated rows all stay. Rows without a ``conv_id`` form one conversation.
@@ -46,15 +47,12 @@ def format_conversations(
         *(F.coalesce(F.col(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
     rows = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
-    collected = (
-        _with_segments(rows, segment_turns)
-        .groupBy("conversation.conv_id", "segment")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    )
+    collected = _collect_segments(rows, segment_turns)
     pieces = _pieces(_merge_by_role(F.col("turns")), trained_role)
     return collected.withColumn("pieces", pieces).select(
         "conv_id",
         "segment",
+        "is_split",
         F.array_join("pieces.text", "").alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
     )
@@ -80,12 +78,23 @@ def masked_texts(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
-def _with_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
-    """Add ``segment``. Only the rows of overlong conversations have to be numbered for that."""
+def _collect_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
+    """Each segment's sorted ``turns``. Only the rows of overlong conversations are numbered.
+
+    The two kinds are collected apart, so a filter on ``is_split`` skips all work on the other.
+    """
+
+    def collect(some: DataFrame, segment: Column, is_split: bool) -> DataFrame:
+        return (
+            some.groupBy("conversation.conv_id", segment.alias("segment"))
+            .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+            .withColumn("is_split", F.lit(is_split))
+        )
+
     sizes = rows.groupBy("conversation").count()
     overlong = join_side(sizes.where(F.col("count") > segment_turns).select("conversation"))
     if overlong.isEmpty():
-        return rows.withColumn("segment", F.lit(0))
+        return collect(rows, F.lit(0), False)
     # Equal rows are told apart, so that they too can be spread over several ranges.
     long_rows = materialize(
         rows.join(overlong, "conversation", "left_semi").withColumn(
@@ -93,12 +102,9 @@ def _with_segments(rows: DataFrame, segment_turns: int) -> DataFrame:
         )
     )
     numbered = number_rows(long_rows, ["turn", "copy"], "place", ["conversation"])
-    segment = F.floor((F.col("place") - 1) / segment_turns).cast("int").alias("segment")
-    return (
-        rows.join(overlong, "conversation", "left_anti")
-        .withColumn("segment", F.lit(0))
-        .unionByName(numbered.select("conversation", "turn", segment))
-    )
+    segment = F.floor((F.col("place") - 1) / segment_turns).cast("int")
+    short_rows = rows.join(overlong, "conversation", "left_anti")
+    return collect(short_rows, F.lit(0), False).unionByName(collect(numbered, segment, True))
 
 
 def _merge_by_role(turns: Column) -> Column:

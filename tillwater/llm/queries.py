@@ -74,28 +74,43 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     """Format conversations, and digest the turns and trained text that can be read back from that.
 
     This audits the formatter: the digests must equal those of the input. A SHA-256 cannot be
-    computed in pieces, so here the segments of a conversation meet in one row.
+    computed in pieces, so the segments of a split conversation meet in one row. All others are
+    digested where they were formatted.
     """
     formatted = F.col("formatted")
     parsed = chat.format_conversations(turns).withColumn("turns", chat.parse_turns(formatted))
     listed = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    read_back = F.struct(
+    read_back = parsed.select(
+        "conv_id",
         "segment",
+        "is_split",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length(formatted).cast("long").alias("formatted_chars"),
         F.array_join(listed, "").alias("turns"),
         F.array_join(chat.masked_texts(formatted, F.col("loss_spans")), "").alias("trained"),
     )
-    whole = parsed.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
-        F.sort_array(F.collect_list(read_back)).alias("segments"),
+
+    def in_order(name: str) -> Column:
+        segments = F.sort_array(F.collect_list(F.struct("segment", name)))
+        return F.array_join(segments[name], "").alias(name)
+
+    rejoined = (
+        read_back.where("is_split")
+        .groupBy("conv_id")
+        .agg(
+            F.sum("n_turns").alias("n_turns"),
+            F.sum("formatted_chars").alias("formatted_chars"),
+            in_order("turns"),
+            in_order("trained"),
+        )
     )
-    trained = F.array_join("segments.trained", "")
-    return whole.select(
+    unsplit = read_back.where(~F.col("is_split")).select(rejoined.columns)
+    return unsplit.unionByName(rejoined).select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("segments.turns", ""), 256).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
+        F.sha2("turns", 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
         "formatted_chars",
     )
 
