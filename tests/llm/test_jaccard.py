@@ -99,6 +99,34 @@ def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     assert_carries_columns(kept)
 
 
+def test_the_rows_kept_of_large_loose_groups_match_brute_force(spark, monkeypatch, no_broadcasts):
+    monkeypatch.setattr(jaccard, "CELL_SETS", 8)
+    rng, similarity = random.Random(13), Similarity(3, 90)
+    texts = variants(rng, 70, 200, drift=False) + variants(rng, 200, 80, drift=True)
+    texts += variants(rng, 150, 100, drift=False) + [prose(rng, 40) for _ in range(20)]
+    rng.shuffle(texts)
+    rows = list(enumerate(texts))
+    kept = jaccard.drop_near_duplicates(documents(spark, rows), similarity).collect()
+    leaders = {component for _, _, component, _ in brute_force(rows, similarity)}
+    assert sorted(row.doc_id for row in kept) == sorted(leaders)
+
+
+def test_dropping_a_large_group_takes_about_one_tile_per_cell(spark, monkeypatch):
+    compare, compared = jaccard._compare, []
+
+    def counting(tiles, *rest):
+        compared.append(tiles.count())
+        return compare(tiles, *rest)
+
+    monkeypatch.setattr(jaccard, "CELL_SETS", 16)
+    monkeypatch.setattr(jaccard, "_compare", counting)
+    original, n_cells = prose(random.Random(14), 100), 100
+    rows = [(n, f"{original} copy{n}") for n in range(16 * n_cells)]
+    kept = jaccard.drop_near_duplicates(documents(spark, rows)).collect()
+    assert [row.doc_id for row in kept] == [0]
+    assert sum(compared) < 2 * n_cells
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert jaccard.jaccard_join(documents(spark, [])).collect() == []
 

@@ -12,15 +12,19 @@ No step lists pairs of documents, which a group of copies has quadratically many
    together. A large group fills many cells.
 3. The index pairs cells. Each such *tile* is compared by one task with matrix products, and gives
    only each set's number of links and a spanning forest of them.
+
+Counting links takes every tile of a group. Finding components does not: each cell of a large group
+is first compared with just one other. Sets that prove to be connected form a *clan*, and cells of
+the same clan are never paired.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.llm import shingles
@@ -37,6 +41,10 @@ CELL_TOKENS = 1 << 18
 _SIZE_CLASS_RATIO = 1.25
 _COUNTER_STRIPES = 64
 _TILES_PER_BATCH = 256
+_NO_CLAN = -1
+
+# Takes the cell of each set and the tiles to compare, and returns the links in them.
+_Comparison = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -50,7 +58,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     A text that is null or has no words is linked with nothing. Rows that share an id are separate
     documents. A null id names no component unless all its ids are null. Other columns are ignored.
     """
-    return _classes(keyed(docs), similarity).select(
+    return _classes(keyed(docs), similarity, count_links=True).select(
         "doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links"
     )
 
@@ -63,7 +71,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     rows = keyed(docs)
     leads = F.struct(*KEY, "doc_id") == F.col("leader")
     fates = (
-        _classes(rows, similarity)
+        _classes(rows, similarity, count_links=False)
         .where(F.col("n_links") > 0)
         .groupBy(*KEY)
         .agg(F.bool_or(leads).alias("leads"), F.count("*").alias("repeats"))
@@ -76,8 +84,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.select("row.*")
 
 
-def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row's key, ``n_shingles`` and ``n_links``, and the ``leader`` of its component."""
+def _classes(rows: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Each row's key, ``n_shingles`` and ``n_links``, and the ``leader`` of its component.
+
+    Without ``count_links``, all that ``n_links`` tells is whether the row has any.
+    """
     crowding = rows.sparkSession.sparkContext.broadcast(_crowding(rows, similarity))
     members = settle(_describe(rows, crowding, similarity))
     itself = F.struct(*KEY, "doc_id")
@@ -85,12 +96,14 @@ def _classes(rows: DataFrame, similarity: Similarity) -> DataFrame:
     set_id, copies = F.min("row_id").alias("set_id"), F.count("*").alias("copies")
     sets = settle(by_set.agg(set_id, copies, F.min(itself).alias("first")))
 
+    def compare(cells: DataFrame, tiles: DataFrame) -> DataFrame:
+        in_tiles = tiles.select(F.explode(F.array("left", "right")).alias("cell")).distinct()
+        needed = sets.join(lookup(cells, in_tiles, "cell", "left_semi"), "set_id")
+        return _compare(tiles, _cell_contents(rows, needed, similarity), crowding, similarity)
+
     postings = _shared_postings(by_set.agg(set_id, F.first("prefix").alias("prefix")))
-    cells = _cells(postings)
-    tiles = _tiles(postings, cells, similarity)
-    in_tiles = tiles.select(F.explode(F.array("left", "right")).alias("cell")).distinct()
-    needed = sets.join(lookup(cells, in_tiles, "cell", "left_semi"), "set_id")
-    found = _compare(tiles, _cell_contents(rows, needed, similarity), crowding, similarity)
+    search = _all_links if count_links else _spanning_links
+    found = search(postings, _cells(_anchored(postings)), compare, similarity)
 
     components = connected_components(found.select("set_id", "root"))
     grouped = settle(
@@ -183,34 +196,89 @@ def _shared_postings(prefixes: DataFrame) -> DataFrame:
     return settle(lookup(postings, holders.where(F.col("holders") > 1), "token"))
 
 
-def _cells(postings: DataFrame) -> DataFrame:
-    """The ``cell`` of each set, by its most widely held token and its size. Full ones are split."""
+def _anchored(postings: DataFrame) -> DataFrame:
+    """Each set's ``weight`` in cells, and an ``anchor`` of its most widely held token and size."""
     size = F.first("n_shingles")
     weight = F.greatest(size / CELL_TOKENS, F.lit(1 / CELL_SETS)).alias("weight")
     size_class = F.floor(F.log(_SIZE_CLASS_RATIO, size))
     anchor = F.xxhash64(F.max(F.struct("holders", "token")), size_class).alias("anchor")
-    anchored = settle(postings.groupBy("set_id").agg(anchor, weight))
+    return settle(postings.groupBy("set_id").agg(anchor, weight))
+
+
+def _cells(anchored: DataFrame) -> DataFrame:
+    """Add each set's ``cell``. The sets of an anchor are dealt into as many as they fill."""
     splits = anchored.groupBy("anchor").agg(F.ceil(F.sum("weight")).alias("splits"))
-    cell = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), F.col("splits"))).alias("cell")
-    return settle(lookup(anchored, splits, "anchor").select("set_id", cell))
+    cell = _cell(F.pmod(F.xxhash64("set_id"), F.col("splits")))
+    return settle(lookup(anchored, splits, "anchor").withColumn("cell", cell).drop("splits"))
 
 
-def _tiles(postings: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of cells, ``left`` and ``right``, whose prefixes meet often enough for a link.
+def _cell(number: Column) -> Column:
+    return F.xxhash64("anchor", number.cast("long"))
 
-    No two sets of the cells share more prefix tokens than the cells do. Their sizes are taken at
-    whichever end of the cells' ranges asks the least.
-    """
-    index = settle(
+
+def _all_links(
+    postings: DataFrame, cells: DataFrame, compare: _Comparison, similarity: Similarity
+) -> DataFrame:
+    """The comparisons that find every link, each of them once."""
+    index = _index(postings, cells)
+    meetings = lookup(index, index.withColumnRenamed("left", "right"), "token")
+    return compare(cells, _tiles(meetings, similarity))
+
+
+def _spanning_links(
+    postings: DataFrame, cells: DataFrame, compare: _Comparison, similarity: Similarity
+) -> DataFrame:
+    """Like ``_all_links``, but without the links within a clan, which connect nothing new."""
+    with_first = cells.select(F.col("cell").alias("left"), _cell(F.lit(0)).alias("right"))
+    spokes = with_first.where(F.col("left") != F.col("right")).distinct()
+    if spokes.isEmpty():
+        return _all_links(postings, cells, compare, similarity)
+    early = compare(cells, spokes)
+    cells = _cells(_with_clans(cells, early))
+    index = _index(postings, cells, "clan")
+    others = index.withColumnsRenamed({"left": "right", "clan": "other_clan"})
+    strangers = lookup(index, others.select("token", "other_clan").distinct(), "token").where(
+        (F.col("clan") != F.col("other_clan")) | (F.col("clan") == _NO_CLAN)
+    )
+    meetings = lookup(strangers, others, ["token", "other_clan"])
+    return early.union(compare(cells, _tiles(meetings, similarity)))
+
+
+def _with_clans(anchored: DataFrame, found: DataFrame) -> DataFrame:
+    """Make a ``clan``, with anchors of its own, of each component so far that overfills a cell."""
+    components = connected_components(found.select("set_id", "root")).toDF("set_id", "component")
+    known = anchored.join(components, "set_id", "left").withColumn(
+        "component", F.coalesce("component", "set_id")
+    )
+    sizes = known.groupBy("component").agg((F.sum("weight") > 1).alias("is_large"))
+    clan = F.when(F.col("is_large"), F.col("component")).otherwise(_NO_CLAN)
+    return settle(
+        lookup(known, sizes, "component").select(
+            "set_id", "weight", F.xxhash64("anchor", clan).alias("anchor"), clan.alias("clan")
+        )
+    )
+
+
+def _index(postings: DataFrame, cells: DataFrame, *carried: str) -> DataFrame:
+    """Each ``token`` with every cell that has it in a prefix, and the sizes of the sets that do."""
+    return settle(
         postings.join(cells, "set_id")
-        .groupBy("token", "cell")
+        .groupBy("token", "cell", *carried)
         .agg(
             F.count("*").alias("sets"),
             F.min("n_shingles").alias("smallest"),
             F.max("n_shingles").alias("largest"),
         )
-        .select("token", F.struct("cell", "sets", "smallest", "largest").alias("left"))
+        .select("token", *carried, F.struct("cell", "sets", "smallest", "largest").alias("left"))
     )
+
+
+def _tiles(meetings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of cells, ``left`` and ``right``, whose prefixes meet often enough for a link.
+
+    No two sets of the cells share more prefix tokens than the cells do. Their sizes are taken at
+    whichever end of the cells' ranges asks the least.
+    """
     left, right, percent = F.col("left"), F.col("right"), similarity.percent
     larger = F.greatest(left.smallest, right.smallest)
     by_margin = F.least(percent * larger, MARGIN_PERCENT * larger + 100 * MARGIN_TOKENS) / 100
@@ -218,8 +286,7 @@ def _tiles(postings: DataFrame, cells: DataFrame, similarity: Similarity) -> Dat
     in_all = percent * (left.smallest + right.smallest) / (100 + percent)
     needed = F.greatest(by_margin, in_all - F.greatest(rest - MARGIN_TOKENS, F.lit(0)))
     return settle(
-        lookup(index, index.withColumnRenamed("left", "right"), "token")
-        .where((left.cell < right.cell) | ((left.cell == right.cell) & (left.sets > 1)))
+        meetings.where((left.cell < right.cell) | ((left.cell == right.cell) & (left.sets > 1)))
         .where(100 * F.least(left.largest, right.largest) >= percent * larger)
         .groupBy(left.cell.alias("left"), right.cell.alias("right"))
         .agg((F.count("*") >= F.min(needed)).alias("may_link"))
