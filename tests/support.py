@@ -119,6 +119,7 @@ def work_of(spark: SparkSession, job: Callable[[], object]) -> SimpleNamespace:
         stages=len(own),
         read=sum(stage.inputRecords() for stage in own),
         shuffled=sum(stage.shuffleWriteRecords() for stage in own),
+        shuffled_bytes=sum(stage.shuffleWriteBytes() for stage in own),
     )
 
 

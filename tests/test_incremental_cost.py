@@ -69,3 +69,48 @@ def test_a_batch_too_large_to_broadcast_gives_the_same_rows(spark, store, monkey
         draft.replace("ids", stored)
         assert rows(sliced.open_slices(draft, "ids", "id", batch).others) == [(1,), (2,)]
     assert rows(sliced.with_keys(stored, "id", batch)) == [(-5,), (2**30,), (2**60,)]
+
+
+def test_a_large_batch_of_serial_ids_leaves_the_stored_rows_unshuffled(
+    spark, store, monkeypatch, configure
+):
+    monkeypatch.setattr(sliced, "MAX_BROADCAST_KEYS", STORED // 10)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def merge(batch) -> None:
+        with store.draft() as draft:
+            sliced.open_slices(draft, "ids", "id", batch).replace(batch)
+
+    merge(spark.range(STORED, numPartitions=1))
+    work = work_of(spark, lambda: merge(spark.range(0, STORED, 3, 1)))
+    assert work.shuffled < STORED // 10
+    assert rows(store.read("ids")) == list(zip(range(STORED)))
+
+
+@pytest.mark.parametrize("arrives", [None, 0])
+def test_masks_tell_every_id_from_its_neighbours_and_from_null(spark, store, monkeypatch, arrives):
+    monkeypatch.setattr(sliced, "MAX_BROADCAST_KEYS", 10)
+    hits = [arrives, 1, 63, 64, -1, -65, 2**62, 2**63 - 1, -(2**63)]
+    misses = {None, 0, 31, 33, 65, 127, -2, -64, 2**62 + 1, 2**63 - 2, 1 - 2**63} - {arrives}
+    found, others = (literal_frame(spark, zip(ids), "id long") for ids in (hits * 2, misses))
+    with store.draft() as draft:
+        draft.replace("ids", found.union(others))
+        opened = sliced.open_slices(draft, "ids", "id", found)
+    assert (rows(opened.rows), rows(opened.others)) == (rows(found), rows(others))
+
+
+def test_a_gold_batch_shuffles_the_columns_that_only_silver_keeps_once(spark, store):
+    job, size, length = layers.gold_stream(), 500, 4000
+
+    def feed(hours: int) -> None:
+        numbers = spark.range(hours * size, (hours + 1) * size, numPartitions=2)
+        batch = {name: arrivals(numbers, schema, hours) for name, schema in job.inputs.items()}
+        # Made-up addresses of random letters, which do not compress.
+        batch["orders"] = batch["orders"].withColumn("shipping_address", F.randstr(length, hours))
+        with store.draft() as draft:
+            job.apply(draft, job.prepare(batch))
+
+    feed(0)
+    assert work_of(spark, lambda: feed(1)).shuffled_bytes < 1.5 * size * length
+    kept = store.read("orders").select(F.length("shipping_address"))
+    assert rows(kept) == [(length,)] * 2 * size

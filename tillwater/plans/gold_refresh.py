@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwater.functions.money import cents, signed
 from tillwater.functions.text import first_that_holds
 from tillwater.model.shop import ORDER_ITEMS, ORDERS, PRODUCTS
-from tillwater.model.spec import Table
+from tillwater.model.spec import LANDED_AT, Table
 from tillwater.operators.frames import union_all
 from tillwater.operators.joins import lookup
 from tillwater.plans.gold import (
@@ -31,6 +31,8 @@ from tillwater.sources.store import Draft
 
 PRODUCT_TOTALS = "product_totals"
 
+_ITEM_VALUES = ("order_id", "product_id", "quantity", "total_price")
+
 
 def refresh_gold(draft: Draft, landed: Mapping[Table, DataFrame]) -> None:
     """Merge newly landed orders, items and products into Silver, and their effect into Gold.
@@ -49,8 +51,8 @@ def refresh_gold(draft: Draft, landed: Mapping[Table, DataFrame]) -> None:
         draft.replace(PRODUCT_PERFORMANCE, gold)
     else:
         changes = _relevant_changes(
-            merge_changes(compared_orders, landed[ORDERS], ORDERS),
-            merge_changes(compared_items, landed[ORDER_ITEMS], ORDER_ITEMS),
+            _changes_of(compared_orders, landed[ORDERS], ORDERS, "order_status"),
+            _changes_of(compared_items, landed[ORDER_ITEMS], ORDER_ITEMS, *_ITEM_VALUES),
         )
         with materialized(changes) as stored_changes:
             amounts = _amounts(_moved_items(draft, stored_changes, earlier_items))
@@ -78,6 +80,12 @@ def gold_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _changes_of(stored: DataFrame, landed: DataFrame, table: Table, *values: str) -> DataFrame:
+    """A merge's changes with just these values. Spark would shuffle the unused columns as well."""
+    columns = [table.key, table.change_time, LANDED_AT, *values]
+    return merge_changes(stored.select(columns), landed.select(columns), table)
+
+
 def _relevant_changes(order_changes: DataFrame, item_changes: DataFrame) -> DataFrame:
     """The signed items, and without a product the orders that began or ceased to be delivered."""
     flipped = (
@@ -86,7 +94,7 @@ def _relevant_changes(order_changes: DataFrame, item_changes: DataFrame) -> Data
         .agg(F.sum(SIGN).alias(SIGN))
         .where(F.col(SIGN) != 0)
     )
-    items = item_changes.select("order_id", "product_id", "quantity", "total_price", SIGN)
+    items = item_changes.select(*_ITEM_VALUES, SIGN)
     return union_all([items, flipped], fill_missing=True)
 
 

@@ -13,6 +13,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillwater.sources.store import Draft
 
@@ -21,7 +22,8 @@ FIRST_BITS = 20
 MAX_SLICES = 1024
 MAX_RANGES = 32
 
-# The keys of a batch of up to this many rows are broadcast. A larger one is joined by a shuffle.
+# A batch's keys are broadcast if they fit this many rows, singly or as masks of 64 adjacent ids.
+# Only otherwise are the stored rows joined to them by a shuffle.
 MAX_BROADCAST_KEYS = 2_000_000
 
 # A task writes one file per slice that it holds rows of. Past this many, rows are regrouped first.
@@ -113,11 +115,33 @@ def with_keys(stored: DataFrame, key: str, incoming: DataFrame) -> DataFrame:
 def _split(stored: DataFrame, key: str, incoming: DataFrame, size: int) -> list[DataFrame]:
     """The stored rows with and without the key of one of the ``size`` incoming rows."""
     keys = incoming.select(F.col(key).alias("_key"))
-    keys = F.broadcast(keys) if size <= MAX_BROADCAST_KEYS else keys.distinct()
     same_key = F.col(key).eqNullSafe(F.col("_key"))
+    are_ids = all(isinstance(f.schema[key].dataType, IntegralType) for f in (stored, incoming))
+    if size <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    elif are_ids and (masks := _masks(incoming, key)).count() <= MAX_BROADCAST_KEYS:
+        block, bit = _block_and_bit(key)
+        keys = F.broadcast(masks)
+        same_key = (block == F.col("_block")) & (bit.bitwiseAND(F.col("_mask")) != 0)
+    else:
+        keys = keys.distinct()
     return [stored.join(keys, same_key, how) for how in ("left_semi", "left_anti")]
 
 
+def _masks(rows: DataFrame, key: str) -> DataFrame:
+    """The exact set of ids: for each ``_block`` that has any, a ``_mask`` with a bit for each."""
+    block, bit = _block_and_bit(key)
+    return rows.groupBy(block.alias("_block")).agg(F.bit_or(bit).alias("_mask"))
+
+
+def _block_and_bit(key: str) -> tuple[Column, Column]:
+    """An id's block of 64 and its bit there. Null gets a block that no id can have."""
+    value = F.col(key).cast("long")
+    block = F.coalesce(F.shiftright(value, 6), F.lit(2**62))
+    place = F.zeroifnull(value).bitwiseAND(63).cast("int")
+    return block, F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
 def _slice_of(column: str, bits: int, earlier: timedelta | None = None) -> Column:
     value = F.col(column) - earlier if earlier else F.col(column)
     return F.shiftright(F.zeroifnull(value.cast("long")), bits)
