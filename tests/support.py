@@ -120,6 +120,9 @@ def work_of(spark: SparkSession, job: Callable[[], object]) -> SimpleNamespace:
         read=sum(stage.inputRecords() for stage in own),
         shuffled=sum(stage.shuffleWriteRecords() for stage in own),
         shuffled_bytes=sum(stage.shuffleWriteBytes() for stage in own),
+        shuffled_per_task=max(
+            (stage.shuffleWriteRecords() / max(stage.numTasks(), 1) for stage in own), default=0
+        ),
     )
 
 

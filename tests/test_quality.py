@@ -1,6 +1,8 @@
 from decimal import Decimal
 
-from tests.support import at, frame, record, rows
+import pytest
+
+from tests.support import at, frame, record, rows, work_of
 from tillwater.model.shop import (
     CATEGORIES,
     ORDER_ITEMS,
@@ -10,7 +12,8 @@ from tillwater.model.shop import (
     REVIEWS,
     SUPPLIERS,
 )
-from tillwater.quality import constraints, reconcile
+from tillwater.model.spec import Table
+from tillwater.quality import constraints, profile, reconcile
 from tillwater.quality.quarantine import CLEAN_ITEMS, QUARANTINED_ITEMS, quarantine_items
 
 
@@ -117,3 +120,20 @@ def test_payments_against_orders(spark):
         (4, Decimal("2.00"), "overpaid"),
         (5, Decimal("1.00"), "refund_owed"),
     ]
+
+
+@pytest.mark.parametrize("size", [2000, 8000])
+def test_a_larger_table_is_profiled_by_more_tasks_not_larger_ones(spark, monkeypatch, size):
+    monkeypatch.setattr(profile, "CELLS_PER_TASK", 1000, raising=False)
+    notes = spark.range(size, numPartitions=size // 1000).selectExpr(
+        "id", "-id AS mirror", "string(id) AS label", "nullif(id % 4, 0) AS kind"
+    )
+    tables, found = {Table.of_schema("notes", notes.schema): notes}, []
+    work = work_of(spark, lambda: found.extend(rows(profile.profile_columns(tables))))
+    assert found == [
+        ("notes", "id", size, 0, size, None),
+        ("notes", "kind", size, size // 4, 3, None),
+        ("notes", "label", size, 0, size, 4),
+        ("notes", "mirror", size, 0, size, None),
+    ]
+    assert work.shuffled_per_task <= 1000

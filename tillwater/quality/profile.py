@@ -1,40 +1,45 @@
 """Column profiles: nulls, exact distinct values and text length."""
 
+import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, TimestampType
 
 from tillwater.model.spec import Field, Table
 from tillwater.operators.frames import literal_frame, union_all
+from tillwater.session import concurrently
+
+# A task holds every distinct value that it sees in memory, so it is given about this many at most.
+CELLS_PER_TASK = 2_000_000
+
+_CELL = ("position", "number", "text")
 
 
 def profile_columns(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """One row per declared column of each table.
 
-    All cells are counted in one aggregation, keyed by column and value. That spreads the work
-    evenly, and collapses repeated values before the shuffle.
+    Cells are counted by column and value: first within chunks of rows, which collapses repeated
+    values before the shuffle, and then across the chunks. Both steps get more tasks as the tables
+    grow, so the memory of one follows neither their size nor the session's shuffle partitions.
     """
+    spark = next(iter(tables.values())).sparkSession
+    sizes = concurrently(spark, lambda table: tables[table].count() * len(table.fields), tables)
     columns = [(table, field) for table in tables for field in table.fields]
     cells = union_all(
-        rows.select(
-            F.stack(
-                F.lit(len(table.fields)),
-                *(
-                    part
-                    for position, (owner, field) in enumerate(columns)
-                    if owner is table
-                    for part in (F.lit(position), *_number_and_text(field))
-                ),
-            ).alias("position", "number", "text")
+        _count_in_chunks(
+            tables[table],
+            {position: field for position, (owner, field) in enumerate(columns) if owner is table},
+            _tasks(spark, size),
         )
-        for table, rows in tables.items()
+        for table, size in zip(tables, sizes, strict=True)
     )
     is_null = F.isnull("number") & F.isnull("text")
     profiles = (
-        cells.groupBy("position", "number", "text")
-        .count()
+        cells.repartition(_tasks(spark, sum(sizes)), *_CELL)
+        .groupBy(*_CELL)
+        .agg(F.sum("count").alias("count"))
         .groupBy("position")
         .agg(
             F.sum("count").alias("row_count"),
@@ -44,7 +49,7 @@ def profile_columns(tables: Mapping[Table, DataFrame]) -> DataFrame:
         )
     )
     names = literal_frame(
-        cells.sparkSession,
+        spark,
         ((position, table.name, field.name) for position, (table, field) in enumerate(columns)),
         "position int, table_name string, column_name string",
     )
@@ -55,6 +60,28 @@ def profile_columns(tables: Mapping[Table, DataFrame]) -> DataFrame:
     )
 
 
+def _tasks(spark: SparkSession, cells: int) -> int:
+    return max(math.ceil(cells / CELLS_PER_TASK), spark.sparkContext.defaultParallelism)
+
+
+def _count_in_chunks(rows: DataFrame, fields: Mapping[int, Field], chunks: int) -> DataFrame:
+    """How often each value of these fields occurs in each chunk. A chunk is one task."""
+    names = [field.name for field in fields.values()]
+    parts = (
+        part
+        for position, field in fields.items()
+        for part in (F.lit(position), *_number_and_text(field))
+    )
+    return (
+        rows.select(*names, F.pmod(F.hash(*names), chunks).alias("_chunk"))
+        .repartitionById(chunks, "_chunk")
+        .select("_chunk", F.stack(F.lit(len(fields)), *parts).alias(*_CELL))
+        .groupBy("_chunk", *_CELL)
+        .count()
+        .drop("_chunk")
+    )
+
+
 def _number_and_text(field: Field) -> tuple[Column, Column]:
     """A value as an integer or as text, such that different values stay different."""
     value = F.col(field.name)
