@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tests.support import at, record, rows, work_of
 from tillwater.model.shop import ORDERS
 from tillwater.operators.frames import literal_frame
+from tillwater.scratch import materialized
 from tillwater.sources import sliced
 from tillwater.streaming import layers, orders
+from tillwater.streaming.runner import rows_of, side_by_side
 
 STORED = 6000
 SLICES = 10
@@ -114,3 +116,27 @@ def test_a_gold_batch_shuffles_the_columns_that_only_silver_keeps_once(spark, st
     assert work_of(spark, lambda: feed(1)).shuffled_bytes < 1.5 * size * length
     kept = store.read("orders").select(F.length("shipping_address"))
     assert rows(kept) == [(length,)] * 2 * size
+
+
+def test_one_stream_of_a_stored_batch_is_read_without_the_others(spark):
+    few = literal_frame(spark, [(1, ""), (1, ""), (2, None), (None, None)], "id long, note string")
+    streams = {"few": few, "many": spark.range(STORED), "none": spark.range(0)}
+    with materialized(side_by_side(streams)) as batch:
+        for name, stream in streams.items():
+            assert rows(rows_of(batch, name)) == rows(stream)
+        read = [work_of(spark, rows_of(batch, name).collect).read for name in streams]
+    assert read == [4, STORED, 0]
+
+
+def test_tables_that_are_cut_alike_share_one_count_of_the_batch(spark, store, monkeypatch):
+    monkeypatch.setattr(sliced, "MAX_SLICES", 3)
+    width = 2**sliced.FIRST_BITS
+    with store.draft() as draft, materialized(spark.range(width, width + 5)) as batch:
+        for name, slices in {"left": 2, "right": 3, "wider": 9}.items():
+            ids = spark.range(0, slices * width, width)
+            sliced.open_slices(draft, name, "id", ids).replace(ids)
+        work = work_of(spark, lambda: sliced.open_alike(draft, ["left", "right"], "id", batch))
+        assert work.read == 5
+        opened = sliced.open_alike(draft, ["left", "wider", "right"], "id", batch)
+        assert [each.parts for each in opened] == [["1"], ["0"], ["1"]]
+        assert [rows(each.rows) for each in opened] == [[(width,)]] * 3

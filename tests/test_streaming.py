@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.small_shop import GOLD_ROWS, HISTORY, order
+from tests.small_shop import GOLD_ROWS, HISTORY, item, order, product
 from tests.support import at, frame, record, request, rows, write_parquet
 from tillwater.model import requests as kinds
 from tillwater.model.shop import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS
@@ -88,6 +88,17 @@ def test_gold_follows_the_changes_in_any_order(deliver, store):
     assert rows(returned) == [(10, "Desk lamp", 3, Decimal("30.00"))]
 
 
+def test_gold_counts_neither_repeats_nor_rows_that_join_on_null(deliver):
+    deliver(gold_stream(), **{table.name: images for table, images in HISTORY.items()})
+    gold = deliver(
+        gold_stream(),
+        orders=[order(None, "DELIVERED", 5), order(1, None, 5)] * 2,
+        order_items=[item(8, None, 10, 1, "1.00", 5), item(9, 3, 12, 2, "14.00", 5)] * 2,
+        products=[product(None, "Vase", 5), product(10, "", 5), product(12, None, 5)] * 2,
+    )
+    assert rows(gold) == [(10, "", 3, Decimal("30.00")), (12, None, 2, Decimal("14.00"))]
+
+
 def test_a_placement_counts_once_in_each_of_its_four_windows_however_late(deliver):
     deliver(orders.rate_stream(), orders=[placed(1, 0), placed(2, 500_000)])
     rates = deliver(orders.rate_stream(), orders=[placed(1, 0, "SHIPPED"), placed(3, 15)])

@@ -26,7 +26,7 @@ from tillwater.plans.gold import (
 from tillwater.plans.silver import SIGN, merge_changes, merge_into_silver
 from tillwater.scratch import materialized
 from tillwater.session import concurrently, together
-from tillwater.sources.sliced import open_slices, with_keys
+from tillwater.sources.sliced import open_alike, open_slices, with_keys
 from tillwater.sources.store import Draft
 
 PRODUCT_TOTALS = "product_totals"
@@ -115,10 +115,8 @@ def _moved_items(draft: Draft, changes: DataFrame, earlier_items: DataFrame) ->
 
 def _add_to_totals(draft: Draft, deltas: DataFrame) -> None:
     """Revise the totals and Gold of the products in ``deltas``, and of no others."""
-    totals, gold, products = concurrently(
-        draft.spark,
-        lambda name: open_slices(draft, name, PRODUCTS.key, deltas),
-        (PRODUCT_TOTALS, PRODUCT_PERFORMANCE, PRODUCTS.name),
+    totals, gold, products = open_alike(
+        draft, (PRODUCT_TOTALS, PRODUCT_PERFORMANCE, PRODUCTS.name), PRODUCTS.key, deltas
     )
     revised = _summed(totals.rows.unionByName(deltas))
     together(

@@ -6,9 +6,10 @@ them only the rows with the batch's keys are worked on; the others are copied wi
 The ranges widen as the table grows, which bounds their number whatever gaps the keys have.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
+from functools import cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -62,12 +63,18 @@ class Slices:
         self.draft.annotate(self.name, slice_bits={self.column: self.bits}, revisions=revision)
 
 
+def _slice_sizes(rows: DataFrame, column: str, bits: int) -> dict[int, int]:
+    """The number of rows in each slice, for just enough slices to tell if there are too many."""
+    return dict(rows.groupBy(_slice_of(column, bits)).count().take(MAX_SLICES + 1))
+
+
 def open_slices(
     draft: Draft,
     name: str,
     key: str,
     incoming: DataFrame,
     by_time: tuple[str, timedelta] | None = None,
+    slice_sizes: Callable[[DataFrame, str, int], dict[int, int]] = _slice_sizes,
 ) -> Slices:
     """The slices that the incoming rows belong to. The table starts empty, with their columns.
 
@@ -81,7 +88,7 @@ def open_slices(
     bits = stored_bits or FIRST_BITS
     occupied = set(map(int, draft.parts(name))) if stored_bits else set()
     while True:
-        sizes = dict(incoming.groupBy(_slice_of(column, bits)).count().take(MAX_SLICES + 1))
+        sizes = slice_sizes(incoming, column, bits)
         if len(occupied | sizes.keys()) <= MAX_SLICES:
             break
         bits, occupied = bits + 3, {number >> 3 for number in occupied}
@@ -98,6 +105,12 @@ def open_slices(
     return Slices(draft, name, column, bits, parts, recut, rows, others)
 
 
+def open_alike(draft: Draft, names: Sequence[str], key: str, incoming: DataFrame) -> list[Slices]:
+    """The slices of several tables. Those that are cut alike share one count of the batch."""
+    shared = cache(_slice_sizes)
+    return [open_slices(draft, name, key, incoming, slice_sizes=shared) for name in names]
+
+
 def with_keys(stored: DataFrame, key: str, incoming: DataFrame) -> DataFrame:
     """The rows that have an incoming key, of a table that is not sliced by that serial id.
 

@@ -15,19 +15,27 @@ from tillwater.scratch import materialized
 from tillwater.sources.store import Draft, Store
 
 _PROGRESS = "_progress"
+_STREAM = "_stream"
 
 Frames = Mapping[str, DataFrame]
 
 
 def side_by_side(streams: Frames) -> DataFrame:
     """Several streams as one, with a struct column for each, so that they share their batches."""
-    tagged = (stream.select(F.struct("*").alias(name)) for name, stream in streams.items())
+    tagged = (
+        stream.select(F.lit(name).alias(_STREAM), F.struct("*").alias(name))
+        for name, stream in streams.items()
+    )
     return union_all(tagged, fill_missing=True)
 
 
 def rows_of(batch: DataFrame, name: str) -> DataFrame:
-    """One stream's rows in a batch of ``side_by_side``."""
-    return batch.where(F.isnotnull(name)).select(f"{name}.*")
+    """One stream's rows in a batch of ``side_by_side``.
+
+    Each file of a stored batch holds one stream. A filter on the stream's name lets the scan skip
+    the other files, which a test for a null struct would not.
+    """
+    return batch.where(F.col(_STREAM) == name).select(f"{name}.*")
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
