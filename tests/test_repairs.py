@@ -5,11 +5,11 @@ from decimal import Decimal
 import pytest
 
 from tests.small_shop import GOLD_ROWS, HISTORY, item, order
-from tests.support import at, frame, record, request, rows, write_export
+from tests.support import at, frame, record, request, rows, work_of, write_export
 from tillwater.ingest.extract import Extractor
 from tillwater.ingest.first_load import land_first_loads
 from tillwater.ingest.recovery import replay_fallback
-from tillwater.ingest.withdrawal import quarantine_name
+from tillwater.ingest.withdrawal import quarantine_name, withdraw_rows
 from tillwater.model.requests import STATUS_UPDATE
 from tillwater.model.shop import CATEGORIES, INVENTORY, ORDER_ITEMS, ORDERS, PAYMENTS, SILVER_TABLES
 from tillwater.plans import queries, repairs
@@ -84,6 +84,59 @@ def test_withdrawn_rows_are_quarantined_once_and_become_due_again(adopted):
     assert adopted.cursors.position(ORDERS) == at(3)
 
 
+def test_a_withdrawal_reads_a_batch_once_for_the_quarantine_and_once_for_the_rest(spark, lake):
+    images = [order(key, "PENDING", key % 5) for key in range(200)]
+    lake.bronze.append_stamped(ORDERS, "mixed", frame(spark, ORDERS.landed_schema, images))
+    work = work_of(spark, lambda: withdraw_rows(lake, [ORDERS], at(3), at(4), at(9)))
+    assert work.read <= 2 * len(images)
+    assert lake.bronze.store.read(quarantine_name(ORDERS)).count() == 40
+    assert lake.history(ORDERS).count() == 160
+
+
+def test_a_withdrawal_leaves_clean_batches_alone_and_a_rerun_publishes_nothing(spark, adopted):
+    undated = record(ORDERS, None, updated_at=None)
+    for name, hours in {"bad": 5, "later": 7}.items():
+        adopted.bronze.append(ORDERS, name, frame(spark, ORDERS.schema, [undated] * 2), at(hours))
+    bronze = adopted.bronze.store
+    later = bronze.snapshot().folders(ORDERS.name, ["later"])
+    versions = []
+    for _ in range(2):
+        withdraw_rows(adopted, SILVER_TABLES, at(3), at(6), at(9))
+        published = bronze.snapshot()
+        versions.append({name: published.version(name) for name in published.tables()})
+    assert versions[0] == versions[1] and published.folders(ORDERS.name, ["later"]) == later
+    withdrawn = rows(bronze.read(quarantine_name(ORDERS)), "order_id")
+    assert withdrawn == [(1,), (2,), (4,), (None,), (None,)]
+    assert adopted.cursors.position(ORDERS) == at(3)
+
+
+def test_the_listing_of_a_withdrawal_compares_only_the_range_of_withdrawn_ids(spark, tmp_path):
+    orders = [order(key, "PENDING", 1) for key in range(1000)]
+    orders += [order(995, "SHIPPED", 3), order(1000, "PENDING", 3)]
+    folder = write_export(tmp_path / "export", bronze_orders=orders)
+    listing = queries.withdraw_bad_batches(spark, folder, at(3), at(4))
+    assert work_of(spark, listing.collect).shuffled < 20
+    assert rows(listing, "row_id", "change_type") == [(995, "changed"), (1000, "removed")]
+
+
+def test_the_listing_of_a_withdrawal_shows_replays_and_null_ids_but_no_stale_rows(spark, tmp_path):
+    def image(key: int | None, changed: float | None, landed: float | None) -> dict:
+        times = (None if hours is None else at(hours) for hours in (changed, landed))
+        return record(ORDER_ITEMS, key, **dict(zip(("updated_at", "landed_at"), times)))
+
+    kept = [image(1, 1, 1), image(2, 2, 2), image(3, None, None), image(5, 1, 5), image(None, 1, 1)]
+    bad = [image(1, 1, 3), image(2, 1, 3), image(3, None, 3), image(4, 3, 3), image(5, 1, 3)]
+    folder = write_export(tmp_path / "export", bronze_order_items=[*kept, *bad] * 2)
+    listing = queries.withdraw_bad_batches(spark, folder, at(3), at(4))
+    assert rows(listing, "row_id", "change_type", "updated_at", "landed_at") == [
+        (1, "changed", at(1), at(1)),
+        (3, "changed", None, None),
+        (4, "removed", None, None),
+        (None, "added", at(1), at(1)),
+        (None, "removed", None, None),
+    ]
+
+
 def test_a_replayed_batch_lands_after_the_batches_before_it(spark, lake, store):
     def batch(status: str):
         return frame(spark, ORDERS.schema, [order(1, status, 1)])

@@ -1,17 +1,29 @@
 """Taking a bad load back out of Bronze, so that its rows can be extracted again."""
 
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tillwater.functions.times import from_micros
+from tillwater.functions.times import from_micros, to_micros
 from tillwater.model.spec import LANDED_AT, Table
 from tillwater.operators.frames import union_all
 from tillwater.session import concurrently
 from tillwater.sources.bronze import put_batch
 from tillwater.sources.lake import Lake
+from tillwater.sources.store import Draft
+
+
+@dataclass(frozen=True)
+class Withdrawn:
+    """The rows taken out of a table, as measured while they were quarantined."""
+
+    batches: Sequence[str] = ()
+    oldest_change_micros: int | None = None
+    least_id: int | None = None
+    greatest_id: int | None = None
 
 
 def quarantine_name(table: Table) -> str:
@@ -21,39 +33,56 @@ def quarantine_name(table: Table) -> str:
 
 def withdraw_rows(
     lake: Lake, tables: Sequence[Table], start: datetime, end: datetime, run_time: datetime
-) -> None:
+) -> dict[Table, Withdrawn]:
     """Quarantine the rows landed from ``start`` until before ``end``, and rewind cursors to them.
 
-    The cursors go first. Should the job stop in between, rows are extracted twice, which is
-    harmless, and a rerun still finds them. Only batches that hold such rows are written again.
+    The cursors are published first. Should the job stop in between, rows are extracted twice, which
+    is harmless, and a rerun still finds them. Only batches that hold such rows are written again.
     """
     bad = (F.col(LANDED_AT) >= start) & (F.col(LANDED_AT) < end)
 
-    def oldest_bad_changes(table: Table) -> dict[str, int | None]:
-        """For each batch with bad rows, the least change time among them."""
+    def set_aside(draft: Draft, table: Table) -> Withdrawn:
         suspects = [
             lake.bronze.read(table, name).where(bad).withColumn("_batch", F.lit(name))
             for name, batch in lake.bronze.batches(table).items()
             if batch.latest_landing and batch.latest_landing >= start
         ]
-        oldest = F.unix_micros(F.min(table.change_time))
-        return dict(union_all(suspects).groupBy("_batch").agg(oldest).collect()) if suspects else {}
-
-    found = dict(zip(tables, concurrently(lake.spark, oldest_bad_changes, tables), strict=True))
-    cursors, rewound = lake.cursors.get(table.name for table in tables), {}
-    for table, batches in found.items():
-        changes = [from_micros(change) for change in batches.values() if change is not None]
-        if changes and min(changes) < cursors[table.name].position:
-            rewound[table.name] = replace(cursors[table.name], position=min(changes))
-    lake.cursors.put(rewound, run_time)
+        if not suspects:
+            return Withdrawn()
+        measured = Observation()
+        rows = union_all(suspects).observe(
+            measured,
+            F.collect_set("_batch").alias("batches"),
+            F.unix_micros(F.min(table.change_time)).alias("oldest_change_micros"),
+            F.min(table.key).alias("least_id"),
+            F.max(table.key).alias("greatest_id"),
+        )
+        quarantine = quarantine_name(table)
+        part = f"{len(draft.parts(quarantine)):06d}"
+        draft.put_part_unless_empty(quarantine, part, rows.drop("_batch"))
+        withdrawn = Withdrawn(**measured.get)
+        if withdrawn.batches:
+            noted = draft.notes(quarantine).get("taken_from", {})
+            draft.annotate(quarantine, taken_from=noted | {part: sorted(withdrawn.batches)})
+        return withdrawn
+
+    def keep_the_rest(draft: Draft, table: Table, batches: Sequence[str]) -> None:
+        for name in batches:
+            rows = draft.read(table.name, [name])
+            put_batch(draft, table, name, rows.where(~bad.eqNullSafe(True)))
 
     with lake.bronze.store.draft() as draft:
+        taken = concurrently(lake.spark, lambda table: set_aside(draft, table), tables)
+        found = dict(zip(tables, taken, strict=True))
+        _rewind_cursors(lake, found, run_time)
+        concurrently(lake.spark, lambda t: keep_the_rest(draft, t, found[t].batches), tables)
+    return found
 
-        def split(table: Table) -> None:
-            quarantine = quarantine_name(table)
-            for name in found[table]:
-                rows, number = draft.read(table.name, [name]), len(draft.parts(quarantine))
-                draft.put_part(quarantine, f"{number:06d}-of-{name}", rows.where(bad))
-                put_batch(draft, table, name, rows.where(~bad.eqNullSafe(True)))
 
-        concurrently(lake.spark, split, tables)
+def _rewind_cursors(lake: Lake, found: dict[Table, Withdrawn], run_time: datetime) -> None:
+    cursors, rewound = lake.cursors.get(table.name for table in found), {}
+    for table, withdrawn in found.items():
+        cursor, oldest = cursors[table.name], withdrawn.oldest_change_micros
+        if oldest is not None and oldest < to_micros(cursor.position):
+            rewound[table.name] = replace(cursor, position=from_micros(oldest))
+    lake.cursors.put(rewound, run_time)

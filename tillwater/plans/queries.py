@@ -13,6 +13,7 @@ from tillwater.functions.text import first_that_holds
 from tillwater.functions.times import DAY
 from tillwater.ingest.extract import Extractor
 from tillwater.ingest.first_load import has_history, land_first_loads
+from tillwater.ingest.withdrawal import Withdrawn
 from tillwater.model.shop import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SILVER_TABLES, TABLES
 from tillwater.model.spec import LANDED_AT, Table
 from tillwater.operators.frames import literal_frame, union_all
@@ -151,8 +152,10 @@ def withdraw_bad_batches(
     rebuild_silver(lake)
     gold.rebuild_gold(lake)
     before = _layers(lake, SILVER_TABLES)
-    repairs.withdraw_load(lake, SILVER_TABLES, start, end, run_time)
-    altered = _compared(before, _layers(lake, SILVER_TABLES)).where(F.col("change_type") != "kept")
+    withdrawn = repairs.withdraw_load(lake, SILVER_TABLES, start, end, run_time)
+    after = _layers(lake, SILVER_TABLES)
+    compared = _compared(_within_reach(before, withdrawn), _within_reach(after, withdrawn))
+    altered = compared.where(F.col("change_type") != "kept")
     return lookup(altered, _cursors_as(lake, "new_cursor"), "table_name", "left").select(
         "table_name", "row_id", "change_type", "updated_at", LANDED_AT, *_TOTALS, "new_cursor"
     )
@@ -294,6 +297,23 @@ def _layers(lake: Lake, tables: Sequence[Table]) -> dict[str, DataFrame]:
     return silver | {gold.PRODUCT_PERFORMANCE: lake.gold.read(gold.PRODUCT_PERFORMANCE)}
 
 
+def _within_reach(
+    layers: dict[str, DataFrame], withdrawn: dict[Table, Withdrawn]
+) -> dict[str, DataFrame]:
+    """The layers, with Silver cut down to the rows that a withdrawal can have altered.
+
+    An id outside the withdrawn range keeps its history, and so its row. A null id lies in no range
+    and is always compared.
+    """
+
+    def narrowed(table: Table, taken: Withdrawn) -> DataFrame:
+        key = F.col(table.key)
+        reached = key.between(taken.least_id, taken.greatest_id)
+        return layers[table.name].where(reached | key.isNull())
+
+    return layers | {table.name: narrowed(table, taken) for table, taken in withdrawn.items()}
+
+
 def _compared(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
     """Each row of each table, by its first column, with its ``change_type`` and new values."""
     old, new = F.col("old"), F.col("new")

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tillwater.ingest.first_load import follow_first_loads, land_first_loads
-from tillwater.ingest.withdrawal import withdraw_rows
+from tillwater.ingest.withdrawal import Withdrawn, withdraw_rows
 from tillwater.model.shop import ORDERS, TABLES
 from tillwater.model.spec import Table
 from tillwater.operators.frames import union_all
@@ -56,7 +56,11 @@ def remove_deleted_orders(lake: Lake, surviving: DataFrame) -> None:
 
 def withdraw_load(
     lake: Lake, tables: Sequence[Table], start: datetime, end: datetime, run_time: datetime
-) -> None:
-    """Make the lake as if nothing had landed in the tables from ``start`` until before ``end``."""
-    withdraw_rows(lake, tables, start, end, run_time)
+) -> dict[Table, Withdrawn]:
+    """Make the lake as if nothing had landed in the tables from ``start`` until before ``end``.
+
+    Returns what this run took out of each table.
+    """
+    withdrawn = withdraw_rows(lake, tables, start, end, run_time)
     run_steps(refine_steps(lake, changed=tables)).raise_on_failure()
+    return withdrawn

@@ -22,7 +22,8 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwater import scratch
@@ -115,6 +116,13 @@ class Draft(Snapshot):
         folder = self._write(name, rows)
         self._edit(name, rows.schema).parts[part] = folder
 
+    def put_part_unless_empty(self, name: str, part: str, rows: DataFrame) -> None:
+        """Like ``put_part``, but if there turn out to be no rows the table stays as it was."""
+        written = Observation()
+        folder = self._write(name, rows.observe(written, F.count("*").alias("row_count")))
+        if written.get["row_count"]:
+            self._edit(name, rows.schema).parts[part] = folder
+
     def put_parts(self, name: str, rows: DataFrame, by: str, replaced: Collection[str]) -> None:
         """Drop the ``replaced`` parts, and add one for each value of the column ``by``.
 
