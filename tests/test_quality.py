@@ -2,7 +2,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.support import at, frame, record, rows, work_of
+from tests.support import at, exact, frame, record, rows, work_of, write_export
 from tillwater.model.shop import (
     CATEGORIES,
     ORDER_ITEMS,
@@ -10,11 +10,13 @@ from tillwater.model.shop import (
     PAYMENTS,
     PRODUCTS,
     REVIEWS,
+    SILVER_TABLES,
     SUPPLIERS,
 )
 from tillwater.model.spec import Table
 from tillwater.quality import constraints, profile, reconcile
 from tillwater.quality.quarantine import CLEAN_ITEMS, QUARANTINED_ITEMS, quarantine_items
+from tillwater.quality.queries import profile_silver_columns
 
 
 def table_of(spark, table, column, values):
@@ -137,3 +139,32 @@ def test_a_larger_table_is_profiled_by_more_tasks_not_larger_ones(spark, monkeyp
         ("notes", "mirror", size, 0, size, None),
     ]
     assert work.shuffled_per_task <= 1000
+
+
+def test_a_profile_shuffles_each_row_twice_and_what_neighbours_share_once(spark, tmp_path):
+    size = 8000
+    items = [record(ORDER_ITEMS, key, order_id=key // 5) for key in range(size)]
+    folder = write_export(tmp_path, bronze_order_items=items)
+    found = []
+    work = work_of(spark, lambda: found.extend(rows(profile_silver_columns(spark, folder))))
+    assert found == exact("column_profiles", folder)
+    assert work.shuffled < 2.4 * size
+
+
+def test_a_profile_of_an_export_counts_null_ids_and_empty_texts_but_no_repeats(spark, tmp_path):
+    texts = {0: "", 1: None, -1: "é ", 2**63 - 1: "", None: "É"}
+    products = [record(PRODUCTS, key, description=text) for key, text in texts.items()]
+    folder = write_export(tmp_path, bronze_products=products * 2)
+    found = rows(profile_silver_columns(spark, folder))
+    assert ("products", "product_id", 5, 1, 4, None) in found
+    assert ("products", "description", 5, 1, 3, 2) in found
+    assert ("orders", "order_id", 0, 0, 0, None) in found
+
+
+def test_a_profile_of_a_lake_shows_the_ids_that_repeat_in_its_silver(spark, lake):
+    lake.bronze.declare(ORDERS)
+    keys = (1, 1, 2, None, None)
+    lake.silver.publish(
+        {t.name: frame(spark, t.schema, [record(t, key) for key in keys]) for t in SILVER_TABLES}
+    )
+    assert ("orders", "order_id", 5, 2, 2, None) in rows(profile_silver_columns(spark, lake.root))

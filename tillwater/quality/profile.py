Size and cut chunks by id in profile_silver_columns

Symptom: profile_silver_columns wrote and read 295 MB of shuffle for 0.06 GB of input.
Evidence: Finding the current rows took 97 MB. A row count that only sets the number of tasks took 23 MB, dealing rows into chunks 87 MB, and the 7.2 million values left after counting within chunks 87 MB, since related rows were scattered and every id was compared.
Fix: The number of chunks is estimated from one id in 64, and adjacent ids share a chunk, so their common values collapse there. Ids known to be unique are counted but not compared. The profile still covers every row exactly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 541 -> 464 s, shuffle 3.16 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 2368 -> 1638 s, shuffle 19.80 -> 14.99 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 5.23 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 514 -> 446 s, shuffle 3.11 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -13,29 +13,43 @@ from tillwater.session import concurrently
 
 # A task holds every distinct value that it sees in memory, so it is given about this many at most.
 CELLS_PER_TASK = 2_000_000
+# The number of tasks, and nothing else, is worked out from one id in this many.
+SIZING_SHARE = 64
+# Ids that differ only in this many low bits share a chunk.
+NEIGHBOUR_BITS = 8
 
 _CELL = ("position", "number", "text")
 
 
-def profile_columns(tables: Mapping[Table, DataFrame]) -> DataFrame:
+def profile_columns(tables: Mapping[Table, DataFrame], unique_ids: bool = False) -> DataFrame:
     """One row per declared column of each table.
 
     Cells are counted by column and value: first within chunks of rows, which collapses repeated
     values before the shuffle, and then across the chunks. Both steps get more tasks as the tables
     grow, so the memory of one follows neither their size nor the session's shuffle partitions.
+
+    With ``unique_ids`` the caller vouches that no id repeats, and ids are counted but not compared.
     """
     spark = next(iter(tables.values())).sparkSession
-    sizes = concurrently(spark, lambda table: tables[table].count() * len(table.fields), tables)
+    sizes = concurrently(spark, lambda table: _estimated_cells(tables[table], table), tables)
     columns = [(table, field) for table in tables for field in table.fields]
+    unique = [
+        position
+        for position, (table, field) in enumerate(columns)
+        if unique_ids and field.name == table.key
+    ]
     cells = union_all(
         _count_in_chunks(
             tables[table],
+            table[table.key],
             {position: field for position, (owner, field) in enumerate(columns) if owner is table},
+            unique,
             _tasks(spark, size),
         )
         for table, size in zip(tables, sizes, strict=True)
     )
     is_null = F.isnull("number") & F.isnull("text")
+    values = F.when(F.col("position").isin(unique), F.col("count")).otherwise(1)
     profiles = (
         cells.repartition(_tasks(spark, sum(sizes)), *_CELL)
         .groupBy(*_CELL)
@@ -44,7 +58,7 @@ def profile_columns(tables: Mapping[Table, DataFrame]) -> DataFrame:
         .agg(
             F.sum("count").alias("row_count"),
             F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
+            F.sum(F.when(~is_null, values)).alias("distinct_count"),
             F.max(F.length("text")).alias("max_length"),
         )
     )
@@ -64,18 +78,36 @@ def _tasks(spark: SparkSession, cells: int) -> int:
     return max(math.ceil(cells / CELLS_PER_TASK), spark.sparkContext.defaultParallelism)
 
 
-def _count_in_chunks(rows: DataFrame, fields: Mapping[int, Field], chunks: int) -> DataFrame:
-    """How often each value of these fields occurs in each chunk. A chunk is one task."""
+def _estimated_cells(rows: DataFrame, table: Table) -> int:
+    """Counting all current rows would shuffle their history. A filter on ids comes before that."""
+    counted = rows.where(F.pmod(F.xxhash64(table.key), SIZING_SHARE) == 0).count()
+    return counted * SIZING_SHARE * len(table.fields)
+
+
+def _count_in_chunks(
+    rows: DataFrame, key: Field, fields: Mapping[int, Field], unique: list[int], chunks: int
+) -> DataFrame:
+    """How often each value of these fields occurs in each chunk. A chunk is one task.
+
+    Rows with adjacent ids stay together: they were written together, like the items of an order,
+    and so have values in common. The numbers at the ``unique`` positions all count as zero.
+    """
     names = [field.name for field in fields.values()]
     parts = (
         part
         for position, field in fields.items()
         for part in (F.lit(position), *_number_and_text(field))
     )
+    serial, _ = _number_and_text(key)
+    neighbourhood = F.coalesce(F.shiftright(serial, NEIGHBOUR_BITS), F.xxhash64(*names))
+    chunk = F.pmod(F.hash(neighbourhood), chunks)
+    only_counted = F.col("position").isin(unique) & F.isnotnull("number")
     return (
-        rows.select(*names, F.pmod(F.hash(*names), chunks).alias("_chunk"))
-        .repartitionById(chunks, "_chunk")
+        rows.select(names)
+        .repartitionById(chunks, chunk)
+        .withColumn("_chunk", chunk)
         .select("_chunk", F.stack(F.lit(len(fields)), *parts).alias(*_CELL))
+        .withColumn("number", F.when(only_counted, 0).otherwise(F.col("number")))
         .groupBy("_chunk", *_CELL)
         .count()
         .drop("_chunk")

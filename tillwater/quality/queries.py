@@ -93,7 +93,9 @@ def untracked_shipments(spark: SparkSession, location: str) -> DataFrame:
 
 def profile_silver_columns(spark: SparkSession, location: str) -> DataFrame:
     """Nulls, distinct values and text length of every column of the four Silver tables."""
-    return profile_columns(_current(spark, location, SILVER_TABLES))
+    # An export is reduced to one row per id as it is read. A lake's stored Silver might be corrupt.
+    unique_ids = isinstance(open_tables(spark, location), Export)
+    return profile_columns(_current(spark, location, SILVER_TABLES), unique_ids)
 
 
 def quarantine_order_items(spark: SparkSession, location: str) -> DataFrame:
